@@ -1,0 +1,205 @@
+"""Read JSON strictly, in one pass, without losing the types of its values.
+
+`from_json` can return any value as text, but then the string "0" looks like the number 0, and
+the load rules tell them apart. So a space is put after every quote before parsing. After a
+closing quote it is harmless white space; after an opening quote it becomes the first character
+of the string. Every value then comes back as a *token*:
+
+    null -> NULL      "0" -> ' 0'      0 -> '0'      1.10 -> '1.1'      [1, 2] -> '[1,2]'
+
+A token's first character gives its type (`kind`), and `text` takes the spaces out again. Keys
+are strings, so they are tokens too (`key`).
+
+A *shape* says which part of an object to read: `MEMBERS` for all of it, as a map from key token
+to value token, or a dict from the wanted keys to their own shapes, with `TOKEN` at the leaves.
+Keys match exactly, and of a repeated key the last value counts.
+"""
+
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType
+
+from landfall.functions.expressions import bind
+
+Shape = DataType | dict[str, "Shape"]
+
+TOKEN = StringType()
+MEMBERS = MapType(TOKEN, TOKEN)
+
+# The tokens of "", zero, false, [] and {}.
+_EMPTY_TOKENS = (" ", "0", "0.0", "-0.0", "false", "[]", "{}")
+
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
+
+
+def key(name: str) -> str:
+    """The token of a key, which is also that of the string `name`."""
+    return " " + name.replace('"', '" ')
+
+
+def text(token: Column) -> Column:
+    """A string's content, or the compact JSON of any other value; null for null."""
+    quote = F.lit('"')
+    unspaced = F.replace(F.concat(quote, token), F.lit('" '), quote)
+    return F.substr(unspaced.cast("binary"), F.lit(2)).cast("string")
+
+
+def kind(token: Column) -> Column:
+    """The JSON type: null, string, object, array, boolean or number."""
+    return (
+        F.when(token.isNull(), "null")
+        .when(token.startswith(" "), "string")
+        .when(token.startswith("{"), "object")
+        .when(token.startswith("["), "array")
+        .when(token.isin("true", "false"), "boolean")
+        .otherwise("number")
+    )
+
+
+def is_empty(token: Column) -> Column:
+    """True for null, "", any zero, false, [] and {}, but not for strings that spell them."""
+    return token.isNull() | token.isin(*_EMPTY_TOKENS)
+
+
+def same_value(left: Column, right: Column) -> Column:
+    """Equality by type and value: 1 equals 1.0 but not "1", and null equals only null."""
+    either_has_fraction = left.contains(".") | right.contains(".")
+    return (
+        F.when(left.eqNullSafe(right), True)
+        .when(left.startswith(" ") | right.startswith(" "), False)
+        .when(either_has_fraction & (left.try_cast("double") == right.try_cast("double")), True)
+        .when(left.rlike(r"\A[\[{]") & (_canonical(left) == _canonical(right)), True)
+        .otherwise(False)
+    )
+
+
+def may_mention(json_text: Column, strings: Iterable[str]) -> Column:
+    """A cheap search that is false only if the JSON holds none of `strings`, sparing the parse.
+
+    An escape could spell a string differently, so any text with a backslash passes.
+    """
+    return reduce(or_, map(json_text.contains, [*strings, "\\"]))
+
+
+def is_json(body: Column) -> Column:
+    """Whether `body` is valid UTF-8 that holds exactly one JSON value."""
+    return bind(_attempt(body, TOKEN), _succeeded)
+
+
+def document(body: Column) -> Column:
+    """The token of the one JSON value in `body`; null unless `is_json`."""
+    return bind(_attempt(body, TOKEN), _outcome)
+
+
+def elements(token: Column) -> Column:
+    """The tokens of an array's elements; null for any other value."""
+    return F.from_json(F.when(token.startswith("["), token), "array<string>", _STRICT)
+
+
+def as_object(token: Column, shape: Shape) -> Column:
+    """Read an object token one level at a time; null wherever an object is expected in vain."""
+    token = F.when(token.startswith("{"), token)
+    if not _is_nested(shape):
+        return F.from_json(token, _data_type(shape), _STRICT)
+
+    def descend(level: Column) -> Column:
+        fields = []
+        for name, inner in shape.items():
+            value = level[key(name)]
+            fields.append((value if inner == TOKEN else as_object(value, inner)).alias(key(name)))
+        return F.when(level.isNotNull(), F.struct(*fields))
+
+    return bind(F.from_json(token, _data_type(dict.fromkeys(shape, TOKEN)), _STRICT), descend)
+
+
+def with_object(rows: DataFrame, name: str, body: Column, shape: Shape) -> DataFrame:
+    """Add the JSON object in `body` as column `name`, null if the body is unreadable.
+
+    Fields are named by their key tokens. Pass `MEMBERS` maps through `distinct_members`.
+    """
+    attempt = F.col(name)
+    parsed = _outcome(attempt)
+    if _is_nested(shape):
+        # A well-formed body also fails the single pass if it lacks the expected nesting.
+        parsed = parsed.otherwise(bind(document(body), lambda token: as_object(token, shape)))
+    return rows.withColumn(name, _attempt(body, _data_type(shape))).withColumn(name, parsed)
+
+
+def distinct_members(members: Column) -> Column:
+    """Keep the last value of each repeated key; a lookup would find the first."""
+    keys, count = F.map_keys(members), F.size(members)
+    last_entries = F.filter(
+        F.map_entries(members),
+        lambda entry, index: ~F.array_contains(F.slice(keys, index + 2, count), entry["key"]),
+    )
+    has_repeats = F.size(F.array_distinct(keys)) < count
+    return F.when(has_repeats, F.map_from_entries(last_entries)).otherwise(members)
+
+
+def object_text(members: Column) -> Column:
+    """A `MEMBERS` map as compact JSON again."""
+    pairs = F.transform(
+        F.map_entries(members),
+        lambda entry: F.concat(source(entry["key"]), F.lit(":"), source(entry["value"])),
+    )
+    return F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}"))
+
+
+def source(token: Column) -> Column:
+    """A token as JSON: like `text`, but a string is quoted and null is spelled out."""
+    content = text(token)
+    quote = F.lit('"')
+    return (
+        F.when(~token.startswith(" "), content)
+        .when(token.rlike(r'["\\\x00-\x1f]'), F.btrim(F.to_json(F.array(content)), F.lit("[]")))
+        .when(token.isNotNull(), F.concat(quote, content, quote))
+        .otherwise("null")
+    )
+
+
+def _attempt(body: Column, value_type: DataType) -> Column:
+    """Parse `body` inside a frame, because `from_json` alone ignores text after the value.
+
+    The frame's keys lack the leading space, so no body can imitate them.
+    """
+    raw = body.cast("string")
+    # A quote written as a Unicode escape must get its space like any other.
+    plain = F.when(
+        raw.contains(r"\u0022"),
+        F.regexp_replace(raw, r"(?<!\\)((?:\\\\)*+)\\u0022", r'$1\\"'),
+    ).otherwise(raw)
+    spaced = F.when(F.is_valid_utf8(raw), F.replace(plain, F.lit('"'), F.lit('" ')))
+    framed = F.concat(F.lit('{"frame":{"value":'), spaced, F.lit(',"end":null}}'))
+    frame_type = StructType().add("frame", MapType(TOKEN, value_type)).add("fault", TOKEN)
+    return F.from_json(framed, frame_type, _STRICT)
+
+
+def _succeeded(attempt: Column) -> Column:
+    frame_intact = F.map_keys(attempt["frame"]).eqNullSafe(F.lit(["value", "end"]))
+    return attempt["fault"].isNull() & frame_intact
+
+
+def _outcome(attempt: Column) -> Column:
+    return F.when(_succeeded(attempt), attempt["frame"]["value"])
+
+
+def _canonical(token: Column) -> Column:
+    return F.to_json(F.try_parse_json(token))
+
+
+def _is_nested(shape: Shape) -> bool:
+    return isinstance(shape, dict) and any(inner != TOKEN for inner in shape.values())
+
+
+def _data_type(shape: Shape) -> DataType:
+    if isinstance(shape, DataType):
+        return shape
+    return StructType([StructField(key(name), _data_type(inner)) for name, inner in shape.items()])
