@@ -1 +1,21 @@
-"""Land captured hub messages in tables with Spark."""
+"""Land captured hub messages, database changes and web events, in tables with Spark."""
+
+from landfall.changes.load import ChangeLoader, load_changes
+from landfall.plans.feeds import Feed, Feeds
+from landfall.plans.slices import Hub, TimeSlice
+from landfall.sinks.warehouse import Warehouse
+from landfall.sources.archive import CaptureArchive
+from landfall.web.load import EventLoader, load_events
+
+__all__ = [
+    "CaptureArchive",
+    "ChangeLoader",
+    "EventLoader",
+    "Feed",
+    "Feeds",
+    "Hub",
+    "TimeSlice",
+    "Warehouse",
+    "load_changes",
+    "load_events",
+]

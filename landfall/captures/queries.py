@@ -32,7 +32,8 @@ def capture_archive_scan(
     archive.write(Dataset(spark, data_dir).both_hubs)
 
     def scan(hub: str, depth: str) -> DataFrame:
-        captures = archive.read(_HUBS[hub], [TimeSlice.parse(slice_text, depth)])
+        time_slice = TimeSlice.parse(slice_text, depth)
+        captures = archive.read(_HUBS[hub], [time_slice]).where(time_slice.holds_row())
         return captures.withColumns({"hub": F.lit(hub), "slice_depth": F.lit(depth)})
 
     scans = run_together(spark, [partial(scan, hub, depth) for depth in DEPTHS for hub in _HUBS])

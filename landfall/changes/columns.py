@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions import json_values
+from landfall.functions import json_tokens
 from landfall.functions.expressions import report_frame
 from landfall.functions.sketches import distinct_sketch
 from landfall.functions.times import enqueue_time
-from landfall.operators.changes import column_keys, data_members, read_changes
+from landfall.operators.changes import TABLE_KEY, column_keys, read_changes
 from landfall.plans.feeds import Feeds
 
 
@@ -18,7 +18,7 @@ def column_coverage(captures: DataFrame, feeds: Feeds) -> DataFrame:
     sightings = F.transform(
         column_keys(feeds),
         lambda key: F.struct(
-            key.alias("key"),
+            key.alias("column_name"),
             F.map_contains_key(data, key).alias("is_sent"),
             data[key].isNotNull().alias("has_value"),
         ),
@@ -26,42 +26,43 @@ def column_coverage(captures: DataFrame, feeds: Feeds) -> DataFrame:
     configured = report_frame(
         captures.sparkSession,
         (
-            {"source_table": feed.source_table, "key": json_values.key(column)}
+            {"source_table": feed.source_table, "column_name": column}
             for feed in feeds
             for column in feed.columns
         ),
-        "source_table string, key string, is_sent boolean, has_value boolean",
+        "source_table string, column_name string, is_sent boolean, has_value boolean",
     )
     return (
         changes.select("source_table", F.inline(sightings))
         .unionByName(configured)
-        .groupBy("source_table", "key")
+        .groupBy("source_table", "column_name")
         .agg(
-            json_values.text(F.col("key")).alias("column_name"),
             F.count_if(~F.col("is_sent")).alias("missing_count"),
             F.count_if(F.col("is_sent") & ~F.col("has_value")).alias("null_count"),
             F.count_if("has_value").alias("value_count"),
         )
-        .drop("key")
     )
 
 
 def schema_drift(captures: DataFrame, feeds: Feeds) -> DataFrame:
     """Each key and JSON type that a configured table sends, and when it began and stopped."""
-    changes = read_changes(captures, feeds.tables)
-    members = data_members(changes, "source_table", enqueue_time().alias("seen"))
-    kinds = members.groupBy("source_table", "key", json_values.kind(F.col("value")).alias("kind"))
-    return kinds.agg(
-        json_values.text(F.col("key")).alias("data_key"),
-        F.array_contains(column_keys(feeds), F.col("key")).alias("is_configured"),
-        F.count("*").alias("row_count"),
-        F.min("seen").alias("first_seen"),
-        F.max("seen").alias("last_seen"),
-    ).select(
+    changes = read_changes(captures, feeds.tables, typed=True).withColumn("seen", enqueue_time())
+    members = changes.select("source_table", "seen", F.explode("data"))
+    kinds = (
+        members.where(F.col("key") != json_tokens.of_string(TABLE_KEY))
+        .groupBy("source_table", "key", json_tokens.kind(F.col("value")).alias("json_type"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("seen").alias("first_seen"),
+            F.max("seen").alias("last_seen"),
+        )
+    )
+    data_key = json_tokens.text(F.col("key"))
+    return kinds.select(
         "source_table",
-        "data_key",
-        F.col("kind").alias("json_type"),
-        "is_configured",
+        data_key.alias("data_key"),
+        "json_type",
+        F.array_contains(column_keys(feeds), data_key).alias("is_configured"),
         "row_count",
         "first_seen",
         "last_seen",
@@ -70,15 +71,14 @@ def schema_drift(captures: DataFrame, feeds: Feeds) -> DataFrame:
 
 def column_profile(captures: DataFrame) -> DataFrame:
     """Values, longest value and estimated distinct values of every column of every table."""
-    members = data_members(read_changes(captures), "source_table")
     return (
-        members.withColumn("text", json_values.text(F.col("value")))
-        .groupBy("source_table", "key")
+        read_changes(captures)
+        .select("source_table", F.explode("data").alias("data_key", "text"))
+        .where(F.col("data_key") != TABLE_KEY)
+        .groupBy("source_table", "data_key")
         .agg(
-            json_values.text(F.col("key")).alias("data_key"),
             F.count("text").alias("value_count"),
             F.max(F.length("text")).cast("bigint").alias("max_length"),
             F.hll_sketch_estimate(distinct_sketch(F.col("text"))).alias("distinct_estimate"),
         )
-        .drop("key")
     )

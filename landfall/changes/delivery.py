@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions import json_values
 from landfall.functions.cells import has_value
 from landfall.functions.expressions import non_empty, with_pinned
 from landfall.functions.times import commit_time, enqueue_time, folder_hour, hour_start
@@ -152,6 +151,6 @@ def _sent_texts(image: Column, feeds: Feeds) -> Column:
 
     def sent(key: Column) -> Column:
         null_or_missing = F.when(F.map_contains_key(image, key), "")
-        return F.coalesce(F.concat(F.lit("="), json_values.text(image[key])), null_or_missing)
+        return F.coalesce(F.concat(F.lit("="), image[key]), null_or_missing)
 
     return F.transform(column_keys(feeds), sent)

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.functions import json_values
+from landfall.functions import json_tokens
 from landfall.functions.expressions import with_pinned
-from landfall.functions.json_values import TOKEN, key
+from landfall.functions.json_objects import VALUE, elements, is_json, unfold, with_object
 from landfall.plans.feeds import (
     AUDIT_COLUMNS,
     COLUMN_NAME,
@@ -48,14 +48,14 @@ def describe_feeds(files: DataFrame) -> DataFrame:
 def find_faults(files: DataFrame) -> DataFrame:
     """One row per file, feed and problem, so that all can be fixed in one go."""
     feed, columns = F.col("feed"), F.col("columns")
-    may_move = feed[key(DATE_MAY_MOVE)]
-    names = F.transform(columns, lambda column: _name(column[key(COLUMN_NAME)]))
-    has_flagged = F.array_contains(columns[key(IS_BUSINESS_DATE)], "true").eqNullSafe(True)
+    may_move = feed[DATE_MAY_MOVE]
+    names = F.transform(columns, lambda column: _name(column[COLUMN_NAME]))
+    has_flagged = F.array_contains(columns[IS_BUSINESS_DATE], "true").eqNullSafe(True)
     layout = F.transform(F.concat(F.array_compact(names), F.lit(list(AUDIT_COLUMNS))), F.lower)
     checks = {
-        "no_source": _name(feed[key(SOURCE)]).isNull(),
-        "no_target": _name(feed[key(TARGET)]).isNull(),
-        "bad_flag": json_values.kind(may_move) != "boolean",
+        "no_source": _name(feed[SOURCE]).isNull(),
+        "no_target": _name(feed[TARGET]).isNull(),
+        "bad_flag": json_tokens.kind(may_move) != "boolean",
         "no_business_date": (may_move == "true") & ~has_flagged,
         "bad_columns": F.get(names, 0).isNull() | F.exists(names, F.isnull),
         "repeated_column": F.size(F.array_distinct(layout)) < F.size(layout),
@@ -77,23 +77,23 @@ def _entries(files: DataFrame) -> DataFrame:
     """One row per entry, or per file without any. Values stay tokens so that wrong types show."""
     text = F.col("file_text")
     lists = with_pinned(
-        json_values.with_object(files, "file", text, {FEED_LIST: TOKEN}),
-        is_json=json_values.is_json(text),
-        entries=json_values.elements(F.col("file")[key(FEED_LIST)]),
+        with_object(files, "file", text, {FEED_LIST: VALUE}, typed=True),
+        is_json=is_json(text),
+        entries=elements(F.col("file")[FEED_LIST]),
     ).withColumn("has_list", F.col("entries").isNotNull())
     entries = lists.select(
         "file_name", "is_json", "has_list", F.posexplode_outer("entries").alias("position", "entry")
     )
-    feed_shape = dict.fromkeys((SOURCE, TARGET, DATE_MAY_MOVE, COLUMNS), TOKEN)
-    column_shape = dict.fromkeys((COLUMN_NAME, IS_BUSINESS_DATE), TOKEN)
-    feed = json_values.as_object(F.col("entry"), {FEED: feed_shape})[key(FEED)]
+    feed_shape = dict.fromkeys((SOURCE, TARGET, DATE_MAY_MOVE, COLUMNS), VALUE)
+    column_shape = dict.fromkeys((COLUMN_NAME, IS_BUSINESS_DATE), VALUE)
+    feed = unfold(F.col("entry"), {FEED: feed_shape}, typed=True)[FEED]
     columns = F.transform(
-        json_values.elements(F.col("feed")[key(COLUMNS)]),
-        lambda column: json_values.as_object(column, column_shape),
+        elements(F.col("feed")[COLUMNS]),
+        lambda column: unfold(column, column_shape, typed=True),
     )
     return with_pinned(with_pinned(entries, feed=feed), columns=columns)
 
 
 def _name(token: Column) -> Column:
     """The content of a non-empty JSON string; null for any other value."""
-    return F.when(token.like(" _%"), json_values.text(token))
+    return F.when(token.like(" _%"), json_tokens.text(token))

@@ -176,7 +176,8 @@ def cdc_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     loader = ChangeLoader(data.feeds(), data.warehouse(earlier_rows=False), strict=False)
     ledger = Ledger(spark, Scratch(spark, "ledger").path)
-    run = ResumableRun(loader, CaptureTable(data.cdc), CHANGE_HUB, ledger)
+    source = CaptureTable(data.cdc.where(folder_time().isNotNull()))
+    run = ResumableRun(loader, source, CHANGE_HUB, ledger)
     days = captured_slices(data.cdc, "day")
     stop_day, writes_that_day = TimeSlice.parse("2024-01-31 00:00:00", "day"), count()
     run.run(days, may_write=lambda day, table: day != stop_day or next(writes_that_day) == 0)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.functions import json_values
 from landfall.functions.cells import cells, has_value
 from landfall.functions.expressions import with_pinned
+from landfall.functions.json_objects import may_mention
 from landfall.functions.times import HOUR, folder_day, folder_time, period_number, period_start
 from landfall.operators.changes import column_keys, read_changes
 from landfall.operators.joins import lookup
@@ -79,5 +79,5 @@ def reload_differences(captures: DataFrame, feeds: Feeds) -> DataFrame:
 
 
 def _refresh_rows(captures: DataFrame, feeds: Feeds) -> DataFrame:
-    candidates = captures.where(json_values.may_mention(F.col("body").cast("string"), ["REFRESH"]))
+    candidates = captures.where(may_mention(F.col("body").cast("string"), ["REFRESH"]))
     return read_changes(candidates, feeds.tables).where(F.col("operation") == "REFRESH")

@@ -1,9 +1,9 @@
 """Load updates that were quarantined because they came without a before image."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions import json_values
+from landfall.functions import json_tokens
 from landfall.functions.cells import cells, has_value
 from landfall.functions.expressions import non_empty
 from landfall.operators.changes import (
@@ -11,6 +11,7 @@ from landfall.operators.changes import (
     audit_values,
     business_date_key,
     column_keys,
+    date_tokens,
     read_changes,
     row_key,
     to_table_layout,
@@ -34,7 +35,7 @@ def repair_updates(rejects: DataFrame, captures: DataFrame, feed: Feed) -> DataF
     place = [row_key(feeds).alias("row_key"), "change_sequence"]
     image = F.struct(
         cells(F.col("data"), column_keys(feeds)).alias("cells"),
-        F.col("data")[business_date_key(feeds)].alias("business_date"),
+        _date_token(feeds).alias("business_date"),
     )
     message = F.struct(*MESSAGE_ID, "byte_offset", "enqueued_time_utc", *HEADERS.values())
     updates = (
@@ -54,7 +55,7 @@ def repair_updates(rejects: DataFrame, captures: DataFrame, feed: Feed) -> DataF
         order=["change_sequence", "is_source"],
         before=previous(F.when(F.col("is_source"), F.col("image"))),
     ).where("NOT is_source AND before IS NOT NULL")
-    stayed = json_values.same_value(F.col("image.business_date"), F.col("before.business_date"))
+    stayed = json_tokens.same_value(F.col("image.business_date"), F.col("before.business_date"))
     cancels = F.explode(F.when(stayed, F.lit([False])).otherwise(F.lit([False, True])))
     rows = paired.select("m.*", "image", "before", cancels.alias("cancels"))
     chosen = F.when(F.col("cancels"), F.col("before.cells")).otherwise(F.col("image.cells"))
@@ -82,3 +83,10 @@ def _placeable(captures: DataFrame, feeds: Feeds) -> DataFrame:
         & non_empty("change_sequence").isNotNull()
         & F.map_contains_key("data", business_date_key(feeds))
     )
+
+
+def _date_token(feeds: Feeds) -> Column:
+    """A change's business date with its type, from a second parse only if the text hides that."""
+    text = F.col("data")[business_date_key(feeds)]
+    as_string = F.concat(F.lit(json_tokens.of_string("")), text)
+    return F.when(json_tokens.hides_type(text), date_tokens(feeds)[0]).otherwise(as_string)

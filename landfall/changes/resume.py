@@ -4,10 +4,15 @@ from collections.abc import Callable, Iterable
 from functools import partial
 from itertools import takewhile
 
+from pyspark.sql import SparkSession
+
 from landfall.changes.load import ChangeLoader, LoadReport, ParsedChanges, TargetWrite
 from landfall.concurrency import run_together
+from landfall.plans.feeds import Feeds
 from landfall.plans.slices import Hub, TimeSlice
 from landfall.sinks.ledger import FINISHED, STARTED, Ledger
+from landfall.sinks.warehouse import Warehouse
+from landfall.sources.archive import CaptureArchive
 from landfall.sources.captures import CaptureSource
 
 
@@ -68,3 +73,26 @@ class ResumableRun:
         if not write.error:
             self._ledger.record(time_slice, table, FINISHED)
         return write
+
+
+def resume_changes(
+    spark: SparkSession,
+    slice_text: str,
+    depth: str,
+    archive_root: str,
+    namespace: str,
+    entity: str,
+    feed_file: str,
+    *,
+    last_slice_text: str,
+    ledger_path: str,
+    database: str | None = None,
+    file_format: str = "avro",
+    strict: bool = True,
+) -> None:
+    """Like `load_changes`, but slice by slice, skipping what the ledger records as done."""
+    slices = TimeSlice.parse(slice_text, depth).through(TimeSlice.parse(last_slice_text, depth))
+    hub = Hub(namespace, entity).lower()
+    loader = ChangeLoader(Feeds.read(spark, feed_file), Warehouse(spark, database), strict)
+    archive = CaptureArchive(spark, archive_root, file_format)
+    ResumableRun(loader, archive, hub, Ledger(spark, ledger_path)).run(slices)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions import json_values
+from landfall.functions import json_tokens
+from landfall.functions.json_objects import VALUE, with_object
 from landfall.functions.times import enqueue_time, folder_day
 from landfall.operators.changes import (
     HEADERS,
@@ -15,16 +16,24 @@ from landfall.operators.changes import (
     verdict,
 )
 from landfall.plans.feeds import Feeds
-from landfall.sources.captures import MESSAGE_ID, hub_fields
+from landfall.sources.captures import MESSAGE_ID, hub_fields, spread_for_parsing
 
 
 def envelopes(captures: DataFrame) -> DataFrame:
     """Every capture row's table name, both images as JSON text, its headers and hub fields."""
-    return open_envelopes(captures).select(
-        "schema_table",
-        json_values.object_text(F.col("data")).alias("data"),
-        json_values.object_text(F.col("before")).alias("beforeData"),
-        *(F.col(name).alias(header) for header, name in HEADERS.items()),
+    shape = {"data": VALUE, "beforeData": VALUE, "headers": dict.fromkeys(HEADERS, VALUE)}
+    rows = spread_for_parsing(captures)
+    # Typed, to tell an image from a string that merely holds JSON.
+    parsed = with_object(rows, "parsed", F.col("body"), {"message": shape}, typed=True)
+    message = F.col("parsed.message")
+    images = {
+        name: json_tokens.text(F.when(message[name].startswith("{"), message[name]))
+        for name in ("data", "beforeData")
+    }
+    return parsed.withColumns(images).select(
+        F.from_json("data", f"{TABLE_KEY} string")[TABLE_KEY].alias("schema_table"),
+        *images,
+        *(json_tokens.text(message["headers"][name]).alias(name) for name in HEADERS),
         *hub_fields(),
     )
 
@@ -56,8 +65,8 @@ def unconfigured_tables(captures: DataFrame, feeds: Feeds) -> DataFrame:
     seen = skipped.select("source_table", "schema_table", "data", enqueue_time().alias("seen"))
     keys = seen.select("*", F.explode(F.map_keys("data")).alias("key"))
     # Every change has the table key exactly once, so it stands for the change itself.
-    is_change = F.col("key") == json_values.key(TABLE_KEY)
-    data_key = F.when(~is_change, json_values.text(F.col("key")))
+    is_change = F.col("key") == TABLE_KEY
+    data_key = F.when(~is_change, F.col("key"))
     return keys.groupBy("source_table").agg(
         F.count_if(is_change).alias("row_count"),
         F.sort_array(F.collect_set("schema_table")).alias("spellings"),

@@ -1,9 +1,8 @@
 """What updates changed: their business dates and their columns."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions import json_values
 from landfall.operators.changes import business_date_key, column_keys, read_changes, route, row_key
 from landfall.plans.feeds import Feeds
 from landfall.sources.captures import MESSAGE_ID
@@ -18,27 +17,29 @@ def business_date_moves(captures: DataFrame, feeds: Feeds) -> DataFrame:
         *MESSAGE_ID,
         "source_table",
         row_key(dated).alias("row_key"),
-        json_values.text(F.col("before")[date_key]).alias("old_date"),
-        json_values.text(F.col("data")[date_key]).alias("new_date"),
+        F.col("before")[date_key].alias("old_date"),
+        F.col("data")[date_key].alias("new_date"),
         "change_sequence",
     ).distinct()
 
 
 def changed_columns(captures: DataFrame, feeds: Feeds) -> DataFrame:
     """One row per update message and configured column that both images hold with other texts."""
-    data, before = F.col("data"), F.col("before")
-
-    def difference(key: Column) -> Column:
-        old, new = json_values.text(before[key]), json_values.text(data[key])
-        is_in_both = F.map_contains_key(before, key) & F.map_contains_key(data, key)
-        # Most columns are untouched, which their tokens show without building any text.
-        differs = ~before[key].eqNullSafe(data[key]) & is_in_both & ~old.eqNullSafe(new)
-        name = json_values.text(key).alias("column_name")
-        return F.when(differs, F.struct(name, old.alias("old_value"), new.alias("new_value")))
-
-    updates = read_changes(captures, feeds.tables).where(
-        (F.col("operation") == "UPDATE") & before.isNotNull()
+    name = F.col("column_name")
+    old, new = F.col("before")[name], F.col("data")[name]
+    is_in_both = F.map_contains_key("before", name) & F.map_contains_key("data", name)
+    return (
+        read_changes(captures, feeds.tables)
+        .where(F.col("operation") == "UPDATE")
+        .withColumn("column_name", F.explode(column_keys(feeds)))
+        .where(~old.eqNullSafe(new) & is_in_both)
+        .select(
+            *MESSAGE_ID,
+            "source_table",
+            row_key(feeds).alias("row_key"),
+            name,
+            old.alias("old_value"),
+            new.alias("new_value"),
+        )
+        .distinct()
     )
-    differences = F.array_compact(F.transform(column_keys(feeds), difference))
-    keyed = updates.withColumn("row_key", row_key(feeds))
-    return keyed.select(*MESSAGE_ID, "source_table", "row_key", F.inline(differences)).distinct()

@@ -3,26 +3,20 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from landfall.functions import json_values
 from landfall.functions.expressions import matching
 
 # What a source-image table holds for a configured column that the message does not carry.
 NOT_IN_SOURCE = "COL NOT IN SOURCE"
 
 
-def cell(members: Column, key: Column) -> Column:
-    """The text under one key token of a JSON object. JSON null stays null."""
-    absent = F.when(~F.map_contains_key(members, key), json_values.key(NOT_IN_SOURCE))
-    return json_values.text(F.coalesce(members[key], absent))
+def cell(image: Column, key: Column | str) -> Column:
+    """The text under one key of a row image. JSON null stays null."""
+    return F.coalesce(image[key], F.when(~F.map_contains_key(image, key), NOT_IN_SOURCE))
 
 
-def named_cell(members: Column, column: str) -> Column:
-    return cell(members, F.lit(json_values.key(column)))
-
-
-def cells(members: Column, keys: Column) -> Column:
-    """The cells under an array of key tokens, in its order."""
-    return F.transform(keys, lambda key: cell(members, key))
+def cells(image: Column, keys: Column) -> Column:
+    """The cells under an array of keys, in its order."""
+    return F.transform(keys, lambda key: cell(image, key))
 
 
 def has_value(value: Column) -> Column:

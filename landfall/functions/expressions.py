@@ -34,16 +34,23 @@ def non_empty(text: Column | str) -> Column:
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)` with `value` computed once, however often `use` mentions it."""
+    """`use(value)` with `value` computed once. Spark interprets this, so keep it to rare cases."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
 def with_pinned(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that each is computed once per row.
+    """Add costly columns so that each is computed once per row (see `pin`)."""
+    return pin(rows.withColumns(columns), *columns)
 
-    Spark pushes a later filter through a projection by copying the projected expression into
-    the filter, which would parse a message once per condition. It cannot do so through a
-    generator, while filters on the other columns still reach the scan.
+
+def pin(rows: DataFrame, *columns: str) -> DataFrame:
+    """Keep filters on these columns from being pushed into the expressions that compute them.
+
+    Spark pushes a filter through a projection by copying the projected expression into it, which
+    would parse a message once per condition. It cannot do so through a generator, while filters
+    on the other columns still reach the scan.
     """
-    fields = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(fields)))
+    packed = f"explode(array(struct({', '.join(map(quoted, columns))}))) AS _pinned"
+    return rows.selectExpr("*", packed).selectExpr(
+        f"* EXCEPT (_pinned, {', '.join(map(quoted, columns))})", "_pinned.*"
+    )

@@ -68,7 +68,7 @@ class ClaimsByMonth:
             claims = staying.unionByName(arriving)
             emptied = touched - self._months(claims)
             self._warehouse.replace_partitions(self._table, claims.hint("rebalance", _MONTH))
-            self._warehouse.drop_partitions(self._table, _MONTH, emptied)
+            self._warehouse.drop_partitions(self._table, [{_MONTH: month} for month in emptied])
         self._index.merge(news)
         return touched
 

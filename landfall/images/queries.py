@@ -16,7 +16,7 @@ from landfall.dataset import (
     PROPOSED_FILE,
     Dataset,
 )
-from landfall.functions.cells import named_cell
+from landfall.functions.cells import cell
 from landfall.functions.times import commit_time, folder_time
 from landfall.images import maintenance, policies
 from landfall.images.claims import ClaimsByMonth, typed_claims
@@ -159,8 +159,8 @@ def claim_policy_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     inserts = read_changes(data.cdc, [CLAIM_TABLE]).where(F.col("operation") == "INSERT")
     claims = inserts.select(
         *MESSAGE_ID,
-        named_cell(F.col("data"), "CLAIM_ID").alias("claim_id"),
-        named_cell(F.col("data"), "POLICY_ID").alias("policy_id"),
+        cell(F.col("data"), "CLAIM_ID").alias("claim_id"),
+        cell(F.col("data"), "POLICY_ID").alias("policy_id"),
         commit_time().alias("commit_time"),
     )
     return with_state_at(claims, "policy_id", "commit_time", data.log([POLICY])).select(

@@ -16,10 +16,17 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions import json_values
+from landfall.functions import json_tokens
 from landfall.functions.cells import cell, cells
-from landfall.functions.expressions import bind, quoted, with_pinned
-from landfall.functions.json_values import MEMBERS, TOKEN, key, may_mention
+from landfall.functions.expressions import bind, pin, quoted, with_pinned
+from landfall.functions.json_objects import (
+    MEMBERS,
+    VALUE,
+    distinct_members,
+    may_mention,
+    reread_typed,
+    with_object,
+)
 from landfall.plans.feeds import AUDIT_COLUMNS, Feeds
 from landfall.sinks.quarantine import QUARANTINE_COLUMNS
 from landfall.sources.captures import has_bad_encoding, spread_for_parsing
@@ -36,35 +43,36 @@ HEADERS = {
     "transactionId": "transaction_id",
 }
 
-_MESSAGE = {"data": MEMBERS, "beforeData": MEMBERS, "headers": dict.fromkeys(HEADERS, TOKEN)}
+_IMAGES = {"data": MEMBERS, "beforeData": MEMBERS}
+_ENVELOPE = {"message": {**_IMAGES, "headers": dict.fromkeys(HEADERS, VALUE)}}
 
 # Searching a body for more table names than this costs about as much as it saves.
 _MAX_SEARCHED_TABLES = 3
 
 
-def open_envelopes(captures: DataFrame) -> DataFrame:
+def open_envelopes(captures: DataFrame, typed: bool = False) -> DataFrame:
     """Add `schema_table`, `source_table` (its lower case), `data`, `before` and the headers.
 
-    Every capture row stays. The images are maps of JSON tokens; whatever a row lacks is null.
+    Every capture row stays; whatever it lacks is null. The two images map keys to texts or, if
+    `typed`, key tokens to value tokens.
     """
-    parsed = json_values.with_object(
-        spread_for_parsing(captures), "_parsed", F.col("body"), {"message": _MESSAGE}
-    )
-    message = F.col("_parsed")[key("message")]
-    parsed = parsed.withColumn("_data", json_values.distinct_members(message[key("data")]))
-    headers = message[key("headers")]
-    schema_table = json_values.text(F.col("_data")[key(TABLE_KEY)])
-    return with_pinned(
-        parsed,
-        schema_table=schema_table,
-        source_table=F.lower(schema_table),
-        data=F.col("_data"),
-        before=json_values.distinct_members(message[key("beforeData")]),
-        **{name: json_values.text(headers[key(header)]) for header, name in HEADERS.items()},
-    ).drop("_parsed", "_data")
-
-
-def read_changes(captures: DataFrame, tables: Sequence[str] | None = None) -> DataFrame:
+    rows = spread_for_parsing(captures)
+    parsed = with_object(rows, "_envelope", F.col("body"), _ENVELOPE, typed)
+    images = {
+        "data": distinct_members(F.col("_envelope.message.data")),
+        "before": distinct_members(F.col("_envelope.message.beforeData")),
+    }
+    texts = {name: F.col(f"_envelope.message.headers.{key}") for key, name in HEADERS.items()}
+    texts["schema_table"] = F.col("data")[json_tokens.of_string(TABLE_KEY) if typed else TABLE_KEY]
+    if typed:
+        texts = {name: json_tokens.text(token) for name, token in texts.items()}
+    texts["source_table"] = F.lower(texts["schema_table"])
+    return pin(parsed.withColumns(images).withColumns(texts).drop("_envelope"), *images, *texts)
+
+
+def read_changes(
+    captures: DataFrame, tables: Sequence[str] | None = None, typed: bool = False
+) -> DataFrame:
     """The envelopes that name a table and an operation; with `tables`, only those tables'."""
     if tables is None:
         wanted = F.col("source_table").isNotNull()
@@ -73,7 +81,7 @@ def read_changes(captures: DataFrame, tables: Sequence[str] | None = None) -> Da
         if len(tables) <= _MAX_SEARCHED_TABLES:
             lowered = F.lower(F.col("body").cast("string"))
             captures = captures.where(bind(lowered, partial(may_mention, strings=tables)))
-    return open_envelopes(captures).where(wanted & F.col("operation").isNotNull())
+    return open_envelopes(captures, typed).where(wanted & F.col("operation").isNotNull())
 
 
 def route(envelopes: DataFrame, feeds: Feeds) -> DataFrame:
@@ -89,7 +97,7 @@ def verdict(feeds: Feeds) -> dict[str, Column]:
     compares_dates = (operation == "UPDATE") & date_key.isNotNull()
     has_dates = F.map_contains_key(data, date_key) & F.map_contains_key(before, date_key)
     nameless = F.when(has_bad_encoding(), "bad_encoding").otherwise("no_table")
-    dates_differ = ~json_values.same_value(data[date_key], before[date_key])
+    same_date = _same_date(feeds, date_key)
     return {
         "target_table": feeds.lookup(lambda feed: feed.target_table, "string"),
         "reason": (
@@ -98,7 +106,7 @@ def verdict(feeds: Feeds) -> dict[str, Column]:
             .when(compares_dates & before.isNull(), "no_before_image")
             .when(compares_dates & ~has_dates, "no_business_date")
         ),
-        "moved": F.when(compares_dates & has_dates, dates_differ).otherwise(False),
+        "moved": F.when(compares_dates & has_dates, ~same_date).otherwise(False),
     }
 
 
@@ -113,15 +121,10 @@ def rejected_rows(routed: DataFrame) -> DataFrame:
 
 def with_images(routed: DataFrame, feeds: Feeds) -> DataFrame:
     """Add `cells`, and after each moving update a copy of it that `cancels` the before image."""
-    images = F.when(F.col("moved"), F.array("data", "before")).otherwise(F.array("data"))
-    keys = column_keys(feeds)
-    rows = F.transform(
-        images,
-        lambda image, index: F.struct(
-            cells(image, keys).alias("cells"), (index == 1).alias("cancels")
-        ),
-    )
-    return routed.select("*", F.inline(rows))
+    cancels = F.explode(F.when(F.col("moved"), F.lit([False, True])).otherwise(F.lit([False])))
+    image = F.when(F.col("cancels"), F.col("before")).otherwise(F.col("data"))
+    rows = routed.withColumn("cancels", cancels)
+    return with_pinned(rows, cells=cells(image, column_keys(feeds)))
 
 
 def audit_values() -> list[Column]:
@@ -158,20 +161,30 @@ def from_table_layout(table: DataFrame, target_table: str) -> DataFrame:
 
 
 def column_keys(feeds: Feeds) -> Column:
-    """The key tokens of the configured columns of each row's feed."""
-    return feeds.lookup(lambda feed: [key(name) for name in feed.columns], "array<string>")
+    """The configured columns of each row's feed."""
+    return feeds.lookup(lambda feed: feed.columns, "array<string>")
 
 
 def business_date_key(feeds: Feeds) -> Column:
-    return feeds.lookup(lambda feed: feed.business_date and key(feed.business_date), "string")
+    return feeds.lookup(lambda feed: feed.business_date, "string")
 
 
 def row_key(feeds: Feeds) -> Column:
     """The first cell of a change's `data`."""
-    return cell(F.col("data"), feeds.lookup(lambda feed: key(feed.columns[0]), "string"))
+    return cell(F.col("data"), feeds.lookup(lambda feed: feed.columns[0], "string"))
+
+
+def date_tokens(feeds: Feeds) -> Column:
+    """The tokens of a change's business date in `data` and `before`, from a second parse."""
+    key = feeds.lookup(lambda feed: json_tokens.of_string(feed.business_date or ""), "string")
+    message = reread_typed(F.col("body"), {"message": _IMAGES})["message"]
+    images = bind(message, lambda typed: F.array(*(typed[name] for name in _IMAGES)))
+    return F.transform(images, lambda image: distinct_members(image)[key])
 
 
-def data_members(changes: DataFrame, *kept: str | Column) -> DataFrame:
-    """One row per change and column that it sends: `kept`, then the tokens `key` and `value`."""
-    members = changes.select(*kept, "data").select("*", F.explode("data")).drop("data")
-    return members.where(F.col("key") != key(TABLE_KEY))
+def _same_date(feeds: Feeds, key: Column) -> Column:
+    """Whether both images have one JSON value as their business date. Texts mostly settle it."""
+    new, old = F.col("data")[key], F.col("before")[key]
+    needs_types = json_tokens.hides_type(new) & json_tokens.hides_type(old)
+    same_tokens = bind(date_tokens(feeds), lambda pair: json_tokens.same_value(pair[0], pair[1]))
+    return F.when(needs_types, same_tokens).otherwise(new.eqNullSafe(old))

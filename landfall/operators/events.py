@@ -5,34 +5,66 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions import json_values
+from landfall.functions import json_tokens
 from landfall.functions.expressions import quoted, with_pinned
-from landfall.functions.json_values import MEMBERS, TOKEN
+from landfall.functions.json_objects import (
+    MEMBERS,
+    VALUE,
+    distinct_members,
+    is_json,
+    reread_typed,
+    with_object,
+)
 from landfall.plans.web_columns import NO_VALUE, RAW_MESSAGE, STANDARD_KEYS, keys_by_column
 from landfall.sinks.quarantine import QUARANTINE_COLUMNS
 from landfall.sources.captures import has_bad_encoding, spread_for_parsing
 
 STANDARD_COLUMNS = keys_by_column(STANDARD_KEYS)
 
+_LONGEST_EMPTY_VALUE = max(map(len, json_tokens.EMPTY_VALUES))
 
-def with_tokens(rows: DataFrame, json_keys: Iterable[str]) -> DataFrame:
-    """Add `tokens`: the JSON tokens under the given distinct keys, null for an unreadable row.
 
-    The parser skips all other keys without building their values.
+def with_texts(rows: DataFrame, json_keys: Iterable[str]) -> DataFrame:
+    """Add `texts`: for each of some distinct keys its value's text, null if missing or empty.
+
+    The array itself is null for an unreadable row. The parser skips all other keys. The text `0`
+    is empty only if it was no string, so a body that may hold such a string is read again, typed.
     """
-    shape = dict.fromkeys(json_keys, TOKEN)
-    parsed = json_values.with_object(spread_for_parsing(rows), "_event", F.col("body"), shape)
-    tokens = F.when(F.col("_event").isNotNull(), F.array("_event.*").cast("array<string>"))
-    return with_pinned(parsed, tokens=tokens).drop("_event")
+    shape, body = dict.fromkeys(json_keys, VALUE), F.col("body").cast("string")
+    in_doubt = ""
+
+    def unless_empty(text: Column) -> Column:
+        # Its first character is rarer than a quote, which makes the first search the fast one.
+        closed = F.concat(text, F.lit('"'))
+        is_quoted = body.contains(closed) & body.contains(F.concat(F.lit('"'), closed))
+        looks_empty = text.isin(*json_tokens.EMPTY_VALUES)
+        return (
+            F.when(F.octet_length(text) > _LONGEST_EMPTY_VALUE, text)
+            .when(looks_empty, F.when(is_quoted | body.contains("\\u"), in_doubt))
+            .when(text != "", text)
+        )
+
+    parsed = with_object(spread_for_parsing(rows), "_event", body, shape)
+    parsed = parsed.withColumn("_plain", F.transform(_values("_event"), unless_empty))
+    has_doubt = F.array_contains("_plain", in_doubt)
+    parsed = parsed.withColumn("_event", F.when(has_doubt, reread_typed(body, shape)))
+    texts = F.coalesce(F.transform(_values("_event"), non_empty_text), "_plain")
+    return with_pinned(parsed, texts=texts).drop("_event", "_plain")
 
 
-def is_readable() -> Column:
-    return F.col("tokens").isNotNull()
+def with_tokens(rows: DataFrame, json_keys: Iterable[str]) -> DataFrame:
+    """Add `tokens`: the JSON tokens under some distinct keys, null for an unreadable row."""
+    shape = dict.fromkeys(json_keys, VALUE)
+    parsed = with_object(spread_for_parsing(rows), "_event", F.col("body"), shape, typed=True)
+    return with_pinned(parsed, tokens=_values("_event")).drop("_event")
 
 
-def filled(token: Column, fill: str | None = NO_VALUE) -> Column:
-    """A token's text, or `fill` for a missing or empty value."""
-    return F.when(json_values.is_empty(token), fill).otherwise(json_values.text(token))
+def non_empty_text(token: Column) -> Column:
+    return F.when(~json_tokens.is_empty(token), json_tokens.text(token))
+
+
+def is_readable() -> Column:
+    return F.col("texts").isNotNull()
 
 
 def to_columns(
@@ -42,27 +74,29 @@ def to_columns(
     before: Sequence[str] = (),
     after: Sequence[str] = (),
 ) -> DataFrame:
-    """Turn `tokens` into filled text columns, between the SQL expressions `before` and `after`."""
-    texts = rows.withColumn("tokens", F.transform("tokens", lambda token: filled(token, fill)))
-    columns = [f"tokens[{index}] AS {quoted(name)}" for index, name in enumerate(names)]
-    return texts.selectExpr(*before, *columns, *after)
+    """Turn `texts` into filled columns, between the SQL expressions `before` and `after`."""
+    columns = [f"coalesce(texts[{no}], _fill) AS {quoted(name)}" for no, name in enumerate(names)]
+    return rows.withColumn("_fill", F.lit(fill)).selectExpr(*before, *columns, *after)
 
 
 def event_rows(rows: DataFrame, names: Iterable[str], fill: str | None = NO_VALUE) -> DataFrame:
-    """The readable rows of `with_tokens` as an event table holds them."""
+    """The readable rows of `with_texts` as an event table holds them."""
     raw_message = f"CAST(body AS STRING) AS {RAW_MESSAGE}"
     return to_columns(rows.where(is_readable()), names, fill, after=[raw_message])
 
 
-def unreadable_rows(rows: DataFrame) -> DataFrame:
-    """The other rows of `with_tokens`, each with its reason, as the quarantine holds them."""
+def unreadable_rows(captures: DataFrame) -> DataFrame:
+    """The capture rows that hold no event, each with its reason, as the quarantine holds them."""
+    body = F.col("body")
     reason = (
-        F.when(F.col("body").isNull(), "null_body")
+        F.when(body.isNull(), "null_body")
         .when(has_bad_encoding(), "bad_encoding")
-        .when(json_values.is_json(F.col("body")), "not_object")
+        .when(is_json(body), "not_object")
         .otherwise("bad_json")
     )
-    return rows.where(~is_readable()).withColumn("reason", reason).select(*QUARANTINE_COLUMNS)
+    parsed = with_object(spread_for_parsing(captures), "_event", body, {})
+    judged = with_pinned(parsed, reason=F.when(F.col("_event").isNull(), reason))
+    return judged.dropna(subset="reason").select(*QUARANTINE_COLUMNS)
 
 
 def flatten(
@@ -70,24 +104,27 @@ def flatten(
 ) -> DataFrame:
     """One row per readable capture row: a text column for each key, and the whole message."""
     columns = keys_by_column(json_keys)
-    return event_rows(with_tokens(captures, columns.values()), columns, fill)
+    return event_rows(with_texts(captures, columns.values()), columns, fill)
 
 
 def read_events(captures: DataFrame, *columns: str) -> DataFrame:
     """The readable capture rows with some columns of the standard event table added."""
-    rows = with_tokens(captures, [STANDARD_COLUMNS[name] for name in columns]).where(is_readable())
-    texts = with_pinned(rows, texts=F.transform("tokens", lambda token: filled(token)))
-    added = [f"texts[{index}] AS {name}" for index, name in enumerate(columns)]
-    return texts.selectExpr(*map(quoted, captures.columns), *added)
+    rows = with_texts(captures, [STANDARD_COLUMNS[name] for name in columns]).where(is_readable())
+    return to_columns(rows, columns, before=[quoted(name) for name in captures.columns])
 
 
 def with_members(captures: DataFrame) -> DataFrame:
     """The readable capture rows with `members`: all top-level keys and values, as tokens."""
-    parsed = json_values.with_object(spread_for_parsing(captures), "_event", F.col("body"), MEMBERS)
-    members = json_values.distinct_members(F.col("_event"))
-    return with_pinned(parsed, members=members).drop("_event").where("members IS NOT NULL")
+    rows = spread_for_parsing(captures)
+    parsed = with_object(rows, "members", F.col("body"), MEMBERS, typed=True)
+    return with_pinned(parsed, members=distinct_members(F.col("members"))).dropna(subset="members")
 
 
 def known(column: str) -> Column:
     """A standard column, with null in place of the fill value."""
     return F.nullif(F.col(column), F.lit(NO_VALUE))
+
+
+def _values(struct_column: str) -> Column:
+    values = F.array(f"{struct_column}.*").cast("array<string>")
+    return F.when(F.col(struct_column).isNotNull(), values)

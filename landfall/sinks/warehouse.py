@@ -85,16 +85,19 @@ class Warehouse:
     def partition_columns(self, table: str) -> list[str]:
         return self._describe(table).get("partition_columns", [])
 
-    def partition_values(self, table: str, column: str) -> set[str]:
-        """The values of one partition column, as the catalog knows them."""
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self._name(table)}").collect()
-        levels = (level.split("=") for (path,) in partitions for level in path.split("/"))
-        return {unquote(value) for name, value in levels if name == column}
-
-    def drop_partitions(self, table: str, column: str, values: Iterable[str]) -> None:
-        clauses = ", ".join(f"PARTITION ({quoted(column)} = {_literal(each)})" for each in values)
+    def partitions(self, table: str) -> list[dict[str, str]]:
+        """Each partition that the catalog knows, as its columns' values."""
+        paths = self.spark.sql(f"SHOW PARTITIONS {self._name(table)}").collect()
+        return [dict(map(unquote, level.split("=")) for level in p.split("/")) for (p,) in paths]
+
+    def drop_partitions(self, table: str, partitions: Iterable[Mapping[str, str]]) -> None:
+        """Drop partitions, each given by the values of all partition columns."""
+        clauses = [
+            f"PARTITION ({', '.join(f'{quoted(k)} = {_literal(v)}' for k, v in values.items())})"
+            for values in partitions
+        ]
         if clauses:
-            self.spark.sql(f"ALTER TABLE {self._name(table)} DROP IF EXISTS {clauses}")
+            self.spark.sql(f"ALTER TABLE {self._name(table)} DROP IF EXISTS {', '.join(clauses)}")
 
     def properties(self, table: str) -> dict[str, str]:
         return self._describe(table).get("table_properties", {})

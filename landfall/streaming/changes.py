@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from landfall.changes.load import ChangeLoader, ParsedChanges, check_width
 from landfall.concurrency import run_together
-from landfall.functions import json_values
 from landfall.functions.expressions import with_pinned
 from landfall.functions.times import commit_time, enqueue_time, hour_start
 from landfall.images.state import CurrentRows
@@ -61,8 +60,8 @@ class _StreamedTarget:
             self._table.append(to_table_layout(images, self._columns, DAY), label)
         if new_reload:
             warehouse.set_properties(name, {_RELOAD_DAY: since})
-            days = warehouse.partition_values(name, DAY)
-            warehouse.drop_partitions(name, DAY, [d for d in days if d < since.replace("/", "-")])
+            erased = [p for p in warehouse.partitions(name) if p[DAY] < since.replace("/", "-")]
+            warehouse.drop_partitions(name, erased)
 
 
 def start_change_load(
@@ -120,16 +119,11 @@ def start_schema_alerts(
     reduced to its distinct ones within each task, which stateful deduplication would not do.
     """
     configured = column_keys(feeds)
-    sent = F.array_remove(F.map_keys("data"), json_values.key(TABLE_KEY))
-    unknown = F.coalesce(F.array_except(sent, configured), F.lit([json_values.key("")]))
-    alerts = (
-        read_changes(captures)
-        .select("source_table", F.explode(unknown).alias("key"))
-        .select(
-            F.when(configured.isNull(), "new_table").otherwise("new_column").alias("alert"),
-            "source_table",
-            json_values.text(F.col("key")).alias("data_key"),
-        )
+    unknown = F.array_except(F.array_remove(F.map_keys("data"), TABLE_KEY), configured)
+    alerts = read_changes(captures).select(
+        F.when(configured.isNull(), "new_table").otherwise("new_column").alias("alert"),
+        "source_table",
+        F.explode(F.coalesce(unknown, F.lit([""]))).alias("data_key"),
     )
     warehouse.create(table, alerts.schema.toNullable())
 

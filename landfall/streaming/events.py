@@ -1,6 +1,6 @@
 """Streams on the web hub."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -10,15 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from landfall.concurrency import run_together
 from landfall.functions.expressions import with_pinned
 from landfall.functions.times import MINUTE, enqueue_time, period_number
-from landfall.operators.events import (
-    STANDARD_COLUMNS,
-    flatten,
-    known,
-    read_events,
-    unreadable_rows,
-    with_tokens,
-)
-from landfall.plans.web_columns import RAW_MESSAGE, STANDARD_KEYS
+from landfall.operators.events import flatten, known, read_events, unreadable_rows
+from landfall.plans.web_columns import NO_VALUE, RAW_MESSAGE, STANDARD_KEYS, keys_by_column
 from landfall.sinks.keyed import KeyedTable
 from landfall.sinks.quarantine import QUARANTINE_SCHEMA, WEB_QUARANTINE
 from landfall.sinks.warehouse import Warehouse, text_schema
@@ -30,15 +23,20 @@ IDLE_SECONDS = 30 * MINUTE
 
 
 def start_event_load(
-    captures: DataFrame, warehouse: Warehouse, table: str, run: StreamRun
+    captures: DataFrame,
+    warehouse: Warehouse,
+    table: str,
+    run: StreamRun,
+    json_keys: Sequence[str] = STANDARD_KEYS,
+    fill: str | None = NO_VALUE,
 ) -> StreamingQuery:
     """Run the web job on a stream, exactly once. Unreadable rows go to the quarantine."""
-    events = BatchTable(warehouse, table, text_schema([*STANDARD_COLUMNS, RAW_MESSAGE]))
+    events = BatchTable(warehouse, table, text_schema([*keys_by_column(json_keys), RAW_MESSAGE]))
     quarantine = BatchTable(warehouse, WEB_QUARANTINE, QUARANTINE_SCHEMA)
 
     def write(batch: DataFrame, label: str) -> None:
-        rejects = unreadable_rows(with_tokens(batch, [])).hint("rebalance")
-        writes = [(events, flatten(batch)), (quarantine, rejects)]
+        rejects = unreadable_rows(batch).hint("rebalance")
+        writes = [(events, flatten(batch, json_keys, fill)), (quarantine, rejects)]
         run_together(warehouse.spark, [partial(sink.append, rows, label) for sink, rows in writes])
 
     return run.start(captures, write)
@@ -49,7 +47,7 @@ def start_distinct_event_load(
     warehouse: Warehouse,
     table: str,
     run: StreamRun,
-    json_keys: Iterable[str] = STANDARD_KEYS,
+    json_keys: Sequence[str] = STANDARD_KEYS,
 ) -> StreamingQuery:
     """Append each readable body once, however often and however late it is sent again.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from landfall.functions.cells import named_cell
+from landfall.functions.cells import cell
 from landfall.functions.expressions import with_pinned
 from landfall.functions.times import MINUTE, commit_time, enqueue_time, period_number
 from landfall.operators.changes import read_changes
@@ -57,8 +57,8 @@ def _updates(captures: DataFrame, member: Feed) -> DataFrame:
     changes = read_changes(captures, [member.source_table]).where(F.col("operation") == "UPDATE")
     updates = with_pinned(changes, commit_time=commit_time()).select(
         *(F.col(old).alias(new) for old, new in zip(MESSAGE_ID, _UPDATE_ID)),
-        named_cell(F.col("data"), "MEMBER_HASH").alias("member_hash"),
-        named_cell(F.col("data"), "MEMBER_ID").alias("member_id"),
+        cell(F.col("data"), "MEMBER_HASH").alias("member_hash"),
+        cell(F.col("data"), "MEMBER_ID").alias("member_id"),
         "commit_time",
     )
     return first_sightings(updates.dropna(subset=["member_hash", "commit_time"]), _UPDATE_ID)

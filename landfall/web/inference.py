@@ -1,7 +1,8 @@
 """Column types for flattened events, inferred from the JSON values themselves.
 
-The fill value is a string, so one missing or empty value makes its column a string column.
-Without a fill value such cells are null and leave the type to the others.
+The fill value is a string, so once it is filled in, a single missing value makes a whole column
+a string column; `daily_types` shows how often that happens. A typed load therefore infers from
+the values that are there, fills the string columns only, and leaves the others' gaps null.
 """
 
 from collections.abc import Sequence
@@ -18,11 +19,10 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from landfall.functions import json_values
+from landfall.functions import json_tokens
 from landfall.functions.expressions import constant, quoted, with_pinned
 from landfall.functions.times import folder_day
-from landfall.operators.events import STANDARD_COLUMNS, filled, is_readable, with_tokens
-from landfall.plans.web_columns import NO_VALUE
+from landfall.operators.events import STANDARD_COLUMNS, non_empty_text, with_tokens
 from landfall.sinks.warehouse import Warehouse
 from landfall.storage import Scratch
 
@@ -32,12 +32,12 @@ _TYPE_BITS = {"bigint": 1, "double": 3, "boolean": 4, "array": 8, "struct": 16,
 _NESTED = (ArrayType, StructType)
 
 
-def column_types(parsed: DataFrame, fill: str | None, *by: str) -> DataFrame:
-    """The `inferred_type` of each `position` of `tokens`, per value of `by`; null if all are."""
+def column_types(parsed: DataFrame, *by: str, after_fill: bool = False) -> DataFrame:
+    """The `inferred_type` of each `position` of `tokens` per value of `by`; null if it has none."""
 
     def bits(token: Column) -> Column:
         return (
-            F.when(json_values.is_empty(token), 0 if fill is None else _TYPE_BITS["string"])
+            F.when(json_tokens.is_empty(token), _TYPE_BITS["string"] if after_fill else 0)
             .when(token.startswith(" "), _TYPE_BITS["string"])
             .when(token.startswith("{"), _TYPE_BITS["struct"])
             .when(token.startswith("["), _TYPE_BITS["array"])
@@ -58,7 +58,7 @@ def daily_types(captures: DataFrame) -> DataFrame:
     parsed = with_tokens(captures, STANDARD_COLUMNS.values())
     dated = with_pinned(parsed, slice_day=folder_day()).dropna(subset="slice_day")
     first = F.first("inferred_type").over(Window.partitionBy("position").orderBy("slice_day"))
-    return column_types(dated, NO_VALUE, "slice_day").select(
+    return column_types(dated, "slice_day", after_fill=True).select(
         "slice_day",
         constant(list(STANDARD_COLUMNS), "array<string>")[F.col("position")].alias("column_name"),
         "inferred_type",
@@ -66,9 +66,9 @@ def daily_types(captures: DataFrame) -> DataFrame:
     )
 
 
-def infer_schema(parsed: DataFrame, names: Sequence[str], fill: str | None) -> StructType:
+def infer_schema(parsed: DataFrame, names: Sequence[str]) -> StructType:
     """The full types of the columns in `tokens` that have any value, found over all rows."""
-    kinds = {names[position]: kind for position, kind in column_types(parsed, fill).collect()}
+    kinds = {names[position]: kind for position, kind in column_types(parsed).collect()}
     nested = [name for name, kind in kinds.items() if kind in ("array", "struct")]
     inner = _nested_types(parsed, names, nested) if nested else {}
     return StructType(
@@ -96,19 +96,21 @@ def widen(left: DataType, right: DataType) -> DataType:
     return StringType()
 
 
-def widen_table(warehouse: Warehouse, table: str, inferred: StructType) -> StructType:
+def widen_table(
+    warehouse: Warehouse, table: str, inferred: StructType, fill: str | None
+) -> StructType:
     """The types to write a slice with, after widening the table if it could not hold them."""
     if not warehouse.exists(table):
         return inferred
     current = warehouse.schema(table)
     wanted = widen(current, StructType([f for f in inferred if f.name in current.names]))
     if wanted != current:
-        warehouse.rebuild(table, lambda events: convert(events, wanted))
+        warehouse.rebuild(table, lambda events: convert(events, wanted, fill))
     return wanted
 
 
-def convert(events: DataFrame, schema: StructType) -> DataFrame:
-    """Give columns the types of `schema`. Nested values pass through their JSON text."""
+def convert(events: DataFrame, schema: StructType, fill: str | None) -> DataFrame:
+    """Give columns the types of `schema`, nested ones by way of JSON, and fill the text ones."""
     conversions = {}
     for field in events.schema:
         wanted = schema[field.name].dataType if field.name in schema.names else field.dataType
@@ -117,7 +119,8 @@ def convert(events: DataFrame, schema: StructType) -> DataFrame:
             value = F.to_json(value) if isinstance(field.dataType, _NESTED) else value
             is_nested = isinstance(wanted, _NESTED)
             conversions[field.name] = F.from_json(value, wanted) if is_nested else value.cast(wanted)
-    return events.withColumns(conversions) if conversions else events
+    converted = events.withColumns(conversions)
+    return converted if fill is None else converted.fillna(fill)
 
 
 def _nested_types(
@@ -125,13 +128,13 @@ def _nested_types(
 ) -> dict[str, DataType]:
     """Let Spark's JSON reader infer what lies inside the columns of arrays and objects."""
     members = [
-        F.concat(F.lit(f'"{name}":'), filled(F.col("tokens")[names.index(name)], fill=None))
+        F.concat(F.lit(f'"{name}":'), non_empty_text(F.col("tokens")[names.index(name)]))
         for name in nested
     ]
     line = F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
     folder = Scratch(parsed.sparkSession, "nested_values")
     try:
-        parsed.where(is_readable()).select(line).write.text(folder.path)
+        parsed.select(line).write.text(folder.path)
         return {f.name: f.dataType for f in parsed.sparkSession.read.json(folder.path).schema}
     finally:
         folder.remove()

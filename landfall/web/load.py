@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from landfall.errors import ColumnMismatch, RejectedRows
 from landfall.functions.expressions import quoted
@@ -16,6 +17,7 @@ from landfall.operators.events import (
     is_readable,
     to_columns,
     unreadable_rows,
+    with_texts,
     with_tokens,
 )
 from landfall.plans.slices import Hub, TimeSlice
@@ -71,19 +73,20 @@ class EventLoader:
             return EventReport()
         tally = [F.count_if(is_readable()).alias("good"), F.count_if(~is_readable()).alias("bad")]
         if self.strict:
-            good, bad = with_tokens(captures, []).agg(*tally).first()
+            good, bad = with_texts(captures, []).agg(*tally).first()
             if bad:
                 raise RejectedRows(good + bad, bad)
-        parsed, counts = with_tokens(captures, self.columns.values()), Observation()
-        events = event_rows(parsed.observe(counts, *tally), self.columns, self.fill)
+        counts = Observation()
+        parsed = with_texts(captures, self.columns.values()).observe(counts, *tally)
         if self.infer_types:
-            inferred = infer_schema(parsed, list(self.columns), self.fill)
-            events = convert(events, widen_table(self.warehouse, self.table, inferred))
+            events = convert(event_rows(parsed, self.columns, None), self._types(captures), self.fill)
+        else:
+            events = event_rows(parsed, self.columns, self.fill)
         self.warehouse.append_by_name(self.table, events)
         report = EventReport(counts.get["good"], counts.get["bad"])
         if report.rows_rejected:
-            rejects = unreadable_rows(with_tokens(captures, []))
-            self.warehouse.append_by_name(self.quarantine, rejects.hint("rebalance"))
+            rejects = unreadable_rows(captures).hint("rebalance")
+            self.warehouse.append_by_name(self.quarantine, rejects)
         return report
 
     def read(self) -> DataFrame:
@@ -93,6 +96,10 @@ class EventLoader:
         names = [*self.columns, RAW_MESSAGE]
         return self.warehouse.spark.range(0).selectExpr(*(f"'' AS {quoted(n)}" for n in names))
 
+    def _types(self, captures: DataFrame) -> StructType:
+        inferred = infer_schema(with_tokens(captures, self.columns.values()), list(self.columns))
+        return widen_table(self.warehouse, self.table, inferred, self.fill)
+
 
 def load_events(
     spark: SparkSession,
@@ -130,6 +137,6 @@ def backfill_columns(
         if present:
             raise ColumnMismatch(f"{table} has the columns {sorted(present)} already")
         messages = events.select(F.struct("*").alias("event"), F.col(RAW_MESSAGE).alias("body"))
-        return to_columns(with_tokens(messages, columns.values()), columns, fill, ["event.*"])
+        return to_columns(with_texts(messages, columns.values()), columns, fill, ["event.*"])
 
     return warehouse.rebuild(table, widened)

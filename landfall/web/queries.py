@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from landfall.dataset import MEMBER, POLICY, WEB_HUB, Dataset
 from landfall.errors import ColumnMismatch, InvalidLaunch
 from landfall.functions.expressions import quoted, report_frame
-from landfall.operators.events import flatten, unreadable_rows, with_tokens
+from landfall.operators.events import flatten, unreadable_rows
 from landfall.plans.slices import Hub, TimeSlice
 from landfall.plans.web_columns import RAW_MESSAGE, STANDARD_KEYS, settle_names
 from landfall.sinks.quarantine import TRIAGE_COLUMNS, WEB_QUARANTINE
@@ -140,7 +140,7 @@ def web_column_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def web_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the web messages that cannot be flattened, and return them."""
-    rejects = unreadable_rows(with_tokens(Dataset(spark, data_dir).web, []))
+    rejects = unreadable_rows(Dataset(spark, data_dir).web)
     return Warehouse.scratch(spark).save(WEB_QUARANTINE, rejects).select(*TRIAGE_COLUMNS)
 
 

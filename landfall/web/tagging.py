@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions import json_values
+from landfall.functions import json_tokens
 from landfall.functions.expressions import constant, with_pinned
 from landfall.functions.times import enqueue_time, folder_day
 from landfall.operators.events import with_members
@@ -14,7 +14,7 @@ from landfall.plans.web_columns import STANDARD_KEYS, keys_by_column
 
 def fill_rates(captures: DataFrame, json_keys: Iterable[str] = STANDARD_KEYS) -> DataFrame:
     """Per day and column, how many events lack the key, send it empty, or fill it."""
-    names = {json_values.key(key): name for name, key in keys_by_column(json_keys).items()}
+    names = {json_tokens.of_string(key): name for name, key in keys_by_column(json_keys).items()}
     events = with_pinned(with_members(captures), slice_day=folder_day()).dropna(subset="slice_day")
     members = events.select("slice_day", F.posexplode_outer("members"))
     # Each event has one first member, or one row without any; together they count the events.
@@ -23,7 +23,7 @@ def fill_rates(captures: DataFrame, json_keys: Iterable[str] = STANDARD_KEYS) ->
     ).agg(
         F.count_if(F.zeroifnull("pos") == 0).alias("events"),
         F.count("*").alias("sent"),
-        F.count_if(json_values.is_empty(F.col("value"))).alias("empty"),
+        F.count_if(json_tokens.is_empty(F.col("value"))).alias("empty"),
     )
     listed = F.when(F.col("key").isNotNull(), F.struct("key", F.struct("sent", "empty")))
     days = counts.groupBy("slice_day").agg(
@@ -47,10 +47,10 @@ def unlisted_keys(captures: DataFrame, listed: DataFrame) -> DataFrame:
         .groupBy("key")
         .agg(
             F.count("*").alias("row_count"),
-            F.count_if(~json_values.is_empty(F.col("value"))).alias("filled_count"),
+            F.count_if(~json_tokens.is_empty(F.col("value"))).alias("filled_count"),
             F.min("seen").alias("first_seen"),
             F.max("seen").alias("last_seen"),
         )
     )
-    named = with_pinned(keys, json_key=json_values.text(F.col("key"))).drop("key")
+    named = with_pinned(keys, json_key=json_tokens.text(F.col("key"))).drop("key")
     return named.join(listed, "json_key", "anti")
