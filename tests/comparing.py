@@ -1,6 +1,7 @@
 """Compare a Spark result with a DuckDB one as bags of rows."""
 
 from collections import Counter
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -8,8 +9,17 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from landfall.catalogue import QUERIES
 from landfall.dataset import TABLES
-from landfall.plain_sql import statement
+from landfall.plain_sql import has_statement, statement
+
+EXACT_QUERIES = [name for name in QUERIES if has_statement(name)]
+
+# Keep all shuffle partitions and broadcast nothing, as happens with large inputs.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 def plain_result(data_dir: Path | str, name: str, selection: str = "FROM result") -> pa.Table:
@@ -41,6 +51,18 @@ def assert_matches_sql(result: DataFrame, data_dir: Path | str, name: str) -> No
     assert_rows(result, rows_of(expected))
 
 
+def compare_selected(spark, data_dir: Path, request, test) -> dict[str, Future]:
+    """Compare the queries for which `test` was selected, several at once to save time."""
+
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, str(data_dir)), data_dir, name)
+
+    cases = [item for item in request.session.items if item.function is test]
+    names = [case.callspec.params["name"] for case in cases]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
 def _plain(value):
     if isinstance(value, dict):
         value = list(value.values())

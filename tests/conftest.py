@@ -5,6 +5,7 @@ import pytest
 
 from landfall.session import build_session, session_settings
 from landfall.sinks.warehouse import Warehouse
+from tests.comparing import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -40,10 +41,5 @@ def warehouse(spark) -> Warehouse:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Keep all shuffle partitions and broadcast nothing, as happens with large inputs."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield

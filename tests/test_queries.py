@@ -2,14 +2,28 @@
 
 import pytest
 
-from landfall.catalogue import QUERIES
-from landfall.plain_sql import has_statement
-from tests.comparing import assert_matches_sql
+from landfall.session import session_settings
+from tests.awkward_data import write_awkward_data
+from tests.comparing import AS_IF_LARGE, EXACT_QUERIES, compare_selected
 
-EXACT_QUERIES = [name for name in QUERIES if has_statement(name)]
+
+@pytest.fixture(scope="module")
+def usual(spark, data_root, request):
+    return compare_selected(spark, data_root / "sf0.01", request, test_on_the_data_set)
+
+
+@pytest.fixture(scope="module")
+def awkward(spark, data_root, request, tmp_path_factory):
+    data_dir = write_awkward_data(tmp_path_factory.mktemp("awkward"), data_root / "sf0.001")
+    with session_settings(spark, AS_IF_LARGE):
+        return compare_selected(spark, data_dir, request, test_on_awkward_rows)
+
+
+@pytest.mark.parametrize("name", EXACT_QUERIES)
+def test_on_the_data_set(usual, name):
+    usual[name].result()
 
 
 @pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_matches_plain_sql(spark, data_root, name):
-    data_dir = data_root / "sf0.01"
-    assert_matches_sql(QUERIES[name](spark, str(data_dir)), data_dir, name)
+def test_on_awkward_rows(awkward, name):
+    awkward[name].result()
