@@ -33,7 +33,7 @@ def capture_archive_scan(
 
     def scan(hub: str, depth: str) -> DataFrame:
         time_slice = TimeSlice.parse(slice_text, depth)
-        captures = archive.read(_HUBS[hub], [time_slice]).where(time_slice.holds_row())
+        captures = time_slice.rows_of(archive.read(_HUBS[hub], [time_slice]))
         return captures.withColumns({"hub": F.lit(hub), "slice_depth": F.lit(depth)})
 
     scans = run_together(spark, [partial(scan, hub, depth) for depth in DEPTHS for hub in _HUBS])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions import json_tokens
 from landfall.functions.expressions import with_pinned
-from landfall.functions.json_objects import VALUE, elements, is_json, unfold, with_object
+from landfall.functions.json_objects import elements, fields, is_json, unfold, with_object
 from landfall.plans.feeds import (
     AUDIT_COLUMNS,
     COLUMN_NAME,
@@ -75,18 +75,17 @@ def find_faults(files: DataFrame) -> DataFrame:
 
 def _entries(files: DataFrame) -> DataFrame:
     """One row per entry, or per file without any. Values stay tokens so that wrong types show."""
-    text = F.col("file_text")
     lists = with_pinned(
-        with_object(files, "file", text, {FEED_LIST: VALUE}, typed=True),
-        is_json=is_json(text),
+        with_object(files, "file", fields(FEED_LIST), typed=True, body="file_text"),
+        is_json=is_json("file_text"),
         entries=elements(F.col("file")[FEED_LIST]),
     ).withColumn("has_list", F.col("entries").isNotNull())
     entries = lists.select(
         "file_name", "is_json", "has_list", F.posexplode_outer("entries").alias("position", "entry")
     )
-    feed_shape = dict.fromkeys((SOURCE, TARGET, DATE_MAY_MOVE, COLUMNS), VALUE)
-    column_shape = dict.fromkeys((COLUMN_NAME, IS_BUSINESS_DATE), VALUE)
-    feed = unfold(F.col("entry"), {FEED: feed_shape}, typed=True)[FEED]
+    feed_shape = fields(SOURCE, TARGET, DATE_MAY_MOVE, COLUMNS)
+    column_shape = fields(COLUMN_NAME, IS_BUSINESS_DATE)
+    feed = unfold(F.col("entry"), fields(**{FEED: feed_shape}), typed=True)[FEED]
     columns = F.transform(
         elements(F.col("feed")[COLUMNS]),
         lambda column: unfold(column, column_shape, typed=True),

@@ -13,11 +13,12 @@ from functools import partial, reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.concurrency import run_together
+from landfall.concurrency import opened_ahead, run_together
 from landfall.errors import ColumnMismatch, LoadError, MissingTable, RejectedRows
+from landfall.functions.expressions import built_once
 from landfall.operators.changes import (
     audit_values,
     from_table_layout,
@@ -137,39 +138,39 @@ class ChangeLoader:
     def load(self, captures: DataFrame, depth: str | None = None) -> LoadReport:
         """Load `captures` as one slice, or as the slices of `depth` would load one by one.
 
-        Either way each target is written once. A target that fails does not stop the others;
-        `TargetsFailed` is raised when all have been tried.
+        Either way each target is written once.
         """
         with self.parse(captures, depth) as parsed:
-            writes = [partial(self.write_target, parsed, target) for target in self.feeds.targets]
-            *targets, _ = run_together(
-                self.warehouse.spark, [*writes, partial(self.write_rejects, parsed)]
-            )
-        return LoadReport(parsed.captured_rows, parsed.rejected_rows, tuple(targets)).checked()
+            return self.write(parsed)
 
     @contextmanager
     def parse(self, captures: DataFrame, depth: str | None = None) -> Iterator[ParsedChanges]:
         """Parse once and keep the narrow result cached while the block writes it."""
         images = with_images(route(open_envelopes(captures), self.feeds), self.feeds)
-        is_rejected = F.col("reason").isNotNull()
-        outcomes = images.select(
-            F.when(is_accepted(), F.col("target_table")).alias("target_table"),
-            (slice_folder(depth) if depth else F.lit("")).alias("slice"),
-            "cells",
-            "cancels",
-            *audit_values(),
-            *(F.when(is_rejected, F.col(name)).alias(name) for name in QUARANTINE_COLUMNS),
-        )
         # Sorted, so that each target's write skips the cached batches of all others.
-        outcomes = outcomes.sortWithinPartitions("target_table").persist()
+        outcomes = images.select(*_outcome_columns(depth)).sortWithinPartitions("target_table")
         try:
-            parsed = ParsedChanges(outcomes)
-            if self.strict and parsed.rejected_rows:
-                raise RejectedRows(parsed.captured_rows, parsed.rejected_rows)
-            yield parsed
+            yield ParsedChanges(outcomes.persist())
         finally:
             outcomes.unpersist()
 
+    def parse_each(self, slices: Iterable[DataFrame]) -> Iterator[ParsedChanges]:
+        """Parse the capture rows of one slice after another, a few ahead of the caller."""
+        return opened_ahead(self.warehouse.spark, map(self.parse, slices))
+
+    def write(self, parsed: ParsedChanges) -> LoadReport:
+        """Write all targets side by side. One that fails does not stop the others;
+        `TargetsFailed` is raised when all have been tried."""
+        self.admit(parsed)
+        writes = [partial(self.write_target, parsed, target) for target in self.feeds.targets]
+        writes.append(partial(self.write_rejects, parsed))
+        *targets, _ = run_together(self.warehouse.spark, writes)
+        return LoadReport(parsed.captured_rows, parsed.rejected_rows, tuple(targets)).checked()
+
+    def admit(self, parsed: ParsedChanges) -> None:
+        if self.strict and parsed.rejected_rows:
+            raise RejectedRows(parsed.captured_rows, parsed.rejected_rows)
+
     def write_target(self, parsed: ParsedChanges, target: str, redo: bool = False) -> TargetWrite:
         """Write one target by column position. With `redo`, skip the rows that it holds already."""
         reload = parsed.last_reload(target)
@@ -249,3 +250,17 @@ def read_targets(warehouse: Warehouse, targets: Iterable[str], *dropped: str) ->
     nothing = warehouse.spark.range(0).select(*(F.lit("").alias(n) for n in ("key", *AUDIT_COLUMNS)))
     tables = (from_table_layout(warehouse.read(name).drop(*dropped), name) for name in targets)
     return reduce(DataFrame.unionByName, tables, from_table_layout(nothing, ""))
+
+
+@built_once
+def _outcome_columns(depth: str | None) -> tuple[Column, ...]:
+    """All that the writes need of a row. Only a rejected one keeps its body."""
+    is_rejected = F.col("reason").isNotNull()
+    return (
+        F.when(is_accepted(), F.col("target_table")).alias("target_table"),
+        (slice_folder(depth) if depth else F.lit("")).alias("slice"),
+        F.col("cells"),
+        F.col("cancels"),
+        *audit_values(),
+        *(F.when(is_rejected, F.col(name)).alias(name) for name in QUARANTINE_COLUMNS),
+    )

@@ -4,8 +4,9 @@ Whatever a query writes goes to a new database under `spark.checkpoint.dir`.
 """
 
 from collections import Counter
+from contextlib import suppress
 from dataclasses import asdict
-from itertools import count
+from itertools import count, starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,7 +62,7 @@ def cdc_slice_load(
     """
     data, inputs = Dataset(spark, data_dir), Scratch(spark, "inputs")
     root, feed_file = inputs.child("archive"), inputs.child("feeds")
-    captures = data.cdc.where(TimeSlice.parse(slice_text, depth).holds_row())
+    captures = TimeSlice.parse(slice_text, depth).rows_of(data.cdc)
     warehouse, *_ = run_together(
         spark,
         [
@@ -97,17 +98,18 @@ def cdc_requested_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     loader = ChangeLoader(data.feeds(), data.warehouse(), strict=False)
     held = read_targets(loader.warehouse, loader.feeds.targets).groupBy("target_table").count()
-    sizes, source, lines = Counter(dict(held.collect())), CaptureTable(data.cdc), []
+    sizes, launches, lines = Counter(dict(held.collect())), {}, []
     for request in data.requests("cdc"):
-        try:
+        with suppress(InvalidLaunch):
             time_slice = TimeSlice.parse(request.slice_text, request.slice_depth)
             hub = Hub(request.hub_namespace, request.hub_entity).lower()
-        except InvalidLaunch:
-            continue
-        for write in loader.load(source.read(hub, [time_slice])).written:
+            launches[request.request_id] = hub, [time_slice]
+    parsed_slices = loader.parse_each(starmap(CaptureTable(data.cdc).read, launches.values()))
+    for parsed, request_id in zip(parsed_slices, launches):
+        for write in loader.write(parsed).written:
             kept = sizes[write.target_table] if write.write_mode == "append" else 0
             sizes[write.target_table] = size = kept + write.rows_written
-            lines.append({"request_id": request.request_id, "rows_after": size, **asdict(write)})
+            lines.append({"request_id": request_id, "rows_after": size, **asdict(write)})
     return report_frame(
         spark,
         lines,
@@ -120,10 +122,10 @@ def cdc_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each day all or nothing into empty targets, and report which days failed."""
     data = Dataset(spark, data_dir)
     loader = ChangeLoader(data.feeds(), data.warehouse(earlier_rows=False), strict=True)
-    lines = []
-    for day in captured_slices(data.cdc, "day"):
+    days, lines = captured_slices(data.cdc, "day"), []
+    for parsed, day in zip(loader.parse_each(day.rows_of(data.cdc) for day in days), days):
         try:
-            outcome = loader.load(data.cdc.where(day.holds_row()))
+            outcome = loader.write(parsed)
             status, written = "loaded", outcome.written
         except RejectedRows as error:
             outcome, status, written = error, "failed", []
@@ -152,7 +154,7 @@ def cdc_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
     loader = ChangeLoader(feeds, data.warehouse(earlier_rows=False), strict=False)
     february = TimeSlice.parse("2024-02-01 00:00:00", "month")
     try:
-        report = loader.load(data.cdc.where(february.holds_row()))
+        report = loader.load(february.rows_of(data.cdc))
     except TargetsFailed as failure:
         report = failure.report
     return report_frame(
@@ -167,7 +169,7 @@ def cdc_refresh_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse(only=[PROVIDER.target_table])
     hour = TimeSlice.parse("2024-01-29 03:00:00", "hour")
-    ChangeLoader(Feeds([PROVIDER]), warehouse, strict=False).load(data.cdc.where(hour.holds_row()))
+    ChangeLoader(Feeds([PROVIDER]), warehouse, strict=False).load(hour.rows_of(data.cdc))
     return warehouse.read(PROVIDER.target_table)
 
 
@@ -200,8 +202,8 @@ def cdc_shared_target_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = data.warehouse(only=[PAYMENT_TARGET])
     loader = ChangeLoader(data.feeds().into(PAYMENT_TARGET), warehouse, strict=False)
     first, last = (TimeSlice.parse(f"{m}-01 00:00:00", "month") for m in ("2023-12", "2024-02"))
-    for month in first.through(last):
-        loader.load(data.cdc.where(month.holds_row()))
+    for parsed in loader.parse_each(month.rows_of(data.cdc) for month in first.through(last)):
+        loader.write(parsed)
     return warehouse.read(PAYMENT_TARGET)
 
 

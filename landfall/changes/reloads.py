@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from landfall.functions.cells import cells, has_value
 from landfall.functions.expressions import with_pinned
-from landfall.functions.json_objects import may_mention
 from landfall.functions.times import HOUR, folder_day, folder_time, period_number, period_start
 from landfall.operators.changes import column_keys, read_changes
 from landfall.operators.joins import lookup
@@ -21,7 +20,7 @@ def find_reloads(captures: DataFrame, feeds: Feeds) -> DataFrame:
     `rows_at_risk`; such a reload must be loaded as one wider slice.
     """
     hourly = (
-        _refresh_rows(captures, feeds)
+        read_changes(captures, feeds.tables, "REFRESH")
         .groupBy("source_table", period_number(folder_time(), HOUR).alias("hour"))
         .agg(F.count("*").alias("rows"))
         .dropna(subset="hour")
@@ -45,7 +44,7 @@ def find_reloads(captures: DataFrame, feeds: Feeds) -> DataFrame:
 def reload_differences(captures: DataFrame, feeds: Feeds) -> DataFrame:
     """The rows that each day's reload of a table adds, removes or changes against the last one."""
     reloaded = with_pinned(
-        _refresh_rows(captures, feeds),
+        read_changes(captures, feeds.tables, "REFRESH"),
         day=folder_day(),
         cells=cells(F.col("data"), column_keys(feeds)),
     )
@@ -76,8 +75,3 @@ def reload_differences(captures: DataFrame, feeds: Feeds) -> DataFrame:
     return compared.where(~old.eqNullSafe(new)).select(
         "source_table", "reload_day", "row_key", difference.alias("difference"), old, new
     )
-
-
-def _refresh_rows(captures: DataFrame, feeds: Feeds) -> DataFrame:
-    candidates = captures.where(may_mention(F.col("body").cast("string"), ["REFRESH"]))
-    return read_changes(candidates, feeds.tables).where(F.col("operation") == "REFRESH")

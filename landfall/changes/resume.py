@@ -1,6 +1,7 @@
 """A run over many slices that can be stopped, or crash, and be started again."""
 
 from collections.abc import Callable, Iterable
+from contextlib import closing
 from functools import partial
 from itertools import takewhile
 
@@ -15,6 +16,9 @@ from landfall.sinks.warehouse import Warehouse
 from landfall.sources.archive import CaptureArchive
 from landfall.sources.captures import CaptureSource
 
+# Says whether a slice may now be written to a table.
+Permission = Callable[[TimeSlice, str], bool]
+
 
 class ResumableRun:
     """Loads slices in order, writing each table once per slice however often it is started.
@@ -30,32 +34,30 @@ class ResumableRun:
         self._hub = hub
         self._ledger = ledger
 
-    def run(
-        self,
-        slices: Iterable[TimeSlice],
-        may_write: Callable[[TimeSlice, str], bool] = lambda time_slice, table: True,
-    ) -> bool:
+    def run(self, slices: Iterable[TimeSlice], may_write: Permission = lambda *write: True) -> bool:
         """Load what is left of `slices`, and tell whether that was all of it.
 
         `may_write` is asked before each write begins. Its first refusal ends the run, after the
         writes that it has allowed.
         """
-        waiting = (each for each in slices if not self._ledger.is_complete(each))
-        return all(self._load(time_slice, may_write) for time_slice in waiting)
+        waiting = [each for each in slices if not self._ledger.is_complete(each)]
+        captures = (self._source.read(self._hub, [each]) for each in waiting)
+        with closing(self._loader.parse_each(captures)) as parsed_slices:
+            return all(self._load(*pair, may_write) for pair in zip(waiting, parsed_slices))
 
-    def _load(self, time_slice: TimeSlice, may_write: Callable[[TimeSlice, str], bool]) -> bool:
+    def _load(self, time_slice: TimeSlice, parsed: ParsedChanges, may_write: Permission) -> bool:
         loader = self._loader
+        loader.admit(parsed)
         finished = self._ledger.tables(time_slice, FINISHED)
         in_doubt = self._ledger.tables(time_slice, STARTED) - finished
-        with loader.parse(self._source.read(self._hub, [time_slice])) as parsed:
-            tables = [target for target in loader.feeds.targets if parsed.count(target)]
-            tables += [loader.quarantine] if parsed.rejected_rows else []
-            waiting = [table for table in tables if table not in finished]
-            allowed = list(takewhile(partial(may_write, time_slice), waiting))
-            writes = run_together(
-                loader.warehouse.spark,
-                [partial(self._write, parsed, time_slice, t, redo=t in in_doubt) for t in allowed],
-            )
+        tables = [target for target in loader.feeds.targets if parsed.count(target)]
+        tables += [loader.quarantine] if parsed.rejected_rows else []
+        waiting = [table for table in tables if table not in finished]
+        allowed = list(takewhile(partial(may_write, time_slice), waiting))
+        writes = run_together(
+            loader.warehouse.spark,
+            [partial(self._write, parsed, time_slice, name, name in in_doubt) for name in allowed],
+        )
         LoadReport(parsed.captured_rows, parsed.rejected_rows, tuple(writes)).checked()
         if allowed == waiting:
             self._ledger.record_complete(time_slice)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions import json_tokens
-from landfall.functions.json_objects import VALUE, with_object
+from landfall.functions.json_objects import fields, with_object
 from landfall.functions.times import enqueue_time, folder_day
 from landfall.operators.changes import (
     HEADERS,
@@ -21,17 +21,16 @@ from landfall.sources.captures import MESSAGE_ID, hub_fields, spread_for_parsing
 
 def envelopes(captures: DataFrame) -> DataFrame:
     """Every capture row's table name, both images as JSON text, its headers and hub fields."""
-    shape = {"data": VALUE, "beforeData": VALUE, "headers": dict.fromkeys(HEADERS, VALUE)}
-    rows = spread_for_parsing(captures)
+    shape = fields(message=fields("data", "beforeData", headers=fields(*HEADERS)))
     # Typed, to tell an image from a string that merely holds JSON.
-    parsed = with_object(rows, "parsed", F.col("body"), {"message": shape}, typed=True)
+    parsed = with_object(spread_for_parsing(captures), "parsed", shape, typed=True)
     message = F.col("parsed.message")
     images = {
         name: json_tokens.text(F.when(message[name].startswith("{"), message[name]))
         for name in ("data", "beforeData")
     }
     return parsed.withColumns(images).select(
-        F.from_json("data", f"{TABLE_KEY} string")[TABLE_KEY].alias("schema_table"),
+        F.from_json("data", fields(TABLE_KEY))[TABLE_KEY].alias("schema_table"),
         *images,
         *(json_tokens.text(message["headers"][name]).alias(name) for name in HEADERS),
         *hub_fields(),
@@ -111,7 +110,7 @@ def feed_impact(captures: DataFrame, old: Feeds, new: Feeds) -> DataFrame:
     """Each table's target, image rows and rejects under two sets of feeds, in one pass."""
     targets, rows, rejects = [], [], []
     for side, feeds in (("old", old), ("new", new)):
-        target, reason, moved = verdict(feeds).values()
+        target, reason, moved = verdict(feeds)
         accepted = F.count_if(target.isNotNull() & reason.isNull())
         targets.append(target.alias(f"{side}_target"))
         rows.append((accepted + F.count_if(moved)).alias(f"{side}_rows"))

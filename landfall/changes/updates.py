@@ -12,7 +12,7 @@ def business_date_moves(captures: DataFrame, feeds: Feeds) -> DataFrame:
     """One row per message that moves its row to another business date."""
     dated = Feeds(feed for feed in feeds if feed.business_date)
     date_key = business_date_key(dated)
-    moves = route(read_changes(captures, dated.tables), dated).where("moved")
+    moves = route(read_changes(captures, dated.tables, "UPDATE"), dated).where("moved")
     return moves.select(
         *MESSAGE_ID,
         "source_table",
@@ -29,8 +29,7 @@ def changed_columns(captures: DataFrame, feeds: Feeds) -> DataFrame:
     old, new = F.col("before")[name], F.col("data")[name]
     is_in_both = F.map_contains_key("before", name) & F.map_contains_key("data", name)
     return (
-        read_changes(captures, feeds.tables)
-        .where(F.col("operation") == "UPDATE")
+        read_changes(captures, feeds.tables, "UPDATE")
         .withColumn("column_name", F.explode(column_keys(feeds)))
         .where(~old.eqNullSafe(new) & is_in_both)
         .select(

@@ -1,22 +1,57 @@
-"""Submit independent Spark actions side by side, so that small ones share the cluster."""
+"""Submit independent Spark actions side by side, so that small ones share the cluster.
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+The actions inherit the caller's job group, so cancelling the caller cancels them too.
+"""
+
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import AbstractContextManager, ExitStack
+from itertools import islice
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
+MAX_OPENED_AHEAD = 3
 
 Result = TypeVar("Result")
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Run every action to its end and return the results in order, or raise the first error.
-
-    The actions inherit the caller's job group, so cancelling the caller cancels them too.
-    """
+    """Run every action to its end and return the results in order, or raise the first error."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def opened_ahead(
+    spark: SparkSession, resources: Iterable[AbstractContextManager[Result]]
+) -> Iterator[Result]:
+    """Enter, yield and leave each resource in turn, entering the next few in the background.
+
+    A run over many slices can thus parse the next ones while it writes the current one.
+    """
+    waiting = iter(resources)
+    entering: deque[tuple[ExitStack, Future]] = deque()
+    pool = ThreadPoolExecutor(MAX_OPENED_AHEAD)
+
+    def enter_more() -> None:
+        for resource in islice(waiting, MAX_OPENED_AHEAD - len(entering)):
+            stack = ExitStack()
+            enter = inheritable_thread_target(spark)(stack.enter_context)
+            entering.append((stack, pool.submit(enter, resource)))
+
+    try:
+        enter_more()
+        while entering:
+            stack, entered = entering.popleft()
+            with stack:
+                opened = entered.result()
+                enter_more()
+                yield opened
+    finally:
+        pool.shutdown()
+        for stack, _ in entering:
+            stack.close()

@@ -2,10 +2,15 @@
 
 import json
 from collections.abc import Callable, Iterable, Mapping
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Building a large expression takes thousands of calls into the JVM, and a run over many slices
+# needs the same ones for each. Columns are immutable, so they can be shared.
+built_once = lru_cache(maxsize=64)
+
 
 def quoted(name: str) -> str:
     """An identifier that Spark takes literally, dots and all."""

@@ -1,9 +1,9 @@
 """Read the JSON object in a message body strictly, in one pass.
 
 A body is *readable* if it is valid UTF-8 that holds one complete JSON object and nothing else.
-A *shape* says which part of it to read: `MEMBERS` for a whole object, as a map, or a dict from
-the wanted keys to their own shapes, with `VALUE` at the leaves. Keys match exactly, and of a
-repeated key the last value counts.
+A *shape* is a Spark type that says which part of it to read: `MEMBERS` for a whole object, as a
+map, or `fields(...)` for some of its keys. Keys match exactly, and of a repeated key the last
+value counts.
 
 A value comes as its text: a string's content, or else compact JSON. Where its type matters too,
 a `typed` read gives tokens (see `json_tokens`) for values and map keys, at about twice the cost.
@@ -11,7 +11,7 @@ a `typed` read gives tokens (see `json_tokens`) for values and map keys, at abou
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -20,9 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType
 
 from landfall.functions import json_tokens
-from landfall.functions.expressions import bind
-
-Shape = DataType | dict[str, "Shape"]
+from landfall.functions.expressions import bind, built_once
 
 VALUE = StringType()
 MEMBERS = MapType(VALUE, VALUE)
@@ -37,33 +35,31 @@ _STRICT = {
 _END_KEY = uuid.uuid4().hex[-12:]
 
 
+def fields(*values: str, **objects: DataType) -> StructType:
+    """The shape of an object of which some keys are wanted as values, others in their shapes."""
+    shapes = {**dict.fromkeys(values, VALUE), **objects}
+    return StructType([StructField(key, shape) for key, shape in shapes.items()])
+
+
 def with_object(
-    rows: DataFrame, name: str, body: Column, shape: Shape, typed: bool = False
+    rows: DataFrame, name: str, shape: DataType, typed: bool = False, body: str = "body"
 ) -> DataFrame:
     """Add the object in `body` as column `name`: null if the body is unreadable, and null inside
     for any object that is not there. Pass `MEMBERS` maps through `distinct_members`."""
-    if typed:
-        attempt = _attempt(_marked(body), _data_type(shape, json_tokens.of_string))
-    else:
-        attempt = _attempt(_utf8(body), _data_type(shape))
-    parsed = _outcome(F.col(name)).cast(_data_type(shape))
-    if _is_nested(shape):
-        # A well-formed body also fails the single pass if it lacks the expected nesting.
-        document = bind(_attempt(_marked(body), VALUE), _outcome)
-        parsed = F.coalesce(parsed, unfold(document, shape, typed))
+    attempt, parsed = _reading_steps(name, shape, typed, body)
     return rows.withColumn(name, attempt).withColumn(name, parsed)
 
 
-def reread_typed(body: Column, shape: Shape) -> Column:
-    """The tokens of a body that is already known to be readable. Rely only on those of its
-    objects that are known to be there."""
-    marked = json_tokens.mark(body.cast("string"))
-    return F.from_json(marked, _data_type(shape, json_tokens.of_string)).cast(_data_type(shape))
+def reread_typed(shape: DataType, body: str = "body") -> Column:
+    """The tokens of a body that is known to be readable and to have the objects of `shape`."""
+    marked = json_tokens.mark(F.col(body).cast("string"))
+    return F.from_json(marked, _with_marked_keys(shape)).cast(shape)
 
 
-def is_json(body: Column) -> Column:
-    """Whether `body` is valid UTF-8 that holds exactly one JSON value of any type."""
-    return bind(_attempt(_utf8(body), VALUE), _succeeded)
+@built_once
+def is_json(body: str = "body") -> Column:
+    """Whether the body is valid UTF-8 that holds exactly one JSON value of any type."""
+    return bind(_attempt(body, VALUE, typed=False), _succeeded)
 
 
 def may_mention(json_text: Column, strings: Sequence[str]) -> Column:
@@ -91,42 +87,42 @@ def elements(token: Column) -> Column:
     return F.from_json(F.when(token.startswith("["), token), "array<string>")
 
 
-def unfold(token: Column, shape: Shape, typed: bool = False) -> Column:
+def unfold(token: Column, shape: DataType, typed: bool = False) -> Column:
     """Read a token one level at a time, giving null wherever an object is expected in vain."""
     if shape == VALUE:
         return token if typed else json_tokens.text(token)
     # Anything but an object gives the empty string, which parses to null.
     token = F.regexp_extract(token, r"(?s)\A\{.*", 0)
-    if not typed and not _is_nested(shape):
-        return F.from_json(json_tokens.text(token), _data_type(shape))
-    if shape == MEMBERS:
-        return F.from_json(token, MEMBERS)
+    if not _is_nested(shape):
+        if typed:
+            return F.from_json(token, _with_marked_keys(shape)).cast(shape)
+        return F.from_json(json_tokens.text(token), shape)
 
-    def descend(fields: Column) -> Column:
-        values = [
-            unfold(fields[json_tokens.of_string(name)], inner, typed).alias(name)
-            for name, inner in shape.items()
-        ]
-        return F.when(fields.isNotNull(), F.struct(*values))
+    def descend(level: Column) -> Column:
+        inner = [unfold(level[key.name], key.dataType, typed).alias(key.name) for key in shape]
+        return F.when(level.isNotNull(), F.struct(*inner))
 
-    level = _data_type(dict.fromkeys(shape, VALUE), json_tokens.of_string)
-    return bind(F.from_json(token, level), descend)
+    flat = fields(*shape.names)
+    return bind(F.from_json(token, _with_marked_keys(flat)).cast(flat), descend)
 
 
-def _utf8(body: Column) -> Column:
-    return F.try_validate_utf8(body.cast("string"))
-
-
-def _marked(body: Column) -> Column:
-    text = body.cast("string")
-    return F.when(F.is_valid_utf8(text), json_tokens.mark(text))
+@built_once
+def _reading_steps(name: str, shape: DataType, typed: bool, body: str) -> tuple[Column, Column]:
+    parsed = _outcome(F.col(name)).cast(shape)
+    if _is_nested(shape):
+        # A well-formed body also fails the single pass if it lacks the expected nesting.
+        document = bind(_attempt(body, VALUE, typed=True), _outcome)
+        parsed = F.coalesce(parsed, unfold(document, shape, typed))
+    return _attempt(body, shape, typed), parsed
 
 
-def _attempt(json_text: Column, value_type: DataType) -> Column:
+def _attempt(body: str, shape: DataType, typed: bool) -> Column:
     """Parse inside a frame, because `from_json` alone ignores whatever follows the value."""
-    framed = F.concat(F.lit('{"frame":{"value":'), json_text, F.lit(f',"{_END_KEY}":null}}}}'))
-    frame_type = StructType().add("frame", MapType(VALUE, value_type)).add("fault", VALUE)
-    return F.from_json(framed, frame_type, _STRICT)
+    text = F.col(body).cast("string")
+    valid = F.when(F.is_valid_utf8(text), json_tokens.mark(text) if typed else text)
+    framed = F.concat(F.lit('{"frame":{"value":'), valid, F.lit(f',"{_END_KEY}":null}}}}'))
+    frame = MapType(VALUE, _with_marked_keys(shape) if typed else shape)
+    return F.from_json(framed, fields("fault", frame=frame), _STRICT)
 
 
 def _succeeded(attempt: Column) -> Column:
@@ -138,11 +134,11 @@ def _outcome(attempt: Column) -> Column:
     return F.when(_succeeded(attempt), attempt["frame"]["value"])
 
 
-def _is_nested(shape: Shape) -> bool:
-    return isinstance(shape, dict) and any(inner != VALUE for inner in shape.values())
+def _is_nested(shape: DataType) -> bool:
+    return isinstance(shape, StructType) and any(key.dataType != VALUE for key in shape)
 
 
-def _data_type(shape: Shape, spell: Callable[[str], str] = str) -> DataType:
-    if isinstance(shape, DataType):
+def _with_marked_keys(shape: DataType) -> DataType:
+    if not isinstance(shape, StructType):
         return shape
-    return StructType([StructField(spell(k), _data_type(v, spell)) for k, v in shape.items()])
+    return fields(**{json_tokens.of_string(k.name): _with_marked_keys(k.dataType) for k in shape})

@@ -39,11 +39,10 @@ def image_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of current policies by merging in one day after another, and return it."""
     data = Dataset(spark, data_dir)
     current = CurrentRows(Warehouse.scratch(spark), "current_policies", POLICY)
-    current.merge(data.earlier_images(POLICY.target_table))
     images = apply_changes(data.cdc, Feeds([POLICY]), "capture_path")
-    for day in captured_slices(data.cdc, "day"):
-        # Spark moves this filter to the scan, so each merge parses its own day only.
-        current.merge(images.where(day.holds_row()))
+    # Spark moves each day's filter to the scan, so a merge parses its own day only.
+    days = (day.rows_of(images) for day in captured_slices(data.cdc, "day"))
+    current.merge(data.earlier_images(POLICY.target_table), *days)
     return current.read()
 
 
@@ -156,7 +155,7 @@ def claim_month_partitions(
 def claim_policy_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every new claim with the version of its policy that was valid when it was committed."""
     data = Dataset(spark, data_dir)
-    inserts = read_changes(data.cdc, [CLAIM_TABLE]).where(F.col("operation") == "INSERT")
+    inserts = read_changes(data.cdc, [CLAIM_TABLE], "INSERT")
     claims = inserts.select(
         *MESSAGE_ID,
         cell(F.col("data"), "CLAIM_ID").alias("claim_id"),

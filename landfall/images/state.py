@@ -58,9 +58,9 @@ class CurrentRows:
         order = ", ".join(f"{name} {data_type}" for name, data_type in LOG_ORDER.items())
         self.last_rows = KeyedTable(warehouse, table, "row_key string", order, buckets)
 
-    def merge(self, images: DataFrame) -> None:
-        """Take in image rows of the feed. Neither their order nor merging them twice matters."""
-        self.last_rows.merge(as_log(images))
+    def merge(self, *images: DataFrame) -> None:
+        """Take in sets of image rows in turn. Neither their order nor repeating one matters."""
+        self.last_rows.merge(*map(as_log, images))
 
     def read(self) -> DataFrame:
         live = self.last_rows.read().where("is_live")

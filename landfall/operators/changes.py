@@ -2,7 +2,7 @@
 
 A message is `{"message": {"data": {...}, "beforeData": {...}, "headers": {...}}}`, and `data`
 names its table under `schema_table`. The steps are `open_envelopes`, `route` and `image_rows`;
-together they parse each body once and shuffle nothing.
+together they need one pass over the bodies and no shuffle.
 
     operation                            rows for the target
     DELETE                               data, deleted
@@ -11,18 +11,18 @@ together they parse each body once and shuffle nothing.
 """
 
 from collections.abc import Sequence
-from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions import json_tokens
 from landfall.functions.cells import cell, cells
-from landfall.functions.expressions import bind, pin, quoted, with_pinned
+from landfall.functions.expressions import bind, built_once, pin, quoted, with_pinned
 from landfall.functions.json_objects import (
     MEMBERS,
-    VALUE,
     distinct_members,
+    fields,
     may_mention,
     reread_typed,
     with_object,
@@ -44,95 +44,98 @@ HEADERS = {
 }
 
 _IMAGES = {"data": MEMBERS, "beforeData": MEMBERS}
-_ENVELOPE = {"message": {**_IMAGES, "headers": dict.fromkeys(HEADERS, VALUE)}}
+_ENVELOPE = fields(message=fields(**_IMAGES, headers=fields(*HEADERS)))
 
 # Searching a body for more table names than this costs about as much as it saves.
 _MAX_SEARCHED_TABLES = 3
 
 
+class Verdict(NamedTuple):
+    """What some feeds make of an envelope."""
+
+    target_table: Column  # null without a feed
+    reason: Column  # why it is rejected; null if it is not
+    moved: Column  # whether it moves its row to another business date
+
+
 def open_envelopes(captures: DataFrame, typed: bool = False) -> DataFrame:
     """Add `schema_table`, `source_table` (its lower case), `data`, `before` and the headers.
 
     Every capture row stays; whatever it lacks is null. The two images map keys to texts or, if
     `typed`, key tokens to value tokens.
     """
-    rows = spread_for_parsing(captures)
-    parsed = with_object(rows, "_envelope", F.col("body"), _ENVELOPE, typed)
-    images = {
-        "data": distinct_members(F.col("_envelope.message.data")),
-        "before": distinct_members(F.col("_envelope.message.beforeData")),
-    }
-    texts = {name: F.col(f"_envelope.message.headers.{key}") for key, name in HEADERS.items()}
-    texts["schema_table"] = F.col("data")[json_tokens.of_string(TABLE_KEY) if typed else TABLE_KEY]
-    if typed:
-        texts = {name: json_tokens.text(token) for name, token in texts.items()}
-    texts["source_table"] = F.lower(texts["schema_table"])
-    return pin(parsed.withColumns(images).withColumns(texts).drop("_envelope"), *images, *texts)
+    return _open(spread_for_parsing(captures), typed)
 
 
 def read_changes(
-    captures: DataFrame, tables: Sequence[str] | None = None, typed: bool = False
+    captures: DataFrame,
+    tables: Sequence[str] | None = None,
+    operation: str | None = None,
+    typed: bool = False,
 ) -> DataFrame:
-    """The envelopes that name a table and an operation; with `tables`, only those tables'."""
-    if tables is None:
-        wanted = F.col("source_table").isNotNull()
-    else:
-        wanted = F.col("source_table").isin(*tables)
+    """The envelopes that name a table and an operation: any, or only the given ones.
+
+    Bodies that a plain text search rules out are not parsed.
+    """
+    rows, text = spread_for_parsing(captures), F.col("body").cast("string")
+    wanted = F.expr("source_table IS NOT NULL AND operation IS NOT NULL")
+    if operation is not None:
+        rows = rows.where(may_mention(text, [operation]))
+        wanted &= F.col("operation") == operation
+    if tables is not None:
+        wanted &= F.col("source_table").isin(*tables)
         if len(tables) <= _MAX_SEARCHED_TABLES:
-            lowered = F.lower(F.col("body").cast("string"))
-            captures = captures.where(bind(lowered, partial(may_mention, strings=tables)))
-    return open_envelopes(captures, typed).where(wanted & F.col("operation").isNotNull())
+            rows = with_pinned(rows, _lowered=F.lower(text))
+            rows = rows.where(may_mention(F.col("_lowered"), tables)).drop("_lowered")
+    return _open(rows, typed).where(wanted)
 
 
 def route(envelopes: DataFrame, feeds: Feeds) -> DataFrame:
-    """Add what the feeds make of each envelope: `target_table`, `reason` and `moved`."""
-    return with_pinned(envelopes, **verdict(feeds))
+    """Add the columns of the feeds' `Verdict`."""
+    return with_pinned(envelopes, **verdict(feeds)._asdict())
 
 
-def verdict(feeds: Feeds) -> dict[str, Column]:
-    """An envelope's `target_table` (null without a feed), the `reason` for rejecting it (null
-    if there is none) and whether it `moved` its row to another business date."""
+@built_once
+def verdict(feeds: Feeds) -> Verdict:
     data, before, operation = F.col("data"), F.col("before"), F.col("operation")
     date_key = business_date_key(feeds)
     compares_dates = (operation == "UPDATE") & date_key.isNotNull()
     has_dates = F.map_contains_key(data, date_key) & F.map_contains_key(before, date_key)
     nameless = F.when(has_bad_encoding(), "bad_encoding").otherwise("no_table")
-    same_date = _same_date(feeds, date_key)
-    return {
-        "target_table": feeds.lookup(lambda feed: feed.target_table, "string"),
-        "reason": (
+    return Verdict(
+        target_table=feeds.lookup(lambda feed: feed.target_table, "string"),
+        reason=(
             F.when(F.col("source_table").isNull(), nameless)
             .when(operation.isNull(), "no_operation")
             .when(compares_dates & before.isNull(), "no_before_image")
             .when(compares_dates & ~has_dates, "no_business_date")
         ),
-        "moved": F.when(compares_dates & has_dates, ~same_date).otherwise(False),
-    }
+        moved=F.when(compares_dates & has_dates, ~_same_date(feeds)).otherwise(False),
+    )
 
 
 def is_accepted() -> Column:
     """Whether a routed envelope gives rows: it has a feed and is not rejected."""
-    return F.col("target_table").isNotNull() & F.col("reason").isNull()
+    return F.expr("target_table IS NOT NULL AND reason IS NULL")
 
 
 def rejected_rows(routed: DataFrame) -> DataFrame:
-    return routed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    return routed.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS)
 
 
 def with_images(routed: DataFrame, feeds: Feeds) -> DataFrame:
     """Add `cells`, and after each moving update a copy of it that `cancels` the before image."""
-    cancels = F.explode(F.when(F.col("moved"), F.lit([False, True])).otherwise(F.lit([False])))
-    image = F.when(F.col("cancels"), F.col("before")).otherwise(F.col("data"))
-    rows = routed.withColumn("cancels", cancels)
-    return with_pinned(rows, cells=cells(image, column_keys(feeds)))
+    rows = routed.selectExpr("*", "explode(if(moved, array(false, true), array(false))) AS cancels")
+    return with_pinned(rows, cells=_image_cells(feeds))
 
 
-def audit_values() -> list[Column]:
+@built_once
+def audit_values() -> tuple[Column, ...]:
     """The nine audit columns of a row of `with_images`, all as text."""
     is_deleted = F.col("cancels") | (F.col("operation") == "DELETE")
     sources = ["sequence_number", "byte_offset", "enqueued_time_utc", *HEADERS.values()]
     values = [is_deleted, *map(F.col, sources)]
-    return [value.cast("string").alias(name) for value, name in zip(values, AUDIT_COLUMNS)]
+    return tuple(value.cast("string").alias(name) for value, name in zip(values, AUDIT_COLUMNS))
 
 
 def image_rows(routed: DataFrame, feeds: Feeds, *kept: str | Column) -> DataFrame:
@@ -154,21 +157,27 @@ def to_table_layout(images: DataFrame, columns: Sequence[str], *kept: str) -> Da
 
 def from_table_layout(table: DataFrame, target_table: str) -> DataFrame:
     """A source-image table as image rows. Columns are taken by position, as they are written."""
-    columns = [quoted(name) for name in table.columns]
+    columns = [f"CAST({quoted(name)} AS STRING)" for name in table.columns]
     configured, audit = columns[: -len(AUDIT_COLUMNS)], columns[-len(AUDIT_COLUMNS) :]
-    images = table.select(F.lit(target_table), F.array(*configured), *audit)
-    return images.toDF("target_table", "cells", *AUDIT_COLUMNS)
+    images = table.selectExpr(
+        f"array({', '.join(configured)}) AS cells",
+        *(f"{value} AS {name}" for value, name in zip(audit, AUDIT_COLUMNS)),
+    )
+    return images.select(F.lit(target_table).alias("target_table"), "*")
 
 
+@built_once
 def column_keys(feeds: Feeds) -> Column:
     """The configured columns of each row's feed."""
     return feeds.lookup(lambda feed: feed.columns, "array<string>")
 
 
+@built_once
 def business_date_key(feeds: Feeds) -> Column:
     return feeds.lookup(lambda feed: feed.business_date, "string")
 
 
+@built_once
 def row_key(feeds: Feeds) -> Column:
     """The first cell of a change's `data`."""
     return cell(F.col("data"), feeds.lookup(lambda feed: feed.columns[0], "string"))
@@ -177,14 +186,43 @@ def row_key(feeds: Feeds) -> Column:
 def date_tokens(feeds: Feeds) -> Column:
     """The tokens of a change's business date in `data` and `before`, from a second parse."""
     key = feeds.lookup(lambda feed: json_tokens.of_string(feed.business_date or ""), "string")
-    message = reread_typed(F.col("body"), {"message": _IMAGES})["message"]
+    return F.transform(_typed_images(), lambda image: image[key])
+
+
+def _open(rows: DataFrame, typed: bool) -> DataFrame:
+    images, texts = _envelope_columns(typed)
+    opened = with_object(rows, "_envelope", _ENVELOPE, typed).withColumns(images).withColumns(texts)
+    return pin(opened.drop("_envelope"), *images, *texts)
+
+
+@built_once
+def _envelope_columns(typed: bool) -> tuple[dict[str, Column], dict[str, Column]]:
+    images = {
+        "data": distinct_members(F.col("_envelope.message.data")),
+        "before": distinct_members(F.col("_envelope.message.beforeData")),
+    }
+    texts = {name: F.col(f"_envelope.message.headers.{key}") for key, name in HEADERS.items()}
+    texts["schema_table"] = F.col("data")[json_tokens.of_string(TABLE_KEY) if typed else TABLE_KEY]
+    if typed:
+        texts = {name: json_tokens.text(token) for name, token in texts.items()}
+    return images, {**texts, "source_table": F.lower(texts["schema_table"])}
+
+
+@built_once
+def _image_cells(feeds: Feeds) -> Column:
+    return cells(F.expr("if(cancels, before, data)"), column_keys(feeds))
+
+
+@built_once
+def _typed_images() -> Column:
+    message = reread_typed(fields(message=fields(**_IMAGES)))["message"]
     images = bind(message, lambda typed: F.array(*(typed[name] for name in _IMAGES)))
-    return F.transform(images, lambda image: distinct_members(image)[key])
+    return F.transform(images, distinct_members)
 
 
-def _same_date(feeds: Feeds, key: Column) -> Column:
+def _same_date(feeds: Feeds) -> Column:
     """Whether both images have one JSON value as their business date. Texts mostly settle it."""
-    new, old = F.col("data")[key], F.col("before")[key]
+    new, old = (F.col(image)[business_date_key(feeds)] for image in ("data", "before"))
     needs_types = json_tokens.hides_type(new) & json_tokens.hides_type(old)
     same_tokens = bind(date_tokens(feeds), lambda pair: json_tokens.same_value(pair[0], pair[1]))
     return F.when(needs_types, same_tokens).otherwise(new.eqNullSafe(old))

@@ -4,13 +4,14 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from landfall.functions import json_tokens
-from landfall.functions.expressions import quoted, with_pinned
+from landfall.functions.expressions import built_once, quoted, with_pinned
 from landfall.functions.json_objects import (
     MEMBERS,
-    VALUE,
     distinct_members,
+    fields,
     is_json,
     reread_typed,
     with_object,
@@ -23,48 +24,54 @@ STANDARD_COLUMNS = keys_by_column(STANDARD_KEYS)
 
 _LONGEST_EMPTY_VALUE = max(map(len, json_tokens.EMPTY_VALUES))
 
+# Stands for a text that is empty unless it was a string. No value that counts has this text.
+_IN_DOUBT = ""
 
-def with_texts(rows: DataFrame, json_keys: Iterable[str]) -> DataFrame:
-    """Add `texts`: for each of some distinct keys its value's text, null if missing or empty.
 
-    The array itself is null for an unreadable row. The parser skips all other keys. The text `0`
-    is empty only if it was no string, so a body that may hold such a string is read again, typed.
+def flatten(
+    captures: DataFrame, json_keys: Iterable[str] = STANDARD_KEYS, fill: str | None = NO_VALUE
+) -> DataFrame:
+    """One row per readable capture row: a text column for each key, and the whole message.
+
+    A missing key, null, "", any zero, false, [] and {} all give `fill`.
     """
-    shape, body = dict.fromkeys(json_keys, VALUE), F.col("body").cast("string")
-    in_doubt = ""
-
-    def unless_empty(text: Column) -> Column:
-        # Its first character is rarer than a quote, which makes the first search the fast one.
-        closed = F.concat(text, F.lit('"'))
-        is_quoted = body.contains(closed) & body.contains(F.concat(F.lit('"'), closed))
-        looks_empty = text.isin(*json_tokens.EMPTY_VALUES)
-        return (
-            F.when(F.octet_length(text) > _LONGEST_EMPTY_VALUE, text)
-            .when(looks_empty, F.when(is_quoted | body.contains("\\u"), in_doubt))
-            .when(text != "", text)
-        )
-
-    parsed = with_object(spread_for_parsing(rows), "_event", body, shape)
-    parsed = parsed.withColumn("_plain", F.transform(_values("_event"), unless_empty))
-    has_doubt = F.array_contains("_plain", in_doubt)
-    parsed = parsed.withColumn("_event", F.when(has_doubt, reread_typed(body, shape)))
-    texts = F.coalesce(F.transform(_values("_event"), non_empty_text), "_plain")
-    return with_pinned(parsed, texts=texts).drop("_event", "_plain")
+    columns = keys_by_column(json_keys)
+    return event_rows(with_texts(captures, columns.values()), columns, fill)
 
 
-def with_tokens(rows: DataFrame, json_keys: Iterable[str]) -> DataFrame:
-    """Add `tokens`: the JSON tokens under some distinct keys, null for an unreadable row."""
-    shape = dict.fromkeys(json_keys, VALUE)
-    parsed = with_object(spread_for_parsing(rows), "_event", F.col("body"), shape, typed=True)
-    return with_pinned(parsed, tokens=_values("_event")).drop("_event")
+def read_events(captures: DataFrame, *columns: str) -> DataFrame:
+    """The readable capture rows with some columns of the standard event table added."""
+    rows = with_texts(captures, [STANDARD_COLUMNS[name] for name in columns]).where(is_readable())
+    return to_columns(rows, columns, before=[quoted(name) for name in captures.columns])
 
 
-def non_empty_text(token: Column) -> Column:
-    return F.when(~json_tokens.is_empty(token), json_tokens.text(token))
+def known(column: str) -> Column:
+    """A standard column, with null in place of the fill value."""
+    return F.nullif(F.col(column), F.lit(NO_VALUE))
+
+
+def unreadable_rows(captures: DataFrame) -> DataFrame:
+    """The capture rows that hold no event, each with its reason, as the quarantine holds them."""
+    parsed = with_object(spread_for_parsing(captures), "_event", fields())
+    judged = with_pinned(parsed, reason=_reason())
+    return judged.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS)
+
+
+def with_texts(rows: DataFrame, json_keys: Iterable[str]) -> DataFrame:
+    """Add `texts`: for each of some distinct keys its value's text, null if missing or empty.
+
+    The array itself is null for an unreadable row. The parser skips all other keys. The text `0`
+    is empty only if it was no string, so a body that may hold such a string is read again, typed.
+    """
+    shape = fields(*json_keys)
+    plain, typed_event, texts = _text_steps(shape)
+    parsed = with_object(spread_for_parsing(rows), "_event", shape)
+    parsed = parsed.withColumn("texts", plain).withColumn("_event", typed_event)
+    return with_pinned(parsed, texts=texts).drop("_event")
 
 
 def is_readable() -> Column:
-    return F.col("texts").isNotNull()
+    return F.isnotnull("texts")
 
 
 def to_columns(
@@ -85,46 +92,53 @@ def event_rows(rows: DataFrame, names: Iterable[str], fill: str | None = NO_VALU
     return to_columns(rows.where(is_readable()), names, fill, after=[raw_message])
 
 
-def unreadable_rows(captures: DataFrame) -> DataFrame:
-    """The capture rows that hold no event, each with its reason, as the quarantine holds them."""
-    body = F.col("body")
-    reason = (
-        F.when(body.isNull(), "null_body")
-        .when(has_bad_encoding(), "bad_encoding")
-        .when(is_json(body), "not_object")
-        .otherwise("bad_json")
-    )
-    parsed = with_object(spread_for_parsing(captures), "_event", body, {})
-    judged = with_pinned(parsed, reason=F.when(F.col("_event").isNull(), reason))
-    return judged.dropna(subset="reason").select(*QUARANTINE_COLUMNS)
+def with_tokens(rows: DataFrame, json_keys: Iterable[str]) -> DataFrame:
+    """Add `tokens`: the JSON tokens under some distinct keys, null for an unreadable row."""
+    parsed = with_object(spread_for_parsing(rows), "_event", fields(*json_keys), typed=True)
+    return with_pinned(parsed, tokens=_event_values()).drop("_event")
 
 
-def flatten(
-    captures: DataFrame, json_keys: Iterable[str] = STANDARD_KEYS, fill: str | None = NO_VALUE
-) -> DataFrame:
-    """One row per readable capture row: a text column for each key, and the whole message."""
-    columns = keys_by_column(json_keys)
-    return event_rows(with_texts(captures, columns.values()), columns, fill)
+def with_members(captures: DataFrame) -> DataFrame:
+    """The readable capture rows with `members`: all top-level keys and values, as tokens."""
+    parsed = with_object(spread_for_parsing(captures), "members", MEMBERS, typed=True)
+    return with_pinned(parsed, members=distinct_members(F.col("members"))).dropna(subset="members")
 
 
-def read_events(captures: DataFrame, *columns: str) -> DataFrame:
-    """The readable capture rows with some columns of the standard event table added."""
-    rows = with_texts(captures, [STANDARD_COLUMNS[name] for name in columns]).where(is_readable())
-    return to_columns(rows, columns, before=[quoted(name) for name in captures.columns])
+def non_empty_text(token: Column) -> Column:
+    return F.when(~json_tokens.is_empty(token), json_tokens.text(token))
 
 
-def with_members(captures: DataFrame) -> DataFrame:
-    """The readable capture rows with `members`: all top-level keys and values, as tokens."""
-    rows = spread_for_parsing(captures)
-    parsed = with_object(rows, "members", F.col("body"), MEMBERS, typed=True)
-    return with_pinned(parsed, members=distinct_members(F.col("members"))).dropna(subset="members")
+@built_once
+def _text_steps(shape: StructType) -> tuple[Column, Column, Column]:
+    return (
+        F.transform(_event_values(), _unless_empty),
+        F.when(F.array_contains("texts", _IN_DOUBT), reread_typed(shape)),
+        F.coalesce(F.transform(_event_values(), non_empty_text), "texts"),
+    )
 
 
-def known(column: str) -> Column:
-    """A standard column, with null in place of the fill value."""
-    return F.nullif(F.col(column), F.lit(NO_VALUE))
+def _unless_empty(text: Column) -> Column:
+    body, quote = F.col("body").cast("string"), F.lit('"')
+    # The text's first character is rarer than a quote, which makes the first search the fast one.
+    is_quoted = body.contains(F.concat(text, quote)) & body.contains(F.concat(quote, text, quote))
+    may_be_string = is_quoted | body.contains("\\u")
+    return (
+        F.when(F.octet_length(text) > _LONGEST_EMPTY_VALUE, text)
+        .when(text.isin(*json_tokens.EMPTY_VALUES), F.when(may_be_string, _IN_DOUBT))
+        .when(text != "", text)
+    )
+
+
+@built_once
+def _reason() -> Column:
+    return (
+        F.when(F.isnotnull("_event"), None)
+        .when(F.isnull("body"), "null_body")
+        .when(has_bad_encoding(), "bad_encoding")
+        .when(is_json(), "not_object")
+        .otherwise("bad_json")
+    )
 
 
-def _values(struct_column: str) -> Column:
-    values = F.array(f"{struct_column}.*").cast("array<string>")
-    return F.when(F.col(struct_column).isNotNull(), values)
+def _event_values() -> Column:
+    return F.expr("if(_event IS NULL, NULL, CAST(array(_event.*) AS ARRAY<STRING>))")

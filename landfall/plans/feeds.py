@@ -101,6 +101,12 @@ class Feeds:
     def __iter__(self) -> Iterator[Feed]:
         return iter(self._by_table.values())
 
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, Feeds) and tuple(self) == tuple(other)
+
+    def __hash__(self) -> int:
+        return hash(tuple(self))
+
     def __getitem__(self, source_table: str) -> Feed:
         return self._by_table[source_table.lower()]
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.errors import InvalidLaunch
-from landfall.functions.expressions import matching, non_empty
+from landfall.functions.expressions import built_once, matching, non_empty
 from landfall.functions.times import folder_time
 
 # In the order of the archive's date levels.
@@ -69,11 +69,11 @@ class TimeSlice:
             current = TimeSlice.holding(current.start + _LONGEST[self.depth], self.depth)
         return slices
 
-    def holds_row(self) -> Column:
-        """Whether a capture row's folder time lies in the slice."""
+    def rows_of(self, captures: DataFrame) -> DataFrame:
+        """The capture rows whose folder time lies in the slice."""
         # Parquet evaluates the first test itself and skips row groups that lack the slice.
         mentions_folder = F.col("capture_path").contains(f"{self.folder}/")
-        return mentions_folder & (slice_folder(self.depth) == self.folder)
+        return captures.where(mentions_folder & (slice_folder(self.depth) == self.folder))
 
 
 @dataclass(frozen=True)
@@ -106,6 +106,7 @@ def path_folder(depth: str) -> Column:
     return F.substring_index(time_levels, "/", DEPTHS.index(depth) + 1)
 
 
+@built_once
 def slice_folder(depth: str) -> Column:
     """`TimeSlice.folder` of the slice that holds a capture row; null without a folder time."""
     return F.when(folder_time().isNotNull(), path_folder(depth))

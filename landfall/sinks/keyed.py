@@ -1,9 +1,13 @@
 """A table with one row per key, kept up to date by merging changes into it."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from landfall.concurrency import opened_ahead
 from landfall.sinks.warehouse import Warehouse
 
 _BUCKET = "key_bucket"
@@ -32,16 +36,21 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self._warehouse.read(self._name).drop(_BUCKET)
 
-    def merge(self, changes: DataFrame) -> None:
-        bucket = F.pmod(F.xxhash64(*self._keys), F.lit(self._buckets)).cast("int")
-        # One row per key before anything is sent to a bucket, however hot a key is.
-        incoming = self._greatest(changes).withColumn(_BUCKET, bucket).persist()
-        try:
-            touched = incoming.agg(F.collect_set(_BUCKET)).first()[0]
+    def merge(self, *changes: DataFrame) -> None:
+        """Merge in each set of changes, one after another."""
+        for incoming, touched in opened_ahead(self._warehouse.spark, map(self._reduce, changes)):
             if touched:
                 stored = self._warehouse.read(self._name).where(F.col(_BUCKET).isin(touched))
                 rivals = incoming.unionByName(stored).repartitionById(self._buckets, _BUCKET)
                 self._warehouse.replace_partitions(self._name, self._greatest(rivals, _BUCKET))
+
+    @contextmanager
+    def _reduce(self, changes: DataFrame) -> Iterator[tuple[DataFrame, list[int]]]:
+        """One cached row per key, however hot a key is, and the buckets in which they lie."""
+        bucket = F.pmod(F.xxhash64(*self._keys), F.lit(self._buckets)).cast("int")
+        incoming = self._greatest(changes).withColumn(_BUCKET, bucket).persist()
+        try:
+            yield incoming, incoming.agg(F.collect_set(_BUCKET)).first()[0]
         finally:
             incoming.unpersist()
 

@@ -7,7 +7,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.concurrency import run_together
+from landfall.concurrency import MAX_CONCURRENT_ACTIONS, run_together
 from landfall.functions.expressions import report_frame
 from landfall.plans.slices import Hub, TimeSlice
 from landfall.sources.captures import CAPTURE_SCHEMA, hub_fields
@@ -65,14 +65,16 @@ class CaptureArchive:
         try:
             writer = records.repartition(tasks, "capture_path", block).write
             writer.partitionBy("capture_path").format(self._format).save(staging.path)
-            moves = [
-                partial(self._root.receive, staging.child(folder), _capture_path(folder))
-                for folder in staging.find("capture_path=*")
-            ]
-            run_together(self._spark, moves)
+            folders = staging.find("capture_path=*")
+            shares = [folders[n::MAX_CONCURRENT_ACTIONS] for n in range(MAX_CONCURRENT_ACTIONS)]
+            run_together(self._spark, [partial(self._publish, staging, share) for share in shares])
         finally:
             staging.remove()
 
+    def _publish(self, staging: Folder, folders: Sequence[str]) -> None:
+        for folder in folders:
+            self._root.receive(staging.child(folder), _capture_path(folder))
+
     def _capture_rows(self, records: DataFrame) -> DataFrame:
         uri, address = F.col("_metadata.file_path"), self._root.address
         below_root = F.substr(uri, F.instr(uri, address) + len(address))

@@ -101,7 +101,7 @@ def spread_for_parsing(captures: DataFrame) -> DataFrame:
     tasks = min(cores, size // _PARSE_TASK_BYTES)
     if tasks <= 1 or tasks <= size // _SMALLEST_SPLIT_BYTES:
         return captures
-    return captures.repartition(tasks)
+    return captures.repartition(tasks, "body")
 
 
 def _any(tests: Sequence[Column]) -> Column:

@@ -54,7 +54,7 @@ def start_update_matching(
 
 
 def _updates(captures: DataFrame, member: Feed) -> DataFrame:
-    changes = read_changes(captures, [member.source_table]).where(F.col("operation") == "UPDATE")
+    changes = read_changes(captures, [member.source_table], "UPDATE")
     updates = with_pinned(changes, commit_time=commit_time()).select(
         *(F.col(old).alias(new) for old, new in zip(MESSAGE_ID, _UPDATE_ID)),
         cell(F.col("data"), "MEMBER_HASH").alias("member_hash"),

@@ -37,7 +37,7 @@ def web_slice_load(
     The slice is first laid out as an Avro archive, as the job finds it.
     """
     root, warehouse = Scratch(spark, "archive").path, Warehouse.scratch(spark)
-    captures = Dataset(spark, data_dir).web.where(TimeSlice.parse(slice_text, depth).holds_row())
+    captures = TimeSlice.parse(slice_text, depth).rows_of(Dataset(spark, data_dir).web)
     CaptureArchive(spark, root).write(captures)
     load_events(
         spark,
@@ -96,7 +96,7 @@ def web_append_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     for day, json_keys in key_lists.items():
         loader = EventLoader(warehouse, json_keys=json_keys, strict=False)
         try:
-            loader.load(captures.where(TimeSlice.parse(day, "day").holds_row()))
+            loader.load(TimeSlice.parse(day, "day").rows_of(captures))
         except ColumnMismatch as refusal:
             _log.warning("slice %s was refused: %s", day, refusal)
     return standard.read()
@@ -107,7 +107,7 @@ def web_inferred_load(spark: SparkSession, data_dir: str) -> DataFrame:
     captures = Dataset(spark, data_dir).web
     loader = EventLoader(Warehouse.scratch(spark), strict=False, infer_types=True)
     for month in captured_slices(captures, "month"):
-        loader.load(captures.where(month.holds_row()))
+        loader.load(month.rows_of(captures))
     return loader.read()
 
 

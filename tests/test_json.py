@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from landfall.functions import json_tokens
 from landfall.functions.json_objects import (
     MEMBERS,
-    VALUE,
     distinct_members,
+    fields,
     is_json,
     may_mention,
     with_object,
@@ -67,10 +67,10 @@ def test_texts_and_types_agree_with_python(spark, texts):
     parsed = [(text.encode(), *member) for text in texts for member in json.loads(text).items()]
     exploded = F.explode(distinct_members(F.col("members")))
 
-    plain = with_object(rows, "members", rows.body, MEMBERS).select("body", exploded)
+    plain = with_object(rows, "members", MEMBERS).select("body", exploded)
     assert_rows(plain, [(body, key, text_of(value)) for body, key, value in parsed])
 
-    tokens = with_object(rows, "members", rows.body, MEMBERS, typed=True).select("body", exploded)
+    tokens = with_object(rows, "members", MEMBERS, typed=True).select("body", exploded)
     key, value = F.col("key"), F.col("value")
     assert_rows(
         tokens.select("body", json_tokens.text(key), json_tokens.text(value), json_tokens.kind(value)),
@@ -101,10 +101,10 @@ def test_only_one_complete_object_is_readable(spark):
     objects = [b"{}", b' \r\n{"a": 1, "a": {"b": 2}}\t', b'{"fault": 1, "frame": 2, "a": 5}']
     rows = captures(spark, broken + others + objects)
     expected = [(body, body not in broken, body in objects) for body in broken + others + objects]
-    for shape in (MEMBERS, {}, {"a": {"b": VALUE}}):
+    for shape in (MEMBERS, fields(), fields(a=fields("b"))):
         for typed in (False, True):
-            parsed = with_object(rows, "parsed", rows.body, shape, typed)
-            assert_rows(parsed.select("body", is_json(rows.body), F.isnotnull("parsed")), expected)
+            parsed = with_object(rows, "parsed", shape, typed)
+            assert_rows(parsed.select("body", is_json(), F.isnotnull("parsed")), expected)
 
 
 def test_anything_but_an_object_is_absent_where_one_is_expected(spark):
@@ -116,7 +116,7 @@ def test_anything_but_an_object_is_absent_where_one_is_expected(spark):
         '{"a": 5, "a": {"b": {"x": " y"}}}': ('{"x":" y"}', None),
     }
     rows = captures(spark, list(cases))
-    parsed = with_object(rows, "p", rows.body, {"a": {"b": VALUE}, "c": VALUE})
+    parsed = with_object(rows, "p", fields("c", a=fields("b")))
     assert_rows(
         parsed.select(rows.body.cast("string"), "p.a.b", "p.c"),
         [(body, *found) for body, found in cases.items()],
@@ -126,7 +126,7 @@ def test_anything_but_an_object_is_absent_where_one_is_expected(spark):
 def test_numbers_read_as_their_shortest_form(spark):
     forms = {"1.10": "1.1", "2.00": "2.0", "1e10": "1.0E10", "0.00025": "2.5E-4", "9" * 25: "9" * 25}
     rows = captures(spark, [f'{{"n": {written}}}' for written in forms])
-    parsed = with_object(rows, "p", rows.body, {"n": VALUE})
+    parsed = with_object(rows, "p", fields("n"))
     assert_rows(parsed.select("p.n"), [(text,) for text in forms.values()])
 
 

@@ -39,7 +39,7 @@ def test_filters_on_parsed_columns_do_not_parse_again(data, plan):
 
 def test_a_slice_filter_reaches_the_scan_through_the_parse(data, plan):
     day = TimeSlice.parse("2024-01-31 00:00:00", "day")
-    text = plan(apply_changes(data.cdc, Feeds([POLICY]), "capture_path").where(day.holds_row()))
+    text = plan(day.rows_of(apply_changes(data.cdc, Feeds([POLICY]), "capture_path")))
     assert "StringContains(capture_path,2024/01/31/)" in text
     assert "message_key" not in text
 
