@@ -7,13 +7,13 @@ from landfall.functions import json_tokens
 from landfall.functions.expressions import report_frame
 from landfall.functions.sketches import distinct_sketch
 from landfall.functions.times import enqueue_time
-from landfall.operators.changes import TABLE_KEY, column_keys, read_changes
+from landfall.operators.changes import DATA_ONLY, TABLE_KEY, column_keys, read_changes
 from landfall.plans.feeds import Feeds
 
 
 def column_coverage(captures: DataFrame, feeds: Feeds) -> DataFrame:
     """How often each configured column is missing, null or has a value; zeros for idle feeds."""
-    changes = read_changes(captures, feeds.tables)
+    changes = read_changes(captures, feeds.tables, images=DATA_ONLY)
     data = F.col("data")
     sightings = F.transform(
         column_keys(feeds),
@@ -46,8 +46,9 @@ def column_coverage(captures: DataFrame, feeds: Feeds) -> DataFrame:
 
 def schema_drift(captures: DataFrame, feeds: Feeds) -> DataFrame:
     """Each key and JSON type that a configured table sends, and when it began and stopped."""
-    changes = read_changes(captures, feeds.tables, typed=True).withColumn("seen", enqueue_time())
-    members = changes.select("source_table", "seen", F.explode("data"))
+    changes = read_changes(captures, feeds.tables, images=DATA_ONLY, typed=True)
+    timed = changes.withColumn("seen", enqueue_time())
+    members = timed.select("source_table", "seen", F.explode("data"))
     kinds = (
         members.where(F.col("key") != json_tokens.of_string(TABLE_KEY))
         .groupBy("source_table", "key", json_tokens.kind(F.col("value")).alias("json_type"))
@@ -72,7 +73,7 @@ def schema_drift(captures: DataFrame, feeds: Feeds) -> DataFrame:
 def column_profile(captures: DataFrame) -> DataFrame:
     """Values, longest value and estimated distinct values of every column of every table."""
     return (
-        read_changes(captures)
+        read_changes(captures, images=DATA_ONLY)
         .select("source_table", F.explode("data").alias("data_key", "text"))
         .where(F.col("data_key") != TABLE_KEY)
         .groupBy("source_table", "data_key")

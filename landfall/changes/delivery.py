@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from landfall.functions.cells import has_value
 from landfall.functions.expressions import non_empty, with_pinned
 from landfall.functions.times import commit_time, enqueue_time, folder_hour, hour_start
-from landfall.operators.changes import column_keys, read_changes, row_key
+from landfall.operators.changes import DATA_ONLY, NO_IMAGES, column_keys, read_changes, row_key
 from landfall.operators.ordered import fold_in_order, greatest_before, previous
 from landfall.plans.feeds import Feeds
 from landfall.sources.captures import MESSAGE_ID, arrival
 
 LATE_AFTER_MS = 5 * 60 * 1000
 
+_HAS_SEQUENCE = "change_sequence <> ''"
 _QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
 
@@ -38,7 +39,8 @@ def first_copies(changes: DataFrame, *kept: str | Column) -> DataFrame:
 
 def transactions(captures: DataFrame) -> DataFrame:
     """One row per source transaction. With `hour_count` above 1, hourly loads cut it apart."""
-    changes = first_copies(read_changes(captures), "transaction_id", folder_hour().alias("hour"))
+    delivered = read_changes(captures, images=NO_IMAGES)
+    changes = first_copies(delivered, "transaction_id", folder_hour().alias("hour"))
     sequence = non_empty("change_sequence")
     # The sets hold table names, hub partitions and hours, so no transaction makes them large.
     return (
@@ -59,7 +61,7 @@ def chain_breaks(captures: DataFrame, feeds: Feeds) -> DataFrame:
     """Changes that do not follow from their row's previous one, so that one was lost between."""
     operation, was_deleted = F.col("operation"), F.col("last.operation") == "DELETE"
     changes = first_copies(
-        _sequenced(captures, feeds),
+        read_changes(captures, feeds.tables).where(_HAS_SEQUENCE),
         row_key(feeds).alias("row_key"),
         "operation",
         _sent_texts(F.col("data"), feeds).alias("after"),
@@ -88,7 +90,8 @@ def chain_breaks(captures: DataFrame, feeds: Feeds) -> DataFrame:
 
 def out_of_order(captures: DataFrame, feeds: Feeds) -> DataFrame:
     """Messages that reached the hub after a newer change of the same row."""
-    messages = _sequenced(captures, feeds).select(
+    changes = read_changes(captures, feeds.tables, images=DATA_ONLY).where(_HAS_SEQUENCE)
+    messages = changes.select(
         "source_table", row_key(feeds).alias("row_key"), "change_sequence", arrival().alias("at")
     )
     arrived = fold_in_order(
@@ -136,16 +139,13 @@ def lag_quantiles(captures: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def _lags(captures: DataFrame) -> DataFrame:
     """Each message's lag. It is negative where the source's clock runs fast."""
-    timed = with_pinned(read_changes(captures), committed=commit_time(), enqueued=enqueue_time())
+    changes = read_changes(captures, images=NO_IMAGES)
+    timed = with_pinned(changes, committed=commit_time(), enqueued=enqueue_time())
     lag = F.unix_millis("enqueued") - F.unix_millis("committed")
     lags = timed.select(*MESSAGE_ID, "source_table", "committed", lag.alias("lag_ms"))
     return lags.dropna(subset="lag_ms").distinct()
 
 
-def _sequenced(captures: DataFrame, feeds: Feeds) -> DataFrame:
-    return read_changes(captures, feeds.tables).where(F.col("change_sequence") != "")
-
-
 def _sent_texts(image: Column, feeds: Feeds) -> Column:
     """For each configured column: null if it was not sent, '' for JSON null, else '=' and text."""
 

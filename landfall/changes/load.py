@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from landfall.concurrency import opened_ahead, run_together
 from landfall.errors import ColumnMismatch, LoadError, MissingTable, RejectedRows
-from landfall.functions.expressions import built_once
+from landfall.functions.expressions import built_once, no_rows
 from landfall.operators.changes import (
     audit_values,
     from_table_layout,
@@ -247,9 +247,9 @@ def create_targets(warehouse: Warehouse, feeds: Feeds) -> None:
 
 def read_targets(warehouse: Warehouse, targets: Iterable[str], *dropped: str) -> DataFrame:
     """Everything that some targets hold, as image rows."""
-    nothing = warehouse.spark.range(0).select(*(F.lit("").alias(n) for n in ("key", *AUDIT_COLUMNS)))
-    tables = (from_table_layout(warehouse.read(name).drop(*dropped), name) for name in targets)
-    return reduce(DataFrame.unionByName, tables, from_table_layout(nothing, ""))
+    nothing = no_rows(warehouse.spark, text_schema(["key", *AUDIT_COLUMNS]).toDDL())
+    tables = [from_table_layout(warehouse.read(name).drop(*dropped), name) for name in targets]
+    return reduce(DataFrame.unionByName, tables) if tables else from_table_layout(nothing, "")
 
 
 @built_once

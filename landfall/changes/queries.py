@@ -36,7 +36,9 @@ from landfall.errors import InvalidLaunch, RejectedRows
 from landfall.functions.expressions import report_frame
 from landfall.functions.times import folder_time
 from landfall.operators.changes import (
+    NO_IMAGES,
     apply_changes,
+    mentioning,
     open_envelopes,
     read_changes,
     rejected_rows,
@@ -214,7 +216,7 @@ def feed_onboard_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     added = Feeds(feed for feed in data.feeds(PROPOSED_FILE) if feed.source_table not in known)
     warehouse = Warehouse.scratch(spark)
     create_targets(warehouse, added)
-    ChangeLoader(added, warehouse, strict=False).load(data.cdc)
+    ChangeLoader(added, warehouse, strict=False).load(mentioning(data.cdc, added.tables))
     return read_targets(warehouse, added.targets)
 
 
@@ -271,6 +273,12 @@ def cdc_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.target_counts(data.cdc, data.feeds())
 
 
+def cdc_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the insert, update, delete and refresh rules each table's changes fall under."""
+    data = Dataset(spark, data_dir)
+    return routing.rule_counts(data.cdc, data.feeds())
+
+
 def cdc_unconfigured_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source tables that no active feed takes, with the columns that they send."""
     data = Dataset(spark, data_dir)
@@ -331,7 +339,8 @@ def cdc_changed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_resend_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each database change once, with the number of copies that were delivered."""
-    changes = delivery.first_copies(read_changes(Dataset(spark, data_dir).cdc), "operation")
+    delivered = read_changes(Dataset(spark, data_dir).cdc, images=NO_IMAGES)
+    changes = delivery.first_copies(delivered, "operation")
     return changes.select(*MESSAGE_ID, "source_table", "operation", "change_sequence", "copies")
 
 

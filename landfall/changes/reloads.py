@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from landfall.functions.cells import cells, has_value
 from landfall.functions.expressions import with_pinned
 from landfall.functions.times import HOUR, folder_day, folder_time, period_number, period_start
-from landfall.operators.changes import column_keys, read_changes
+from landfall.operators.changes import DATA_ONLY, NO_IMAGES, column_keys, read_changes
 from landfall.operators.joins import lookup
 from landfall.plans.feeds import Feeds
 from landfall.sources.captures import arrival
@@ -20,7 +20,7 @@ def find_reloads(captures: DataFrame, feeds: Feeds) -> DataFrame:
     `rows_at_risk`; such a reload must be loaded as one wider slice.
     """
     hourly = (
-        read_changes(captures, feeds.tables, "REFRESH")
+        read_changes(captures, feeds.tables, "REFRESH", NO_IMAGES)
         .groupBy("source_table", period_number(folder_time(), HOUR).alias("hour"))
         .agg(F.count("*").alias("rows"))
         .dropna(subset="hour")
@@ -44,7 +44,7 @@ def find_reloads(captures: DataFrame, feeds: Feeds) -> DataFrame:
 def reload_differences(captures: DataFrame, feeds: Feeds) -> DataFrame:
     """The rows that each day's reload of a table adds, removes or changes against the last one."""
     reloaded = with_pinned(
-        read_changes(captures, feeds.tables, "REFRESH"),
+        read_changes(captures, feeds.tables, "REFRESH", DATA_ONLY),
         day=folder_day(),
         cells=cells(F.col("data"), column_keys(feeds)),
     )

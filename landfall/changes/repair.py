@@ -7,6 +7,7 @@ from landfall.functions import json_tokens
 from landfall.functions.cells import cells, has_value
 from landfall.functions.expressions import non_empty
 from landfall.operators.changes import (
+    DATA_ONLY,
     HEADERS,
     audit_values,
     business_date_key,
@@ -78,7 +79,7 @@ def replay_quarantine(
 
 def _placeable(captures: DataFrame, feeds: Feeds) -> DataFrame:
     """The changes that have a row key, a place in the source's order and a business date."""
-    return read_changes(captures, feeds.tables).where(
+    return read_changes(captures, feeds.tables, images=DATA_ONLY).where(
         has_value(row_key(feeds))
         & non_empty("change_sequence").isNotNull()
         & F.map_contains_key("data", business_date_key(feeds))

@@ -7,8 +7,11 @@ from landfall.functions import json_tokens
 from landfall.functions.json_objects import fields, with_object
 from landfall.functions.times import enqueue_time, folder_day
 from landfall.operators.changes import (
+    DATA_ONLY,
     HEADERS,
+    NO_IMAGES,
     TABLE_KEY,
+    business_date_key,
     is_accepted,
     open_envelopes,
     read_changes,
@@ -40,7 +43,7 @@ def envelopes(captures: DataFrame) -> DataFrame:
 def table_operations(captures: DataFrame) -> DataFrame:
     """Rows and distinct messages for each table name and operation, both as spelled."""
     return (
-        read_changes(captures)
+        read_changes(captures, images=NO_IMAGES)
         .groupBy("schema_table", "operation")
         .agg(F.count("*").alias("row_count"), F.count_distinct(*MESSAGE_ID).alias("message_count"))
     )
@@ -48,7 +51,7 @@ def table_operations(captures: DataFrame) -> DataFrame:
 
 def routed_messages(captures: DataFrame, feeds: Feeds) -> DataFrame:
     """Every change's raw text with its feed's number and target, null without a feed."""
-    return read_changes(captures).select(
+    return read_changes(captures, images=NO_IMAGES).select(
         *MESSAGE_ID,
         "source_table",
         feeds.lookup(lambda feed: feed.feed_no, "bigint").alias("feed_no"),
@@ -60,7 +63,8 @@ def routed_messages(captures: DataFrame, feeds: Feeds) -> DataFrame:
 
 def unconfigured_tables(captures: DataFrame, feeds: Feeds) -> DataFrame:
     """The tables that a load skips for want of a feed, with the keys that a feed would need."""
-    skipped = read_changes(captures).where(~F.col("source_table").isin(feeds.tables))
+    changes = read_changes(captures, images=DATA_ONLY)
+    skipped = changes.where(~F.col("source_table").isin(feeds.tables))
     seen = skipped.select("source_table", "schema_table", "data", enqueue_time().alias("seen"))
     keys = seen.select("*", F.explode(F.map_keys("data")).alias("key"))
     # Every change has the table key exactly once, so it stands for the change itself.
@@ -86,6 +90,28 @@ def target_counts(captures: DataFrame, feeds: Feeds) -> DataFrame:
     )
 
 
+def rule_counts(captures: DataFrame, feeds: Feeds) -> DataFrame:
+    """How often each change rule applies to each configured table, and the rows that it makes."""
+    operation, reason = F.col("operation"), F.col("reason")
+    rule = (
+        F.when(reason.isNotNull(), reason)
+        .when(operation.isin("INSERT", "DELETE", "REFRESH"), F.lower(operation))
+        .when(operation != "UPDATE", "other_operation")
+        .when(business_date_key(feeds).isNull(), "update_undated")
+        .when(F.col("moved"), "update_moved")
+        .otherwise("update_same_date")
+    )
+    return (
+        route(read_changes(captures, feeds.tables), feeds)
+        .groupBy("source_table", rule.alias("rule"))
+        .agg(
+            F.count("*").alias("change_rows"),
+            F.count_if(reason.isNull() & (operation != "DELETE")).alias("live_rows"),
+            F.count_if(F.col("moved") | (operation == "DELETE")).alias("deleted_rows"),
+        )
+    )
+
+
 def reconcile(captures: DataFrame, feeds: Feeds) -> DataFrame:
     """Account for every capture row of each day: rejected, without a feed, or accepted."""
     accepted, moved = F.count_if(is_accepted()), F.count_if("moved")

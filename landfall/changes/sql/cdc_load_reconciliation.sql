@@ -6,6 +6,6 @@ SELECT slice_day, count(*) AS captured_rows, count(reason) AS rejected_rows,
        (SELECT count(*) FROM active_images AS i WHERE i.slice_day = r.slice_day) AS image_rows,
        (SELECT count(*) FROM active_images AS i
         WHERE i.slice_day = r.slice_day AND image.isDeleted = 'true') AS deleted_rows
-FROM judged_rows AS r
+FROM routed_rows AS r
 WHERE version = 'active' AND slice_day IS NOT NULL
 GROUP BY slice_day

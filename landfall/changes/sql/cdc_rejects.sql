@@ -1,4 +1,4 @@
 -- The rows that the active feeds reject.
 SELECT hub_partition, sequence_number, capture_path, body, reason
-FROM judged_rows
+FROM routed_rows
 WHERE version = 'active' AND reason IS NOT NULL

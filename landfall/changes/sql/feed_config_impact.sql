@@ -2,7 +2,7 @@
 WITH outcomes AS (
     SELECT version, source_table, target_table, count(*) AS changes, count(reason) AS rejects,
            count(target_table) FILTER (reason IS NULL) + count(*) FILTER (moved) AS rows
-    FROM judged_rows
+    FROM routed_rows
     WHERE source_table IS NOT NULL AND operation IS NOT NULL
     GROUP BY ALL
 )

@@ -135,7 +135,9 @@ class Dataset:
         earlier = (self.earlier_images(name) for name in feeds.targets if name in _EARLIER_ROWS)
         return as_log(reduce(DataFrame.unionByName, earlier, apply_changes(self.cdc, feeds)))
 
-    def warehouse(self, only: Sequence[str] = (), earlier_rows: bool = True) -> Warehouse:
+    def warehouse(
+        self, only: Sequence[str] = (), earlier_rows: bool = True, partition_by: Sequence[str] = ()
+    ) -> Warehouse:
         """A working copy of the source-image tables, so that no query changes the data set."""
         warehouse = Warehouse.scratch(self.spark)
         layouts: dict[str, list[str]] = {}
@@ -143,7 +145,7 @@ class Dataset:
             layouts.setdefault(target, []).append(column)
 
         def set_up(target: str) -> None:
-            warehouse.create(target, text_schema(layouts[target]))
+            warehouse.create(target, text_schema([*layouts[target], *partition_by]), partition_by)
             if earlier_rows and target in _EARLIER_ROWS:
                 warehouse.append_by_position(target, self.table(target))
 

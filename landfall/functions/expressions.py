@@ -28,6 +28,10 @@ def report_frame(spark: SparkSession, rows: Iterable[Mapping], columns: str) ->
     return spark.range(1, numPartitions=1).select(F.inline(lines))
 
 
+def no_rows(spark: SparkSession, columns: str) -> DataFrame:
+    return report_frame(spark, [], columns).limit(0)
+
+
 def matching(text: Column, pattern: str) -> Column:
     """`text` if all of it matches the regular expression, else null."""
     return F.when(text.rlike(rf"\A(?:{pattern})\z"), text)

@@ -119,7 +119,7 @@ def _reading_steps(name: str, shape: DataType, typed: bool, body: str) -> tuple[
 def _attempt(body: str, shape: DataType, typed: bool) -> Column:
     """Parse inside a frame, because `from_json` alone ignores whatever follows the value."""
     text = F.col(body).cast("string")
-    valid = F.when(F.is_valid_utf8(text), json_tokens.mark(text) if typed else text)
+    valid = F.try_validate_utf8(json_tokens.mark(text) if typed else text)
     framed = F.concat(F.lit('{"frame":{"value":'), valid, F.lit(f',"{_END_KEY}":null}}}}'))
     frame = MapType(VALUE, _with_marked_keys(shape) if typed else shape)
     return F.from_json(framed, fields("fault", frame=frame), _STRICT)

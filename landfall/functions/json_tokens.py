@@ -20,9 +20,11 @@ EMPTY_VALUES = ("0", "0.0", "-0.0", "false", "[]", "{}")
 
 
 def mark(json_text: Column) -> Column:
+    """Put a space after every quote. Invalid UTF-8 stays invalid."""
     # A quote written as a Unicode escape must get its space like any other.
     escaped_quotes = F.regexp_replace(json_text, r"(?<!\\)((?:\\\\)*+)\\u0022", r'$1\\"')
-    plain = F.when(json_text.contains("\\u0022"), escaped_quotes).otherwise(json_text)
+    has_some = json_text.contains("\\u0022") & F.is_valid_utf8(json_text)
+    plain = F.when(has_some, escaped_quotes).otherwise(json_text)
     return F.replace(plain, F.lit('"'), F.lit('" '))
 
 

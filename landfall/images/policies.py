@@ -32,8 +32,8 @@ def daily_book(log: DataFrame, policy: Feed, days: Sequence[date]) -> DataFrame:
     daily = dated.groupBy("row_key", since).agg(F.max(position()).alias("last"))
     # The window holds one row per day, so the calendar bounds it even for the busiest policy.
     by_day = Window.partitionBy("row_key").orderBy("since")
-    spans = daily.select(
-        "since", F.lead("since").over(by_day).alias("until"), F.max("last").over(by_day).alias("row")
+    spans = daily.withColumns(
+        {"until": F.lead("since").over(by_day), "row": F.max("last").over(by_day)}
     ).select("since", "until", "row.*")
     totals = (
         spans.where("is_live")

@@ -23,7 +23,7 @@ from landfall.images.claims import ClaimsByMonth, typed_claims
 from landfall.images.history import versions, with_state_at
 from landfall.images.lapse import HORIZON, lapse_risk
 from landfall.images.state import CurrentRows, net_changes, rows_as_of, rows_by_business_date
-from landfall.operators.changes import apply_changes, read_changes, to_table_layout
+from landfall.operators.changes import DATA_ONLY, apply_changes, read_changes, to_table_layout
 from landfall.plans.feeds import Feed, Feeds
 from landfall.sinks.warehouse import Warehouse
 from landfall.sources.captures import MESSAGE_ID, captured_slices
@@ -155,7 +155,7 @@ def claim_month_partitions(
 def claim_policy_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every new claim with the version of its policy that was valid when it was committed."""
     data = Dataset(spark, data_dir)
-    inserts = read_changes(data.cdc, [CLAIM_TABLE], "INSERT")
+    inserts = read_changes(data.cdc, [CLAIM_TABLE], "INSERT", DATA_ONLY)
     claims = inserts.select(
         *MESSAGE_ID,
         cell(F.col("data"), "CLAIM_ID").alias("claim_id"),

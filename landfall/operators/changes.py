@@ -43,8 +43,12 @@ HEADERS = {
     "transactionId": "transaction_id",
 }
 
-_IMAGES = {"data": MEMBERS, "beforeData": MEMBERS}
-_ENVELOPE = fields(message=fields(**_IMAGES, headers=fields(*HEADERS)))
+# The two row images: what they are called here, and their keys in a message.
+_IMAGE_KEYS = {"data": "data", "before": "beforeData"}
+
+BOTH_IMAGES = ("data", "before")
+DATA_ONLY = ("data",)
+NO_IMAGES = ()
 
 # Searching a body for more table names than this costs about as much as it saves.
 _MAX_SEARCHED_TABLES = 3
@@ -58,36 +62,41 @@ class Verdict(NamedTuple):
     moved: Column  # whether it moves its row to another business date
 
 
-def open_envelopes(captures: DataFrame, typed: bool = False) -> DataFrame:
+def open_envelopes(captures: DataFrame) -> DataFrame:
     """Add `schema_table`, `source_table` (its lower case), `data`, `before` and the headers.
 
-    Every capture row stays; whatever it lacks is null. The two images map keys to texts or, if
-    `typed`, key tokens to value tokens.
+    Every capture row stays; whatever it lacks is null. The two images map keys to texts.
     """
-    return _open(spread_for_parsing(captures), typed)
+    return _open(spread_for_parsing(captures), BOTH_IMAGES, typed=False)
 
 
 def read_changes(
     captures: DataFrame,
     tables: Sequence[str] | None = None,
     operation: str | None = None,
+    images: tuple[str, ...] = BOTH_IMAGES,
     typed: bool = False,
 ) -> DataFrame:
     """The envelopes that name a table and an operation: any, or only the given ones.
 
-    Bodies that a plain text search rules out are not parsed.
+    Bodies that a plain text search rules out are not parsed, and the parser skips the images
+    that are not asked for. If `typed`, those that are map key tokens to value tokens.
     """
-    rows, text = spread_for_parsing(captures), F.col("body").cast("string")
+    rows = spread_for_parsing(captures)
     wanted = F.expr("source_table IS NOT NULL AND operation IS NOT NULL")
     if operation is not None:
-        rows = rows.where(may_mention(text, [operation]))
+        rows = rows.where(may_mention(F.col("body").cast("string"), [operation]))
         wanted &= F.col("operation") == operation
     if tables is not None:
+        rows = mentioning(rows, tables) if len(tables) <= _MAX_SEARCHED_TABLES else rows
         wanted &= F.col("source_table").isin(*tables)
-        if len(tables) <= _MAX_SEARCHED_TABLES:
-            rows = with_pinned(rows, _lowered=F.lower(text))
-            rows = rows.where(may_mention(F.col("_lowered"), tables)).drop("_lowered")
-    return _open(rows, typed).where(wanted)
+    return _open(rows, images, typed).where(wanted)
+
+
+def mentioning(captures: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """The capture rows that may be of these tables, found without parsing them."""
+    lowered = with_pinned(captures, _lowered=F.lower(F.col("body").cast("string")))
+    return lowered.where(may_mention(F.col("_lowered"), tables)).drop("_lowered")
 
 
 def route(envelopes: DataFrame, feeds: Feeds) -> DataFrame:
@@ -189,23 +198,27 @@ def date_tokens(feeds: Feeds) -> Column:
     return F.transform(_typed_images(), lambda image: image[key])
 
 
-def _open(rows: DataFrame, typed: bool) -> DataFrame:
-    images, texts = _envelope_columns(typed)
-    opened = with_object(rows, "_envelope", _ENVELOPE, typed).withColumns(images).withColumns(texts)
-    return pin(opened.drop("_envelope"), *images, *texts)
+def _open(rows: DataFrame, images: tuple[str, ...], typed: bool) -> DataFrame:
+    objects = {"data": fields(TABLE_KEY)} | {_IMAGE_KEYS[name]: MEMBERS for name in images}
+    shape = fields(message=fields(**objects, headers=fields(*HEADERS)))
+    parts, names = _envelope_columns(images, typed)
+    opened = with_object(rows, "_envelope", shape, typed).withColumns(parts).withColumns(names)
+    unwanted = ["_envelope"] if "data" in images else ["_envelope", "data"]
+    return pin(opened.drop(*unwanted), *images, *HEADERS.values(), *names)
 
 
 @built_once
-def _envelope_columns(typed: bool) -> tuple[dict[str, Column], dict[str, Column]]:
-    images = {
-        "data": distinct_members(F.col("_envelope.message.data")),
-        "before": distinct_members(F.col("_envelope.message.beforeData")),
+def _envelope_columns(images: tuple[str, ...], typed: bool) -> tuple[dict, dict]:
+    message = F.col("_envelope.message")
+    text = json_tokens.text if typed else lambda value: value
+    parts = {
+        "data": message["data"],
+        **{name: distinct_members(message[_IMAGE_KEYS[name]]) for name in images},
+        **{name: text(message["headers"][key]) for key, name in HEADERS.items()},
     }
-    texts = {name: F.col(f"_envelope.message.headers.{key}") for key, name in HEADERS.items()}
-    texts["schema_table"] = F.col("data")[json_tokens.of_string(TABLE_KEY) if typed else TABLE_KEY]
-    if typed:
-        texts = {name: json_tokens.text(token) for name, token in texts.items()}
-    return images, {**texts, "source_table": F.lower(texts["schema_table"])}
+    has_token_keys = typed and "data" in images
+    table = text(F.col("data")[json_tokens.of_string(TABLE_KEY) if has_token_keys else TABLE_KEY])
+    return parts, {"schema_table": table, "source_table": F.lower(table)}
 
 
 @built_once
@@ -215,8 +228,8 @@ def _image_cells(feeds: Feeds) -> Column:
 
 @built_once
 def _typed_images() -> Column:
-    message = reread_typed(fields(message=fields(**_IMAGES)))["message"]
-    images = bind(message, lambda typed: F.array(*(typed[name] for name in _IMAGES)))
+    message = reread_typed(fields(message=fields(data=MEMBERS, beforeData=MEMBERS)))["message"]
+    images = bind(message, lambda typed: F.array(typed["data"], typed["beforeData"]))
     return F.transform(images, distinct_members)
 
 

@@ -53,8 +53,8 @@ def known(column: str) -> Column:
 def unreadable_rows(captures: DataFrame) -> DataFrame:
     """The capture rows that hold no event, each with its reason, as the quarantine holds them."""
     parsed = with_object(spread_for_parsing(captures), "_event", fields())
-    judged = with_pinned(parsed, reason=_reason())
-    return judged.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS)
+    explained = with_pinned(parsed, reason=_reason())
+    return explained.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS)
 
 
 def with_texts(rows: DataFrame, json_keys: Iterable[str]) -> DataFrame:

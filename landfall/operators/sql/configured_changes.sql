@@ -1,3 +1,3 @@
 -- The changes that have an active feed, rejected or not.
-SELECT * FROM judged_rows
+SELECT * FROM routed_rows
 WHERE version = 'active' AND target_table IS NOT NULL AND operation IS NOT NULL

@@ -1,5 +1,5 @@
 -- The source-image rows that each version of the feeds makes.
-WITH accepted AS (SELECT * FROM judged_rows WHERE target_table IS NOT NULL AND reason IS NULL)
+WITH accepted AS (SELECT * FROM routed_rows WHERE target_table IS NOT NULL AND reason IS NULL)
 SELECT version, source_table, capture_path, folder_time, slice_day, sent,
        {
            'target_table': target_table, 'cells': cells, 'isDeleted': deleted::VARCHAR,

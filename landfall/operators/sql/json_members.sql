@@ -10,7 +10,8 @@ WITH members AS (
         OVER (PARTITION BY hub_partition, sequence_number, part, member.key)
 ), maps AS (
     SELECT hub_partition, sequence_number, part,
-           map_from_entries(list((key, text))) AS texts, map_from_entries(list((key, type))) AS types
+           map_from_entries(list((key, text))) AS texts,
+           map_from_entries(list((key, type))) AS types
     FROM members
     GROUP BY ALL
 )

@@ -1,4 +1,4 @@
--- Every row of the change hub twice: as the active feeds judge it, and as the proposed ones do.
+-- Every row of the change hub twice: as the active feeds route it, and as the proposed ones do.
 SELECT *,
        operation = 'UPDATE' AND business_date IS NOT NULL AS compares,
        CASE WHEN body IS NOT NULL AND body_text IS NULL THEN 'bad_encoding'

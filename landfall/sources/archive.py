@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.concurrency import MAX_CONCURRENT_ACTIONS, run_together
-from landfall.functions.expressions import report_frame
+from landfall.functions.expressions import no_rows
 from landfall.plans.slices import Hub, TimeSlice
 from landfall.sources.captures import CAPTURE_SCHEMA, hub_fields
 from landfall.storage import Folder, Scratch
@@ -38,7 +38,7 @@ class CaptureArchive:
         """The capture rows of some slices. No folder of another slice is even listed."""
         folders = [found for each in slices for found in self._root.find(hub.folders(each))]
         if not folders:
-            return report_frame(self._spark, [], CAPTURE_SCHEMA)
+            return no_rows(self._spark, CAPTURE_SCHEMA)
         reader = self._spark.read.format(self._format).schema(FILE_SCHEMA)
         paths = [self._root.child(folder) for folder in folders]
         return self._capture_rows(reader.load(paths, recursiveFileLookup=True))

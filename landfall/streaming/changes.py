@@ -12,6 +12,8 @@ from landfall.functions.expressions import with_pinned
 from landfall.functions.times import commit_time, enqueue_time, hour_start
 from landfall.images.state import CurrentRows
 from landfall.operators.changes import (
+    DATA_ONLY,
+    NO_IMAGES,
     TABLE_KEY,
     apply_changes,
     column_keys,
@@ -102,7 +104,7 @@ def start_hourly_counts(captures: DataFrame, counts: KeyedTable, run: StreamRun)
     """Count changes per commit hour, table and operation; late ones correct their hour."""
     hour = hour_start(F.coalesce(commit_time(), enqueue_time()))
     totals = (
-        with_pinned(read_changes(captures), window_start=hour)
+        with_pinned(read_changes(captures, images=NO_IMAGES), window_start=hour)
         .dropna(subset="window_start")
         .groupBy("window_start", "source_table", "operation")
         .agg(F.count("*").alias("row_count"))
@@ -120,7 +122,7 @@ def start_schema_alerts(
     """
     configured = column_keys(feeds)
     unknown = F.array_except(F.array_remove(F.map_keys("data"), TABLE_KEY), configured)
-    alerts = read_changes(captures).select(
+    alerts = read_changes(captures, images=DATA_ONLY).select(
         F.when(configured.isNull(), "new_table").otherwise("new_column").alias("alert"),
         "source_table",
         F.explode(F.coalesce(unknown, F.lit([""]))).alias("data_key"),

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from landfall.functions.cells import cell
 from landfall.functions.expressions import with_pinned
 from landfall.functions.times import MINUTE, commit_time, enqueue_time, period_number
-from landfall.operators.changes import read_changes
+from landfall.operators.changes import DATA_ONLY, read_changes
 from landfall.operators.events import known, read_events
 from landfall.plans.feeds import Feed
 from landfall.sinks.warehouse import Warehouse
@@ -54,7 +54,7 @@ def start_update_matching(
 
 
 def _updates(captures: DataFrame, member: Feed) -> DataFrame:
-    changes = read_changes(captures, [member.source_table], "UPDATE")
+    changes = read_changes(captures, [member.source_table], "UPDATE", DATA_ONLY)
     updates = with_pinned(changes, commit_time=commit_time()).select(
         *(F.col(old).alias(new) for old, new in zip(MESSAGE_ID, _UPDATE_ID)),
         cell(F.col("data"), "MEMBER_HASH").alias("member_hash"),

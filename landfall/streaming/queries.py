@@ -22,8 +22,9 @@ from landfall.web.load import EVENT_TABLE
 
 def stream_cdc_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the change job continuously, and return every row of every target."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    data = Dataset(spark, data_dir)
     feeds = data.feeds()
+    warehouse = data.warehouse(earlier_rows=False, partition_by=changes.STREAM_COLUMNS)
     replay(partial(changes.start_change_load, feeds=feeds, warehouse=warehouse), data.cdc)
     return read_targets(warehouse, feeds.targets, *changes.STREAM_COLUMNS)
 

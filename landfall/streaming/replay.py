@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from landfall.concurrency import run_together
 from landfall.sources.captures import CAPTURE_SCHEMA, spread_for_parsing
-from landfall.storage import Scratch
+from landfall.storage import Scratch, task_count
 from landfall.streaming.runs import StreamRun
 
 # The deliveries that have arrived before each start of the stream.
@@ -56,7 +56,8 @@ def replay(start: Callable[..., StreamingQuery], *tables: DataFrame) -> None:
     """
     spark = tables[0].sparkSession
     inboxes = run_together(spark, [partial(_Inbox, table) for table in tables])
-    run = StreamRun(Scratch(spark, "stream_checkpoint").path)
+    checkpoint = Scratch(spark, "stream_checkpoint").path
+    run = StreamRun(checkpoint, state_partitions=task_count(*tables))
     try:
         for deliveries in _SCHEDULE:
             for inbox in inboxes:

@@ -1,5 +1,6 @@
 """What all streams share: how they start, and how they stay exact when a batch is repeated."""
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -19,17 +20,20 @@ _STATE_ON_DISK = {
     _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
 class StreamRun:
     """A stream's checkpoint folder, and the `interval` between its batches, such as `5 minutes`.
 
-    Without an interval the stream works off the files that are there and stops.
+    Without an interval the stream works off the files that are there and stops. The number of
+    `state_partitions`, by default the session's shuffle partitions, is fixed at the first start.
     """
 
     checkpoint: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def start(
         self, stream: DataFrame, write: Callable[[DataFrame, str], None], mode: str = "append"
@@ -43,9 +47,11 @@ class StreamRun:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(write_labelled).trigger(**trigger)
-        has_own_provider = spark.conf.get(_STATE_PROVIDER, None) is not None
+        settings = {} if spark.conf.get(_STATE_PROVIDER, None) else dict(_STATE_ON_DISK)
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         # A query copies the session's settings as it starts.
-        with session_settings(spark, {} if has_own_provider else _STATE_ON_DISK):
+        with _STARTING, session_settings(spark, settings):
             return writer.start(checkpointLocation=self.checkpoint)
 
 

@@ -34,22 +34,20 @@ _NESTED = (ArrayType, StructType)
 
 def column_types(parsed: DataFrame, *by: str, after_fill: bool = False) -> DataFrame:
     """The `inferred_type` of each `position` of `tokens` per value of `by`; null if it has none."""
-
-    def bits(token: Column) -> Column:
-        return (
-            F.when(json_tokens.is_empty(token), _TYPE_BITS["string"] if after_fill else 0)
-            .when(token.startswith(" "), _TYPE_BITS["string"])
-            .when(token.startswith("{"), _TYPE_BITS["struct"])
-            .when(token.startswith("["), _TYPE_BITS["array"])
-            .when(token == "true", _TYPE_BITS["boolean"])
-            .when(token.contains(".") | token.try_cast("bigint").isNull(), _TYPE_BITS["double"])
-            .otherwise(_TYPE_BITS["bigint"])
-        )
-
+    token = F.col("token")
+    bits = (
+        F.when(json_tokens.is_empty(token), _TYPE_BITS["string"] if after_fill else 0)
+        .when(token.startswith(" "), _TYPE_BITS["string"])
+        .when(token.startswith("{"), _TYPE_BITS["struct"])
+        .when(token.startswith("["), _TYPE_BITS["array"])
+        .when(token == "true", _TYPE_BITS["boolean"])
+        .when(token.contains(".") | token.try_cast("bigint").isNull(), _TYPE_BITS["double"])
+        .otherwise(_TYPE_BITS["bigint"])
+    )
     names = constant({str(value): name for name, value in _TYPE_BITS.items()}, "map<string,string>")
-    seen = F.bit_or("bits")
+    seen = F.bit_or(bits)
     inferred = F.when(seen > 0, F.coalesce(names[seen.cast("string")], F.lit("string")))
-    values = parsed.select(*by, F.posexplode(F.transform("tokens", bits)).alias("position", "bits"))
+    values = parsed.select(*by, F.posexplode("tokens").alias("position", "token"))
     return values.groupBy(*by, "position").agg(inferred.alias("inferred_type"))
 
 
@@ -111,18 +109,22 @@ def widen_table(
 
 def convert(events: DataFrame, schema: StructType, fill: str | None) -> DataFrame:
     """Give columns the types of `schema`, nested ones by way of JSON, and fill the text ones."""
-    conversions = {}
-    for field in events.schema:
-        wanted = schema[field.name].dataType if field.name in schema.names else field.dataType
-        if wanted != field.dataType:
-            value = F.col(quoted(field.name))
-            value = F.to_json(value) if isinstance(field.dataType, _NESTED) else value
-            is_nested = isinstance(wanted, _NESTED)
-            conversions[field.name] = F.from_json(value, wanted) if is_nested else value.cast(wanted)
-    converted = events.withColumns(conversions)
+    converted = events.withColumns(
+        {
+            field.name: _retyped(field, schema[field.name].dataType)
+            for field in events.schema
+            if field.name in schema.names and field.dataType != schema[field.name].dataType
+        }
+    )
     return converted if fill is None else converted.fillna(fill)
 
 
+def _retyped(field: StructField, wanted: DataType) -> Column:
+    value = F.col(quoted(field.name))
+    flat = F.to_json(value) if isinstance(field.dataType, _NESTED) else value
+    return F.from_json(flat, wanted) if isinstance(wanted, _NESTED) else flat.cast(wanted)
+
+
 def _nested_types(
     parsed: DataFrame, names: Sequence[str], nested: Sequence[str]
 ) -> dict[str, DataType]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.errors import ColumnMismatch, RejectedRows
-from landfall.functions.expressions import quoted
+from landfall.functions.expressions import no_rows
 from landfall.operators.events import (
     event_rows,
     is_readable,
@@ -23,7 +23,7 @@ from landfall.operators.events import (
 from landfall.plans.slices import Hub, TimeSlice
 from landfall.plans.web_columns import NO_VALUE, RAW_MESSAGE, STANDARD_KEYS, keys_by_column
 from landfall.sinks.quarantine import WEB_QUARANTINE
-from landfall.sinks.warehouse import Warehouse
+from landfall.sinks.warehouse import Warehouse, text_schema
 from landfall.sources.archive import CaptureArchive
 from landfall.web.inference import convert, infer_schema, widen_table
 
@@ -79,7 +79,8 @@ class EventLoader:
         counts = Observation()
         parsed = with_texts(captures, self.columns.values()).observe(counts, *tally)
         if self.infer_types:
-            events = convert(event_rows(parsed, self.columns, None), self._types(captures), self.fill)
+            unfilled = event_rows(parsed, self.columns, fill=None)
+            events = convert(unfilled, self._types(captures), self.fill)
         else:
             events = event_rows(parsed, self.columns, self.fill)
         self.warehouse.append_by_name(self.table, events)
@@ -89,12 +90,15 @@ class EventLoader:
             self.warehouse.append_by_name(self.quarantine, rejects)
         return report
 
+    def create_table(self) -> None:
+        """Fix the table's columns, as text, unless it exists. An empty slice would not."""
+        self.warehouse.create(self.table, text_schema([*self.columns, RAW_MESSAGE]))
+
     def read(self) -> DataFrame:
         """The event table; while it does not exist, no rows with its columns."""
         if self.warehouse.exists(self.table):
             return self.warehouse.read(self.table)
-        names = [*self.columns, RAW_MESSAGE]
-        return self.warehouse.spark.range(0).selectExpr(*(f"'' AS {quoted(n)}" for n in names))
+        return no_rows(self.warehouse.spark, text_schema([*self.columns, RAW_MESSAGE]).toDDL())
 
     def _types(self, captures: DataFrame) -> StructType:
         inferred = infer_schema(with_tokens(captures, self.columns.values()), list(self.columns))

@@ -23,7 +23,7 @@ from landfall.sources.captures import CaptureTable, captured_slices
 from landfall.storage import Scratch
 from landfall.web import audience, members, sessions, tagging
 from landfall.web.inference import daily_types
-from landfall.web.load import EventLoader, EventReport, backfill_columns, load_events
+from landfall.web.load import EVENT_TABLE, EventLoader, EventReport, backfill_columns, load_events
 from landfall.web.propensity import join_propensity
 
 _log = logging.getLogger(__name__)
@@ -91,15 +91,14 @@ def web_append_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
         "2024-02-01 00:00:00": STANDARD_KEYS[::-1],
         "2024-02-02 00:00:00": (*STANDARD_KEYS, "scroll_depth"),
     }
-    standard = EventLoader(warehouse)
-    warehouse.create(standard.table, standard.read().schema.toNullable())
     for day, json_keys in key_lists.items():
         loader = EventLoader(warehouse, json_keys=json_keys, strict=False)
+        loader.create_table()
         try:
             loader.load(TimeSlice.parse(day, "day").rows_of(captures))
         except ColumnMismatch as refusal:
             _log.warning("slice %s was refused: %s", day, refusal)
-    return standard.read()
+    return warehouse.read(EVENT_TABLE)
 
 
 def web_inferred_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +131,7 @@ def web_flatten_custom(
 def web_column_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all events, add three columns from the table's raw messages, and return the table."""
     loader = EventLoader(Warehouse.scratch(spark), strict=False)
-    loader.warehouse.create(loader.table, loader.read().schema.toNullable())
+    loader.create_table()
     loader.load(Dataset(spark, data_dir).web)
     backfill_columns(loader.warehouse, loader.table, ["ab.test", "_cmp.source", "scroll_depth"])
     return loader.read()

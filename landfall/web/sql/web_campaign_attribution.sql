@@ -4,7 +4,8 @@ WITH sign_ups AS (
     FROM session_events WHERE page_type = 'confirm' GROUP BY ALL
 ), touches AS (
     SELECT ut_visitor_id, arrival, enqueued AS touched_at,
-           [piece FOR piece IN split(dom_query_string, '&') IF piece LIKE 'cmp=%'][1][5:] AS campaign
+           [piece FOR piece IN split(dom_query_string, '&') IF piece LIKE 'cmp=%'][1][5:]
+               AS campaign
     FROM session_events WHERE campaign <> ''
 )
 SELECT ut_visitor_id, ut_session_id, converted_at, campaign, touched_at

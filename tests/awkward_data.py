@@ -30,7 +30,7 @@ _BROKEN = [None, b"", b"null", b"[{}]", b'{"a": ', b'{"a": "\xff"}', b"{} {}", b
 _MISSHAPEN = [
     '{"message": 7}',
     '{"message": {"data": [], "headers": {"operation": "INSERT"}}}',
-    '{"message": {"data": "{\\"schema_table\\": \\"core.policy\\"}", "headers": {"operation": "X"}}}',
+    '{"message": {"data": "{\\"schema_table\\": \\"a\\"}", "headers": {"operation": "X"}}}',
     '{"message": {"data": {"schema_table": "core.policy"}, "headers": "none"}}',
     '{"message": {"data": {"schema_table": 5}, "headers": {"operation": true}}}',
 ]
@@ -108,7 +108,7 @@ class _Maker:
         return {
             "changeSequence": self.mostly(f"{self._random.randrange(600):035}", "", None),
             "timestamp": self.mostly(committed.isoformat(timespec="milliseconds"), "", None, "now"),
-            "transactionId": self.mostly(f"t{self.key(200) == 1 or self.pick(*range(99))}", "", None),
+            "transactionId": self.mostly(f"t{self.pick(1, self.pick(*range(99)))}", "", None),
         }
 
     def change_body(self) -> bytes | None:
@@ -128,7 +128,7 @@ class _Maker:
         text = change(spelled, operation, self.row(table), before, **self.headers())
         text = self.mostly(
             text,
-            text.replace('"data": {', '"data": {"RCPT_DAY": 1, "POLICY_ID": 2, "schema_table": 3, '),
+            text.replace('"data": {', '"data": {"RCPT_DAY": 1, "AMOUNT": 2, "schema_table": 3, '),
             text.replace("core.", "cor\\" + "u0065."),
             f"\n {text}\t",
             self.pick(*_MISSHAPEN),
@@ -144,7 +144,7 @@ class _Maker:
             "page_type": self.pick("home", "product", "quote", "join", "confirm"),
             "page_name": self.pick(*"abcdefghijkl", " A", "É", "é\t"),
             "dom.pathname": self.pick("/", "/a", "/b", "(exit)"),
-            "dom.query_string": self.pick("", "", "cmp=a", "x=1&cmp=b&cmp=c", "cmp=&cmp=d", "xcmp=e"),
+            "dom.query_string": self.pick("", "cmp=a", "x=1&cmp=b&cmp=c", "cmp=&cmp=d", "xcmp=e"),
             "channel": self.pick("direct", "mail"),
             "logged_in_state": self.pick(True, False, False, False, False, "true"),
             "member_id_hash": self.pick(*[_MISSING] * 9, f"m{self._random.randrange(60)}"),
@@ -157,7 +157,8 @@ class _Maker:
         event = {key: value for key, value in values.items() if value is not _MISSING}
         typed = {"suffix_id": 7, "pre_start": True, "dom.title": [1], "dom.hash": {"a": 1}}
         text = json.dumps({**event, **typed, "dom.viewport_width": self.mostly(800, 8.5)})
-        return self.mostly(text, '{"channel": 0, ' + text[1:], text[:-1] + ', "channel": 0}').encode()
+        with_repeats = ('{"channel": 0, ' + text[1:], text[:-1] + ', "channel": 0}')
+        return self.mostly(text, *with_repeats).encode()
 
     def capture_rows(self, hub, make_body, size: int) -> list[dict]:
         rows, numbers = [], [60, -70, 4000]

@@ -50,7 +50,8 @@ def test_a_rerun_appends_again_and_a_refresh_replaces(spark, loader, warehouse):
 
 
 def test_a_refresh_replaces_every_partition_whatever_the_session_says(spark, warehouse):
-    warehouse.create("shop_image", text_schema([*SHOPS.columns, *AUDIT_COLUMNS]), AUDIT_COLUMNS[-1:])
+    schema = text_schema([*SHOPS.columns, *AUDIT_COLUMNS])
+    warehouse.create("shop_image", schema, partition_by=AUDIT_COLUMNS[-1:])
     loader = ChangeLoader(Feeds([SHOPS]), warehouse)
     with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         for key, operation in enumerate(["INSERT", "REFRESH"]):
@@ -105,14 +106,15 @@ def assert_both_days_loaded_once(warehouse):
     assert column(warehouse.read(CHANGE_QUARANTINE), "body") == [b"cut off"]
 
 
-def test_a_stopped_run_resumes_and_a_finished_one_writes_nothing(spark, loader, warehouse, tmp_path):
+def test_a_stopped_run_resumes_and_then_writes_no_more(spark, loader, warehouse, tmp_path):
     def start(may_write):
         ledger = Ledger(spark, str(tmp_path))
         source = CaptureTable(captures(spark, TWO_DAYS))
         return ResumableRun(loader, source, HUB, ledger).run(DAYS, may_write)
 
     assert not start(lambda day, table: (day, table) != (DAYS[1], "shop_image"))
-    assert (keys(warehouse, "order_image"), keys(warehouse, "shop_image")) == (["1", "2", "2"], ["1"])
+    assert keys(warehouse, "order_image") == ["1", "2", "2"]
+    assert keys(warehouse, "shop_image") == ["1"]
     assert start(lambda day, table: True)
     assert start(lambda day, table: pytest.fail("nothing is left to write"))
     assert_both_days_loaded_once(warehouse)

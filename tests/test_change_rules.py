@@ -106,7 +106,7 @@ def test_envelopes_hold_the_same_json_values_as_the_bodies(spark, data_root):
         def parsed(text):
             return text and json.dumps(json.loads(text), sort_keys=True)
 
-        return sorted(repr((table, parsed(new), parsed(old), rest)) for table, new, old, *rest in rows)
+        return sorted(repr((row[0], parsed(row[1]), parsed(row[2]), row[3:])) for row in rows)
 
     data_dir = data_root / "sf0.01"
     expected = plain_result(

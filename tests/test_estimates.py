@@ -111,7 +111,8 @@ def test_join_propensity_beats_the_channel_rate(run, exact):
                   coalesce(avg(joined::INT) FILTER (is_past) OVER (PARTITION BY channel),
                            avg(joined::INT) FILTER (is_past) OVER ())
            FROM (SELECT ut_visitor_id, ut_session_id, bool_or(page_type = 'confirm') AS joined,
-                        arg_min(channel, arrival) AS channel, min(enqueued) < '2024-02-02' AS is_past
+                        arg_min(channel, arrival) AS channel,
+                        min(enqueued) < '2024-02-02' AS is_past
                  FROM result GROUP BY ALL)
            QUALIFY NOT is_past""",
     )

@@ -41,7 +41,7 @@ CASES = {
     ),
     "folder day": (
         lambda: times.day_of(times.folder_time("text")),
-        {"a/0/2024/01/31/23/59/59": date(2024, 1, 31), "a/0/1969/12/31/23/00/00": date(1969, 12, 31)},
+        {"0/2024/01/31/23/59/59": date(2024, 1, 31), "0/1969/12/31/23/00/00": date(1969, 12, 31)},
     ),
     "amount": (
         lambda: cells.as_amount(F.col("text")),

@@ -71,9 +71,9 @@ def test_texts_and_types_agree_with_python(spark, texts):
     assert_rows(plain, [(body, key, text_of(value)) for body, key, value in parsed])
 
     tokens = with_object(rows, "members", MEMBERS, typed=True).select("body", exploded)
-    key, value = F.col("key"), F.col("value")
+    key, token = json_tokens.text(F.col("key")), F.col("value")
     assert_rows(
-        tokens.select("body", json_tokens.text(key), json_tokens.text(value), json_tokens.kind(value)),
+        tokens.select("body", key, json_tokens.text(token), json_tokens.kind(token)),
         [(body, key, text_of(value), kind_of(value)) for body, key, value in parsed],
     )
 
@@ -82,10 +82,9 @@ def test_texts_and_types_agree_with_python(spark, texts):
 @given(bodies)
 def test_flattening_fills_exactly_the_values_that_python_finds_false(spark, texts):
     keys = ["a", "a.b"]
-    events = [json.loads(text) for text in texts]
     assert_rows(
         flatten(captures(spark, texts), keys, fill="-"),
-        [(*(text_of(event.get(k) or "-") for k in keys), text) for event, text in zip(events, texts)],
+        [(*(text_of(json.loads(text).get(key) or "-") for key in keys), text) for text in texts],
     )
 
 
@@ -124,7 +123,8 @@ def test_anything_but_an_object_is_absent_where_one_is_expected(spark):
 
 
 def test_numbers_read_as_their_shortest_form(spark):
-    forms = {"1.10": "1.1", "2.00": "2.0", "1e10": "1.0E10", "0.00025": "2.5E-4", "9" * 25: "9" * 25}
+    forms = {"1.10": "1.1", "2.00": "2.0", "1e10": "1.0E10", "0.00025": "2.5E-4"}
+    forms["9" * 25] = "9" * 25
     rows = captures(spark, [f'{{"n": {written}}}' for written in forms])
     parsed = with_object(rows, "p", fields("n"))
     assert_rows(parsed.select("p.n"), [(text,) for text in forms.values()])

@@ -45,7 +45,7 @@ def test_slice_range(first, last, depth, folders):
     assert [each.folder for each in first.through(last)] == folders
 
 
-def test_a_table_of_requests_is_judged_like_single_launches(spark):
+def test_a_table_of_requests_is_checked_like_single_launches(spark):
     texts = [
         *("2024-01-31 10:00:00", "2024-1-3 1:2:3", "0999-12-31 23:59:59", "2024-02-30 00:00:00"),
         *("2024-01-31 24:00:00", "2024-01-31 10:00:60", "0000-01-01 00:00:00", "2024-01-31", None),
@@ -113,7 +113,7 @@ def test_feed_faults(replaced, problems):
     assert faults_of(json.dumps(document)) == [(0, problem) for problem in problems]
 
 
-def test_a_table_of_feed_files_is_judged_like_single_files(spark):
+def test_a_table_of_feed_files_is_checked_like_single_files(spark):
     chance = random.Random(1)
 
     def spoil(value):

@@ -26,10 +26,10 @@ def images(spark, *changes):
 
 def test_only_a_newer_change_revives_a_deleted_row(spark, warehouse):
     current = CurrentRows(warehouse, "orders", ORDERS, buckets=2)
-    current.merge(images(spark, (5, "DELETE", 1, "a"), (5, "DELETE", 2, "a"), (5, "INSERT", 3, "a")))
+    early = images(spark, (5, "DELETE", 1, "a"), (5, "DELETE", 2, "a"), (5, "INSERT", 3, "a"))
     late = images(spark, (4, "INSERT", 1, "b"), (6, "INSERT", 2, "b"), (4, "UPDATE", 3, "b"))
-    for _ in range(2):
-        current.merge(late)
+    for order_of_merges in ((early, late), (late, early)):
+        current.merge(*order_of_merges)
         assert_rows(current.read().select("id", "due"), [("2", "b"), ("3", "a")])
 
 

@@ -56,7 +56,7 @@ def on(day: int, body: str, hour: int = 10) -> tuple:
 def test_a_reload_erases_earlier_days_only_whenever_they_arrive(arrive, warehouse):
     start = partial(changes.start_change_load, feeds=FEEDS, warehouse=warehouse)
     arrive(start, on(1, shop("INSERT", 1)), on(4, shop("INSERT", 4)), on(1, order("INSERT", 1)))
-    arrive(start, on(3, shop("REFRESH", 3)), on(3, order("INSERT", 3)), on(3, "cut off"), crash=True)
+    arrive(start, on(3, shop("REFRESH", 3)), on(3, order("INSERT", 3)), on(3, "{"), crash=True)
     arrive(start, on(2, shop("REFRESH", 2)), on(3, shop("REFRESH", 33), hour=11))
     assert column(warehouse.read("shop_image"), "ID") == ["3", "33", "4"]
     assert column(warehouse.read("order_image"), "ID") == ["1", "3"]

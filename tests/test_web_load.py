@@ -18,8 +18,9 @@ def events(spark, *objects):
 
 
 def test_keys_are_literal_and_only_really_empty_values_are_filled(spark):
+    empties = ("null", '""', "0", "-0.00", "0e5", "[ ]", "{}")
     values = {
-        **{f'{{"a.b": {empty}}}': "NV" for empty in ("null", '""', "0", "-0.00", "0e5", "[ ]", "{}")},
+        **{f'{{"a.b": {empty}}}': "NV" for empty in empties},
         **{f'{{"a.b": "{text}"}}': text for text in ("0", "false", "[]", " ", "null")},
         '{"a.b": false, "other": "false"}': "NV",
         '{"a.b": "first", "a.b": 0}': "NV",
