@@ -2,12 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.captures.health import PARTITION, hourly_rows
 from landfall.functions.times import HOUR, period_start
-from landfall.storage import materialize
 
 _HOURS = 24
 
@@ -15,37 +14,28 @@ _HOURS = 24
 def forecast_day(captures: DataFrame, day: date, history_days: int = 28) -> DataFrame:
     """Forecast and actual rows for each hour of `day` and each partition with earlier rows.
 
-    The forecast is the hub's median volume at that hour over its recent active days, times the
-    partition's share of them. The median ignores reloads and outages, and pooling the partitions
-    averages out their noise.
+    The forecast is the partition's median volume at that hour over the recent days on which it
+    had any rows. Unlike yesterday's figure or a mean, it is not thrown by a reload or an outage.
     """
-    first_hour = (day - date(1970, 1, 1)).days * _HOURS
-    hour, rows = F.col("hour"), F.col("rows")
-    is_recent = hour.between(first_hour - history_days * _HOURS, first_hour - 1)
-    every_hour = F.explode(F.sequence(F.lit(0), F.lit(_HOURS - 1)))
-    counts = materialize(hourly_rows(captures)).withColumn("clock", F.pmod(hour, F.lit(_HOURS)))
-
-    recent = counts.where(is_recent).withColumn("day", F.floor(hour / _HOURS))
-    quiet = recent.select("hub", "day").distinct().withColumn("clock", every_hour)
-    profile = (
-        recent.unionByName(quiet, allowMissingColumns=True)
-        .groupBy("hub", "day", "clock")
-        .agg(F.zeroifnull(F.sum(rows)).alias("rows"))
-        .groupBy("hub", "clock")
-        .agg(F.median(rows).alias("usual_rows"))
+    today = (day - date(1970, 1, 1)).days
+    by_hour = F.map_from_entries(F.collect_list(F.struct("hour", "rows")))
+    days = (
+        hourly_rows(captures)
+        .groupBy(*PARTITION, F.floor(F.col("hour") / _HOURS).alias("day"))
+        .agg(by_hour.alias("by_hour"))
     )
-    recent_rows = F.sum(F.when(is_recent, rows))
-    share = F.try_divide(recent_rows, F.sum(recent_rows).over(Window.partitionBy("hub")))
-    shares = counts.where(hour < first_hour).groupBy(*PARTITION).agg(share.alias("share"))
-    actual = counts.where(hour.between(first_hour, first_hour + _HOURS - 1))
+    age = today - F.col("day")
+    rows = F.zeroifnull(F.col("by_hour")[F.col("day") * _HOURS + F.col("clock")])
+    slice_hour = period_start(F.col("clock") + today * _HOURS, HOUR)
+    usual_rows = F.median(F.when(age.between(1, history_days), rows))
     return (
-        shares.withColumn("clock", every_hour)
-        .join(profile, ["hub", "clock"], "left")
-        .join(actual, [*PARTITION, "clock"], "left")
-        .select(
-            *PARTITION,
-            period_start(F.col("clock") + first_hour, HOUR).alias("slice_hour"),
-            F.zeroifnull(rows).alias("actual_rows"),
-            F.zeroifnull(F.col("usual_rows") * F.col("share")).alias("forecast_rows"),
+        days.withColumn("clock", F.explode(F.sequence(F.lit(0), F.lit(_HOURS - 1))))
+        .groupBy(*PARTITION, slice_hour.alias("slice_hour"))
+        .agg(
+            F.bool_or(age > 0).alias("has_history"),
+            F.zeroifnull(F.sum(F.when(age == 0, rows))).alias("actual_rows"),
+            F.zeroifnull(usual_rows).alias("forecast_rows"),
         )
+        .where("has_history")
+        .drop("has_history")
     )

@@ -6,6 +6,8 @@ replaced; any other is appended to. Loading a slice again therefore appends its
 `landfall.changes.resume` for runs that may be repeated.
 """
 
+import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -13,7 +15,7 @@ from functools import partial, reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.concurrency import opened_ahead, run_together
@@ -81,7 +83,7 @@ class ParsedChanges:
     def __init__(self, outcomes: DataFrame):
         self._outcomes = outcomes
         # One line per target and slice, however many rows were captured.
-        self._tallies = (
+        tallies = (
             outcomes.groupBy("target_table", "slice")
             .agg(
                 F.count("*").alias("rows"),
@@ -91,24 +93,24 @@ class ParsedChanges:
             )
             .collect()
         )
-        self.captured_rows = sum(tally.captured for tally in self._tallies)
-        self.rejected_rows = sum(tally.rejected for tally in self._tallies)
+        self.captured_rows = sum(tally.captured for tally in tallies)
+        self.rejected_rows = sum(tally.rejected for tally in tallies)
+        self._tallies: dict[str, list[Row]] = defaultdict(list)
+        for tally in tallies:
+            self._tallies[tally.target_table].append(tally)
 
     def rejects(self) -> DataFrame:
         return rejected_rows(self._outcomes)
 
     def last_reload(self, target: str) -> str | None:
         """The latest slice in which the target receives a REFRESH row."""
-        reloads = [t.slice for t in self._tallies if t.target_table == target and t.reloads]
-        return max((name for name in reloads if name is not None), default=None)
+        reloads = (tally.slice for tally in self._tallies[target] if tally.reloads)
+        return max(filter(None, reloads), default=None)
 
     def count(self, target: str, since: str | None = None) -> int:
-        return sum(
-            tally.rows
-            for tally in self._tallies
-            if tally.target_table == target
-            and (since is None or (tally.slice is not None and tally.slice >= since))
-        )
+        """The number of rows in `images`."""
+        tallies = self._tallies[target]
+        return sum(tally.rows for tally in tallies if (tally.slice or "") >= (since or ""))
 
     def images(self, target: str, since: str | None = None) -> DataFrame:
         """The target's image rows, each with its `slice`; all, or those from slice `since` on."""
@@ -147,8 +149,11 @@ class ChangeLoader:
     def parse(self, captures: DataFrame, depth: str | None = None) -> Iterator[ParsedChanges]:
         """Parse once and keep the narrow result cached while the block writes it."""
         images = with_images(route(open_envelopes(captures), self.feeds), self.feeds)
+        # A single slice gets a name of its own, or two loads of it would share one cache entry.
+        slice_name = slice_folder(depth) if depth else F.lit(uuid.uuid4().hex[-12:])
+        outcomes = images.select(slice_name.alias("slice"), *_outcome_columns())
         # Sorted, so that each target's write skips the cached batches of all others.
-        outcomes = images.select(*_outcome_columns(depth)).sortWithinPartitions("target_table")
+        outcomes = outcomes.sortWithinPartitions("target_table")
         try:
             yield ParsedChanges(outcomes.persist())
         finally:
@@ -223,8 +228,7 @@ def load_changes(
     The arguments and the feed file are checked before any capture file is opened. The hub's name
     is read in lower case.
     """
-    first = TimeSlice.parse(slice_text, depth)
-    slices = first.through(TimeSlice.parse(last_slice_text or slice_text, depth))
+    slices = TimeSlice.parse_range(slice_text, last_slice_text or slice_text, depth)
     hub = Hub(namespace, entity).lower()
     loader = ChangeLoader(Feeds.read(spark, feed_file), Warehouse(spark, database), strict)
     captures = CaptureArchive(spark, archive_root, file_format).read(hub, slices)
@@ -253,12 +257,11 @@ def read_targets(warehouse: Warehouse, targets: Iterable[str], *dropped: str) ->
 
 
 @built_once
-def _outcome_columns(depth: str | None) -> tuple[Column, ...]:
+def _outcome_columns() -> tuple[Column, ...]:
     """All that the writes need of a row. Only a rejected one keeps its body."""
     is_rejected = F.col("reason").isNotNull()
     return (
         F.when(is_accepted(), F.col("target_table")).alias("target_table"),
-        (slice_folder(depth) if depth else F.lit("")).alias("slice"),
         F.col("cells"),
         F.col("cancels"),
         *audit_values(),

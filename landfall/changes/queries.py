@@ -203,8 +203,8 @@ def cdc_shared_target_load(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse(only=[PAYMENT_TARGET])
     loader = ChangeLoader(data.feeds().into(PAYMENT_TARGET), warehouse, strict=False)
-    first, last = (TimeSlice.parse(f"{m}-01 00:00:00", "month") for m in ("2023-12", "2024-02"))
-    for parsed in loader.parse_each(month.rows_of(data.cdc) for month in first.through(last)):
+    months = TimeSlice.parse_range("2023-12-01 00:00:00", "2024-02-01 00:00:00", "month")
+    for parsed in loader.parse_each(month.rows_of(data.cdc) for month in months):
         loader.write(parsed)
     return warehouse.read(PAYMENT_TARGET)
 

@@ -93,7 +93,7 @@ def resume_changes(
     strict: bool = True,
 ) -> None:
     """Like `load_changes`, but slice by slice, skipping what the ledger records as done."""
-    slices = TimeSlice.parse(slice_text, depth).through(TimeSlice.parse(last_slice_text, depth))
+    slices = TimeSlice.parse_range(slice_text, last_slice_text, depth)
     hub = Hub(namespace, entity).lower()
     loader = ChangeLoader(Feeds.read(spark, feed_file), Warehouse(spark, database), strict)
     archive = CaptureArchive(spark, archive_root, file_format)

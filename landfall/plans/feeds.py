@@ -12,7 +12,7 @@ A feed file looks like this:
 
 import json
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,8 +77,11 @@ class Feeds:
 
     def __init__(self, feeds: Iterable[Feed]):
         self._by_table: dict[str, Feed] = {}
+        # The catalog ignores case, so targets that differ only in that are one table.
+        spellings: dict[str, str] = {}
         for feed in feeds:
-            self._by_table.setdefault(feed.source_table, feed)
+            target = spellings.setdefault(feed.target_table.lower(), feed.target_table)
+            self._by_table.setdefault(feed.source_table, replace(feed, target_table=target))
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "Feeds":

@@ -47,6 +47,16 @@ class TimeSlice:
             raise problem from None
         return cls.holding(time, depth)
 
+    @classmethod
+    def parse_range(cls, first_text: str, last_text: str, depth: str) -> list["TimeSlice"]:
+        """The slices from the one that holds the first time to the one that holds the last."""
+        slices, last = [cls.parse(first_text, depth)], cls.parse(last_text, depth)
+        if last < slices[0]:
+            raise InvalidLaunch("bad_slice", f"{last_text!r} lies before {first_text!r}")
+        while slices[-1] < last:
+            slices.append(cls.holding(slices[-1].start + _LONGEST[depth], depth))
+        return slices
+
     @classmethod
     def holding(cls, time: datetime, depth: str | None) -> "TimeSlice":
         if depth not in DEPTHS:
@@ -61,14 +71,6 @@ class TimeSlice:
         levels = f"{self.start.year:04}/{self.start:%m/%d/%H}".split("/")
         return "/".join(levels[: DEPTHS.index(self.depth) + 1])
 
-    def through(self, last: "TimeSlice") -> list["TimeSlice"]:
-        """This slice and the following ones of its depth, up to the start of `last`."""
-        slices, current = [], self
-        while current.start <= last.start:
-            slices.append(current)
-            current = TimeSlice.holding(current.start + _LONGEST[self.depth], self.depth)
-        return slices
-
     def rows_of(self, captures: DataFrame) -> DataFrame:
         """The capture rows whose folder time lies in the slice."""
         # Parquet evaluates the first test itself and skips row groups that lack the slice.

@@ -1,4 +1,4 @@
-"""A table with one row per key, kept up to date by merging changes into it."""
+"""Tables with one row per key, kept up to date by merging changes into them."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.concurrency import opened_ahead
+from landfall.functions.expressions import no_rows
 from landfall.sinks.warehouse import Warehouse
 
 _BUCKET = "key_bucket"
@@ -58,3 +59,37 @@ class KeyedTable:
         greatest = F.max(F.struct(*self._order)).alias("row")
         grouped = rows.groupBy(*also_by, *self._keys).agg(greatest)
         return grouped.select(*self._keys, "row.*", *also_by)
+
+
+class BufferedKeyedTable(KeyedTable):
+    """A keyed table for a stream, whose many small merges would each touch every bucket.
+
+    Changes wait in `<name>_recent`, where `read` sees them at once, until they amount to a fair
+    share of the table. The cost of a merge is then, on average, in proportion to its own size.
+    """
+
+    flush_share = 0.25
+    flush_bytes = 64 << 20
+
+    def __init__(
+        self, warehouse: Warehouse, name: str, keys: str, order: str, buckets: int | None = None
+    ):
+        super().__init__(warehouse, name, keys, order, buckets)
+        self._recent = f"{name}_recent"
+        warehouse.create(self._recent, StructType.fromDDL(f"{keys}, {order}"))
+
+    def read(self) -> DataFrame:
+        return self._greatest(super().read().unionByName(self._warehouse.read(self._recent)))
+
+    def merge(self, *changes: DataFrame) -> None:
+        for rows in changes:
+            self._warehouse.append_by_name(self._recent, self._greatest(rows))
+        waiting, settled = map(self._warehouse.stored_bytes, (self._recent, self._name))
+        if waiting >= max(self.flush_bytes, self.flush_share * settled):
+            self.flush()
+
+    def flush(self) -> None:
+        """Merge the waiting changes into the buckets. Failing before they are cleared is safe."""
+        recent = self._warehouse.read(self._recent)
+        super().merge(recent)
+        self._warehouse.save(self._recent, no_rows(self._warehouse.spark, recent.schema.toDDL()))

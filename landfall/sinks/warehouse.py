@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from landfall.errors import ColumnMismatch, MissingTable
 from landfall.functions.expressions import quoted
-from landfall.storage import Scratch
+from landfall.storage import Folder, Scratch
 
 
 class Warehouse:
@@ -82,6 +82,9 @@ class Warehouse:
         """Replace the partitions in which `rows` lie, and only those. Doing so twice is safe."""
         self._overwrite(table, self._by_name(table, rows), "dynamic")
 
+    def stored_bytes(self, table: str) -> int:
+        return Folder(self.spark, unquote(self._describe(table)["location"])).size()
+
     def partition_columns(self, table: str) -> list[str]:
         return self._describe(table).get("partition_columns", [])
 
@@ -141,6 +144,9 @@ class Warehouse:
 
     def _overwrite(self, table: str, rows: DataFrame, partition_mode: str) -> None:
         """The mode is stated with the write, so the session's own setting plays no part."""
+        layout = self._describe(table)
+        if layout.get("provider") == "hive" and layout.get("partition_columns"):
+            raise LoadError(f"{table} is a partitioned Hive table; those ignore the overwrite mode")
         target = f"{self._name(table)} WITH (partitionOverwriteMode = '{partition_mode}')"
         rows.sparkSession.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=rows)
 

@@ -31,6 +31,10 @@ class Folder:
         matches = self._file_system.globStatus(self._hadoop_path(self.child(pattern))) or []
         return sorted(match.getPath().toString()[len(self.path) + 1 :] for match in matches)
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._file_system.getContentSummary(self._location).getLength()
+
     def create(self) -> None:
         self._file_system.mkdirs(self._location)
 

@@ -127,9 +127,11 @@ def start_schema_alerts(
         "source_table",
         F.explode(F.coalesce(unknown, F.lit([""]))).alias("data_key"),
     )
-    warehouse.create(table, alerts.schema.toNullable())
+    # Partitioned, because Spark would otherwise write an empty file for a batch without alerts.
+    warehouse.create(table, alerts.schema.toNullable(), partition_by=["alert"])
 
     def write(batch: DataFrame, label: str) -> None:
-        warehouse.append_by_name(table, batch.subtract(warehouse.read(table)))
+        raised = warehouse.read(table).select(batch.columns)
+        warehouse.append_by_name(table, batch.subtract(raised))
 
     return run.start(alerts, write)

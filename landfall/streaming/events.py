@@ -12,7 +12,7 @@ from landfall.functions.expressions import with_pinned
 from landfall.functions.times import MINUTE, enqueue_time, period_number
 from landfall.operators.events import flatten, known, read_events, unreadable_rows
 from landfall.plans.web_columns import NO_VALUE, RAW_MESSAGE, STANDARD_KEYS, keys_by_column
-from landfall.sinks.keyed import KeyedTable
+from landfall.sinks.keyed import BufferedKeyedTable
 from landfall.sinks.quarantine import QUARANTINE_SCHEMA, WEB_QUARANTINE
 from landfall.sinks.warehouse import Warehouse, text_schema
 from landfall.sources.captures import MESSAGE_ID
@@ -70,7 +70,7 @@ class Visits:
     """
 
     def __init__(self, warehouse: Warehouse, table: str, buckets: int | None = None):
-        self._spans = KeyedTable(
+        self._spans = BufferedKeyedTable(
             warehouse,
             table,
             keys="ut_visitor_id string, period bigint",

@@ -12,6 +12,7 @@ from landfall.changes.load import read_targets
 from landfall.dataset import MEMBER, Dataset
 from landfall.images.state import CurrentRows
 from landfall.plans.web_columns import RAW_MESSAGE, keys_by_column
+from landfall.sinks.keyed import BufferedKeyedTable
 from landfall.sinks.warehouse import Warehouse
 from landfall.streaming import changes, events
 from landfall.streaming.members import start_update_matching
@@ -32,9 +33,10 @@ def stream_cdc_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_member_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the table of current members up to date from the change stream."""
     data = Dataset(spark, data_dir)
-    members = CurrentRows(Warehouse.scratch(spark), "current_members", MEMBER)
+    members = CurrentRows(Warehouse.scratch(spark), "members", MEMBER, kind=BufferedKeyedTable)
     members.merge(data.earlier_images(MEMBER.target_table))
     replay(partial(changes.start_upsert, current=members), data.cdc)
+    members.last_rows.flush()
     return members.read()
 
 
@@ -53,7 +55,7 @@ def stream_schema_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(changes.start_schema_alerts, feeds=feeds, warehouse=warehouse, table=table),
         data.cdc,
     )
-    return warehouse.read(table)
+    return warehouse.read(table).select("alert", "source_table", "data_key")
 
 
 def stream_web_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,12 +37,13 @@ def test_slice_pattern(depth, pattern):
         ("2024-02-28 09", "2024-03-01 00", "day", ["2024/02/28", "2024/02/29", "2024/03/01"]),
         ("2023-01-31 00", "2023-03-01 00", "month", ["2023/01", "2023/02", "2023/03"]),
         ("2023-06-01 00", "2025-01-01 00", "year", ["2023", "2024", "2025"]),
-        ("2024-01-02 00", "2024-01-01 00", "day", []),
     ],
 )
 def test_slice_range(first, last, depth, folders):
-    first, last = (TimeSlice.parse(f"{hour}:00:00", depth) for hour in (first, last))
-    assert [each.folder for each in first.through(last)] == folders
+    first, last = f"{first}:00:00", f"{last}:00:00"
+    assert [each.folder for each in TimeSlice.parse_range(first, last, depth)] == folders
+    with pytest.raises(InvalidLaunch, match="lies before"):
+        TimeSlice.parse_range(last, first, depth)
 
 
 def test_a_table_of_requests_is_checked_like_single_launches(spark):
@@ -87,6 +88,10 @@ def test_the_first_file_and_the_first_feed_of_a_table_count(spark, tmp_path):
     )
 
 
+def test_targets_that_differ_only_in_case_are_one():
+    assert Feeds([Feed("a", "Image", ("ID",)), Feed("b", "IMAGE", ("ID",))]).targets == ["Image"]
+
+
 def faults_of(text: str) -> list[tuple[int, str]]:
     try:
         Feeds.parse(text)

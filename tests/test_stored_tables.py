@@ -13,7 +13,7 @@ from landfall.images.maintenance import add_column, remove_copies
 from landfall.images.state import CurrentRows
 from landfall.operators.changes import apply_changes, to_table_layout
 from landfall.plans.feeds import AUDIT_COLUMNS, Feeds
-from landfall.sinks.keyed import KeyedTable
+from landfall.sinks.keyed import BufferedKeyedTable, KeyedTable
 from tests.building import ORDERS, capture, captures, column, frame, order
 from tests.comparing import assert_rows
 
@@ -44,6 +44,20 @@ def test_a_merge_rewrites_only_its_buckets_and_keeps_their_number(spark, warehou
     assert_rows(opened(6).read(), [(key, 3 if key == 7 else 1) for key in range(60)])
 
 
+def test_buffered_changes_count_at_once_but_rewrite_only_in_bulk(spark, warehouse):
+    def totals(keys: int, total: int):
+        return spark.range(keys).select(F.col("id").alias("key"), F.lit(total).alias("total"))
+
+    table = BufferedKeyedTable(warehouse, "counts", "key bigint", "total int", buckets=2)
+    table.flush_bytes = 0
+    table.merge(totals(20_000, 2))
+    settled = warehouse.read("counts").inputFiles()
+    assert settled and warehouse.read("counts_recent").isEmpty()
+    table.merge(totals(1, 3), totals(2, 1))
+    assert warehouse.read("counts").inputFiles() == settled
+    assert_rows(table.read().groupBy("total").count(), [(2, 19_999), (3, 1)])
+
+
 def test_claims_move_between_months_and_leave_the_others_alone(spark, warehouse):
     claims = ClaimsByMonth(warehouse, "claims", ORDERS)
     months = {1: "2024-01-09", 2: "2024-02-09", 3: "2024-03-09", 4: "2024-02-30"}

@@ -89,7 +89,7 @@ def test_an_alert_comes_once(arrive, warehouse):
     start = partial(changes.start_schema_alerts, feeds=FEEDS, warehouse=warehouse, table="alerts")
     unknown = [change("shop.shops", "INSERT", {"id": None}), change("Shop.Staff", "INSERT", {})]
     arrive(start, on(1, unknown[0]), crash=True)
-    assert_rows(warehouse.read("alerts"), [("new_column", "shop.shops", "id")])
+    assert_rows(warehouse.read("alerts"), [("shop.shops", "id", "new_column")])
     arrive(start, *(on(2, body) for body in unknown))
     assert column(warehouse.read("alerts"), "source_table") == ["shop.shops", "shop.staff"]
 
