@@ -1,12 +1,11 @@
 """A many-to-one join that one very common key cannot funnel into a single task."""
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.storage import estimated_bytes
+from landfall.sizing import fits_broadcast
 
 _SALT = "_salt"
 
@@ -21,16 +20,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     Both sides should be read from storage (see `materialize`): the size check relies on file
     sizes, and the salted join reads `rows` twice.
     """
-    spark = rows.sparkSession
-    if estimated_bytes(table) <= _broadcast_limit(spark):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn(_SALT, F.pmod(F.xxhash64("*"), F.lit(salts)))
     copies = salted.select(*keys, _SALT).distinct().join(table, list(keys))
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()
-    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", setting).groups()
-    return int(number) * 1024 ** "bkmgtp".index(unit or "b")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from landfall.errors import ColumnMismatch, MissingTable
+from landfall.errors import ColumnMismatch, LoadError, MissingTable
 from landfall.functions.expressions import quoted
 from landfall.storage import Folder, Scratch
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from landfall.concurrency import MAX_CONCURRENT_ACTIONS, run_together
 from landfall.functions.expressions import no_rows
 from landfall.plans.slices import Hub, TimeSlice
+from landfall.sizing import is_small
 from landfall.sources.captures import CAPTURE_SCHEMA, hub_fields
 from landfall.storage import Folder, Scratch
 
@@ -57,14 +58,16 @@ class CaptureArchive:
         that exists already is an error; one that would lead out of the archive is too.
         """
         records = captures.select("capture_path", *hub_fields(), F.col("body").alias("Body"))
-        # A capture file's rows are consecutive, so blocks of them keep small files whole while
-        # an oversized one is written in parts.
-        block = F.shiftright("SequenceNumber", 18)
-        tasks = self._spark.sparkContext.defaultParallelism
+        if is_small(captures):
+            # Creating the files is all the work then, so every core should take a share.
+            cores = self._spark.sparkContext.defaultParallelism
+            records = records.repartition(cores, "capture_path")
+        else:
+            # An oversized capture file is split over tasks, as parts of one folder.
+            records = records.hint("rebalance", "capture_path")
         staging = Scratch(self._spark, "_staging", parent=self._root.path)
         try:
-            writer = records.repartition(tasks, "capture_path", block).write
-            writer.partitionBy("capture_path").format(self._format).save(staging.path)
+            records.write.partitionBy("capture_path").format(self._format).save(staging.path)
             folders = staging.find("capture_path=*")
             shares = [folders[n::MAX_CONCURRENT_ACTIONS] for n in range(MAX_CONCURRENT_ACTIONS)]
             run_together(self._spark, [partial(self._publish, staging, share) for share in shares])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.times import DAY, HOUR, enqueue_time, folder_time, period_number
 from landfall.plans.slices import Hub, TimeSlice, matches_pattern
-from landfall.storage import estimated_bytes
+from landfall.sizing import is_small, task_count
 
 CAPTURE_SCHEMA = (
     "sequence_number bigint, hub_partition bigint, byte_offset string, enqueued_time_utc string, "
@@ -19,8 +19,7 @@ CAPTURE_SCHEMA = (
 # Rows that agree in these columns are copies of one message.
 MESSAGE_ID = ("hub_partition", "sequence_number")
 
-# Spark gives a task at least this many bytes of a file; parsing pays for a task much sooner.
-_SMALLEST_SPLIT_BYTES = 4 << 20
+# This much compressed JSON takes long enough to parse to be worth a task.
 _PARSE_TASK_BYTES = 256 << 10
 
 
@@ -94,14 +93,10 @@ def spread_for_parsing(captures: DataFrame) -> DataFrame:
     Compressed JSON expands tenfold or more, so a few megabytes are seconds of parsing. Inputs
     that fill the cluster by themselves are never shuffled.
     """
-    if captures.isStreaming:
+    if captures.isStreaming or not is_small(captures):
         return captures
-    cores = captures.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(captures)
-    tasks = min(cores, size // _PARSE_TASK_BYTES)
-    if tasks <= 1 or tasks <= size // _SMALLEST_SPLIT_BYTES:
-        return captures
-    return captures.repartition(tasks, "body")
+    tasks = task_count(captures, task_bytes=_PARSE_TASK_BYTES)
+    return captures.repartition(tasks, "body") if tasks > 1 else captures
 
 
 def _any(tests: Sequence[Column]) -> Column:

@@ -89,14 +89,3 @@ def shared_root(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into shared storage, where they outlive any executor."""
     return Scratch(rows.sparkSession, "step").hold(rows)
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size estimate of `rows`, which starts from the sizes of the files behind them."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def task_count(*inputs: DataFrame, task_bytes: int = 1 << 20) -> int:
-    """One task per core of the cluster, or fewer if the inputs are too small to occupy them."""
-    cores = inputs[0].sparkSession.sparkContext.defaultParallelism
-    return min(cores, sum(map(estimated_bytes, inputs)) // task_bytes + 1)

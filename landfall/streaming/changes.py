@@ -22,7 +22,7 @@ from landfall.operators.changes import (
 )
 from landfall.plans.feeds import AUDIT_COLUMNS, Feeds
 from landfall.sinks.keyed import KeyedTable
-from landfall.sinks.quarantine import CHANGE_QUARANTINE, QUARANTINE_SCHEMA
+from landfall.sinks.quarantine import CHANGE_STREAM_QUARANTINE, QUARANTINE_SCHEMA
 from landfall.sinks.warehouse import Warehouse, text_schema
 from landfall.streaming.runs import BATCH, BatchTable, StreamRun
 
@@ -75,7 +75,7 @@ def start_change_load(
     """
     loader = ChangeLoader(feeds, warehouse, strict=False)
     targets = [_StreamedTarget(warehouse, feeds, name) for name in feeds.targets]
-    quarantine = BatchTable(warehouse, CHANGE_QUARANTINE, QUARANTINE_SCHEMA)
+    quarantine = BatchTable(warehouse, CHANGE_STREAM_QUARANTINE, QUARANTINE_SCHEMA)
 
     def write(batch: DataFrame, label: str) -> None:
         with loader.parse(batch, depth="day") as parsed:

@@ -13,7 +13,7 @@ from landfall.functions.times import MINUTE, enqueue_time, period_number
 from landfall.operators.events import flatten, known, read_events, unreadable_rows
 from landfall.plans.web_columns import NO_VALUE, RAW_MESSAGE, STANDARD_KEYS, keys_by_column
 from landfall.sinks.keyed import BufferedKeyedTable
-from landfall.sinks.quarantine import QUARANTINE_SCHEMA, WEB_QUARANTINE
+from landfall.sinks.quarantine import QUARANTINE_SCHEMA, WEB_STREAM_QUARANTINE
 from landfall.sinks.warehouse import Warehouse, text_schema
 from landfall.sources.captures import MESSAGE_ID
 from landfall.streaming.runs import BatchTable, StreamRun, first_sightings
@@ -32,7 +32,7 @@ def start_event_load(
 ) -> StreamingQuery:
     """Run the web job on a stream, exactly once. Unreadable rows go to the quarantine."""
     events = BatchTable(warehouse, table, text_schema([*keys_by_column(json_keys), RAW_MESSAGE]))
-    quarantine = BatchTable(warehouse, WEB_QUARANTINE, QUARANTINE_SCHEMA)
+    quarantine = BatchTable(warehouse, WEB_STREAM_QUARANTINE, QUARANTINE_SCHEMA)
 
     def write(batch: DataFrame, label: str) -> None:
         rejects = unreadable_rows(batch).hint("rebalance")

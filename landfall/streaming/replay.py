@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.concurrency import run_together
+from landfall.sizing import task_count
 from landfall.sources.captures import CAPTURE_SCHEMA, spread_for_parsing
-from landfall.storage import Scratch, task_count
+from landfall.storage import Scratch
 from landfall.streaming.runs import StreamRun
 
 # The deliveries that have arrived before each start of the stream.
@@ -57,7 +58,7 @@ def replay(start: Callable[..., StreamingQuery], *tables: DataFrame) -> None:
     spark = tables[0].sparkSession
     inboxes = run_together(spark, [partial(_Inbox, table) for table in tables])
     checkpoint = Scratch(spark, "stream_checkpoint").path
-    run = StreamRun(checkpoint, state_partitions=task_count(*tables))
+    run = StreamRun(checkpoint, state_partitions=task_count(*tables, task_bytes=1 << 20))
     try:
         for deliveries in _SCHEDULE:
             for inbox in inboxes:

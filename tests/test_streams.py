@@ -10,7 +10,7 @@ from landfall.changes.load import create_targets
 from landfall.dataset import MEMBER, WEB_HUB
 from landfall.errors import ColumnMismatch
 from landfall.plans.feeds import Feeds
-from landfall.sinks.quarantine import CHANGE_QUARANTINE, WEB_QUARANTINE
+from landfall.sinks.quarantine import CHANGE_STREAM_QUARANTINE, WEB_STREAM_QUARANTINE
 from landfall.sources.archive import CaptureArchive
 from landfall.streaming import changes, events
 from landfall.streaming.members import start_update_matching
@@ -60,7 +60,7 @@ def test_a_reload_erases_earlier_days_only_whenever_they_arrive(arrive, warehous
     arrive(start, on(2, shop("REFRESH", 2)), on(3, shop("REFRESH", 33), hour=11))
     assert column(warehouse.read("shop_image"), "ID") == ["3", "33", "4"]
     assert column(warehouse.read("order_image"), "ID") == ["1", "3"]
-    assert column(warehouse.read(CHANGE_QUARANTINE), "reason") == ["no_table"]
+    assert column(warehouse.read(CHANGE_STREAM_QUARANTINE), "reason") == ["no_table"]
 
 
 def test_a_stream_refuses_a_target_that_it_would_overwrite(arrive, warehouse):
@@ -75,7 +75,7 @@ def test_events_are_loaded_once_despite_a_crash(arrive, warehouse):
     arrive(start, on(2, '{"n": 1}'), on(2, "[]"), crash=True)
     arrive(start, on(1, '{"n": 1}'))
     assert column(warehouse.read("events"), "n") == ["1", "1"]
-    assert column(warehouse.read(WEB_QUARANTINE), "reason") == ["not_object"]
+    assert column(warehouse.read(WEB_STREAM_QUARANTINE), "reason") == ["not_object"]
 
 
 def test_seen_bodies_are_remembered_across_restarts(arrive, warehouse):
