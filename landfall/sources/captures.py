@@ -96,7 +96,7 @@ def spread_for_parsing(captures: DataFrame) -> DataFrame:
     if captures.isStreaming or not is_small(captures):
         return captures
     tasks = task_count(captures, task_bytes=_PARSE_TASK_BYTES)
-    return captures.repartition(tasks, "body") if tasks > 1 else captures
+    return captures.repartition(tasks) if tasks > 1 else captures
 
 
 def _any(tests: Sequence[Column]) -> Column:
