@@ -13,14 +13,14 @@ DAY = 24 * HOUR
 @built_once
 def enqueue_time(column: str = "enqueued_time_utc") -> Column:
     """When the hub received the message, from text such as `2/1/2024 3:08:56 PM`."""
-    form = r"\d\d?/\d\d?/\d{4} \d\d?:\d\d:\d\d [AP]M"
+    form = r"\d\d?/\d\d?/(?!0000)\d{4} \d\d?:\d\d:\d\d [AP]M"
     return _parse(F.col(column), form, "M/d/yyyy h:mm:ss a")
 
 
 @built_once
 def commit_time(column: str = "commit_text") -> Column:
     """When the source committed the change, from text such as `2024-02-01T15:08:53.812`."""
-    form = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}"
+    form = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}"
     return _parse(F.col(column), form, "yyyy-MM-dd'T'HH:mm:ss.SSS")
 
 
@@ -28,7 +28,7 @@ def commit_time(column: str = "commit_text") -> Column:
 def folder_time(column: str = "capture_path") -> Column:
     """When the capture file was opened: the last six levels of its path."""
     levels = F.substring_index(column, "/", -6)
-    return _parse(levels, r"\d{4}(?:/\d\d){5}", "yyyy/MM/dd/HH/mm/ss")
+    return _parse(levels, r"(?!0000)\d{4}(?:/\d\d){5}", "yyyy/MM/dd/HH/mm/ss")
 
 
 @built_once

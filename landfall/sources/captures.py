@@ -1,14 +1,16 @@
 """The capture row, which every source yields and every job takes."""
 
+import re
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from os.path import commonprefix
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.times import DAY, HOUR, enqueue_time, folder_time, period_number
-from landfall.plans.slices import Hub, TimeSlice, matches_pattern
+from landfall.plans.slices import Hub, TimeSlice
 from landfall.sizing import is_small, task_count
 
 CAPTURE_SCHEMA = (
@@ -36,20 +38,17 @@ class CaptureTable:
 
     def read(self, hub: Hub, slices: Sequence[TimeSlice]) -> DataFrame:
         path = F.col("capture_path")
-        tests = [
-            path.contains(f"/{time_slice.folder}/")
-            & matches_pattern(path, F.lit(hub.files(time_slice)))
-            for time_slice in slices
-        ]
-        return self._captures.where(_any(tests))
+        patterns = [re.escape(hub.files(each)).replace(r"\*", "[^/]*") for each in slices]
+        # Parquet evaluates the first test itself and skips row groups that lack the slices.
+        is_near = path.contains(commonprefix([each.folder for each in slices]))
+        return self._captures.where(is_near & path.rlike(rf"\A(?:{'|'.join(patterns)})\z"))
 
 
 def captured_slices(captures: DataFrame, depth: str) -> list[TimeSlice]:
     """The slices that have rows, oldest first. The calendar, not the traffic, bounds the list."""
     seconds = HOUR if depth == "hour" else DAY
-    files = captures.groupBy("capture_path").agg(period_number(folder_time(), seconds).alias("no"))
-    periods = files.select("no").dropna().distinct().collect()
-    starts = (datetime.fromtimestamp(period.no * seconds, UTC) for period in periods)
+    periods = captures.agg(F.collect_set(period_number(folder_time(), seconds))).first()[0]
+    starts = (datetime.fromtimestamp(period * seconds, UTC) for period in periods)
     return sorted({TimeSlice.holding(start, depth) for start in starts})
 
 
@@ -97,11 +96,3 @@ def spread_for_parsing(captures: DataFrame) -> DataFrame:
         return captures
     tasks = task_count(captures, task_bytes=_PARSE_TASK_BYTES)
     return captures.repartition(tasks) if tasks > 1 else captures
-
-
-def _any(tests: Sequence[Column]) -> Column:
-    """A balanced disjunction, which stays shallow for thousands of slices."""
-    if len(tests) <= 1:
-        return tests[0] if tests else F.lit(False)
-    middle = len(tests) // 2
-    return _any(tests[:middle]) | _any(tests[middle:])

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from landfall.catalogue import QUERIES
@@ -22,6 +23,11 @@ AS_IF_LARGE = {
 }
 
 
+def on_data(*names: str):
+    """Run a test with each of these data sets as its `data_dir`: a size, or `awkward`."""
+    return pytest.mark.parametrize("data_dir", names, indirect=True)
+
+
 def plain_result(data_dir: Path | str, name: str, selection: str = "FROM result") -> pa.Table:
     """`selection` over the result of the named plain SQL statement."""
     with duckdb.connect() as database:

@@ -5,6 +5,7 @@ import pytest
 
 from landfall.session import build_session, session_settings
 from landfall.sinks.warehouse import Warehouse
+from tests.awkward_data import write_awkward_data
 from tests.comparing import AS_IF_LARGE
 
 
@@ -34,6 +35,17 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(data_root, tmp_path_factory) -> Path:
+    return write_awkward_data(tmp_path_factory.mktemp("awkward"), data_root / "sf0.001")
+
+
+@pytest.fixture
+def data_dir(request, data_root, awkward_dir) -> Path:
+    """The data set that `on_data` has chosen for a test."""
+    return awkward_dir if request.param == "awkward" else data_root / request.param
+
+
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark)

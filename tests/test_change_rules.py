@@ -7,7 +7,7 @@ from landfall.functions.cells import NOT_IN_SOURCE
 from landfall.operators.changes import apply_changes, open_envelopes, route, to_table_layout
 from landfall.plans.feeds import Feed, Feeds
 from tests.building import ORDERS, SHOPS, capture, captures, change, order
-from tests.comparing import assert_rows, plain_result, rows_of
+from tests.comparing import assert_rows, on_data, plain_result, rows_of
 
 FEEDS = Feeds([ORDERS, SHOPS])
 
@@ -101,14 +101,14 @@ def test_names_may_hold_any_character(spark):
     assert [row[:3] for row in rows_of(rows)] == [("1", '[1,{"k":"v"}]', NOT_IN_SOURCE)]
 
 
-def test_envelopes_hold_the_same_json_values_as_the_bodies(spark, data_root):
+@on_data("sf0.01", "awkward")
+def test_envelopes_hold_the_same_json_values_as_the_bodies(spark, data_dir):
     def comparable(rows):
         def parsed(text):
             return text and json.dumps(json.loads(text), sort_keys=True)
 
         return sorted(repr((row[0], parsed(row[1]), parsed(row[2]), row[3:])) for row in rows)
 
-    data_dir = data_root / "sf0.01"
     expected = plain_result(
         data_dir,
         "envelope_rows",

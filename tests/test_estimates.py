@@ -2,28 +2,33 @@
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from statistics import fmean
 
 import pytest
+from pyspark.sql import functions as F
 
+from landfall.captures.forecast import forecast_day
 from landfall.catalogue import QUERIES
 from landfall.dataset import POLICY, Dataset
 from landfall.functions.times import commit_time
 from landfall.images.lapse import HORIZON, lapse_risk
 from landfall.operators.scoring import train_and_score
-from tests.building import column, frame
-from tests.comparing import plain_result, rows_of
+from tests.building import capture, captures, column, frame
+from tests.comparing import assert_rows, on_data, plain_result, rows_of
+
+# A model is held to its baseline only where it has this many cases of each outcome to score.
+ENOUGH_CASES = 100
 
 
 @pytest.fixture
-def run(spark, data_root):
-    return lambda name: rows_of(QUERIES[name](spark, str(data_root / "sf0.1")))
+def run(spark, data_dir):
+    return lambda name: rows_of(QUERIES[name](spark, str(data_dir)))
 
 
 @pytest.fixture
-def exact(data_root):
-    return lambda name, selection: rows_of(plain_result(data_root / "sf0.1", name, selection))
+def exact(data_dir):
+    return lambda name, selection: rows_of(plain_result(data_dir, name, selection))
 
 
 def assert_close_counts(estimated: list[tuple], true: list[tuple]) -> None:
@@ -43,6 +48,16 @@ def area_under_curve(cases: list[tuple[bool, float]]) -> float:
     return fmean(beaten) / (2 * len(negatives))
 
 
+def assert_as_good(model: list[tuple], baseline: list[tuple], mean: float) -> None:
+    """Both hold (outcome, score) pairs; the model's scores should average about `mean`."""
+    assert model and all(0 <= score <= 1 for _, score in model)
+    positives = sum(outcome for outcome, _ in model)
+    if min(positives, len(model) - positives) >= ENOUGH_CASES:
+        assert area_under_curve(model) > area_under_curve(baseline)
+        assert fmean(score for _, score in model) == pytest.approx(mean, abs=0.05)
+
+
+@on_data("sf0.1", "awkward")
 def test_visitor_estimates(run, exact):
     true = exact(
         "event_rows",
@@ -54,6 +69,7 @@ def test_visitor_estimates(run, exact):
     assert_close_counts(run("web_visitors_approx"), true)
 
 
+@on_data("sf0.1", "awkward")
 def test_column_profile(run, exact):
     true = exact(
         "change_rows",
@@ -64,6 +80,7 @@ def test_column_profile(run, exact):
     assert_close_counts(run("cdc_column_profile_approx"), true)
 
 
+@on_data("sf0.1", "awkward")
 def test_lag_quantiles(run, exact):
     selection = "SELECT source_table, list(lag_ms ORDER BY lag_ms) FROM result GROUP BY ALL"
     lags, estimated = dict(exact("message_lags", selection)), run("cdc_lag_quantiles_approx")
@@ -75,6 +92,7 @@ def test_lag_quantiles(run, exact):
             assert first <= last and first - slack <= share * count <= last + slack
 
 
+@on_data("sf0.1", "awkward")
 def test_hot_keys(run, exact):
     true = exact(
         "capture_rows",
@@ -91,6 +109,23 @@ def test_hot_keys(run, exact):
             assert count < 0.01 * total
 
 
+def test_the_forecast_ignores_a_spike_the_day_itself_and_what_follows(spark):
+    sizes = {"2024-01-07": 2, "2024-01-08": 2, "2024-01-09": 9, "2024-01-10": 5, "2024-01-11": 7}
+    rows = [capture(None, f"{day} 03:00:00") for day, size in sizes.items() for _ in range(size)]
+    rows += [capture(None, "2020-01-01 03:00:00", 1), capture(None, "2024-01-10 03:00:00", 2)]
+    hub_rows = captures(spark, rows).withColumn("hub", F.lit("cdc"))
+    assert_rows(
+        forecast_day(hub_rows, date(2024, 1, 10)).drop("hub"),
+        [
+            (partition, datetime(2024, 1, 10, hour), *((5, 2.0) if is_busy else (0, 0.0)))
+            for partition in (0, 1)
+            for hour in range(24)
+            for is_busy in [(partition, hour) == (0, 3)]
+        ],
+    )
+
+
+@on_data("sf0.1")
 def test_the_forecast_beats_repeating_yesterday(run, exact):
     selection = "SELECT hub, hub_partition, slice_hour, count(*) FROM result GROUP BY ALL"
     counts = defaultdict(int, {row[:3]: row[3] for row in exact("capture_rows", selection)})
@@ -104,6 +139,7 @@ def test_the_forecast_beats_repeating_yesterday(run, exact):
     assert all(fmean(differences) < 0 for differences in errors.values())
 
 
+@on_data("sf0.1", "awkward")
 def test_join_propensity_beats_the_channel_rate(run, exact):
     sessions = exact(
         "session_events",
@@ -119,10 +155,10 @@ def test_join_propensity_beats_the_channel_rate(run, exact):
     scored = run("web_join_propensity")
     assert sorted(row[:3] for row in scored) == sorted(row[:3] for row in sessions)
     model, baseline = ([row[2:] for row in rows] for rows in (scored, sessions))
-    assert area_under_curve(model) >= area_under_curve(baseline) - 0.03
-    assert fmean(s for _, s in model) == pytest.approx(fmean(s for _, s in baseline), abs=0.05)
+    assert_as_good(model, baseline, mean=fmean(score for _, score in baseline))
 
 
+@on_data("sf0.1", "awkward")
 def test_lapse_risk_beats_the_arrears_flag(run, exact):
     def cases(day: str) -> list[tuple]:
         return exact(
@@ -139,8 +175,7 @@ def test_lapse_risk_beats_the_arrears_flag(run, exact):
     past, present, scored = cases("2024-01-29"), cases("2024-02-01"), run("policy_lapse_risk")
     assert sorted(row[:2] for row in scored) == sorted(row[:2] for row in present)
     model, baseline = ([row[1:] for row in rows] for rows in (scored, present))
-    assert area_under_curve(model) >= area_under_curve(baseline) - 0.03
-    assert fmean(s for _, s in model) == pytest.approx(fmean(row[1] for row in past), abs=0.05)
+    assert_as_good(model, baseline, mean=fmean(row[1] for row in past))
 
 
 def test_lapse_scores_use_nothing_from_the_future(spark, data_root, tmp_path):

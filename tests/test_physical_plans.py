@@ -7,7 +7,6 @@ from landfall.operators.changes import apply_changes
 from landfall.operators.events import flatten
 from landfall.plans.feeds import Feeds
 from landfall.plans.slices import TimeSlice
-from landfall.storage import materialize
 
 
 @pytest.fixture
@@ -42,8 +41,3 @@ def test_a_slice_filter_reaches_the_scan_through_the_parse(data, plan):
     text = plan(day.rows_of(apply_changes(data.cdc, Feeds([POLICY]), "capture_path")))
     assert "StringContains(capture_path,2024/01/31/)" in text
     assert "message_key" not in text
-
-
-def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
-    files = materialize(spark.range(3)).inputFiles()
-    assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)

@@ -3,7 +3,6 @@
 import pytest
 
 from landfall.session import session_settings
-from tests.awkward_data import write_awkward_data
 from tests.comparing import AS_IF_LARGE, EXACT_QUERIES, compare_selected
 
 
@@ -13,10 +12,9 @@ def usual(spark, data_root, request):
 
 
 @pytest.fixture(scope="module")
-def awkward(spark, data_root, request, tmp_path_factory):
-    data_dir = write_awkward_data(tmp_path_factory.mktemp("awkward"), data_root / "sf0.001")
+def awkward(spark, awkward_dir, request):
     with session_settings(spark, AS_IF_LARGE):
-        return compare_selected(spark, data_dir, request, test_on_awkward_rows)
+        return compare_selected(spark, awkward_dir, request, test_on_awkward_rows)
 
 
 @pytest.mark.parametrize("name", EXACT_QUERIES)
