@@ -22,6 +22,7 @@ from landfall.operators.ordered import fold_in_order, previous
 from landfall.plans.feeds import Feed, Feeds
 from landfall.sinks.quarantine import CHANGE_QUARANTINE
 from landfall.sinks.warehouse import Warehouse
+from landfall.sizing import fits_broadcast
 from landfall.sources.captures import MESSAGE_ID, arrival
 from landfall.storage import materialize
 
@@ -37,17 +38,20 @@ def repair_updates(rejects: DataFrame, captures: DataFrame, feed: Feed) -> DataF
     image = F.struct(
         cells(F.col("data"), column_keys(feeds)).alias("cells"),
         _date_token(feeds).alias("business_date"),
-    )
+    ).alias("image")
     message = F.struct(*MESSAGE_ID, "byte_offset", "enqueued_time_utc", *HEADERS.values())
-    updates = (
+    updates = materialize(
         _placeable(rejects.where(F.col("reason") == "no_before_image"), feeds)
-        .select(*place, F.lit(False).alias("is_source"), image.alias("image"), message.alias("m"))
+        .select(*place, F.lit(False).alias("is_source"), image, message.alias("message"))
         .distinct()
     )
-    sources = (
-        _placeable(captures, feeds)
-        .groupBy(*place)
-        .agg(F.lit(True).alias("is_source"), F.min_by(image, arrival()).alias("image"))
+    candidates = _placeable(captures, feeds).select(*place, image, arrival().alias("arrival"))
+    wanted_keys = updates.select("row_key")
+    if fits_broadcast(wanted_keys):
+        # Usually few keys need repair, and no other key's changes need to be shuffled.
+        candidates = candidates.join(F.broadcast(wanted_keys.distinct()), "row_key", "semi")
+    sources = candidates.groupBy("row_key", "change_sequence").agg(
+        F.lit(True).alias("is_source"), F.min_by("image", "arrival").alias("image")
     )
     # An update sorts before the source of its own sequence, so it sees only smaller ones.
     paired = fold_in_order(
@@ -58,7 +62,7 @@ def repair_updates(rejects: DataFrame, captures: DataFrame, feed: Feed) -> DataF
     ).where("NOT is_source AND before IS NOT NULL")
     stayed = json_tokens.same_value(F.col("image.business_date"), F.col("before.business_date"))
     cancels = F.explode(F.when(stayed, F.lit([False])).otherwise(F.lit([False, True])))
-    rows = paired.select("m.*", "image", "before", cancels.alias("cancels"))
+    rows = paired.select("message.*", "image", "before", cancels.alias("cancels"))
     chosen = F.when(F.col("cancels"), F.col("before.cells")).otherwise(F.col("image.cells"))
     return rows.select(chosen.alias("cells"), *audit_values(), *MESSAGE_ID)
 

@@ -2,14 +2,24 @@
 
 import json
 from collections.abc import Callable, Iterable, Mapping
-from functools import lru_cache
+from functools import lru_cache, wraps
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Building a large expression takes thousands of calls into the JVM, and a run over many slices
-# needs the same ones for each. Columns are immutable, so they can be shared.
-built_once = lru_cache(maxsize=64)
+Builder = TypeVar("Builder", bound=Callable)
+
+
+def built_once(build: Builder) -> Builder:
+    """Reuse the expressions that a function builds, for as long as the Spark context lasts.
+
+    A large one takes thousands of calls into the JVM, and a run over many slices needs the same
+    ones for each. Columns are immutable, so they can be shared.
+    """
+    cached = lru_cache(maxsize=64)(lambda context, *args, **kwargs: build(*args, **kwargs))
+    return wraps(build)(lambda *args, **kwargs: cached(SparkContext.getOrCreate(), *args, **kwargs))
 
 
 def quoted(name: str) -> str:

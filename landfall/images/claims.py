@@ -8,7 +8,7 @@ from landfall.images.state import CurrentRows
 from landfall.operators.logs import as_log, last_rows, position
 from landfall.plans.feeds import Feed
 from landfall.sinks.warehouse import Warehouse, text_schema
-from landfall.storage import materialize
+from landfall.storage import Scratch
 
 UNKNOWN_MONTH = "unknown"
 
@@ -54,23 +54,18 @@ class ClaimsByMonth:
 
         The index is updated last, so a merge that fails half way can simply be repeated.
         """
-        news = materialize(self._news(images))
-        changed = news.where(~F.col("old_cells").eqNullSafe(F.col("new_cells")))
-        either_month = F.explode(F.array(self._month("old_cells"), self._month("new_cells")))
-        touched = self._months(changed.select(either_month.alias(_MONTH)))
-        if touched:
-            key = self._claim.columns[0].lower()
-            staying = self.read().where(F.col(_MONTH).isin(touched))
-            staying = staying.join(changed.select(F.col("row_key").alias(key)), key, "anti")
-            arriving = changed.where("is_live").select(
-                *self._claim.named_cells(), self._month("cells").alias(_MONTH)
+        has_changed = ~F.col("old_cells").eqNullSafe(F.col("new_cells"))
+        with Scratch(self._warehouse.spark, "claim_news") as folder:
+            news, months = folder.hold_measuring(
+                self._news(images),
+                left=F.collect_set(F.when(has_changed, self._month("old_cells"))),
+                entered=F.collect_set(F.when(has_changed, self._month("new_cells"))),
             )
-            claims = staying.unionByName(arriving)
-            emptied = touched - self._months(claims)
-            self._warehouse.replace_partitions(self._table, claims.hint("rebalance", _MONTH))
-            self._warehouse.drop_partitions(self._table, [{_MONTH: month} for month in emptied])
-        self._index.merge(news)
-        return touched
+            left, entered = set(months["left"]), set(months["entered"])
+            if left or entered:
+                self._refile(news.where(has_changed), left, entered)
+            self._index.merge(news)
+        return left | entered
 
     def read(self) -> DataFrame:
         return self._warehouse.read(self._table)
@@ -94,12 +89,24 @@ class ClaimsByMonth:
             .drop("known")
         )
 
+    def _refile(self, changed: DataFrame, left: set[str], entered: set[str]) -> None:
+        """Rewrite the months that the changed claims leave or enter; drop those left empty."""
+        key = self._claim.columns[0].lower()
+        stored = self.read().where(F.col(_MONTH).isin(left | entered))
+        staying = stored.join(changed.select(F.col("row_key").alias(key)), key, "anti")
+        arriving = changed.where("is_live").select(
+            *self._claim.named_cells(), self._month("cells").alias(_MONTH)
+        )
+        emptied = left - entered
+        if emptied:
+            remaining = staying.where(F.col(_MONTH).isin(emptied))
+            emptied -= set(remaining.agg(F.collect_set(_MONTH)).first()[0])
+        claims = staying.unionByName(arriving).hint("rebalance", _MONTH)
+        self._warehouse.replace_partitions(self._table, claims)
+        self._warehouse.drop_partitions(self._table, [{_MONTH: month} for month in emptied])
+
     def _month(self, cells: str) -> Column:
         date_text = self._claim.cell(self._claim.business_date, cells)
         return F.when(as_date(date_text).isNotNull(), F.left(date_text, F.lit(7))).when(
             F.col(cells).isNotNull(), UNKNOWN_MONTH
         )
-
-    @staticmethod
-    def _months(rows: DataFrame) -> set[str]:
-        return set(rows.agg(F.collect_set(_MONTH)).first()[0])

@@ -5,7 +5,7 @@ Every pass is written to shared storage, so plans stay short and a lost executor
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.joins import lookup
@@ -28,13 +28,14 @@ def trace_roots(links: DataFrame) -> DataFrame:
     )
     settled = paths.limit(0)
     while True:
-        folder = Scratch(links.sparkSession, "paths")
-        paths, done, total = _hold_counting(folder, paths, F.col("done"))
+        paths, counts = Scratch(links.sparkSession, "paths").hold_measuring(
+            paths, done=F.count_if("done"), all=F.count("*")
+        )
         settled = settled.unionByName(paths.where("done"))
         unsettled = paths.where("NOT done")
         known = settled.unionByName(unsettled)
         # Every pass settles the nearest nodes that have a root, so if none did, none is left.
-        if done in (0, total):
+        if counts["done"] in (0, counts["all"]):
             break
         jumps = known.toDF("ancestor", "farther", "extra_depth", "reached")
         paths = lookup(unsettled, jumps, ["ancestor"]).select(
@@ -67,10 +68,10 @@ def connect(pairs: DataFrame) -> DataFrame:
     while quiet_steps < len(steps):
         relinked = steps[0](edges).groupBy("high", "low").agg(F.max("is_new").alias("is_new"))
         outdated, folder = folder, Scratch(spark, "edges")
-        relinked, changed, _ = _hold_counting(folder, relinked, F.col("is_new"))
+        relinked, counts = folder.hold_measuring(relinked, new=F.count_if("is_new"))
         outdated.remove()
         edges = relinked.select("high", "low")
-        quiet_steps = 0 if changed else quiet_steps + 1
+        quiet_steps = 0 if counts["new"] else quiet_steps + 1
         steps.reverse()
     return edges.toDF("node", "least")
 
@@ -92,11 +93,3 @@ def _small_star(edges: DataFrame) -> DataFrame:
         F.col("least").alias("low"),
         is_new.alias("is_new"),
     )
-
-
-def _hold_counting(folder: Scratch, rows: DataFrame, flag: Column) -> tuple[DataFrame, int, int]:
-    """Store `rows`; the same job counts those with `flag` and all of them."""
-    counts = Observation()
-    observed = rows.observe(counts, F.count_if(flag).alias("flagged"), F.count("*").alias("all"))
-    stored = folder.hold(observed)
-    return stored, counts.get["flagged"], counts.get["all"]

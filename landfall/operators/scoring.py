@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.storage import materialize
+from landfall.storage import Scratch
 
 UNINFORMED_SCORE = 0.5
 
@@ -27,8 +27,10 @@ def train(cases: DataFrame, features: Sequence[str], outcome: str, model_path: s
     weighted row for each instead of the cases themselves.
     """
     label = F.col(outcome).cast("double").alias("label")
-    counted = materialize(cases.groupBy(*features, label).count())
-    total = counted.agg(F.sum("count")).first()[0]
+    counted, found = Scratch(cases.sparkSession, "cases").hold_measuring(
+        cases.groupBy(*features, label).count(), total=F.sum("count")
+    )
+    total = found["total"]
     if not total:
         return False
     hasher = FeatureHasher(

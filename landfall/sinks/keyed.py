@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from landfall.concurrency import opened_ahead
 from landfall.functions.expressions import no_rows
 from landfall.sinks.warehouse import Warehouse
+from landfall.storage import Scratch
 
 _BUCKET = "key_bucket"
 _BUCKET_COUNT = "landfall.buckets"
@@ -47,13 +48,13 @@ class KeyedTable:
 
     @contextmanager
     def _reduce(self, changes: DataFrame) -> Iterator[tuple[DataFrame, list[int]]]:
-        """One cached row per key, however hot a key is, and the buckets in which they lie."""
+        """One stored row per key, however hot a key is, and the buckets in which they lie."""
         bucket = F.pmod(F.xxhash64(*self._keys), F.lit(self._buckets)).cast("int")
-        incoming = self._greatest(changes).withColumn(_BUCKET, bucket).persist()
-        try:
-            yield incoming, incoming.agg(F.collect_set(_BUCKET)).first()[0]
-        finally:
-            incoming.unpersist()
+        with Scratch(self._warehouse.spark, "incoming") as folder:
+            incoming, found = folder.hold_measuring(
+                self._greatest(changes).withColumn(_BUCKET, bucket), buckets=F.collect_set(_BUCKET)
+            )
+            yield incoming, found["buckets"]
 
     def _greatest(self, rows: DataFrame, *also_by: str) -> DataFrame:
         greatest = F.max(F.struct(*self._order)).alias("row")

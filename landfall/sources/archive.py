@@ -65,14 +65,11 @@ class CaptureArchive:
         else:
             # An oversized capture file is split over tasks, as parts of one folder.
             records = records.hint("rebalance", "capture_path")
-        staging = Scratch(self._spark, "_staging", parent=self._root.path)
-        try:
+        with Scratch(self._spark, "_staging", parent=self._root.path) as staging:
             records.write.partitionBy("capture_path").format(self._format).save(staging.path)
             folders = staging.find("capture_path=*")
             shares = [folders[n::MAX_CONCURRENT_ACTIONS] for n in range(MAX_CONCURRENT_ACTIONS)]
             run_together(self._spark, [partial(self._publish, staging, share) for share in shares])
-        finally:
-            staging.remove()
 
     def _publish(self, staging: Folder, folders: Sequence[str]) -> None:
         for folder in folders:

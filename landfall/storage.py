@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 class Folder:
@@ -61,14 +61,24 @@ class Scratch(Folder):
     def hold(self, rows: DataFrame) -> DataFrame:
         """Write `rows` here and read them back. The files last until the application ends."""
         rows.write.parquet(self.path)
-        self.remove_at_exit()
+        self._file_system.deleteOnExit(self._location)
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
+    def hold_measuring(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+        """Like `hold`, and the same job also computes some small aggregates of all rows."""
+        measured = Observation()
+        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        return self.hold(rows.observe(measured, *named)), measured.get
+
     def remove(self) -> None:
         self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
-    def remove_at_exit(self) -> None:
-        self._file_system.deleteOnExit(self._location)
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.remove()
 
 
 def shared_root(spark: SparkSession) -> str:

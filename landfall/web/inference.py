@@ -134,9 +134,6 @@ def _nested_types(
         for name in nested
     ]
     line = F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
-    folder = Scratch(parsed.sparkSession, "nested_values")
-    try:
+    with Scratch(parsed.sparkSession, "nested_values") as folder:
         parsed.select(line).write.text(folder.path)
         return {f.name: f.dataType for f in parsed.sparkSession.read.json(folder.path).schema}
-    finally:
-        folder.remove()
