@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions import json_tokens
+from landfall.functions.expressions import with_pinned
 from landfall.functions.json_objects import fields, with_object
 from landfall.functions.times import enqueue_time, folder_day
 from landfall.operators.changes import (
@@ -117,8 +118,9 @@ def reconcile(captures: DataFrame, feeds: Feeds) -> DataFrame:
     accepted, moved = F.count_if(is_accepted()), F.count_if("moved")
     deletes = F.count_if(is_accepted() & (F.col("operation") == "DELETE"))
     return (
-        route(open_envelopes(captures), feeds)
-        .groupBy(folder_day().alias("slice_day"))
+        with_pinned(route(open_envelopes(captures), feeds), slice_day=folder_day())
+        .dropna(subset="slice_day")
+        .groupBy("slice_day")
         .agg(
             F.count("*").alias("captured_rows"),
             F.count("reason").alias("rejected_rows"),
@@ -128,7 +130,6 @@ def reconcile(captures: DataFrame, feeds: Feeds) -> DataFrame:
             (accepted + moved).alias("image_rows"),
             (deletes + moved).alias("deleted_rows"),
         )
-        .dropna(subset="slice_day")
     )
 
 

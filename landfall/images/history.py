@@ -22,7 +22,7 @@ def versions(log: DataFrame, feed: Feed) -> DataFrame:
     A version lasts until the key is deleted or any of its cells changes. Rows without a commit
     time or a change sequence have no place in the history and are skipped.
     """
-    placed = log.where(commit_time().isNotNull() & (F.col("change_sequence") != ""))
+    placed = log.where("commit_time IS NOT NULL AND change_sequence <> ''")
     steps = last_rows(placed, F.col("change_sequence").alias("step")).select(
         "row_key", "step", F.struct("is_live", "cells").alias("row"), commit_time().alias("time")
     )
@@ -49,7 +49,7 @@ def with_state_at(rows: DataFrame, key: str, time: str, log: DataFrame) -> DataF
     paired, so a key with very many rows and very many versions costs their sum, not product.
     """
     changes = (
-        with_pinned(log, time=commit_time())
+        with_pinned(log, time=F.col("commit_time"))
         .dropna(subset="time")
         .groupBy("row_key", "time")
         .agg(F.max(position()).alias("change"))

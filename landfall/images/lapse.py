@@ -6,7 +6,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.times import commit_time
 from landfall.operators.logs import cells_at
 from landfall.operators.scoring import train_and_score
 from landfall.plans.feeds import Feed
@@ -21,9 +20,10 @@ FEATURES = ("IN_ARREARS", "POLICY_STATUS", "COVER_TYPE")
 def lapse_cases(log: DataFrame, policy: Feed, times: Sequence[datetime]) -> DataFrame:
     """The policies that could lapse at each of `times`, as they were then, and if they `lapsed`."""
     is_lapse = F.col("is_live") & (policy.cell("POLICY_STATUS") == LAPSED)
+    committed = F.col("commit_time")
 
     def case(time: datetime) -> Column:
-        is_soon = (commit_time() > time) & (commit_time() <= time + HORIZON)
+        is_soon = (committed > time) & (committed <= time + HORIZON)
         return F.struct(
             F.lit(time).alias("time"),
             cells_at(time).alias("cells"),

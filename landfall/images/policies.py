@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.cells import as_amount, has_value, total
 from landfall.functions.expressions import constant, with_pinned
-from landfall.functions.times import commit_time, day_of
+from landfall.functions.times import day_of
 from landfall.operators.graphs import trace_roots
 from landfall.operators.joins import lookup
 from landfall.operators.logs import last_rows, position, states
@@ -26,7 +26,7 @@ def daily_book(log: DataFrame, policy: Feed, days: Sequence[date]) -> DataFrame:
     """
     report_days = constant(list(days), "array<date>")
     # A change at midnight exactly still counts for the day that ends then.
-    own_day = day_of(commit_time() - F.expr("INTERVAL 1 MILLISECOND"))
+    own_day = day_of(F.col("commit_time") - F.expr("INTERVAL 1 MILLISECOND"))
     dated = with_pinned(log, day=own_day).where(F.col("day") <= F.array_max(report_days))
     since = F.greatest("day", F.array_min(report_days)).alias("since")
     daily = dated.groupBy("row_key", since).agg(F.max(position()).alias("last"))
@@ -116,7 +116,7 @@ def lineage(log: DataFrame, policy: Feed) -> DataFrame:
             "is_live",
         )
     )
-    traced = trace_roots(policies.drop("is_live")).join(policies.where("is_live"), "node", "semi")
+    traced = trace_roots(policies.drop("is_live")).join(policies.where("is_live"), "node")
     return traced.select(
         F.col("node").alias("policy_id"),
         F.col("root").alias("root_policy_id"),

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.expressions import pin
 from landfall.functions.times import commit_time, enqueue_time
 from landfall.operators.logs import LOG_ORDER, as_log, cells_at, last_rows, position
 from landfall.plans.feeds import Feed
@@ -22,7 +23,8 @@ def rows_as_of(log: DataFrame, feed: Feed, time: datetime) -> DataFrame:
     """The table as the source had it at `time`; `arrived_late` rows had not reached the hub."""
     was_captured = ~(enqueue_time() > time).eqNullSafe(True)
     latest = (
-        log.where(commit_time() <= time)
+        pin(log, "commit_time")
+        .where(F.col("commit_time") <= time)
         .groupBy("row_key")
         .agg(F.max(position(was_captured.alias("was_captured"))).alias("last"))
         .select("last.*")

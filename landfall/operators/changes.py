@@ -1,7 +1,7 @@
 """From captured change messages to source-image rows.
 
 A message is `{"message": {"data": {...}, "beforeData": {...}, "headers": {...}}}`, and `data`
-names its table under `schema_table`. The steps are `open_envelopes`, `route` and `image_rows`;
+names its table under `schema_table`. The steps are `open_envelopes`, `route` and `with_images`;
 together they need one pass over the bodies and no shuffle.
 
     operation                            rows for the target
@@ -147,17 +147,18 @@ def audit_values() -> tuple[Column, ...]:
     return tuple(value.cast("string").alias(name) for value, name in zip(values, AUDIT_COLUMNS))
 
 
-def image_rows(routed: DataFrame, feeds: Feeds, *kept: str | Column) -> DataFrame:
+def apply_changes(captures: DataFrame, feeds: Feeds, *kept: str | Column) -> DataFrame:
     """The image rows of all feeds: `target_table`, `cells`, the audit columns, then `kept`."""
-    images = with_images(routed.where(is_accepted()), feeds)
+    if any(feed.business_date for feed in feeds):
+        changes = read_changes(captures, feeds.tables)
+    else:
+        # No rule looks at the before image then, so it need not be parsed.
+        changes = read_changes(captures, feeds.tables, images=DATA_ONLY)
+        changes = changes.withColumn("before", F.lit(None).cast(MEMBERS))
+    images = with_images(route(changes, feeds).where(is_accepted()), feeds)
     return images.select("target_table", "cells", *audit_values(), *kept)
 
 
-def apply_changes(captures: DataFrame, feeds: Feeds, *kept: str | Column) -> DataFrame:
-    """The image rows that `feeds` make of capture rows."""
-    return image_rows(route(read_changes(captures, feeds.tables), feeds), feeds, *kept)
-
-
 def to_table_layout(images: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
     """Image rows as their target holds them: one column per cell, then the audit columns."""
     spread = [f"cells[{index}] AS {quoted(name)}" for index, name in enumerate(columns)]

@@ -21,18 +21,18 @@ LOG_ORDER = {
 }
 
 
-def as_log(images: DataFrame, *kept: str) -> DataFrame:
-    """Image rows with a `row_key` and the columns of log order. Rows without a key are dropped."""
-    return images.select(
+def as_log(images: DataFrame) -> DataFrame:
+    """The image rows that have a `row_key`, with the columns of log order and `commit_time`."""
+    rows = images.selectExpr(
         "target_table",
-        F.col("cells")[0].alias("row_key"),
-        F.col("audit_msg_changeSequence").alias("change_sequence"),
-        (~F.col("isDeleted").eqNullSafe("true")).alias("is_live"),
+        "cells[0] AS row_key",
+        "audit_msg_changeSequence AS change_sequence",
+        "isDeleted IS DISTINCT FROM 'true' AS is_live",
         "cells",
-        F.col("audit_msg_timestamp").alias("commit_text"),
-        F.col("audit_eventhub_EnqueuedTimeUtc").alias("enqueued_time_utc"),
-        *kept,
-    ).where(has_value(F.col("row_key")))
+        "audit_msg_timestamp AS commit_text",
+        "audit_eventhub_EnqueuedTimeUtc AS enqueued_time_utc",
+    )
+    return rows.where(has_value(F.col("row_key"))).withColumn("commit_time", commit_time())
 
 
 def position(*tie_breakers: str | Column) -> Column:
@@ -52,5 +52,5 @@ def states(log: DataFrame) -> DataFrame:
 
 def cells_at(time: datetime) -> Column:
     """Aggregate: the cells of a key's state counting only rows committed by `time`, else null."""
-    last = F.max(F.when(commit_time() <= time, position()))
+    last = F.max(F.when(F.col("commit_time") <= time, position()))
     return F.when(last["is_live"], last["cells"])
