@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from landfall.captures import health
 from landfall.captures.compaction import compact
 from landfall.captures.forecast import forecast_day
-from landfall.captures.requests import hourly_coverage, size_requests
+from landfall.captures.requests import catch_up_launches, hourly_coverage, size_requests
 from landfall.concurrency import run_together
 from landfall.dataset import CHANGE_HUB, WEB_HUB, Dataset
 from landfall.plans.slices import DEPTHS, TimeSlice, resolve_requests
@@ -93,3 +93,9 @@ def slice_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each archive hour, whether no launch loads it, one does, or several do."""
     data = Dataset(spark, data_dir)
     return hourly_coverage(data.table("load_requests"), data.both_hubs)
+
+
+def slice_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest further launches that would load every missed hour, and none twice."""
+    data = Dataset(spark, data_dir)
+    return catch_up_launches(data.table("load_requests"), data.both_hubs)

@@ -1,11 +1,17 @@
 """Set launch requests against the files that the archive really has."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.expressions import with_pinned
 from landfall.functions.times import folder_hour
-from landfall.plans.slices import DEPTHS, matches_pattern, path_folder, resolve_requests
+from landfall.plans.slices import (
+    DEPTHS,
+    matches_pattern,
+    path_folder,
+    resolve_requests,
+    slice_starts,
+)
 from landfall.sources.captures import body_bytes
 
 
@@ -49,6 +55,29 @@ def hourly_coverage(requests: DataFrame, captures: DataFrame) -> DataFrame:
     )
 
 
+def catch_up_launches(requests: DataFrame, captures: DataFrame) -> DataFrame:
+    """The fewest launches that load every missed hour and no hour a second time.
+
+    Each missed hour goes into the widest slice around it of which nothing was loaded.
+    """
+    is_missed, starts = F.col("coverage") == "missed", slice_starts(F.col("slice_hour"))
+    # The windows hold one row per hour of a year at most.
+    choices = [
+        F.when(
+            F.bool_and(is_missed).over(Window.partitionBy("hub", starts[depth])),
+            F.struct(F.lit(depth).alias("slice_depth"), starts[depth].alias("slice_start")),
+        )
+        for depth in DEPTHS
+    ]
+    return (
+        hourly_coverage(requests, captures)
+        .withColumn("launch", F.coalesce(*choices))
+        .where("launch IS NOT NULL")
+        .groupBy("hub", "launch.slice_depth", "launch.slice_start")
+        .agg(F.count("*").alias("hour_count"), F.sum("row_count").alias("row_count"))
+    )
+
+
 def _valid(requests: DataFrame) -> DataFrame:
     return resolve_requests(requests).where("error IS NULL")
 

@@ -4,14 +4,15 @@ Whatever a query writes goes to a new database under `spark.checkpoint.dir`.
 """
 
 from collections import Counter
-from contextlib import suppress
 from dataclasses import asdict
-from itertools import count, starmap
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.changes import columns, delivery, feed_files, reloads, routing, updates
+from landfall.changes.audit import audit_targets
+from landfall.changes.launches import load_requests
 from landfall.changes.load import (
     ChangeLoader,
     TargetsFailed,
@@ -32,7 +33,7 @@ from landfall.dataset import (
     PROVIDER,
     Dataset,
 )
-from landfall.errors import InvalidLaunch, RejectedRows
+from landfall.errors import RejectedRows
 from landfall.functions.expressions import report_frame
 from landfall.functions.times import folder_time
 from landfall.operators.changes import (
@@ -46,7 +47,7 @@ from landfall.operators.changes import (
     to_table_layout,
 )
 from landfall.plans.feeds import Feeds, first_file
-from landfall.plans.slices import Hub, TimeSlice
+from landfall.plans.slices import TimeSlice
 from landfall.sinks.ledger import Ledger
 from landfall.sinks.quarantine import CHANGE_QUARANTINE, TRIAGE_COLUMNS
 from landfall.sinks.warehouse import Warehouse
@@ -100,15 +101,10 @@ def cdc_requested_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     loader = ChangeLoader(data.feeds(), data.warehouse(), strict=False)
     held = read_targets(loader.warehouse, loader.feeds.targets).groupBy("target_table").count()
-    sizes, launches, lines = Counter(dict(held.collect())), {}, []
-    for request in data.requests("cdc"):
-        with suppress(InvalidLaunch):
-            time_slice = TimeSlice.parse(request.slice_text, request.slice_depth)
-            hub = Hub(request.hub_namespace, request.hub_entity).lower()
-            launches[request.request_id] = hub, [time_slice]
-    parsed_slices = loader.parse_each(starmap(CaptureTable(data.cdc).read, launches.values()))
-    for parsed, request_id in zip(parsed_slices, launches):
-        for write in loader.write(parsed).written:
+    sizes, lines = Counter(dict(held.collect())), []
+    reports = load_requests(loader, CaptureTable(data.cdc), data.requests("cdc"))
+    for request_id, report in reports.items():
+        for write in report.written:
             kept = sizes[write.target_table] if write.write_mode == "append" else 0
             sizes[write.target_table] = size = kept + write.rows_written
             lines.append({"request_id": request_id, "rows_after": size, **asdict(write)})
@@ -120,6 +116,14 @@ def cdc_requested_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cdc_target_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry out the launch requests on empty targets, and find the rows missed or doubled."""
+    data = Dataset(spark, data_dir)
+    loader = ChangeLoader(data.feeds(), data.warehouse(earlier_rows=False), strict=False)
+    load_requests(loader, CaptureTable(data.cdc), data.requests("cdc"))
+    return audit_targets(loader, data.cdc)
+
+
 def cdc_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each day all or nothing into empty targets, and report which days failed."""
     data = Dataset(spark, data_dir)

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.errors import ColumnMismatch
-from landfall.functions.cells import NOT_IN_SOURCE
+from landfall.functions.cells import NOT_IN_SOURCE, has_value
 from landfall.functions.expressions import quoted
-from landfall.plans.feeds import AUDIT_COLUMNS
+from landfall.operators.changes import from_table_layout, to_table_layout
+from landfall.operators.logs import as_log, position
+from landfall.plans.feeds import AUDIT_COLUMNS, Feed
 from landfall.sinks.warehouse import Warehouse
 
 
@@ -20,6 +22,30 @@ def remove_copies(warehouse: Warehouse, table: str) -> str:
     return warehouse.rebuild(table, DataFrame.distinct)
 
 
+def compact_log(warehouse: Warehouse, feed: Feed) -> str:
+    """Drop a target's superseded rows, so that reading its current state no longer scans them.
+
+    The last row of each key and business date stays, also if it is deleted, because it must go on
+    hiding older changes that arrive late. Rows without a key supersede nothing and all stay.
+    """
+
+    def compacted(table: DataFrame) -> DataFrame:
+        images = from_table_layout(table, feed.target_table)
+        date = [feed.cell(feed.business_date)] if feed.business_date else []
+        audit = F.struct(*AUDIT_COLUMNS).alias("audit")
+        latest = (
+            as_log(images, *AUDIT_COLUMNS)
+            .groupBy("row_key", *date)
+            .agg(F.max(position(audit)).alias("last"))
+            .select("last.cells", "last.audit.*")
+        )
+        keyless = images.where(~has_value(F.col("cells")[0])).drop("target_table")
+        rows = to_table_layout(latest.unionByName(keyless), feed.columns)
+        return warehouse.align(feed.target_table, rows)
+
+    return warehouse.rebuild(feed.target_table, compacted)
+
+
 def add_column(warehouse: Warehouse, table: str, column: str) -> str:
     """Give a target the column that its feed has gained; earlier rows did not have it.
 

@@ -77,6 +77,15 @@ def image_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.count_copies(warehouse.read(unrepaired))
 
 
+def image_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all policy changes, shrink the target to the rows that still count, and return it."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    warehouse.save(POLICY.target_table, data.table(POLICY.target_table))
+    _append(warehouse, data.cdc, POLICY)
+    maintenance.compact_log(warehouse, POLICY)
+    return warehouse.read(POLICY.target_table)
+
+
 def image_add_column(
     spark: SparkSession, data_dir: str, switch: datetime = datetime(2024, 2, 2, tzinfo=UTC)
 ) -> DataFrame:
@@ -84,17 +93,12 @@ def image_add_column(
     data, target = Dataset(spark, data_dir), POLICY.target_table
     wider = data.feeds(PROPOSED_FILE)[POLICY.source_table]
     warehouse = Warehouse.scratch(spark)
-
-    def append(captures: DataFrame, feed: Feed) -> None:
-        rows = to_table_layout(apply_changes(captures, Feeds([feed])), feed.columns)
-        warehouse.append_by_position(target, rows)
-
     earlier, later = _split(data.cdc, switch)
     warehouse.save(target, data.table(target))
-    append(earlier, POLICY)
+    _append(warehouse, earlier, POLICY)
     for column in wider.columns[len(POLICY.columns) :]:
         maintenance.add_column(warehouse, target, column.lower())
-    append(later, wider)
+    _append(warehouse, later, wider)
     return warehouse.read(target)
 
 
@@ -169,6 +173,12 @@ def claim_policy_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _append(warehouse: Warehouse, captures: DataFrame, feed: Feed) -> None:
+    """Extend the feed's target as a pure log, which not even a reload overwrites."""
+    rows = to_table_layout(apply_changes(captures, Feeds([feed])), feed.columns)
+    warehouse.append_by_position(feed.target_table, rows)
+
+
 def _split(captures: DataFrame, time: datetime) -> tuple[DataFrame, DataFrame]:
     """The rows with a folder time before `time`, and all others."""
     is_earlier = (folder_time() < time).eqNullSafe(True)

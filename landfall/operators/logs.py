@@ -21,7 +21,7 @@ LOG_ORDER = {
 }
 
 
-def as_log(images: DataFrame) -> DataFrame:
+def as_log(images: DataFrame, *kept: str) -> DataFrame:
     """The image rows that have a `row_key`, with the columns of log order and `commit_time`."""
     rows = images.selectExpr(
         "target_table",
@@ -31,6 +31,7 @@ def as_log(images: DataFrame) -> DataFrame:
         "cells",
         "audit_msg_timestamp AS commit_text",
         "audit_eventhub_EnqueuedTimeUtc AS enqueued_time_utc",
+        *kept,
     )
     return rows.where(has_value(F.col("row_key"))).withColumn("commit_time", commit_time())
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from landfall.errors import InvalidLaunch
 from landfall.functions.expressions import built_once, matching, non_empty
-from landfall.functions.times import folder_time
+from landfall.functions.times import day_of, day_start, folder_time
 
 # In the order of the archive's date levels.
 DEPTHS = ("year", "month", "day", "hour")
@@ -114,6 +114,13 @@ def slice_folder(depth: str) -> Column:
     return F.when(folder_time().isNotNull(), path_folder(depth))
 
 
+def slice_starts(hour: Column) -> dict[str, Column]:
+    """For each depth, the start of the slice around the hour that starts at `hour`."""
+    day = day_of(hour)
+    days = {"year": F.trunc(day, "year"), "month": F.trunc(day, "month"), "day": day}
+    return {**{depth: day_start(first) for depth, first in days.items()}, "hour": hour}
+
+
 def resolve_requests(requests: DataFrame) -> DataFrame:
     """Check a table of launch requests, as `TimeSlice.parse` and `Hub` check a single one.
 

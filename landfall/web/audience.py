@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from landfall.functions.expressions import with_pinned
 from landfall.functions.sketches import distinct_sketch
-from landfall.functions.times import day_of, day_start, folder_day, folder_hour
+from landfall.functions.times import folder_day, folder_hour
 from landfall.operators.events import known, read_events
+from landfall.plans.slices import slice_starts
 from landfall.sources.captures import MESSAGE_ID
 
 
@@ -81,13 +82,7 @@ def hourly_visitor_sketches(captures: DataFrame) -> DataFrame:
 
 def visitors_per_slice(sketches: DataFrame) -> DataFrame:
     """Estimated visitors of every hour, day, month and year, from the hourly sketches alone."""
-    day = day_of("slice_hour")
-    starts = {
-        "hour": F.col("slice_hour"),
-        "day": day_start(day),
-        "month": day_start(F.trunc(day, "month")),
-        "year": day_start(F.trunc(day, "year")),
-    }
+    starts = slice_starts(F.col("slice_hour"))
     return (
         sketches.withColumns(starts)
         .unpivot(["row_count", "visitors"], list(starts), "slice_depth", "slice_start")
