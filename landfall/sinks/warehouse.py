@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from landfall.errors import ColumnMismatch, LoadError, MissingTable
 from landfall.functions.expressions import quoted
-from landfall.storage import Folder, Scratch
+from landfall.storage import Folder, shared_root, unique_name
 
 
 class Warehouse:
@@ -23,10 +23,11 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty database in the cluster's shared folder."""
-        folder = Scratch(spark, "warehouse")
-        spark.sql(f"CREATE DATABASE {folder.name} LOCATION {_literal(folder.path)}")
-        return cls(spark, folder.name)
+        """A new, empty database in the cluster's shared folder. It stays until it is dropped."""
+        database = unique_name("warehouse")
+        location = _literal(f"{shared_root(spark)}/{database}")
+        spark.sql(f"CREATE DATABASE {database} LOCATION {location}")
+        return cls(spark, database)
 
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self._name(table))

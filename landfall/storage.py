@@ -3,8 +3,11 @@
 import tempfile
 import uuid
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+_application_folders: dict[SparkContext, str] = {}
+
 
 class Folder:
     """A folder on any file system that Spark can reach, with the session's credentials."""
@@ -13,7 +16,8 @@ class Folder:
         self.spark = spark
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         location = self._hadoop_path(str(path))
-        self._file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._file_system = location.getFileSystem(settings)
         self._location = self._file_system.makeQualified(location)
         self.path = self._location.toString().rstrip("/")
 
@@ -52,16 +56,17 @@ class Folder:
 
 
 class Scratch(Folder):
-    """A new, uniquely named folder: the only kind that this library ever removes."""
+    """A new, uniquely named folder: the only kind that this library ever removes.
+
+    Unless it is given a `parent`, it lasts until the application ends at the latest.
+    """
 
     def __init__(self, spark: SparkSession, label: str, parent: str | None = None):
-        self.name = f"{label}_{uuid.uuid4().hex}"
-        super().__init__(spark, f"{parent or shared_root(spark)}/{self.name}")
+        super().__init__(spark, f"{parent or _application_folder(spark)}/{unique_name(label)}")
 
     def hold(self, rows: DataFrame) -> DataFrame:
-        """Write `rows` here and read them back. The files last until the application ends."""
+        """Write `rows` here and read them back."""
         rows.write.parquet(self.path)
-        self._file_system.deleteOnExit(self._location)
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
     def hold_measuring(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
@@ -72,7 +77,10 @@ class Scratch(Folder):
 
     def remove(self) -> None:
         self._file_system.delete(self._location, True)
-        self._file_system.cancelDeleteOnExit(self._location)
+
+    def remove_at_exit(self) -> None:
+        self.create()
+        self._file_system.deleteOnExit(self._location)
 
     def __enter__(self) -> "Scratch":
         return self
@@ -81,6 +89,10 @@ class Scratch(Folder):
         self.remove()
 
 
+def unique_name(label: str) -> str:
+    return f"{label}_{uuid.uuid4().hex}"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach: `spark.checkpoint.dir`.
 
@@ -99,3 +111,12 @@ def shared_root(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into shared storage, where they outlive any executor."""
     return Scratch(rows.sparkSession, "step").hold(rows)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if context not in _application_folders:
+        folder = Scratch(spark, "scratch", parent=shared_root(spark))
+        folder.remove_at_exit()
+        _application_folders[context] = folder.path
+    return _application_folders[context]
