@@ -38,6 +38,7 @@ from landfall.sinks.warehouse import Warehouse, text_schema
 from landfall.sources.archive import CaptureArchive
 
 _FAILURES = {MissingTable: "missing_target", ColumnMismatch: "column_mismatch"}
+_ROWS_WORTH_A_FILE = 20_000
 
 
 @dataclass(frozen=True)
@@ -84,8 +85,10 @@ class ParsedChanges:
         self._outcomes = outcomes
         # One line per target and slice, however many rows were captured.
         tallies = (
-            outcomes.groupBy("target_table", "slice")
+            outcomes.withColumn("task", F.spark_partition_id())
+            .groupBy("target_table", "slice")
             .agg(
+                F.max("task").alias("last_task"),
                 F.count("*").alias("rows"),
                 F.count_if(~F.col("cancels")).alias("captured"),
                 F.count("reason").alias("rejected"),
@@ -95,12 +98,13 @@ class ParsedChanges:
         )
         self.captured_rows = sum(tally.captured for tally in tallies)
         self.rejected_rows = sum(tally.rejected for tally in tallies)
+        self._tasks = 1 + max((tally.last_task for tally in tallies), default=0)
         self._tallies: dict[str, list[Row]] = defaultdict(list)
         for tally in tallies:
             self._tallies[tally.target_table].append(tally)
 
     def rejects(self) -> DataFrame:
-        return rejected_rows(self._outcomes)
+        return self._in_few_files(rejected_rows(self._outcomes), self.rejected_rows)
 
     def last_reload(self, target: str) -> str | None:
         """The latest slice in which the target receives a REFRESH row."""
@@ -115,7 +119,13 @@ class ParsedChanges:
     def images(self, target: str, since: str | None = None) -> DataFrame:
         """The target's image rows, each with its `slice`; all, or those from slice `since` on."""
         rows = self._outcomes.where(F.col("target_table") == target)
-        return rows if since is None else rows.where(F.col("slice") >= since)
+        wanted = rows if since is None else rows.where(F.col("slice") >= since)
+        return self._in_few_files(wanted, self.count(target, since))
+
+    def _in_few_files(self, rows: DataFrame, count: int) -> DataFrame:
+        """Gather rows of which each task has only a few. Busy targets are never shuffled."""
+        is_sparse = self._tasks > 1 and count < self._tasks * _ROWS_WORTH_A_FILE
+        return rows.hint("rebalance") if is_sparse else rows
 
 
 class ChangeLoader:

@@ -227,7 +227,7 @@ def feed_onboard_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the messages that the active feeds cannot process, and return them."""
     data = Dataset(spark, data_dir)
-    rejects = rejected_rows(route(open_envelopes(data.cdc), data.feeds()))
+    rejects = rejected_rows(route(open_envelopes(data.cdc), data.feeds())).hint("rebalance")
     return Warehouse.scratch(spark).save(CHANGE_QUARANTINE, rejects).select(*TRIAGE_COLUMNS)
 
 
@@ -237,7 +237,7 @@ def cdc_reject_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     create_targets(warehouse, feeds)
     rejects = rejected_rows(route(read_changes(captures, feeds.tables), feeds))
-    warehouse.append_by_name(CHANGE_QUARANTINE, rejects)
+    warehouse.append_by_name(CHANGE_QUARANTINE, rejects.hint("rebalance"))
     replay_quarantine(warehouse, captures, POLICY)
     return warehouse.read(POLICY.target_table)
 

@@ -58,7 +58,7 @@ class Warehouse:
             for column, value in zip(wanted, given)
             if column.dataType != value.dataType
         }
-        renamed = rows.toDF(*wanted.names)
+        renamed = rows if given.names == wanted.names else rows.toDF(*wanted.names)
         return renamed.withColumns(conversions) if conversions else renamed
 
     def append_by_position(self, table: str, rows: DataFrame) -> None:
@@ -141,7 +141,7 @@ class Warehouse:
         unmatched = {name.lower() for name in wanted} ^ {name.lower() for name in rows.columns}
         if unmatched:
             raise ColumnMismatch(f"{table} and the rows differ in columns {sorted(unmatched)}")
-        return rows.selectExpr(*map(quoted, wanted))
+        return rows if rows.columns == wanted else rows.selectExpr(*map(quoted, wanted))
 
     def _overwrite(self, table: str, rows: DataFrame, partition_mode: str) -> None:
         """The mode is stated with the write, so the session's own setting plays no part."""

@@ -139,7 +139,7 @@ def web_column_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def web_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the web messages that cannot be flattened, and return them."""
-    rejects = unreadable_rows(Dataset(spark, data_dir).web)
+    rejects = unreadable_rows(Dataset(spark, data_dir).web).hint("rebalance")
     return Warehouse.scratch(spark).save(WEB_QUARANTINE, rejects).select(*TRIAGE_COLUMNS)
 
 

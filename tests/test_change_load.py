@@ -49,6 +49,11 @@ def test_a_rerun_appends_again_and_a_refresh_replaces(spark, loader, warehouse):
     assert outcomes == [("no_rows", None, 0), ("written", "overwrite", 2)]
 
 
+def test_a_target_with_few_rows_gets_one_file(spark, loader, warehouse):
+    loader.load(captures(spark, [order("INSERT", key) for key in range(40)]).repartition(8))
+    assert len(warehouse.read("order_image").inputFiles()) == 1
+
+
 def test_a_refresh_replaces_every_partition_whatever_the_session_says(spark, warehouse):
     schema = text_schema([*SHOPS.columns, *AUDIT_COLUMNS])
     warehouse.create("shop_image", schema, partition_by=AUDIT_COLUMNS[-1:])

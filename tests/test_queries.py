@@ -1,7 +1,10 @@
 """Every query whose result SQL can state gives exactly that result."""
 
+from pathlib import Path
+
 import pytest
 
+from landfall.catalogue import QUERIES
 from landfall.session import session_settings
 from tests.comparing import AS_IF_LARGE, EXACT_QUERIES, compare_selected
 
@@ -25,3 +28,8 @@ def test_on_the_data_set(usual, name):
 @pytest.mark.parametrize("name", EXACT_QUERIES)
 def test_on_awkward_rows(awkward, name):
     awkward[name].result()
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in QUERIES if f"`{name}`" not in listing] == []
