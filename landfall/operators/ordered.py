@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.storage import materialize
+from landfall.storage import Scratch
 
 _CHUNK, _KEY, _POSITION, _CARRIED = "_chunk", "_key", "_position", "_carried"
 
@@ -63,12 +63,9 @@ def fold_in_order(
     """
     chunked = rows.repartitionByRange(*keys, *order).withColumn(_CHUNK, F.spark_partition_id())
     # Stored, because every reader must see the same cuts.
-    chunks = (
-        materialize(chunked)
-        .withColumns({_KEY: F.struct(*keys), _POSITION: F.struct(*order)})
-        .withColumns({name: fold.value for name, fold in folds.items()})
-    )
-    result = chunks
+    stored, found = Scratch(rows.sparkSession, "chunks").hold_measuring(chunked, cuts=F.max(_CHUNK))
+    placed = stored.withColumns({_KEY: F.struct(*keys), _POSITION: F.struct(*order)})
+    result = chunks = placed.withColumns({name: fold.value for name, fold in folds.items()})
     for ahead in sorted({fold.ahead for fold in folds.values()}):
         chosen = {name: fold for name, fold in folds.items() if fold.ahead == ahead}
         in_chunk = (
@@ -76,14 +73,17 @@ def fold_in_order(
             .orderBy(*map(F.desc if ahead else F.asc, order))
             .rowsBetween(Window.unboundedPreceding, -1)
         )
-        near = {name: fold.aggregate(name).over(in_chunk) for name, fold in chosen.items()}
-        whole = {
-            name: fold.combine(F.col(name), F.col(_CARRIED)[name]) for name, fold in chosen.items()
-        }
-        # At most one row per shuffle partition, whatever the size of the input.
-        carried = F.broadcast(_carried_over(chunks, chosen, ahead))
-        result = result.withColumns(near).join(carried, [_CHUNK, _KEY], "left")
-        result = result.withColumns(whole).drop(_CARRIED)
+        result = result.withColumns(
+            {name: fold.aggregate(name).over(in_chunk) for name, fold in chosen.items()}
+        )
+        far = dict.fromkeys(chosen, F.lit(None))
+        if found["cuts"]:
+            # One row per cut, so fewer than there are shuffle partitions, whatever the input.
+            carried = F.broadcast(_carried_over(chunks, chosen, ahead))
+            result, far = result.join(carried, [_CHUNK, _KEY], "left"), F.col(_CARRIED)
+        result = result.withColumns(
+            {name: fold.combine(F.col(name), far[name]) for name, fold in chosen.items()}
+        ).drop(_CARRIED)
     return result.select(*rows.columns, *folds)
 
 
