@@ -70,7 +70,11 @@ def repair_updates(rejects: DataFrame, captures: DataFrame, feed: Feed) -> DataF
 def replay_quarantine(
     warehouse: Warehouse, captures: DataFrame, feed: Feed, quarantine: str = CHANGE_QUARANTINE
 ) -> None:
-    """Append the repairable updates to the feed's target; all else stays in the quarantine."""
+    """Append the repairable updates to the feed's target; all else stays in the quarantine.
+
+    The target is written first, so a replay that dies half way loses nothing; repeating it then
+    leaves equal rows, which change no state and which `remove_copies` takes out.
+    """
     repaired = materialize(repair_updates(warehouse.read(quarantine), captures, feed))
     warehouse.append_by_position(feed.target_table, to_table_layout(repaired, feed.columns))
     done = repaired.where("isDeleted = 'false'").select(*MESSAGE_ID, F.lit(True).alias("done"))

@@ -1,4 +1,4 @@
-"""The command line. Each load prints its report as one line of JSON."""
+"""The command line. `changes` and `events` print their report as one line of JSON."""
 
 import argparse
 import json

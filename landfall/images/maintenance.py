@@ -54,10 +54,11 @@ def add_column(warehouse: Warehouse, table: str, column: str) -> str:
     """
 
     def widened(rows: DataFrame) -> DataFrame:
-        if column.lower() in map(str.lower, rows.columns):
-            raise ColumnMismatch(f"{table} has a column {column} already")
+        names, first_audit = [name.lower() for name in rows.columns], AUDIT_COLUMNS[0].lower()
+        if column.lower() in names or first_audit not in names:
+            raise ColumnMismatch(f"{table} must have {first_audit} and must not have {column} yet")
         columns = [F.col(quoted(name)) for name in rows.columns]
-        columns.insert(-len(AUDIT_COLUMNS), F.lit(NOT_IN_SOURCE).alias(column))
+        columns.insert(names.index(first_audit), F.lit(NOT_IN_SOURCE).alias(column))
         return rows.select(columns)
 
     return warehouse.rebuild(table, widened)

@@ -113,8 +113,8 @@ class Warehouse:
     def rebuild(self, table: str, change: Callable[[DataFrame], DataFrame]) -> str:
         """Replace a table by `change(table)`, which may have other columns.
 
-        The new, managed table is written in full before it takes the name, and keeps the format
-        and partitioning. The old one stays under the returned name until its owner drops it.
+        The new, managed table is written in full before it takes the name, with the same format,
+        partitioning and properties. The old one stays under the returned name until it is dropped.
         """
         layout = self._describe(table)
         partition_by = layout.get("partition_columns")
@@ -122,6 +122,8 @@ class Warehouse:
         successor, backup = f"{table}_next_{run}", f"{table}_before_{run}"
         writer = change(self.read(table)).write
         writer.saveAsTable(self._name(successor), layout["provider"], partitionBy=partition_by)
+        if layout.get("table_properties"):
+            self.set_properties(successor, layout["table_properties"])
         for old, new in ((table, backup), (successor, table)):
             self.spark.sql(f"ALTER TABLE {self._name(old)} RENAME TO {self._name(new)}")
             if partition_by:
@@ -138,9 +140,7 @@ class Warehouse:
 
     def _by_name(self, table: str, rows: DataFrame) -> DataFrame:
         wanted = self.schema(table).names
-        unmatched = {name.lower() for name in wanted} ^ {name.lower() for name in rows.columns}
-        if unmatched:
-            raise ColumnMismatch(f"{table} and the rows differ in columns {sorted(unmatched)}")
+        check_names(table, wanted, rows.columns)
         return rows if rows.columns == wanted else rows.selectExpr(*map(quoted, wanted))
 
     def _overwrite(self, table: str, rows: DataFrame, partition_mode: str) -> None:
@@ -152,6 +152,13 @@ class Warehouse:
         rows.sparkSession.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=rows)
 
 
+def check_names(table: str, wanted: Iterable[str], given: Iterable[str]) -> None:
+    """Raise `ColumnMismatch` unless both are the same names, in any order and case."""
+    unmatched = {name.lower() for name in wanted} ^ {name.lower() for name in given}
+    if unmatched:
+        raise ColumnMismatch(f"{table} and the rows differ in columns {sorted(unmatched)}")
+
+
 def text_schema(columns: Iterable[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in columns])
 

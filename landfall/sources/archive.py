@@ -47,8 +47,13 @@ class CaptureArchive:
     def stream(self, hub: Hub, files_per_batch: int = 1000) -> DataFrame:
         """The hub's capture rows as a stream that picks up new files, late ones included."""
         reader = self._spark.readStream.format(self._format).schema(FILE_SCHEMA)
-        path = self._root.child(f"{hub.namespace}/{hub.entity}")
-        records = reader.load(path, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+        records = reader.load(
+            self._root.child(f"{hub.namespace}/{hub.entity}"),
+            recursiveFileLookup=True,
+            maxFilesPerTrigger=files_per_batch,
+            # By default Spark ignores a file that is a week older than the newest one.
+            maxFileAge="36500d",
+        )
         return self._capture_rows(records)
 
     def write(self, captures: DataFrame) -> None:

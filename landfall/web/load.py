@@ -23,7 +23,7 @@ from landfall.operators.events import (
 from landfall.plans.slices import Hub, TimeSlice
 from landfall.plans.web_columns import NO_VALUE, RAW_MESSAGE, STANDARD_KEYS, keys_by_column
 from landfall.sinks.quarantine import WEB_QUARANTINE
-from landfall.sinks.warehouse import Warehouse, text_schema
+from landfall.sinks.warehouse import Warehouse, check_names, text_schema
 from landfall.sources.archive import CaptureArchive
 from landfall.web.inference import convert, infer_schema, widen_table
 
@@ -61,6 +61,7 @@ class EventLoader:
         self.warehouse = warehouse
         self.table = table
         self.columns = keys_by_column(json_keys)
+        self._layout = text_schema([*self.columns, RAW_MESSAGE])
         self.fill = fill
         self.strict = strict
         self.infer_types = infer_types
@@ -71,6 +72,8 @@ class EventLoader:
         tolerant load reads its input a second time only if there are any to quarantine."""
         if captures.isEmpty():
             return EventReport()
+        if self.warehouse.exists(self.table):
+            check_names(self.table, self.warehouse.schema(self.table).names, self._layout.names)
         tally = [F.count_if(is_readable()).alias("good"), F.count_if(~is_readable()).alias("bad")]
         if self.strict:
             good, bad = with_texts(captures, []).agg(*tally).first()
@@ -92,13 +95,13 @@ class EventLoader:
 
     def create_table(self) -> None:
         """Fix the table's columns, as text, unless it exists. An empty slice would not."""
-        self.warehouse.create(self.table, text_schema([*self.columns, RAW_MESSAGE]))
+        self.warehouse.create(self.table, self._layout)
 
     def read(self) -> DataFrame:
         """The event table; while it does not exist, no rows with its columns."""
         if self.warehouse.exists(self.table):
             return self.warehouse.read(self.table)
-        return no_rows(self.warehouse.spark, text_schema([*self.columns, RAW_MESSAGE]).toDDL())
+        return no_rows(self.warehouse.spark, self._layout.toDDL())
 
     def _types(self, captures: DataFrame) -> StructType:
         inferred = infer_schema(with_tokens(captures, self.columns.values()), list(self.columns))

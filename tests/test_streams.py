@@ -1,6 +1,8 @@
 """Streams on a real archive: late files, restarts, and batches that run twice."""
 
 import json
+import os
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -9,6 +11,8 @@ import pytest
 from landfall.changes.load import create_targets
 from landfall.dataset import MEMBER, WEB_HUB
 from landfall.errors import ColumnMismatch
+from landfall.functions.cells import NOT_IN_SOURCE
+from landfall.images.maintenance import add_column
 from landfall.plans.feeds import Feeds
 from landfall.sinks.quarantine import CHANGE_STREAM_QUARANTINE, WEB_STREAM_QUARANTINE
 from landfall.sources.archive import CaptureArchive
@@ -63,6 +67,21 @@ def test_a_reload_erases_earlier_days_only_whenever_they_arrive(arrive, warehous
     assert column(warehouse.read(CHANGE_STREAM_QUARANTINE), "reason") == ["no_table"]
 
 
+def test_a_streamed_target_can_gain_a_column_between_runs(arrive, warehouse):
+    def start(feed):
+        return partial(changes.start_change_load, feeds=Feeds([feed]), warehouse=warehouse)
+
+    arrive(start(SHOPS), on(3, shop("REFRESH", 3)))
+    add_column(warehouse, "shop_image", "CITY")
+    moved = change("shop.shops", "INSERT", {"ID": 4, "CITY": "Ilo"})
+    wider = replace(SHOPS, columns=(*SHOPS.columns, "CITY"))
+    arrive(start(wider), on(4, moved), on(2, shop("INSERT", 2)))
+    assert_rows(
+        warehouse.read("shop_image").select("ID", "CITY", "isDeleted"),
+        [("3", NOT_IN_SOURCE, "false"), ("4", "Ilo", "false")],
+    )
+
+
 def test_a_stream_refuses_a_target_that_it_would_overwrite(arrive, warehouse):
     create_targets(warehouse, FEEDS)
     start = partial(changes.start_change_load, feeds=FEEDS, warehouse=warehouse)
@@ -78,6 +97,16 @@ def test_events_are_loaded_once_despite_a_crash(arrive, warehouse):
     assert column(warehouse.read(WEB_STREAM_QUARANTINE), "reason") == ["not_object"]
 
 
+def test_a_file_counts_however_old_it_is_when_it_arrives(spark, arrive, warehouse, tmp_path):
+    start = partial(events.start_event_load, warehouse=warehouse, table="events", json_keys=["n"])
+    arrive(start, on(20, '{"n": 1}'))
+    CaptureArchive(spark, str(tmp_path / "archive")).write(captures(spark, [on(1, '{"n": 2}')]))
+    for file in tmp_path.glob("archive/*/*/*/2024/01/01/**/*.avro"):
+        os.utime(file, (86_400, 86_400))
+    arrive(start)
+    assert column(warehouse.read("events"), "n") == ["1", "2"]
+
+
 def test_seen_bodies_are_remembered_across_restarts(arrive, warehouse):
     start = partial(events.start_distinct_event_load, warehouse=warehouse, table="events")
     arrive(start, on(20, "{}"), on(20, "{}"), crash=True)

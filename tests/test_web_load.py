@@ -84,6 +84,13 @@ def test_inferred_types_are_kept_and_widened_for_later_slices(spark, warehouse):
     )
 
 
+def test_a_refused_slice_does_not_widen_the_table(spark, warehouse):
+    EventLoader(warehouse, json_keys="n", infer_types=True).load(events(spark, {"n": 1}))
+    with pytest.raises(ColumnMismatch):
+        EventLoader(warehouse, json_keys="nx", infer_types=True).load(events(spark, {"n": "one"}))
+    assert column(warehouse.read(EVENT_TABLE), "n") == [1]
+
+
 def test_gaps_are_null_in_a_typed_column_and_filled_once_it_becomes_text(spark, warehouse):
     loader = EventLoader(warehouse, json_keys=["n"], infer_types=True)
     loader.load(events(spark, {"n": 5}, {}))
