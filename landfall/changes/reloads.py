@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.cells import cells, has_value
+from landfall.functions.cells import has_value
 from landfall.functions.expressions import with_pinned
 from landfall.functions.times import HOUR, folder_day, folder_time, period_number, period_start
-from landfall.operators.changes import DATA_ONLY, NO_IMAGES, column_keys, read_changes
+from landfall.operators.changes import DATA_ONLY, NO_IMAGES, cells_of, read_changes
 from landfall.operators.joins import lookup
 from landfall.plans.feeds import Feeds
 from landfall.sources.captures import arrival
@@ -46,7 +46,7 @@ def reload_differences(captures: DataFrame, feeds: Feeds) -> DataFrame:
     reloaded = with_pinned(
         read_changes(captures, feeds.tables, "REFRESH", DATA_ONLY),
         day=folder_day(),
-        cells=cells(F.col("data"), column_keys(feeds)),
+        cells=cells_of(feeds),
     )
     key = F.col("cells")[0]
     snapshots = materialize(

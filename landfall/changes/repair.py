@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions import json_tokens
-from landfall.functions.cells import cells, has_value
+from landfall.functions.cells import has_value
 from landfall.functions.expressions import non_empty
 from landfall.operators.changes import (
     DATA_ONLY,
     HEADERS,
     audit_values,
     business_date_key,
-    column_keys,
+    cells_of,
     date_tokens,
     read_changes,
     row_key,
@@ -36,8 +36,7 @@ def repair_updates(rejects: DataFrame, captures: DataFrame, feed: Feed) -> DataF
     feeds = Feeds([feed])
     place = [row_key(feeds).alias("row_key"), "change_sequence"]
     image = F.struct(
-        cells(F.col("data"), column_keys(feeds)).alias("cells"),
-        _date_token(feeds).alias("business_date"),
+        cells_of(feeds).alias("cells"), _date_token(feeds).alias("business_date")
     ).alias("image")
     message = F.struct(*MESSAGE_ID, "byte_offset", "enqueued_time_utc", *HEADERS.values())
     updates = materialize(

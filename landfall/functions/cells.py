@@ -14,11 +14,6 @@ def cell(image: Column, key: Column | str) -> Column:
     return F.coalesce(image[key], F.when(~F.map_contains_key(image, key), NOT_IN_SOURCE))
 
 
-def cells(image: Column, keys: Column) -> Column:
-    """The cells under an array of keys, in its order."""
-    return F.transform(keys, lambda key: cell(image, key))
-
-
 def has_value(value: Column) -> Column:
     """False for a null cell and for one that the source did not send."""
     return value.isNotNull() & (value != NOT_IN_SOURCE)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions import json_tokens
-from landfall.functions.cells import cell, cells
+from landfall.functions.cells import cell
 from landfall.functions.expressions import bind, built_once, pin, quoted, with_pinned
 from landfall.functions.json_objects import (
     MEMBERS,
@@ -53,6 +53,10 @@ NO_IMAGES = ()
 # Searching a body for more table names than this costs about as much as it saves.
 _MAX_SEARCHED_TABLES = 3
 
+# Spark compiles one lookup per cell but interprets a loop over them. Beyond this many, though, the
+# generated method grows too long for the JVM to optimise.
+_MAX_UNROLLED_CELLS = 12
+
 
 class Verdict(NamedTuple):
     """What some feeds make of an envelope."""
@@ -135,7 +139,7 @@ def rejected_rows(routed: DataFrame) -> DataFrame:
 def with_images(routed: DataFrame, feeds: Feeds) -> DataFrame:
     """Add `cells`, and after each moving update a copy of it that `cancels` the before image."""
     rows = routed.selectExpr("*", "explode(if(moved, array(false, true), array(false))) AS cancels")
-    return with_pinned(rows, cells=_image_cells(feeds))
+    return with_pinned(rows, cells=cells_of(feeds, "if(cancels, before, data)"))
 
 
 @built_once
@@ -182,6 +186,17 @@ def column_keys(feeds: Feeds) -> Column:
     return feeds.lookup(lambda feed: feed.columns, "array<string>")
 
 
+@built_once
+def cells_of(feeds: Feeds, image: str = "data") -> Column:
+    """The cells that each row's feed takes from an image, given as an SQL expression."""
+    keys, members = column_keys(feeds), F.expr(image)
+    width = max((len(feed.columns) for feed in feeds), default=1)
+    if width > _MAX_UNROLLED_CELLS:
+        return F.transform(keys, lambda key: cell(members, key))
+    unrolled = F.array(*(cell(members, F.get(keys, index)) for index in range(width)))
+    return F.slice(unrolled, 1, F.array_size(keys))
+
+
 @built_once
 def business_date_key(feeds: Feeds) -> Column:
     return feeds.lookup(lambda feed: feed.business_date, "string")
@@ -222,11 +237,6 @@ def _envelope_columns(images: tuple[str, ...], typed: bool) -> tuple[dict, dict]
     return parts, {"schema_table": table, "source_table": F.lower(table)}
 
 
-@built_once
-def _image_cells(feeds: Feeds) -> Column:
-    return cells(F.expr("if(cancels, before, data)"), column_keys(feeds))
-
-
 @built_once
 def _typed_images() -> Column:
     message = reread_typed(fields(message=fields(data=MEMBERS, beforeData=MEMBERS)))["message"]

@@ -93,6 +93,15 @@ def test_reject_reasons(spark):
     assert_rows(routed.select("body", "reason"), list(reasons.items()))
 
 
+def test_a_wide_feed_beside_a_narrow_one(spark):
+    wide = Feed("shop.stock", "stock_image", tuple(f"C{number}" for number in range(300)))
+    bodies = [change("shop.stock", "INSERT", {"C0": None, "C299": 1.5}), order("INSERT", 1)]
+    assert_rows(
+        apply_changes(captures(spark, bodies), Feeds([wide, ORDERS])).select("cells"),
+        [([None, *[NOT_IN_SOURCE] * 298, "1.5"],), (["1", "NEW", "2024-01-01"],)],
+    )
+
+
 def test_names_may_hold_any_character(spark):
     feed = Feed('ÉTÉ~"x"/\\', "odd_image", ("a.b", "`it's`", "{c}"))
     body = change('été~"X"/\\', "INSERT", {"a.b": 1, "a": {"b": 2}, "`it's`": [1, {"k": "v"}]})
