@@ -4,7 +4,7 @@ import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -47,12 +47,16 @@ class StreamRun:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(write_labelled).trigger(**trigger)
+        # A query copies the session's settings as it starts.
+        with _STARTING, session_settings(spark, self._settings(spark)):
+            return writer.start(checkpointLocation=self.checkpoint)
+
+    def _settings(self, spark: SparkSession) -> dict[str, str]:
+        """State on disk, unless the session names a state store of its own."""
         settings = {} if spark.conf.get(_STATE_PROVIDER, None) else dict(_STATE_ON_DISK)
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        # A query copies the session's settings as it starts.
-        with _STARTING, session_settings(spark, settings):
-            return writer.start(checkpointLocation=self.checkpoint)
+        return settings
 
 
 class BatchTable:
