@@ -59,6 +59,14 @@ def test_streams(landfall, inputs, warehouse, tmp_path):
     assert warehouse.read("order_image").count() == warehouse.read("web_events").count() == 3
 
 
+def test_a_stream_with_a_new_checkpoint_replaces_no_earlier_batch(
+    landfall, inputs, warehouse, tmp_path
+):
+    for checkpoint in ("first", "second"):
+        assert landfall("stream-events", *inputs[:3], str(tmp_path / checkpoint)) == 0
+    assert warehouse.read("web_events").count() == 6
+
+
 def test_query(spark, data_root, tmp_path):
     output = str(tmp_path / "result")
     assert main(["query", "capture_unpack", str(data_root / "sf0.001"), "--output", output]) == 0
