@@ -4,7 +4,7 @@ It follows Joulin et al., "Bag of Tricks for Efficient Text Classification" (201
 fixed size and is fitted on a sample of bounded size, so Spark can send it to every task.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
 from typing import NamedTuple
@@ -36,6 +36,13 @@ class Sample(NamedTuple):
     texts: dict[str, list[str]]
     totals: dict[str, int]
 
+    def part(self, held_back: bool) -> Iterator[tuple[str, int]]:
+        """The texts to fit on, or the few others, each with the number of its label."""
+        for number, texts in enumerate(self.texts.values()):
+            for rank, text in enumerate(texts, start=1):
+                if (rank % _CALIBRATE_ON_ONE_IN == 0) == held_back:
+                    yield text, number
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -94,11 +101,10 @@ def fit_classifier(
     sample: Sample, bags_of: Callable[[str], Iterable[Bag]], epochs: int, rate: float
 ) -> Classifier:
     """Fit on the bags made from most of each label's texts, and calibrate on the others."""
-    fitting, held_back = [], []
-    for number, texts in enumerate(sample.texts.values()):
-        for rank, text in enumerate(texts, start=1):
-            examples = fitting if rank % _CALIBRATE_ON_ONE_IN else held_back
-            examples.extend((bag, number) for bag in bags_of(text) if bag.size)
+    fitting, held_back = (
+        [(bag, label) for text, label in sample.part(is_held) for bag in bags_of(text) if bag.size]
+        for is_held in (False, True)
+    )
     model = _descend(list(sample.texts), fitting, epochs, rate)
     return _calibrated(model, held_back) if held_back else model
 

@@ -5,18 +5,14 @@ document that is taken at some rate is then expected to give a domain that rate
 times that probability. Least squares finds the rates at which these totals meet their targets.
 """
 
-import zlib
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.arrays import utf8
-from landfall.llm.classifier import BUCKET_BITS, Bag, Classifier, fit_classifier, labelled_sample
-from landfall.llm.frames import draw, one_per_id, store, texts_of
+from landfall.llm.domains import domain_posteriors, learn_domains
+from landfall.llm.frames import draw, one_per_id, store
 
 # The first is always short enough to descend. All are tried in the same pass over the documents.
 _STEP_SIZES = (1, 1.5, 2.5, 4, 8, 20, 60)
@@ -24,56 +20,6 @@ _STEPS_BETWEEN_STORES = 8
 # Targets that cannot be met are given up once a step removes less than this share of the error.
 _LEAST_GAIN = 0.01
 
-_REPETITION_GRADES = 8
-
-
-@dataclass(frozen=True)
-class DomainModel:
-    """A classifier, and how much more common each domain is in the table than in its sample."""
-
-    classifier: Classifier
-    log_prior: np.ndarray
-
-
-def learn_domains(
-    docs: DataFrame, labels: DataFrame, sample_rows: int = 4_500, sample_bytes: int = 32 << 20
-) -> DomainModel:
-    """Fit a model on at most `sample_rows` texts, of `sample_bytes` in all, that have a label.
-
-    `labels` has (doc_id, domain) rows. Those with a null or without a document are left out.
-    """
-    labels = labels.select("doc_id", F.col("domain").alias("label")).distinct()
-    of_these_docs = store(labels.join(docs.select("doc_id").distinct(), "doc_id"))
-    sample = labelled_sample(of_these_docs, docs, sample_rows, sample_bytes)
-    classifier = fit_classifier(sample, lambda text: [_style(text.encode())], epochs=4, rate=4.0)
-    rarity = [sample.totals[label] / len(texts) for label, texts in sample.texts.items()]
-    return DomainModel(classifier, np.log(rarity))
-
-
-def domain_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
-    """For each row: doc_id, n_tokens (its words and an end) and `posteriors`, by domain."""
-
-    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, shares = [], []
-            for bag in map(_style, utf8(batch["text"])):
-                sizes.append(bag.size + 1)
-                shares.append(model.classifier.probabilities(bag, model.log_prior))
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "n_tokens": pa.array(sizes, pa.int64()),
-                    "shares": pa.array(shares, pa.list_(pa.float64())),
-                }
-            )
-
-    domains = F.lit(model.classifier.labels).cast("array<string>")
-    return (
-        texts_of(docs)
-        .mapInArrow(classify, "doc_id bigint, n_tokens bigint, shares array<double>")
-        .select("doc_id", "n_tokens", F.map_from_arrays(domains, "shares").alias("posteriors"))
-    )
-
 
 def fit_rates(
     members: DataFrame,
@@ -81,7 +27,7 @@ def fit_rates(
     total_tokens: float | None = None,
     max_rate: float = 4.0,
     tolerance: float = 1e-3,
-    max_steps: int = 100,
+    max_steps: int = 50,
 ) -> DataFrame:
     """Add a `rate` from 0 to `max_rate` to stored rows of n_tokens and `posteriors`.
 
@@ -156,24 +102,6 @@ def apply_mixture(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return joined.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
-def _style(text: bytes) -> Bag:
-    """Features of a text's bytes, of how much its lines repeat, and of its words.
-
-    Weights are square roots of shares, so that a few telling words are not drowned.
-    """
-    words, lines = text.split(), text.splitlines()
-    if not words:
-        return Bag(np.zeros(0, np.int64), np.zeros(0, np.float32), 0)
-    shares = np.bincount(np.frombuffer(text, np.uint8), minlength=256 + _REPETITION_GRADES)
-    shares = shares / len(text)
-    shares[256 + (len(lines) - len(set(lines))) * _REPETITION_GRADES // len(lines)] = 0.1
-    present = np.flatnonzero(shares)
-    hashes = np.fromiter(map(zlib.crc32, words), np.uint32, len(words))
-    buckets, counts = np.unique(hashes % ((1 << BUCKET_BITS) - len(shares)), return_counts=True)
-    weights = np.sqrt(np.concatenate([shares[present] / 4, counts / len(words)]))
-    return Bag(np.concatenate([present, buckets + len(shares)]), weights.astype("f4"), len(words))
-
-
 def _clipped(rate: Column, max_rate: float) -> Column:
     return F.least(F.greatest(rate, F.lit(0.0)), F.lit(float(max_rate)))
 
