@@ -11,10 +11,10 @@ from landfall.functions.times import HOUR, period_start
 _HOURS = 24
 
 
-def forecast_day(captures: DataFrame, day: date, history_days: int = 28) -> DataFrame:
+def forecast_day(captures: DataFrame, day: date) -> DataFrame:
     """Forecast and actual rows for each hour of `day` and each partition with earlier rows.
 
-    The forecast is the partition's median volume at that hour over the recent days on which it
+    The forecast is the partition's median volume at that hour over all earlier days on which it
     had any rows. Unlike yesterday's figure or a mean, it is not thrown by a reload or an outage.
     """
     today = (day - date(1970, 1, 1)).days
@@ -27,7 +27,7 @@ def forecast_day(captures: DataFrame, day: date, history_days: int = 28) -> Data
     age = today - F.col("day")
     rows = F.zeroifnull(F.col("by_hour")[F.col("day") * _HOURS + F.col("clock")])
     slice_hour = period_start(F.col("clock") + today * _HOURS, HOUR)
-    usual_rows = F.median(F.when(age.between(1, history_days), rows))
+    usual_rows = F.median(F.when(age > 0, rows))
     return (
         days.withColumn("clock", F.explode(F.sequence(F.lit(0), F.lit(_HOURS - 1))))
         .groupBy(*PARTITION, slice_hour.alias("slice_hour"))

@@ -11,8 +11,9 @@ A feed file looks like this:
 """
 
 import json
+import zlib
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,8 +47,8 @@ IS_BUSINESS_DATE = "isBusinessDate"
 # The feed number of a problem that concerns the file as a whole.
 WHOLE_FILE = -1
 
-# The feeds travel to every task inside the plan, so a larger file is refused.
-MAX_FILE_CHARACTERS = 16_000_000
+# Spark searches a map from its start, so more feeds than this are divided over several.
+_FEEDS_PER_MAP = 32
 
 
 @dataclass(frozen=True)
@@ -77,11 +78,8 @@ class Feeds:
 
     def __init__(self, feeds: Iterable[Feed]):
         self._by_table: dict[str, Feed] = {}
-        # The catalog ignores case, so targets that differ only in that are one table.
-        spellings: dict[str, str] = {}
         for feed in feeds:
-            target = spellings.setdefault(feed.target_table.lower(), feed.target_table)
-            self._by_table.setdefault(feed.source_table, replace(feed, target_table=target))
+            self._by_table.setdefault(feed.source_table, feed)
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "Feeds":
@@ -128,10 +126,15 @@ class Feeds:
     def lookup(self, value: Callable[[Feed], object], data_type: str) -> Column:
         """`value(feed)` for the feed of each row's `source_table`, null without one.
 
-        This is a lookup in a literal map, so routing needs neither a join nor a shuffle.
+        This is a lookup in a literal hash table, so routing needs neither a join nor a shuffle,
+        and a row costs the same however many feeds there are.
         """
-        values = {feed.source_table: value(feed) for feed in self}
-        return constant(values, f"map<string,{data_type}>")[F.col("source_table")]
+        maps: list[dict] = [{} for _ in range(1 + len(self._by_table) // _FEEDS_PER_MAP)]
+        for feed in self:
+            maps[zlib.crc32(feed.source_table.encode()) % len(maps)][feed.source_table] = value(feed)
+        table = F.col("source_table")
+        chosen = (F.crc32(table) % len(maps)).cast("int") if len(maps) > 1 else 0
+        return constant(maps, f"array<map<string,{data_type}>>")[chosen][table]
 
 
 def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
@@ -145,8 +148,6 @@ def first_file(files: DataFrame) -> DataFrame:
 
 
 def _feed_list(text: str) -> list:
-    if len(text) > MAX_FILE_CHARACTERS:
-        raise InvalidFeeds([(WHOLE_FILE, "too_large")])
     try:
         # NaN and Infinity are not JSON, and `int` refuses them.
         entries = _member(json.loads(text, parse_constant=int), FEED_LIST)

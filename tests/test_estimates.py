@@ -109,7 +109,7 @@ def test_hot_keys(run, exact):
             assert count < 0.01 * total
 
 
-def test_the_forecast_ignores_a_spike_the_day_itself_and_what_follows(spark):
+def test_the_forecast_learns_from_all_earlier_days_but_ignores_a_spike(spark):
     sizes = {"2024-01-07": 2, "2024-01-08": 2, "2024-01-09": 9, "2024-01-10": 5, "2024-01-11": 7}
     rows = [capture(None, f"{day} 03:00:00") for day, size in sizes.items() for _ in range(size)]
     rows += [capture(None, "2020-01-01 03:00:00", 1), capture(None, "2024-01-10 03:00:00", 2)]
@@ -117,10 +117,9 @@ def test_the_forecast_ignores_a_spike_the_day_itself_and_what_follows(spark):
     assert_rows(
         forecast_day(hub_rows, date(2024, 1, 10)).drop("hub"),
         [
-            (partition, datetime(2024, 1, 10, hour), *((5, 2.0) if is_busy else (0, 0.0)))
-            for partition in (0, 1)
+            (partition, datetime(2024, 1, 10, hour), *(volumes if hour == 3 else (0, 0.0)))
+            for partition, volumes in enumerate([(5, 2.0), (0, 1.0)])
             for hour in range(24)
-            for is_busy in [(partition, hour) == (0, 3)]
         ],
     )
 
