@@ -12,12 +12,18 @@ are strings, so they are tokens too (`of_string`). Spark's variant type would ke
 but it refuses repeated keys, sorts the others and prints numbers differently.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The texts, and so the tokens, of the values other than null and "" that count as empty.
 EMPTY_VALUES = ("0", "0.0", "-0.0", "false", "[]", "{}")
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_LONG_DOUBLE = r"\d\.\d{12,}E-?\d+"
+_SURROGATE_PAIR = r"\\uD[89AB]\w\w\\uD[C-F]\w\w"
+
 
 def mark(json_text: Column) -> Column:
     """Put a space after every quote. Invalid UTF-8 stays invalid."""
@@ -39,6 +45,22 @@ def text(token: Column) -> Column:
     return F.substr(unspaced.cast("binary"), F.lit(2)).cast("string")
 
 
+def may_be_misprinted(texts: Column) -> Column:
+    """A cheap test, also on several joined texts, that is true wherever `exact_text` would differ."""
+    return texts.contains("\\uD") | (texts.contains("E") & texts.rlike(r"E(?<=\d{12}E)"))
+
+
+def exact_text(token: Column) -> Column:
+    """Like `text`, but costly, and without two flaws in how the JVM prints JSON.
+
+    It gives a few doubles more digits than they need, and inside objects and arrays it writes
+    characters beyond the basic plane as pairs of escapes.
+    """
+    numbers_mended = _rewrite(text(token), _LONG_DOUBLE, _STRING, _shortest_double)
+    mended = _rewrite(numbers_mended, _SURROGATE_PAIR, r"\\.", _character)
+    return F.when(token.startswith(" "), text(token)).otherwise(mended)
+
+
 def kind(token: Column) -> Column:
     """The JSON type: null, string, object, array, boolean or number."""
     return (
@@ -75,3 +97,24 @@ def same_value(left: Column, right: Column) -> Column:
 
 def _canonical(token: Column) -> Column:
     return F.to_json(F.try_parse_json(token))
+
+
+def _rewrite(value: Column, wanted: str, skipped: str, change: Callable[[Column], Column]) -> Column:
+    """Apply `change` to every match of `wanted` that does not begin inside a match of `skipped`."""
+    pieces = F.regexp_extract_all(value, F.lit(f"(?s){wanted}|{skipped}|."), 0)
+    changed = F.transform(
+        pieces, lambda piece: F.when(piece.rlike(rf"\A{wanted}"), change(piece)).otherwise(piece)
+    )
+    return F.array_join(changed, "")
+
+
+def _shortest_double(printed: Column) -> Column:
+    value = printed.cast("double")
+    formats = F.lit([f"%.{decimals}E" for decimals in range(1, 17)])
+    forms = F.transform(formats, lambda form: F.printf(form, value))
+    shortest = F.get(F.filter(forms, lambda form: form.cast("double") == value), 0)
+    return F.regexp_replace(shortest, r"E\+?(-?)0*", "E$1")
+
+
+def _character(escapes: Column) -> Column:
+    return F.decode(F.unhex(F.replace(escapes, F.lit("\\u"))), "UTF-16BE")

@@ -229,7 +229,7 @@ def _envelope_columns(images: tuple[str, ...], typed: bool) -> tuple[dict, dict]
     text = json_tokens.text if typed else lambda value: value
     parts = {
         "data": message["data"],
-        **{name: distinct_members(message[_IMAGE_KEYS[name]]) for name in images},
+        **{name: _image(message, _IMAGE_KEYS[name], typed) for name in images},
         **{name: text(message["headers"][key]) for key, name in HEADERS.items()},
     }
     has_token_keys = typed and "data" in images
@@ -237,6 +237,18 @@ def _envelope_columns(images: tuple[str, ...], typed: bool) -> tuple[dict, dict]
     return parts, {"schema_table": table, "source_table": F.lower(table)}
 
 
+def _image(message: Column, key: str, typed: bool) -> Column:
+    """One row image. If a text in it may be misprinted, it is read again with its types."""
+    members = distinct_members(message[key])
+    if typed:
+        return members
+    tokens = reread_typed(fields(message=fields(**{key: MEMBERS})))["message"][key]
+    named = F.transform_keys(bind(tokens, distinct_members), lambda name, _: json_tokens.text(name))
+    exact = F.transform_values(named, lambda _, token: json_tokens.exact_text(token))
+    in_doubt = json_tokens.may_be_misprinted(F.concat_ws(" ", F.map_values(message[key])))
+    return F.when(in_doubt, exact).otherwise(members)
+
+
 @built_once
 def _typed_images() -> Column:
     message = reread_typed(fields(message=fields(data=MEMBERS, beforeData=MEMBERS)))["message"]

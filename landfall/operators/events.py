@@ -24,7 +24,7 @@ STANDARD_COLUMNS = keys_by_column(STANDARD_KEYS)
 
 _LONGEST_EMPTY_VALUE = max(map(len, json_tokens.EMPTY_VALUES))
 
-# Stands for a text that is empty unless it was a string. No value that counts has this text.
+# Stands for a text that is right only if it was a string. No value that counts has this text.
 _IN_DOUBT = ""
 
 
@@ -105,7 +105,9 @@ def with_members(captures: DataFrame) -> DataFrame:
 
 
 def non_empty_text(token: Column) -> Column:
-    return F.when(~json_tokens.is_empty(token), json_tokens.text(token))
+    text = json_tokens.text(token)
+    mended = F.when(json_tokens.may_be_misprinted(token), json_tokens.exact_text(token))
+    return F.when(~json_tokens.is_empty(token), mended.otherwise(text))
 
 
 @built_once
@@ -122,8 +124,9 @@ def _unless_empty(text: Column) -> Column:
     # The text's first character is rarer than a quote, which makes the first search the fast one.
     is_quoted = body.contains(F.concat(text, quote)) & body.contains(F.concat(quote, text, quote))
     may_be_string = is_quoted | body.contains("\\u")
+    unless_misprinted = F.when(json_tokens.may_be_misprinted(text), _IN_DOUBT).otherwise(text)
     return (
-        F.when(F.octet_length(text) > _LONGEST_EMPTY_VALUE, text)
+        F.when(F.octet_length(text) > _LONGEST_EMPTY_VALUE, unless_misprinted)
         .when(text.isin(*json_tokens.EMPTY_VALUES), F.when(may_be_string, _IN_DOUBT))
         .when(text != "", text)
     )
