@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from landfall.functions.expressions import with_pinned
 from landfall.functions.times import folder_day
 from landfall.sinks.warehouse import Warehouse
-from landfall.sources.captures import body_bytes
+from landfall.sources.captures import MESSAGE_ID, body_bytes
+from landfall.storage import materialize
 
 _LAYOUT = ["hub", "slice_day"]
+_ROWS_PER_FILE = 500_000
+_MOST_FLOODS = 100_000
 
 
 def compact(captures: DataFrame, warehouse: Warehouse, table: str) -> DataFrame:
@@ -16,19 +19,50 @@ def compact(captures: DataFrame, warehouse: Warehouse, table: str) -> DataFrame:
 
     Pass whole days: each replaces that day in the table and leaves the other days alone.
     """
-    # Copies are equal in every column, and each task drops its own before the shuffle.
-    messages = captures.distinct().withColumn("slice_day", folder_day())
-    warehouse.create(table, messages.schema.toNullable(), _LAYOUT)
-    # Rebalancing gives a small day one file and splits a large one over many tasks.
-    warehouse.replace_partitions(table, messages.hint("rebalance", *_LAYOUT))
-
     files = with_pinned(captures.groupBy("hub", "capture_path").count(), slice_day=folder_day())
-    read = files.groupBy(_LAYOUT).agg(
-        F.count("*").alias("source_files"), F.sum("count").alias("source_rows")
+    read = materialize(
+        files.groupBy(_LAYOUT).agg(
+            F.count("*").alias("source_files"), F.sum("count").alias("source_rows")
+        )
     )
+    messages = each_message_once(captures, read)
+    warehouse.create(table, messages.schema.toNullable(), _LAYOUT)
+    warehouse.replace_partitions(table, messages)
     kept = (
         warehouse.read(table)
         .groupBy(_LAYOUT)
         .agg(F.count("*").alias("kept_rows"), F.sum(body_bytes()).alias("kept_bytes"))
     )
     return read.join(kept, _LAYOUT)
+
+
+def each_message_once(captures: DataFrame, days: DataFrame) -> DataFrame:
+    """The distinct rows with their `slice_day`, arranged as the files that they will fill.
+
+    Bodies are shuffled once. The `source_rows` of the stored `days` say how many files each needs,
+    a hash of the message id chooses among those, and copies are dropped where they meet.
+    """
+    # One row per hub and day, so the calendar bounds the broadcast.
+    sizes = F.broadcast(days.select(*_LAYOUT, "source_rows").toDF("of_hub", "of_day", "rows"))
+    files = F.ceil(F.col("rows") / _ROWS_PER_FILE)
+    all_rows = days.agg(F.sum("source_rows")).first()[0] or 0
+    return (
+        _without_floods(captures, all_rows)
+        .withColumn("slice_day", folder_day())
+        .join(sizes, F.expr("hub <=> of_hub AND slice_day <=> of_day"))
+        .withColumn("file", F.pmod(F.xxhash64(*MESSAGE_ID), files))
+        .repartition(*_LAYOUT, "file")
+        .dropDuplicates([*_LAYOUT, "file", *MESSAGE_ID])
+        .select(*captures.columns, "slice_day")
+    )
+
+
+def _without_floods(captures: DataFrame, all_rows: int) -> DataFrame:
+    """Thin out beforehand any message with so many copies that they would swamp its task."""
+    message = ["hub", *MESSAGE_ID]
+    limit = max(_ROWS_PER_FILE, all_rows // _MOST_FLOODS)
+    floods = materialize(captures.groupBy(message).count().where(F.col("count") > limit))
+    if floods.isEmpty():
+        return captures
+    flooding, others = (captures.join(F.broadcast(floods), message, how) for how in ("semi", "anti"))
+    return others.unionByName(flooding.distinct())

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.captures import health
+from landfall.captures.catch_up import catch_up_launches
 from landfall.captures.compaction import compact
 from landfall.captures.forecast import forecast_day
-from landfall.captures.requests import catch_up_launches, hourly_coverage, size_requests
+from landfall.captures.requests import hourly_coverage, size_requests
 from landfall.concurrency import run_together
 from landfall.dataset import CHANGE_HUB, WEB_HUB, Dataset
 from landfall.plans.slices import DEPTHS, TimeSlice, resolve_requests
@@ -96,6 +97,6 @@ def slice_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slice_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fewest further launches that would load every missed hour, and none twice."""
+    """The further launches that give each table the rows it lacks, and erase or double none."""
     data = Dataset(spark, data_dir)
-    return catch_up_launches(data.table("load_requests"), data.both_hubs)
+    return catch_up_launches(data.table("load_requests"), data.cdc, data.web, data.feeds())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.changes.load import ChangeLoader, read_targets
-from landfall.functions.times import day_of, enqueue_time
+from landfall.functions.times import day_of, enqueue_time, folder_time
 from landfall.storage import materialize
 
 
@@ -32,7 +32,8 @@ def audit_targets(loader: ChangeLoader, captures: DataFrame) -> DataFrame:
     """Compare the loader's targets with what daily loads of all `captures` would leave."""
     targets = loader.feeds.targets
     loaded = read_targets(loader.warehouse, targets)
-    with loader.parse(captures, depth="day") as parsed:
+    # No slice holds a row without a folder time, so no load can have missed it.
+    with loader.stage(captures.where(folder_time().isNotNull()), depth="day") as parsed:
         kept = (parsed.images(target, since=parsed.last_reload(target)) for target in targets)
         expected = reduce(DataFrame.unionByName, kept).select(loaded.columns)
         return materialize(compare_images(expected, loaded))

@@ -3,11 +3,12 @@
 import logging
 from collections.abc import Iterable, Iterator
 from contextlib import closing
-from itertools import starmap
+from typing import NamedTuple
 
 from pyspark.sql import Row
 
 from landfall.changes.load import ChangeLoader, LoadReport
+from landfall.concurrency import opened_ahead
 from landfall.errors import InvalidLaunch
 from landfall.plans.slices import Hub, TimeSlice
 from landfall.sources.captures import CaptureSource
@@ -15,21 +16,41 @@ from landfall.sources.captures import CaptureSource
 _log = logging.getLogger(__name__)
 
 
+class _Launch(NamedTuple):
+    request_id: int
+    loader: ChangeLoader
+    hub: Hub
+    slices: list[TimeSlice]
+
+
 def load_requests(
     loader: ChangeLoader, source: CaptureSource, requests: Iterable[Row]
 ) -> dict[int, LoadReport]:
-    """Load each valid request's slice, in order, and return the reports by request id."""
-    launches = dict(_valid_launches(requests))
-    with closing(loader.parse_each(starmap(source.read, launches.values()))) as slices:
-        return {request_id: loader.write(parsed) for request_id, parsed in zip(launches, slices)}
+    """Load each valid request's slice, in order, and return the reports by request id.
+
+    A request may also have a `last_slice_text`, and `targets` that are the only ones to write.
+    """
+    return dict(load_in_turn(loader, source, requests))
+
+
+def load_in_turn(
+    loader: ChangeLoader, source: CaptureSource, requests: Iterable[Row]
+) -> Iterator[tuple[int, LoadReport]]:
+    """Like `load_requests`, but a request is written only when its report is asked for."""
+    launches = list(_valid_launches(loader, requests))
+    parses = (each.loader.parse_slices(source, each.hub, each.slices) for each in launches)
+    with closing(opened_ahead(loader.warehouse.spark, parses)) as parsed_launches:
+        for launch, parsed in zip(launches, parsed_launches):
+            yield launch.request_id, launch.loader.write(parsed)
 
 
-def _valid_launches(requests: Iterable[Row]) -> Iterator[tuple[int, tuple[Hub, list[TimeSlice]]]]:
+def _valid_launches(loader: ChangeLoader, requests: Iterable[Row]) -> Iterator[_Launch]:
     for request in requests:
+        options = request.asDict()
+        last_text = options.get("last_slice_text") or request.slice_text
         try:
-            time_slice = TimeSlice.parse(request.slice_text, request.slice_depth)
+            slices = TimeSlice.parse_range(request.slice_text, last_text, request.slice_depth)
             hub = Hub(request.hub_namespace, request.hub_entity).lower()
+            yield _Launch(request.request_id, loader.only(options.get("targets")), hub, slices)
         except InvalidLaunch as error:
             _log.warning("request %s is skipped: %s", request.request_id, error)
-        else:
-            yield request.request_id, (hub, [time_slice])

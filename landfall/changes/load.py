@@ -8,19 +8,18 @@ replaced; any other is appended to. Loading a slice again therefore appends its
 
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.concurrency import opened_ahead, run_together
-from landfall.errors import ColumnMismatch, LoadError, MissingTable, RejectedRows
-from landfall.functions.expressions import built_once, no_rows
+from landfall.errors import ColumnMismatch, InvalidLaunch, LoadError, MissingTable, RejectedRows
+from landfall.functions.expressions import built_once, no_rows, quoted
+from landfall.functions.times import enqueue_time
 from landfall.operators.changes import (
     audit_values,
     from_table_layout,
@@ -34,8 +33,13 @@ from landfall.operators.changes import (
 from landfall.plans.feeds import AUDIT_COLUMNS, Feeds
 from landfall.plans.slices import Hub, TimeSlice, slice_folder
 from landfall.sinks.quarantine import CHANGE_QUARANTINE, QUARANTINE_COLUMNS
-from landfall.sinks.warehouse import Warehouse, text_schema
+from landfall.sinks.warehouse import SPARK_ERRORS, Warehouse, text_schema
 from landfall.sources.archive import CaptureArchive
+from landfall.sources.captures import CaptureSource
+from landfall.storage import Scratch
+
+# The table property that holds the day, as a folder, of the reload that a target last received.
+RELOAD_DAY = "landfall.reload_day"
 
 _FAILURES = {MissingTable: "missing_target", ColumnMismatch: "column_mismatch"}
 _ROWS_WORTH_A_FILE = 20_000
@@ -81,7 +85,7 @@ class TargetsFailed(LoadError):
 class ParsedChanges:
     """Capture rows that are parsed, routed and counted, ready to be written target by target."""
 
-    def __init__(self, outcomes: DataFrame):
+    def __init__(self, outcomes: DataFrame, skipped_rows: int = 0):
         self._outcomes = outcomes
         # One line per target and slice, however many rows were captured.
         tallies = (
@@ -93,10 +97,11 @@ class ParsedChanges:
                 F.count_if(~F.col("cancels")).alias("captured"),
                 F.count("reason").alias("rejected"),
                 F.bool_or(F.col("audit_msg_operation") == "REFRESH").alias("reloads"),
+                F.max("reload_day").alias("reload_day"),
             )
             .collect()
         )
-        self.captured_rows = sum(tally.captured for tally in tallies)
+        self.captured_rows = skipped_rows + sum(tally.captured for tally in tallies)
         self.rejected_rows = sum(tally.rejected for tally in tallies)
         self._tasks = 1 + max((tally.last_task for tally in tallies), default=0)
         self._tallies: dict[str, list[Row]] = defaultdict(list)
@@ -104,7 +109,12 @@ class ParsedChanges:
             self._tallies[tally.target_table].append(tally)
 
     def rejects(self) -> DataFrame:
-        return self._in_few_files(rejected_rows(self._outcomes), self.rejected_rows)
+        unrouted = self._outcomes.where("target_table IS NULL")
+        return self._in_few_files(rejected_rows(unrouted), self.rejected_rows)
+
+    def reload_day(self, target: str) -> str:
+        """The folder of the latest day on which the target receives a REFRESH row; else empty."""
+        return max((tally.reload_day or "" for tally in self._tallies[target]), default="")
 
     def last_reload(self, target: str) -> str | None:
         """The latest slice in which the target receives a REFRESH row."""
@@ -147,28 +157,53 @@ class ChangeLoader:
         self.strict = strict
         self.quarantine = quarantine
 
+    def only(self, targets: Sequence[str] | None) -> "ChangeLoader":
+        """A loader that leaves all other targets alone; for None, this one."""
+        if targets is None:
+            return self
+        if unknown := sorted(set(targets) - set(self.feeds.targets)):
+            raise InvalidLaunch("bad_target", f"no feed writes to {', '.join(unknown)}")
+        return ChangeLoader(self.feeds.into(*targets), self.warehouse, self.strict, self.quarantine)
+
     def load(self, captures: DataFrame, depth: str | None = None) -> LoadReport:
         """Load `captures` as one slice, or as the slices of `depth` would load one by one.
 
         Either way each target is written once.
         """
-        with self.parse(captures, depth) as parsed:
+        with self.stage(captures, depth) if depth else self.parse(captures) as parsed:
             return self.write(parsed)
 
     @contextmanager
     def parse(self, captures: DataFrame, depth: str | None = None) -> Iterator[ParsedChanges]:
-        """Parse once and keep the narrow result cached while the block writes it."""
-        images = with_images(route(open_envelopes(captures), self.feeds), self.feeds)
-        # A single slice gets a name of its own, or two loads of it would share one cache entry.
-        slice_name = slice_folder(depth) if depth else F.lit(uuid.uuid4().hex[-12:])
-        outcomes = images.select(slice_name.alias("slice"), *_outcome_columns())
+        """Parse a slice or batch once, and keep the narrow result cached during the block."""
         # Sorted, so that each target's write skips the cached batches of all others.
-        outcomes = outcomes.sortWithinPartitions("target_table")
+        outcomes = self._outcomes(captures, depth).sortWithinPartitions("target_table")
         try:
             yield ParsedChanges(outcomes.persist())
         finally:
             outcomes.unpersist()
 
+    @contextmanager
+    def stage(self, captures: DataFrame, depth: str) -> Iterator[ParsedChanges]:
+        """Like `parse`, for a range of slices that may be too much for the executors' own disks.
+
+        The result lies in shared storage, by target. Rows without a feed are only counted.
+        """
+        spark, skipped = self.warehouse.spark, Observation()
+        is_needed = F.expr("target_table IS NOT NULL OR reason IS NOT NULL")
+        outcomes = self._outcomes(captures, depth)
+        needed = outcomes.observe(skipped, F.count_if(~is_needed).alias("rows")).where(is_needed)
+        with Scratch(spark, "parsed") as folder:
+            needed.write.partitionBy("target_table").parquet(folder.path)
+            staged = spark.read.schema(outcomes.schema).parquet(folder.path)
+            yield ParsedChanges(staged, skipped.get["rows"])
+
+    def parse_slices(
+        self, source: CaptureSource, hub: Hub, slices: Sequence[TimeSlice]
+    ) -> AbstractContextManager[ParsedChanges]:
+        captures = source.read(hub, slices)
+        return self.stage(captures, slices[0].depth) if len(slices) > 1 else self.parse(captures)
+
     def parse_each(self, slices: Iterable[DataFrame]) -> Iterator[ParsedChanges]:
         """Parse the capture rows of one slice after another, a few ahead of the caller."""
         return opened_ahead(self.warehouse.spark, map(self.parse, slices))
@@ -194,12 +229,13 @@ class ChangeLoader:
             return TargetWrite(target, "no_rows")
         write = TargetWrite(target, "written", "append" if reload is None else "overwrite", count)
         try:
-            rows = to_table_layout(parsed.images(target, reload), self._cell_columns(target))
+            rows = self.table_rows(target, parsed.images(target, reload))
             if reload is None:
                 self.warehouse.append_by_position(target, self._unwritten(target, rows, redo))
             else:
                 self.warehouse.overwrite_by_position(target, rows)
-        except (LoadError, PySparkException, Py4JJavaError) as error:
+                self.warehouse.set_properties(target, {RELOAD_DAY: parsed.reload_day(target)})
+        except (LoadError, *SPARK_ERRORS) as error:
             return replace(write, status=_FAILURES.get(type(error), "failed"), error=str(error))
         return replace(write, rows_written=count)
 
@@ -208,15 +244,36 @@ class ChangeLoader:
             rejects = self._unwritten(self.quarantine, parsed.rejects(), redo)
             self.warehouse.append_by_name(self.quarantine, rejects)
 
-    def _cell_columns(self, target: str) -> list[str]:
-        columns = self.warehouse.schema(target).names[: -len(AUDIT_COLUMNS)]
-        check_width(self.feeds, target, columns)
-        return columns
+    def table_rows(self, target: str, images: DataFrame, *kept: str) -> DataFrame:
+        """Image rows and their `kept` columns, under the target's names and in its order."""
+        self.warehouse.require(target)
+        columns = image_columns(self.warehouse, target, *kept)
+        cell_columns = columns[: -len(AUDIT_COLUMNS)]
+        _check_width(self.feeds, target, cell_columns)
+        rows = to_table_layout(images, cell_columns, *kept).toDF(*columns, *kept)
+        listed = self.warehouse.schema(target).names
+        return rows if rows.columns == listed else rows.selectExpr(*map(quoted, listed))
+
+    def _outcomes(self, captures: DataFrame, depth: str | None) -> DataFrame:
+        images = with_images(route(open_envelopes(captures), self.feeds), self.feeds)
+        # A single slice gets a name of its own, or two loads of it would share one cache entry.
+        slice_name = slice_folder(depth) if depth else F.lit(uuid.uuid4().hex[-12:])
+        return images.select(slice_name.alias("slice"), *_outcome_columns())
 
     def _unwritten(self, table: str, rows: DataFrame, redo: bool) -> DataFrame:
+        """Only stored rows within the slice's sequence numbers and enqueue times are compared."""
         if not redo or not self.warehouse.exists(table):
             return rows
-        return self.warehouse.align(table, rows).exceptAll(self.warehouse.read(table))
+        rows, stored = self.warehouse.align(table, rows), self.warehouse.read(table)
+        if table == self.quarantine:
+            number, time = "sequence_number", "enqueued_time_utc"
+        else:
+            _, number, _, time, *_ = image_columns(self.warehouse, table)[-len(AUDIT_COLUMNS) :]
+        marks = [F.col(quoted(number)).try_cast("bigint"), F.unix_seconds(enqueue_time(quoted(time)))]
+        spans = rows.agg(*(F.array(F.min(mark), F.max(mark)) for mark in marks)).first()
+        for mark, (least, greatest) in zip(marks, spans):
+            stored = stored.where(mark.isNull() | mark.between(F.lit(least), F.lit(greatest)))
+        return rows.exceptAll(stored)
 
 
 def load_changes(
@@ -229,6 +286,7 @@ def load_changes(
     feed_file: str,
     *,
     last_slice_text: str | None = None,
+    targets: Sequence[str] | None = None,
     database: str | None = None,
     file_format: str = "avro",
     strict: bool = True,
@@ -236,16 +294,26 @@ def load_changes(
     """Run the change job for one slice of an archive, or for all up to `last_slice_text`.
 
     The arguments and the feed file are checked before any capture file is opened. The hub's name
-    is read in lower case.
+    is read in lower case. If `targets` are given, no others are written.
     """
     slices = TimeSlice.parse_range(slice_text, last_slice_text or slice_text, depth)
     hub = Hub(namespace, entity).lower()
     loader = ChangeLoader(Feeds.read(spark, feed_file), Warehouse(spark, database), strict)
-    captures = CaptureArchive(spark, archive_root, file_format).read(hub, slices)
-    return loader.load(captures, depth if len(slices) > 1 else None)
+    loader, archive = loader.only(targets), CaptureArchive(spark, archive_root, file_format)
+    with loader.parse_slices(archive, hub, slices) as parsed:
+        return loader.write(parsed)
+
+
+def image_columns(warehouse: Warehouse, target: str, *others: str) -> list[str]:
+    """A target's columns but the `others`, in the order of an image row: cells, then audit."""
+    names = [name for name in warehouse.schema(target).names if name not in others]
+    last = [name.lower() for name in names[-len(AUDIT_COLUMNS) :]]
+    if last == [name.lower() for name in AUDIT_COLUMNS]:
+        return names
+    return [name for name in warehouse.declared_columns(target) if name not in others]
 
 
-def check_width(feeds: Feeds, target: str, cell_columns: list[str]) -> None:
+def _check_width(feeds: Feeds, target: str, cell_columns: list[str]) -> None:
     """Cells fill a target by position, so each of its feeds must have as many as it has."""
     other_widths = {len(feed.columns) for feed in feeds.into(target)} - {len(cell_columns)}
     if other_widths:
@@ -262,7 +330,11 @@ def create_targets(warehouse: Warehouse, feeds: Feeds) -> None:
 def read_targets(warehouse: Warehouse, targets: Iterable[str], *dropped: str) -> DataFrame:
     """Everything that some targets hold, as image rows."""
     nothing = no_rows(warehouse.spark, text_schema(["key", *AUDIT_COLUMNS]).toDDL())
-    tables = [from_table_layout(warehouse.read(name).drop(*dropped), name) for name in targets]
+    tables = [
+        from_table_layout(warehouse.read(name).selectExpr(*map(quoted, columns)), name)
+        for name in targets
+        for columns in [image_columns(warehouse, name, *dropped)]
+    ]
     return reduce(DataFrame.unionByName, tables) if tables else from_table_layout(nothing, "")
 
 
@@ -274,6 +346,7 @@ def _outcome_columns() -> tuple[Column, ...]:
         F.when(is_accepted(), F.col("target_table")).alias("target_table"),
         F.col("cells"),
         F.col("cancels"),
+        F.when(F.col("operation") == "REFRESH", slice_folder("day")).alias("reload_day"),
         *audit_values(),
         *(F.when(is_rejected, F.col(name)).alias(name) for name in QUARANTINE_COLUMNS),
     )

@@ -3,7 +3,6 @@
 Whatever a query writes goes to a new database under `spark.checkpoint.dir`.
 """
 
-from collections import Counter
 from dataclasses import asdict
 from itertools import count
 
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from landfall.changes import columns, delivery, feed_files, reloads, routing, updates
 from landfall.changes.audit import audit_targets
-from landfall.changes.launches import load_requests
+from landfall.changes.launches import load_in_turn, load_requests
 from landfall.changes.load import (
     ChangeLoader,
     TargetsFailed,
@@ -46,7 +45,7 @@ from landfall.operators.changes import (
     route,
     to_table_layout,
 )
-from landfall.plans.feeds import Feeds, first_file
+from landfall.plans.feeds import Feeds, first_file, read_feed_files
 from landfall.plans.slices import TimeSlice
 from landfall.sinks.ledger import Ledger
 from landfall.sinks.quarantine import CHANGE_QUARANTINE, TRIAGE_COLUMNS
@@ -100,13 +99,11 @@ def cdc_requested_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out the change job's launch requests in order and report every write."""
     data = Dataset(spark, data_dir)
     loader = ChangeLoader(data.feeds(), data.warehouse(), strict=False)
-    held = read_targets(loader.warehouse, loader.feeds.targets).groupBy("target_table").count()
-    sizes, lines = Counter(dict(held.collect())), []
-    reports = load_requests(loader, CaptureTable(data.cdc), data.requests("cdc"))
-    for request_id, report in reports.items():
-        for write in report.written:
-            kept = sizes[write.target_table] if write.write_mode == "append" else 0
-            sizes[write.target_table] = size = kept + write.rows_written
+    lines = []
+    for request_id, report in load_in_turn(loader, CaptureTable(data.cdc), data.requests("cdc")):
+        tables = [loader.warehouse.read(write.target_table) for write in report.written]
+        sizes = run_together(spark, [table.count for table in tables])
+        for write, size in zip(report.written, sizes):
             lines.append({"request_id": request_id, "rows_after": size, **asdict(write)})
     return report_frame(
         spark,
@@ -302,8 +299,11 @@ def feed_config_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The target, column layout and business date of each entry of the first feed file."""
-    files = Dataset(spark, data_dir).table("feed_files")
+    """The target, column layout and business date of each entry of the first feed file.
+
+    The feed files are first laid out in a folder, as the job finds them.
+    """
+    files = read_feed_files(spark, Dataset(spark, data_dir).feed_folder())
     return feed_files.describe_feeds(first_file(files)).drop("file_name")
 
 

@@ -77,11 +77,8 @@ def replay_quarantine(
     repaired = materialize(repair_updates(warehouse.read(quarantine), captures, feed))
     warehouse.append_by_position(feed.target_table, to_table_layout(repaired, feed.columns))
     done = repaired.where("isDeleted = 'false'").select(*MESSAGE_ID, F.lit(True).alias("done"))
-
-    def unrepaired(rejects: DataFrame) -> DataFrame:
-        return lookup(rejects, done, MESSAGE_ID).where("done IS NULL").select(rejects.columns)
-
-    warehouse.rebuild(quarantine, unrepaired)
+    rejects = warehouse.read(quarantine)
+    warehouse.save(quarantine, lookup(rejects, done, MESSAGE_ID).where("done IS NULL").drop("done"))
 
 
 def _placeable(captures: DataFrame, feeds: Feeds) -> DataFrame:

@@ -5,15 +5,16 @@ import json
 import sys
 from collections.abc import Sequence
 from dataclasses import asdict
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from landfall.catalogue import QUERIES
 from landfall.changes.load import TargetsFailed, create_targets, load_changes
 from landfall.changes.resume import resume_changes
 from landfall.errors import LoadError
 from landfall.plans.feeds import Feeds
-from landfall.plans.slices import DEPTHS, Hub
+from landfall.plans.slices import DEPTHS, Hub, TimeSlice
 from landfall.plans.web_columns import NO_VALUE, STANDARD_KEYS
 from landfall.session import build_session
 from landfall.sinks.warehouse import Warehouse
@@ -23,13 +24,19 @@ from landfall.streaming.events import start_event_load
 from landfall.streaming.runs import StreamRun
 from landfall.web.load import EVENT_TABLE, load_events
 
+# How far the hub's clock may be ahead of this machine's.
+_CLOCK_SLACK = timedelta(days=1)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status: 1 if a load was refused or partly failed."""
     arguments = vars(_parser().parse_args(argv))
     name, command = arguments.pop("command_name"), arguments.pop("command")
+    spark = build_session(f"landfall {name}")
+    if command is not _query:
+        Warehouse(spark).warn_unless_lasting()
     try:
-        report = command(build_session(f"landfall {name}"), **arguments)
+        report = command(spark, **arguments)
     except LoadError as error:
         if isinstance(error, TargetsFailed):
             print(json.dumps(asdict(error.report)))
@@ -53,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
 
     changes = add("changes", load_changes, "load database changes", _slice, _archive, _feeds)
     changes.add_argument("--until", dest="last_slice_text", help="load all slices up to this one")
+    changes.add_argument("--targets", nargs="+", help="write only these")
 
     resume = add("resume", resume_changes, "load slices restartably", _slice, _archive, _feeds)
     resume.add_argument("--until", dest="last_slice_text", required=True, help="the last slice")
@@ -110,9 +118,13 @@ def _stream_changes(
 ) -> None:
     feeds = Feeds.read(spark, feed_file)
     hub = Hub(namespace, entity).lower()
-    captures = CaptureArchive(spark, archive_root, file_format).stream(hub)
-    run = StreamRun(checkpoint, interval)
-    start_change_load(captures, feeds, Warehouse(spark, database), run).awaitTermination()
+    archive, run = CaptureArchive(spark, archive_root, file_format), StreamRun(checkpoint, interval)
+
+    def history(day: TimeSlice) -> DataFrame:
+        return archive.read(hub, day.until(datetime.now(UTC) + _CLOCK_SLACK))
+
+    warehouse = Warehouse(spark, database)
+    start_change_load(archive.stream(hub), feeds, warehouse, run, history).awaitTermination()
 
 
 def _stream_events(

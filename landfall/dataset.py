@@ -21,6 +21,7 @@ from landfall.plans.feeds import AUDIT_COLUMNS, Feed, Feeds
 from landfall.plans.slices import Hub
 from landfall.sinks.warehouse import Warehouse, text_schema
 from landfall.sources.captures import CAPTURE_SCHEMA
+from landfall.storage import Scratch
 
 CHANGE_HUB = Hub("landing", "dbchanges")
 WEB_HUB = Hub("landing", "webevents")
@@ -114,6 +115,14 @@ class Dataset:
     def feed_file(self, name: str) -> DataFrame:
         return self.table("feed_files").where(F.col("file_name") == name)
 
+    def feed_folder(self) -> str:
+        """A new folder that holds every feed file under its name."""
+        folder = Scratch(self.spark, "feeds")
+        folder.create()
+        for name, text in self.table("feed_files").toLocalIterator():
+            folder.write(name, text or "")
+        return folder.path
+
     def feeds(self, name: str = ACTIVE_FILE) -> Feeds:
         return Feeds.parse(self.feed_file(name).first().file_text)
 

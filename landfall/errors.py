@@ -6,7 +6,7 @@ class LoadError(Exception):
 
 
 class InvalidLaunch(LoadError, ValueError):
-    """A launch argument is malformed: `code` is bad_slice, bad_depth or bad_location."""
+    """A launch argument is wrong: `code` is bad_slice, bad_depth, bad_location or bad_target."""
 
     def __init__(self, code: str, detail: str):
         super().__init__(f"{code}: {detail}")

@@ -55,9 +55,10 @@ class ClaimsByMonth:
         The index is updated last, so a merge that fails half way can simply be repeated.
         """
         has_changed = ~F.col("old_cells").eqNullSafe(F.col("new_cells"))
-        with Scratch(self._warehouse.spark, "claim_news") as folder:
+        spark = self._warehouse.spark
+        with Scratch(spark, "claims") as incoming, Scratch(spark, "claim_news") as folder:
             news, months = folder.hold_measuring(
-                self._news(images),
+                self._news(incoming.hold(last_rows(as_log(images)))),
                 left=F.collect_set(F.when(has_changed, self._month("old_cells"))),
                 entered=F.collect_set(F.when(has_changed, self._month("new_cells"))),
             )
@@ -75,15 +76,14 @@ class ClaimsByMonth:
         by_month = self.read().groupBy(_MONTH)
         return by_month.agg(F.count("*").alias("claim_count"), amount.alias("total_amount"))
 
-    def _news(self, images: DataFrame) -> DataFrame:
+    def _news(self, latest: DataFrame) -> DataFrame:
         """Each claim's last row if the index has no later one, with its state before and after."""
         state = F.when(F.col("is_live"), F.col("cells"))
-        known = self._index.read().select(
+        known = self._index.rows_for(latest).select(
             "row_key", position().alias("known"), state.alias("old_cells")
         )
         return (
-            last_rows(as_log(images))
-            .withColumn("new_cells", state)
+            latest.withColumn("new_cells", state)
             .join(known, "row_key", "left")
             .where(F.col("known").isNull() | (position() > F.col("known")))
             .drop("known")

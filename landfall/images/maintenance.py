@@ -12,17 +12,19 @@ from landfall.plans.feeds import AUDIT_COLUMNS, Feed
 from landfall.sinks.warehouse import Warehouse
 
 
-def count_copies(table: DataFrame) -> DataFrame:
-    """Each distinct row with the number of its `copies`."""
-    return table.groupBy(*map(quoted, table.columns)).agg(F.count("*").alias("copies"))
+def count_copies(table: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each row of `table` with the number of `copies` that an `earlier` version had of it."""
+    row = F.struct(*map(quoted, table.columns)).alias("row")
+    copies = earlier.groupBy(row).agg(F.count("*").alias("copies"))
+    return table.select(row).join(copies, "row", "left").select("row.*", "copies")
 
 
-def remove_copies(warehouse: Warehouse, table: str) -> str:
+def remove_copies(warehouse: Warehouse, table: str, keep_old: bool = True) -> str | None:
     """Keep one of each set of equal rows, as reruns of a slice leave them."""
-    return warehouse.rebuild(table, DataFrame.distinct)
+    return warehouse.rebuild(table, DataFrame.distinct, keep_old)
 
 
-def compact_log(warehouse: Warehouse, feed: Feed) -> str:
+def compact_log(warehouse: Warehouse, feed: Feed, keep_old: bool = True) -> str | None:
     """Drop a target's superseded rows, so that reading its current state no longer scans them.
 
     The last row of each key and business date stays, also if it is deleted, because it must go on
@@ -43,10 +45,10 @@ def compact_log(warehouse: Warehouse, feed: Feed) -> str:
         rows = to_table_layout(latest.unionByName(keyless), feed.columns)
         return warehouse.align(feed.target_table, rows)
 
-    return warehouse.rebuild(feed.target_table, compacted)
+    return warehouse.rebuild(feed.target_table, compacted, keep_old)
 
 
-def add_column(warehouse: Warehouse, table: str, column: str) -> str:
+def add_column(warehouse: Warehouse, table: str, column: str, keep_old: bool = True) -> str | None:
     """Give a target the column that its feed has gained; earlier rows did not have it.
 
     Targets are written by position, so it must stand before the audit columns, which
@@ -61,4 +63,4 @@ def add_column(warehouse: Warehouse, table: str, column: str) -> str:
         columns.insert(names.index(first_audit), F.lit(NOT_IN_SOURCE).alias(column))
         return rows.select(columns)
 
-    return warehouse.rebuild(table, widened)
+    return warehouse.rebuild(table, widened, keep_old)

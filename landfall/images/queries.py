@@ -42,7 +42,9 @@ def image_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     images = apply_changes(data.cdc, Feeds([POLICY]), "capture_path")
     # Spark moves each day's filter to the scan, so a merge parses its own day only.
     days = (day.rows_of(images) for day in captured_slices(data.cdc, "day"))
-    current.merge(data.earlier_images(POLICY.target_table), *days)
+    current.merge(data.earlier_images(POLICY.target_table))
+    current.last_rows.flush()
+    current.merge(*days)
     return current.read()
 
 
@@ -74,7 +76,7 @@ def image_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     warehouse.save(POLICY.target_table, Dataset(spark, data_dir).table(POLICY.target_table))
     unrepaired = maintenance.remove_copies(warehouse, POLICY.target_table)
-    return maintenance.count_copies(warehouse.read(unrepaired))
+    return maintenance.count_copies(warehouse.read(POLICY.target_table), warehouse.read(unrepaired))
 
 
 def image_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +84,7 @@ def image_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     warehouse.save(POLICY.target_table, data.table(POLICY.target_table))
     _append(warehouse, data.cdc, POLICY)
-    maintenance.compact_log(warehouse, POLICY)
+    maintenance.compact_log(warehouse, POLICY, keep_old=False)
     return warehouse.read(POLICY.target_table)
 
 
@@ -97,7 +99,7 @@ def image_add_column(
     warehouse.save(target, data.table(target))
     _append(warehouse, earlier, POLICY)
     for column in wider.columns[len(POLICY.columns) :]:
-        maintenance.add_column(warehouse, target, column.lower())
+        maintenance.add_column(warehouse, target, column.lower(), keep_old=False)
     _append(warehouse, later, wider)
     return warehouse.read(target)
 

@@ -55,17 +55,10 @@ class CurrentRows:
     A deleted key keeps its last row, so that an older change arriving late cannot revive it.
     """
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        table: str,
-        feed: Feed,
-        buckets: int | None = None,
-        kind: type[KeyedTable] = KeyedTable,
-    ):
+    def __init__(self, warehouse: Warehouse, table: str, feed: Feed):
         self.feed = feed
         order = ", ".join(f"{name} {data_type}" for name, data_type in LOG_ORDER.items())
-        self.last_rows = kind(warehouse, table, "row_key string", order, buckets)
+        self.last_rows = KeyedTable(warehouse, table, "row_key string", order)
 
     def merge(self, *images: DataFrame) -> None:
         """Take in sets of image rows in turn. Neither their order nor repeating one matters."""

@@ -11,7 +11,7 @@ _SALT = "_salt"
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows` to a `table` that has at most one row per key; `how` is left or inner.
+    """Join `rows` to a `table` that has one row per key, or only few; `how` is left or inner.
 
     A table within the session's broadcast limit is broadcast. Otherwise each row draws a salt
     from its content, and a table row is copied only to the salts that its key really has: rare

@@ -5,8 +5,10 @@ day, month or year is one folder in each hub partition.
 """
 
 import re
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,12 +52,10 @@ class TimeSlice:
     @classmethod
     def parse_range(cls, first_text: str, last_text: str, depth: str) -> list["TimeSlice"]:
         """The slices from the one that holds the first time to the one that holds the last."""
-        slices, last = [cls.parse(first_text, depth)], cls.parse(last_text, depth)
-        if last < slices[0]:
+        first, last = cls.parse(first_text, depth), cls.parse(last_text, depth)
+        if last < first:
             raise InvalidLaunch("bad_slice", f"{last_text!r} lies before {first_text!r}")
-        while slices[-1] < last:
-            slices.append(cls.holding(slices[-1].start + _LONGEST[depth], depth))
-        return slices
+        return first.until(last.start)
 
     @classmethod
     def holding(cls, time: datetime, depth: str | None) -> "TimeSlice":
@@ -65,6 +65,17 @@ class TimeSlice:
         fields = time.utctimetuple()[:kept] + (1, 1, 1, 0)[kept:]
         return cls(datetime(*fields, tzinfo=UTC), depth)
 
+    @property
+    def following(self) -> "TimeSlice":
+        return self.holding(self.start + _LONGEST[self.depth], self.depth)
+
+    def until(self, time: datetime) -> list["TimeSlice"]:
+        """This slice and the following ones, up to the one that holds `time`."""
+        slices, last = [self], self.holding(time, self.depth)
+        while slices[-1] < last:
+            slices.append(slices[-1].following)
+        return slices
+
     @property
     def folder(self) -> str:
         """The date levels that all files of the slice share, such as `2024/01/31`."""
@@ -89,15 +100,19 @@ class Hub:
         if not self.namespace or not self.entity:
             raise InvalidLaunch("bad_location", "a namespace and an entity are both needed")
 
+    @property
+    def name(self) -> str:
+        return f"{self.namespace}/{self.entity}"
+
     def lower(self) -> "Hub":
         return Hub(self.namespace.lower(), self.entity.lower())
 
     def folders(self, time_slice: TimeSlice) -> str:
-        """A glob for the slice's folder in every hub partition."""
-        return f"{self.namespace}/{self.entity}/*/{time_slice.folder}"
+        """A pattern for the slice's folder in every hub partition (see `matches_pattern`)."""
+        return f"{self.name}/*/{time_slice.folder}"
 
     def files(self, time_slice: TimeSlice) -> str:
-        """A glob for the slice's capture files."""
+        """A pattern for the slice's capture files."""
         open_levels = _TIME_LEVELS - DEPTHS.index(time_slice.depth) - 1
         return self.folders(time_slice) + "/*" * open_levels
 
@@ -121,6 +136,17 @@ def slice_starts(hour: Column) -> dict[str, Column]:
     return {**{depth: day_start(first) for depth, first in days.items()}, "hour": hour}
 
 
+def widest_slices(slices: Iterable[TimeSlice]) -> list[TimeSlice]:
+    """The same time in as few slices as possible: 24 hours become their day, and so on."""
+    merged = set(slices)
+    for wider, depth in reversed(list(pairwise(DEPTHS))):
+        for whole in {TimeSlice.holding(each.start, wider) for each in merged if each.depth == depth}:
+            parts = TimeSlice.holding(whole.start, depth).until(whole.following.start)[:-1]
+            if merged.issuperset(parts):
+                merged = merged.difference(parts) | {whole}
+    return sorted(merged)
+
+
 def resolve_requests(requests: DataFrame) -> DataFrame:
     """Check a table of launch requests, as `TimeSlice.parse` and `Hub` check a single one.
 
@@ -157,6 +183,11 @@ def resolve_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def spell_pattern(pattern: str, escape: Callable[[str], str], any_level: str) -> str:
+    """A pattern as a glob or regular expression. Only a level that is just `*` is a wildcard."""
+    return "/".join(any_level if level == "*" else escape(level) for level in pattern.split("/"))
+
+
 def matches_pattern(path: Column, pattern: Column) -> Column:
     """Whether a path matches a pattern in which a level `*` stands for any one level."""
     levels_agree = F.zip_with(

@@ -1,11 +1,14 @@
 """Which keys of a web event become columns, and under which names."""
 
 import re
+from collections import Counter
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.errors import ColumnMismatch
+
 # The keys that the standard event table holds, in column order. Dots are part of a key.
 STANDARD_KEYS = (
     "event_action",
@@ -75,9 +78,15 @@ def column_name(json_key: str) -> str:
 
 
 def keys_by_column(json_keys: Iterable[str]) -> dict[str, str]:
-    """Column name to key. Of keys with one name the last wins; the raw message beats them all."""
+    """Column name to key. Of keys with one name the last wins; the raw message beats them all.
+
+    Names that differ only in case raise `ColumnMismatch`, since no table can have both.
+    """
     columns = {column_name(json_key): json_key for json_key in json_keys}
     columns.pop(RAW_MESSAGE, None)
+    spellings = Counter(name.lower() for name in (*columns, RAW_MESSAGE))
+    if clashing := [key for name, key in columns.items() if spellings[name.lower()] > 1]:
+        raise ColumnMismatch(f"the columns of the keys {clashing} would differ only in case")
     return columns
 
 

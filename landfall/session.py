@@ -6,13 +6,15 @@ from contextlib import contextmanager
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# No result depends on these; they only make the jobs faster or their output easier to read.
+# No result depends on these.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The JVM does not compile longer methods, which wide projections would otherwise generate.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Runs over many slices repeat the same few hundred generated classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Without it, Spark refuses to write a partitioned table in Hive format.
+    "spark.hadoop.hive.exec.dynamic.partition.mode": "nonstrict",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -1,96 +1,99 @@
 """Tables with one row per key, kept up to date by merging changes into them."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landfall.concurrency import opened_ahead
-from landfall.functions.expressions import no_rows
 from landfall.sinks.warehouse import Warehouse
-from landfall.storage import Scratch
 
 _BUCKET = "key_bucket"
-_BUCKET_COUNT = "landfall.buckets"
+_BUCKET_COUNT = "landfall.bucket_count"
 
 
 class KeyedTable:
     """Holds, for each value of the `keys` columns, the row that is greatest in the `order` ones.
 
-    Both are given as DDL. Merging is a maximum, so changes may come twice or in any order. The
-    table is partitioned by a hash of the key, and a merge rewrites only the buckets that it
-    touches, one task each. Their number is fixed at creation, by default one per cluster core.
-    """
-
-    def __init__(
-        self, warehouse: Warehouse, name: str, keys: str, order: str, buckets: int | None = None
-    ):
-        self._warehouse, self._name = warehouse, name
-        self._keys, self._order = (StructType.fromDDL(ddl).names for ddl in (keys, order))
-        warehouse.create(name, StructType.fromDDL(f"{keys}, {order}, {_BUCKET} int"), [_BUCKET])
-        stored = warehouse.properties(name).get(_BUCKET_COUNT)
-        self._buckets = int(stored or buckets or warehouse.spark.sparkContext.defaultParallelism)
-        if not stored:
-            warehouse.set_properties(name, {_BUCKET_COUNT: str(self._buckets)})
-
-    def read(self) -> DataFrame:
-        return self._warehouse.read(self._name).drop(_BUCKET)
+    Both are given as DDL. Merging is a maximum, so changes may come twice or in any order.
 
-    def merge(self, *changes: DataFrame) -> None:
-        """Merge in each set of changes, one after another."""
-        for incoming, touched in opened_ahead(self._warehouse.spark, map(self._reduce, changes)):
-            if touched:
-                stored = self._warehouse.read(self._name).where(F.col(_BUCKET).isin(touched))
-                rivals = incoming.unionByName(stored).repartitionById(self._buckets, _BUCKET)
-                self._warehouse.replace_partitions(self._name, self._greatest(rivals, _BUCKET))
-
-    @contextmanager
-    def _reduce(self, changes: DataFrame) -> Iterator[tuple[DataFrame, list[int]]]:
-        """One stored row per key, however hot a key is, and the buckets in which they lie."""
-        bucket = F.pmod(F.xxhash64(*self._keys), F.lit(self._buckets)).cast("int")
-        with Scratch(self._warehouse.spark, "incoming") as folder:
-            incoming, found = folder.hold_measuring(
-                self._greatest(changes).withColumn(_BUCKET, bucket), buckets=F.collect_set(_BUCKET)
-            )
-            yield incoming, found["buckets"]
-
-    def _greatest(self, rows: DataFrame, *also_by: str) -> DataFrame:
-        greatest = F.max(F.struct(*self._order)).alias("row")
-        grouped = rows.groupBy(*also_by, *self._keys).agg(greatest)
-        return grouped.select(*self._keys, "row.*", *also_by)
-
-
-class BufferedKeyedTable(KeyedTable):
-    """A keyed table for a stream, whose many small merges would each touch every bucket.
-
-    Changes wait in `<name>_recent`, where `read` sees them at once, until they amount to a fair
-    share of the table. The cost of a merge is then, on average, in proportion to its own size.
+    A merge only appends to `<name>_recent`, where readers see it at once. When those changes
+    amount to a fair share of the table they are flushed into it, so the cost of a merge is, on
+    average, in proportion to its own size. The table lies in buckets by a hash of the `bucket_by`
+    columns, by default all keys. Their number doubles as it grows, and each is one task's work.
     """
 
-    flush_share = 0.25
+    bucket_bytes = 128 << 20
     flush_bytes = 64 << 20
+    flush_share = 0.25
+    # What a waiting file counts besides its size, since every reader has to open it.
+    file_bytes = 256 << 10
 
     def __init__(
-        self, warehouse: Warehouse, name: str, keys: str, order: str, buckets: int | None = None
+        self, warehouse: Warehouse, name: str, keys: str, order: str, bucket_by: Sequence[str] = ()
     ):
-        super().__init__(warehouse, name, keys, order, buckets)
-        self._recent = f"{name}_recent"
+        self._warehouse, self._name, self._recent = warehouse, name, f"{name}_recent"
+        self._keys, self._order = (StructType.fromDDL(ddl).names for ddl in (keys, order))
+        self._bucket_by = list(bucket_by or self._keys)
+        warehouse.create(name, StructType.fromDDL(f"{keys}, {order}, {_BUCKET} int"), [_BUCKET])
         warehouse.create(self._recent, StructType.fromDDL(f"{keys}, {order}"))
 
     def read(self) -> DataFrame:
-        return self._greatest(super().read().unionByName(self._warehouse.read(self._recent)))
+        settled, recent = self._settled().drop(_BUCKET), self._warehouse.read(self._recent)
+        return self._greatest(settled.unionByName(recent)) if recent.inputFiles() else settled
+
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with some stored rows in `bucket_by`. No other bucket is read."""
+        keys, buckets = wanted.select(*self._bucket_by).distinct(), self._bucket_count()
+        settled = self._settled().where(self._touched_by(keys, buckets)).drop(_BUCKET)
+        rows = settled.unionByName(self._warehouse.read(self._recent))
+        return self._greatest(rows.join(keys, self._bucket_by, "semi"))
 
     def merge(self, *changes: DataFrame) -> None:
+        """Merge in each set of changes, one after another."""
         for rows in changes:
             self._warehouse.append_by_name(self._recent, self._greatest(rows))
-        waiting, settled = map(self._warehouse.stored_bytes, (self._recent, self._name))
-        if waiting >= max(self.flush_bytes, self.flush_share * settled):
-            self.flush()
+            files = len(self._warehouse.read(self._recent).inputFiles())
+            waiting = self._warehouse.stored_bytes(self._recent) + files * self.file_bytes
+            if waiting < self.flush_bytes:
+                continue
+            if waiting >= self.flush_share * self._warehouse.stored_bytes(self._name):
+                self.flush()
 
     def flush(self) -> None:
-        """Merge the waiting changes into the buckets. Failing before they are cleared is safe."""
-        recent = self._warehouse.read(self._recent)
-        super().merge(recent)
-        self._warehouse.save(self._recent, no_rows(self._warehouse.spark, recent.schema.toDDL()))
+        """Move the waiting changes into the buckets. It may fail at any step and be repeated."""
+        warehouse, recent = self._warehouse, self._warehouse.read(self._recent)
+        size = warehouse.stored_bytes(self._name) + warehouse.stored_bytes(self._recent)
+        before, settled = self._bucket_count(), self._settled()
+        buckets = max(before, 1 << (size // self.bucket_bytes).bit_length())
+        if buckets == before:
+            settled = settled.where(self._touched_by(recent, buckets))
+        rivals = settled.drop(_BUCKET).unionByName(recent).withColumn(_BUCKET, self._bucket(buckets))
+        by_bucket = rivals.repartitionById(buckets, _BUCKET)
+        warehouse.replace_partitions(self._name, self._greatest(by_bucket, _BUCKET))
+        warehouse.set_properties(self._name, {_BUCKET_COUNT: str(buckets)})
+        outgrown = [each for each in warehouse.partitions(self._name) if int(each[_BUCKET]) < buckets]
+        warehouse.drop_partitions(self._name, outgrown)
+        warehouse.truncate(self._recent)
+
+    def _bucket_count(self) -> int:
+        return int(self._warehouse.properties(self._name).get(_BUCKET_COUNT, 1))
+
+    def _bucket(self, buckets: int) -> Column:
+        """Buckets are numbered from their count on, so a split never writes over its source."""
+        return (buckets + F.pmod(F.xxhash64(*self._bucket_by), F.lit(buckets))).cast("int")
+
+    def _settled(self) -> DataFrame:
+        buckets = self._bucket_count()
+        rows = self._warehouse.read(self._name)
+        return rows.where(F.col(_BUCKET).between(buckets, 2 * buckets - 1))
+
+    def _touched_by(self, rows: DataFrame, buckets: int) -> Column:
+        if buckets == 1:
+            return F.lit(True)
+        return F.col(_BUCKET).isin(rows.agg(F.collect_set(self._bucket(buckets))).first()[0])
+
+    def _greatest(self, rows: DataFrame, *also_by: str) -> DataFrame:
+        greatest = F.max(F.struct(*self._order)).alias("row")
+        grouped = rows.groupBy(*also_by, *self._keys).agg(greatest)
+        return grouped.select(*self._keys, "row.*", *also_by)

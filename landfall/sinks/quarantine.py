@@ -5,10 +5,6 @@ from pyspark.sql.types import StructType
 CHANGE_QUARANTINE = "cdc_quarantine"
 WEB_QUARANTINE = "web_quarantine"
 
-# Streams need tables of their own, which are partitioned by batch.
-CHANGE_STREAM_QUARANTINE = "cdc_stream_quarantine"
-WEB_STREAM_QUARANTINE = "web_stream_quarantine"
-
 QUARANTINE_SCHEMA = (
     StructType()
     .add("hub_partition", "long")

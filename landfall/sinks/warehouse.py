@@ -1,18 +1,33 @@
 """The catalog tables that the jobs write."""
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from landfall.errors import ColumnMismatch, LoadError, MissingTable
+from landfall.errors import ColumnMismatch, MissingTable
 from landfall.functions.expressions import quoted
 from landfall.storage import Folder, shared_root, unique_name
 
+# What a failed Spark job raises.
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
+
+# The catalog lists a table in lower case and its partition columns last; these keep the original.
+_SPELLING = "landfall.spelling"
+_COLUMN_ORDER = "landfall.column_order"
+
+_RUN_DIGITS = 12
+
+_log = logging.getLogger(__name__)
+
 
 class Warehouse:
     """Tables of one database. A name of the form `database.table` reaches into another."""
@@ -29,6 +44,26 @@ class Warehouse:
         spark.sql(f"CREATE DATABASE {database} LOCATION {location}")
         return cls(spark, database)
 
+    @property
+    def is_lasting(self) -> bool:
+        """Whether the catalog will still know its tables when this application has ended."""
+        return self.spark.conf.get("spark.sql.catalogImplementation") == "hive"
+
+    def warn_unless_lasting(self) -> None:
+        if not self.is_lasting:
+            _log.warning(
+                "the catalog is kept in memory and forgets its tables when this run ends; "
+                "set spark.sql.catalogImplementation=hive to keep them"
+            )
+
+    def require(self, table: str) -> None:
+        """Raise `MissingTable` unless there is a table of exactly this name, case included."""
+        name = table.rpartition(".")[2]
+        if not self.exists(table):
+            raise MissingTable(f"table {table} does not exist")
+        if name != name.lower() and name != self.properties(table).get(_SPELLING):
+            raise MissingTable(f"table {table} does not exist, only {name.lower()}")
+
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self._name(table))
 
@@ -42,11 +77,23 @@ class Warehouse:
         self.spark.catalog.refreshTable(self._name(table))
         return self.spark.table(self._name(table))
 
-    def create(self, table: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
+    def create(
+        self,
+        table: str,
+        schema: StructType,
+        partition_by: Sequence[str] = (),
+        hive_format: bool = False,
+    ) -> None:
         """Create an empty Parquet table unless it exists."""
-        statement = f"CREATE TABLE IF NOT EXISTS {self._name(table)} ({schema.toDDL()})"
+        source = "hive OPTIONS (fileFormat 'parquet')" if hive_format else "parquet"
         layout = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
-        self.spark.sql(f"{statement} USING parquet {layout}")
+        original = {_SPELLING: table.rpartition(".")[2]}
+        if partition_by and schema.names[-len(partition_by) :] != list(partition_by):
+            original[_COLUMN_ORDER] = json.dumps(schema.names)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self._name(table)} ({schema.toDDL()}) "
+            f"USING {source} {layout} TBLPROPERTIES ({_pairs(original, _literal)})"
+        )
 
     def align(self, table: str, rows: DataFrame) -> DataFrame:
         """`rows` with the table's names and types, by position. Unfit values become null."""
@@ -65,8 +112,19 @@ class Warehouse:
         self.align(table, rows).write.insertInto(self._name(table))
 
     def overwrite_by_position(self, table: str, rows: DataFrame) -> None:
-        """Replace all rows of an existing table, in all its partitions."""
-        self._overwrite(table, self.align(table, rows), "static")
+        """Replace all rows of an existing table, in all its partitions and of any format.
+
+        `rows` may come from the table itself. They are first written in full to a table like it,
+        so that whatever makes them fail leaves the old rows, and only then copied over.
+        """
+        rows, successor = self.align(table, rows), _sibling(table, "next")
+        self.spark.sql(f"CREATE TABLE {self._name(successor)} LIKE {self._name(table)}")
+        try:
+            rows.write.insertInto(self._name(successor))
+        except SPARK_ERRORS:
+            self.spark.sql(f"DROP TABLE {self._name(successor)}")
+            raise
+        self._copy_over(table, successor, partial(self._overwrite, table, "static"))
 
     def append_by_name(self, table: str, rows: DataFrame) -> None:
         """Append to a table with exactly these columns in any order, creating it if absent."""
@@ -75,16 +133,38 @@ class Warehouse:
 
     def save(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the whole content of a table, creating it if absent, and read it back."""
+        write = self.overwrite_by_position if self.exists(table) else self.append_by_position
         self.create(table, rows.schema.toNullable(), partition_by)
-        self._overwrite(table, self._by_name(table, rows), "static")
+        write(table, self._by_name(table, rows))
         return self.read(table).select(*map(quoted, rows.columns))
 
     def replace_partitions(self, table: str, rows: DataFrame) -> None:
         """Replace the partitions in which `rows` lie, and only those. Doing so twice is safe."""
-        self._overwrite(table, self._by_name(table, rows), "dynamic")
+        self._overwrite(table, "dynamic", self._by_name(table, rows))
+
+    def truncate(self, table: str) -> None:
+        self.spark.sql(f"TRUNCATE TABLE {self._name(table)}")
+
+    def write_aside(self, table: str, rows: DataFrame, path: str) -> None:
+        """Write to a new folder the very files that appending `rows` by name would add."""
+        rows, stand_in = self._by_name(table, rows), self._name(_sibling(table, "aside"))
+        self.spark.sql(f"CREATE TABLE {stand_in} LIKE {self._name(table)} LOCATION {_literal(path)}")
+        try:
+            rows.write.insertInto(stand_in)
+        finally:
+            self.spark.sql(f"DROP TABLE {stand_in}")
+
+    def folder(self, table: str) -> Folder:
+        return Folder(self.spark, unquote(self._describe(table)["location"]))
 
     def stored_bytes(self, table: str) -> int:
-        return Folder(self.spark, unquote(self._describe(table)["location"])).size()
+        return self.folder(table).size()
+
+    def declared_columns(self, table: str) -> list[str]:
+        """The columns in the order in which `create` got them; else in the catalog's."""
+        listed = self.schema(table).names
+        declared = json.loads(self.properties(table).get(_COLUMN_ORDER, "[]"))
+        return declared if sorted(declared) == sorted(listed) else listed
 
     def partition_columns(self, table: str) -> list[str]:
         return self._describe(table).get("partition_columns", [])
@@ -92,41 +172,72 @@ class Warehouse:
     def partitions(self, table: str) -> list[dict[str, str]]:
         """Each partition that the catalog knows, as its columns' values."""
         paths = self.spark.sql(f"SHOW PARTITIONS {self._name(table)}").collect()
-        return [dict(map(unquote, level.split("=")) for level in p.split("/")) for (p,) in paths]
+        return [partition_values(path) for (path,) in paths]
+
+    def add_partitions(self, table: str, partitions: Iterable[Mapping[str, str]]) -> None:
+        """Tell the catalog of partitions, each given by the values of all partition columns."""
+        if clauses := " ".join(map(_partition_clause, partitions)):
+            self.spark.sql(f"ALTER TABLE {self._name(table)} ADD IF NOT EXISTS {clauses}")
 
     def drop_partitions(self, table: str, partitions: Iterable[Mapping[str, str]]) -> None:
-        """Drop partitions, each given by the values of all partition columns."""
-        clauses = [
-            f"PARTITION ({', '.join(f'{quoted(k)} = {_literal(v)}' for k, v in values.items())})"
-            for values in partitions
-        ]
-        if clauses:
-            self.spark.sql(f"ALTER TABLE {self._name(table)} DROP IF EXISTS {', '.join(clauses)}")
+        if clauses := ", ".join(map(_partition_clause, partitions)):
+            self.spark.sql(f"ALTER TABLE {self._name(table)} DROP IF EXISTS {clauses}")
 
     def properties(self, table: str) -> dict[str, str]:
         return self._describe(table).get("table_properties", {})
 
     def set_properties(self, table: str, properties: Mapping[str, str]) -> None:
-        pairs = ", ".join(f"{_literal(k)} = {_literal(v)}" for k, v in properties.items())
-        self.spark.sql(f"ALTER TABLE {self._name(table)} SET TBLPROPERTIES ({pairs})")
+        if pairs := _pairs(properties, _literal):
+            self.spark.sql(f"ALTER TABLE {self._name(table)} SET TBLPROPERTIES ({pairs})")
 
-    def rebuild(self, table: str, change: Callable[[DataFrame], DataFrame]) -> str:
+    def rebuild(
+        self, table: str, change: Callable[[DataFrame], DataFrame], keep_old: bool = True
+    ) -> str | None:
         """Replace a table by `change(table)`, which may have other columns.
 
         The new, managed table is written in full before it takes the name, with the same format,
-        partitioning and properties. The old one stays under the returned name until it is dropped.
+        partitioning and properties. With `keep_old`, the old one stays under the returned name.
         """
-        layout = self._describe(table)
-        partition_by = layout.get("partition_columns")
-        run = uuid.uuid4().hex[:12]
-        successor, backup = f"{table}_next_{run}", f"{table}_before_{run}"
-        writer = change(self.read(table)).write
-        writer.saveAsTable(self._name(successor), layout["provider"], partitionBy=partition_by)
-        if layout.get("table_properties"):
-            self.set_properties(successor, layout["table_properties"])
-        for old, new in ((table, backup), (successor, table)):
+        layout, successor = self._describe(table), _sibling(table, "next")
+
+        def write(name: str, rows: DataFrame) -> None:
+            partition_by = layout.get("partition_columns")
+            rows.write.saveAsTable(self._name(name), layout["provider"], "overwrite", partition_by)
+            self.set_properties(name, layout.get("table_properties", {}))
+
+        write(successor, change(self.read(table)))
+        if keep_old:
+            return self._swap(table, successor)
+        self._copy_over(table, successor, partial(write, table))
+        return None
+
+    def recover(self, table: str) -> None:
+        """If the application died while `rebuild` replaced a table, give its successor the name."""
+        database, _, name = table.rpartition(".")
+        if not self.exists(table):
+            pattern = _literal(f"{name}_next_{'[0-9a-f]' * _RUN_DIGITS}")
+            found = self.spark.sql(f"SHOW TABLES IN {quoted(database or self.database)} {pattern}")
+            for successor in found.take(1):
+                self._swap(table, f"{successor.namespace}.{successor.tableName}")
+
+    def _copy_over(self, table: str, successor: str, copy: Callable[[DataFrame], None]) -> None:
+        """Should the copy fail, the table may lack rows, so its whole successor takes its place."""
+        try:
+            copy(self.read(successor))
+        except SPARK_ERRORS:
+            _log.exception("%s could not be overwritten and is replaced by a new table", table)
+            self._swap(table, successor)
+        else:
+            self.spark.sql(f"DROP TABLE {self._name(successor)}")
+
+    def _swap(self, table: str, successor: str) -> str:
+        backup, renamings = _sibling(table, "before"), [(successor, table)]
+        if self.exists(table):
+            self.set_properties(successor, self.properties(table))
+            renamings.insert(0, (table, backup))
+        for old, new in renamings:
             self.spark.sql(f"ALTER TABLE {self._name(old)} RENAME TO {self._name(new)}")
-            if partition_by:
+            if self.partition_columns(new):
                 self.spark.sql(f"REPAIR TABLE {self._name(new)} SYNC PARTITIONS")
         return backup
 
@@ -143,11 +254,13 @@ class Warehouse:
         check_names(table, wanted, rows.columns)
         return rows if rows.columns == wanted else rows.selectExpr(*map(quoted, wanted))
 
-    def _overwrite(self, table: str, rows: DataFrame, partition_mode: str) -> None:
+    def _overwrite(self, table: str, partition_mode: str, rows: DataFrame) -> None:
         """The mode is stated with the write, so the session's own setting plays no part."""
         layout = self._describe(table)
-        if layout.get("provider") == "hive" and layout.get("partition_columns"):
-            raise LoadError(f"{table} is a partitioned Hive table; those ignore the overwrite mode")
+        is_hive = layout.get("provider") == "hive"
+        if is_hive and layout.get("partition_columns") and partition_mode == "static":
+            # A table in Hive format ignores the mode and keeps the partitions that get no row.
+            self.drop_partitions(table, self.partitions(table))
         target = f"{self._name(table)} WITH (partitionOverwriteMode = '{partition_mode}')"
         rows.sparkSession.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=rows)
 
@@ -163,5 +276,22 @@ def text_schema(columns: Iterable[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in columns])
 
 
+def partition_values(path: str) -> dict[str, str]:
+    """The columns' values in a partition's path, such as `hub=cdc/slice_day=2024-01-31`."""
+    return dict(map(unquote, level.split("=")) for level in path.split("/"))
+
+
+def _sibling(table: str, role: str) -> str:
+    return f"{table}_{role}_{uuid.uuid4().hex[:_RUN_DIGITS]}"
+
+
+def _partition_clause(values: Mapping[str, str]) -> str:
+    return f"PARTITION ({_pairs(values, quoted)})"
+
+
+def _pairs(values: Mapping[str, str], spell_key: Callable[[str], str]) -> str:
+    return ", ".join(f"{spell_key(key)} = {_literal(value)}" for key, value in values.items())
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -2,17 +2,18 @@
 
 from collections.abc import Sequence
 from functools import partial
-from urllib.parse import unquote
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.concurrency import MAX_CONCURRENT_ACTIONS, run_together
+from landfall.concurrency import run_together
 from landfall.functions.expressions import no_rows
-from landfall.plans.slices import Hub, TimeSlice
+from landfall.plans.slices import Hub, TimeSlice, spell_pattern, widest_slices
+from landfall.sinks.publishing import publish_folders
 from landfall.sizing import is_small
 from landfall.sources.captures import CAPTURE_SCHEMA, hub_fields
-from landfall.storage import Folder, Scratch
+from landfall.storage import Folder, Scratch, literal_glob
 
 # The fields of a capture file that the jobs use; any others are not read.
 FILE_SCHEMA = "SequenceNumber bigint, Offset string, EnqueuedTimeUtc string, Body binary"
@@ -37,18 +38,26 @@ class CaptureArchive:
 
     def read(self, hub: Hub, slices: Sequence[TimeSlice]) -> DataFrame:
         """The capture rows of some slices. No folder of another slice is even listed."""
-        folders = [found for each in slices for found in self._root.find(hub.folders(each))]
+        globs = [_glob(hub.folders(each)) for each in widest_slices(slices)]
+        found = run_together(self._spark, [partial(self._root.find, glob) for glob in globs])
+        folders = list(chain.from_iterable(found))
         if not folders:
             return no_rows(self._spark, CAPTURE_SCHEMA)
         reader = self._spark.read.format(self._format).schema(FILE_SCHEMA)
-        paths = [self._root.child(folder) for folder in folders]
+        paths = [literal_glob(self._root.child(folder)) for folder in folders]
         return self._capture_rows(reader.load(paths, recursiveFileLookup=True))
 
-    def stream(self, hub: Hub, files_per_batch: int = 1000) -> DataFrame:
-        """The hub's capture rows as a stream that picks up new files, late ones included."""
+    def stream(
+        self, hub: Hub, files_per_batch: int = 1000, within: TimeSlice | None = None
+    ) -> DataFrame:
+        """The hub's capture rows as a stream that picks up new files, late ones included.
+
+        Spark lists all files for each batch and remembers those that it has seen. To bound both,
+        run one stream `within` each month or year.
+        """
         reader = self._spark.readStream.format(self._format).schema(FILE_SCHEMA)
         records = reader.load(
-            self._root.child(f"{hub.namespace}/{hub.entity}"),
+            _glob(self._root.child(hub.folders(within) if within else hub.name)),
             recursiveFileLookup=True,
             maxFilesPerTrigger=files_per_batch,
             # By default Spark ignores a file that is a week older than the newest one.
@@ -59,8 +68,8 @@ class CaptureArchive:
     def write(self, captures: DataFrame) -> None:
         """Store each capture row under its `capture_path`, for instance to restore an archive.
 
-        Spark can only write folders named `column=value`, so each is renamed afterwards. A path
-        that exists already is an error; one that would lead out of the archive is too.
+        Spark can only write folders named `column=value`, so the executors rename them
+        afterwards. A path that exists already is an error, as is one that leads out of the archive.
         """
         records = captures.select("capture_path", *hub_fields(), F.col("body").alias("Body"))
         if is_small(captures):
@@ -72,19 +81,15 @@ class CaptureArchive:
             records = records.hint("rebalance", "capture_path")
         with Scratch(self._spark, "_staging", parent=self._root.path) as staging:
             records.write.partitionBy("capture_path").format(self._format).save(staging.path)
-            folders = staging.find("capture_path=*")
-            shares = [folders[n::MAX_CONCURRENT_ACTIONS] for n in range(MAX_CONCURRENT_ACTIONS)]
-            run_together(self._spark, [partial(self._publish, staging, share) for share in shares])
-
-    def _publish(self, staging: Folder, folders: Sequence[str]) -> None:
-        for folder in folders:
-            self._root.receive(staging.child(folder), _capture_path(folder))
+            publish_folders(captures.select("capture_path"), staging, self._root)
 
     def _capture_rows(self, records: DataFrame) -> DataFrame:
         uri, address = F.col("_metadata.file_path"), self._root.address
         below_root = F.substr(uri, F.instr(uri, address) + len(address))
         file = F.substring_index(below_root, "/", _PATH_LEVELS)
-        return records.withColumn("file", file).select(
+        # The path is part of a URI, in which a plus sign is no space.
+        decoded = F.url_decode(F.replace(file, F.lit("+"), F.lit("%2B")))
+        return records.withColumn("file", decoded).select(
             F.col("SequenceNumber").alias("sequence_number"),
             F.split_part("file", F.lit("/"), F.lit(3)).try_cast("bigint").alias("hub_partition"),
             F.col("Offset").alias("byte_offset"),
@@ -95,8 +100,5 @@ class CaptureArchive:
         )
 
 
-def _capture_path(staged_folder: str) -> str:
-    path = unquote(staged_folder.removeprefix("capture_path="))
-    if ".." in path.split("/"):
-        raise ValueError(f"capture path {path!r} leads out of the archive")
-    return path
+def _glob(pattern: str) -> str:
+    return spell_pattern(pattern, literal_glob, "*")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.times import DAY, HOUR, enqueue_time, folder_time, period_number
-from landfall.plans.slices import Hub, TimeSlice
+from landfall.plans.slices import Hub, TimeSlice, spell_pattern, widest_slices
 from landfall.sizing import is_small, task_count
 
 CAPTURE_SCHEMA = (
@@ -38,7 +38,8 @@ class CaptureTable:
 
     def read(self, hub: Hub, slices: Sequence[TimeSlice]) -> DataFrame:
         path = F.col("capture_path")
-        patterns = [re.escape(hub.files(each)).replace(r"\*", "[^/]*") for each in slices]
+        slices = widest_slices(slices)
+        patterns = [spell_pattern(hub.files(each), re.escape, "[^/]*") for each in slices]
         # Parquet evaluates the first test itself and skips row groups that lack the slices.
         is_near = path.contains(commonprefix([each.folder for each in slices]))
         return self._captures.where(is_near & path.rlike(rf"\A(?:{'|'.join(patterns)})\z"))

@@ -1,7 +1,9 @@
 """Folders on the cluster's shared file system, and scratch space for intermediate results."""
 
+import re
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -32,7 +34,8 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """The sorted relative paths that match a glob; none if the folder does not exist."""
-        matches = self._file_system.globStatus(self._hadoop_path(self.child(pattern))) or []
+        glob = self._hadoop_path(f"{literal_glob(self.path)}/{pattern}")
+        matches = self._file_system.globStatus(glob) or []
         return sorted(match.getPath().toString()[len(self.path) + 1 :] for match in matches)
 
     def size(self) -> int:
@@ -43,7 +46,11 @@ class Folder:
         self._file_system.mkdirs(self._location)
 
     def touch(self, name: str) -> None:
-        self._file_system.create(self._hadoop_path(self.child(name))).close()
+        self.write(name, "")
+
+    def write(self, name: str, text: str) -> None:
+        with closing(self._file_system.create(self._hadoop_path(self.child(name)))) as file:
+            file.write(text.encode())
 
     def receive(self, source: str, name: str) -> None:
         """Move `source` to `name` inside this folder. Nothing is ever replaced."""
@@ -89,6 +96,11 @@ class Scratch(Folder):
         self.remove()
 
 
+def literal_glob(path: str) -> str:
+    """The glob that matches only this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def unique_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex}"
 

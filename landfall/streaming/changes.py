@@ -1,13 +1,15 @@
 """Streams on the change hub."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from landfall.changes.load import ChangeLoader, ParsedChanges, check_width
+from landfall.changes.load import RELOAD_DAY, ChangeLoader, ParsedChanges
 from landfall.concurrency import run_together
+from landfall.errors import ColumnMismatch
 from landfall.functions.expressions import with_pinned
 from landfall.functions.times import commit_time, enqueue_time, hour_start
 from landfall.images.state import CurrentRows
@@ -18,67 +20,86 @@ from landfall.operators.changes import (
     apply_changes,
     column_keys,
     read_changes,
-    to_table_layout,
 )
 from landfall.plans.feeds import AUDIT_COLUMNS, Feeds
+from landfall.plans.slices import TimeSlice
+from landfall.sinks.batches import BatchTable
+from landfall.sinks.journal import Journal
 from landfall.sinks.keyed import KeyedTable
-from landfall.sinks.quarantine import CHANGE_STREAM_QUARANTINE, QUARANTINE_SCHEMA
+from landfall.sinks.quarantine import QUARANTINE_SCHEMA
 from landfall.sinks.warehouse import Warehouse, text_schema
-from landfall.streaming.runs import BATCH, BatchTable, StreamRun
+from landfall.streaming.runs import StreamRun
 
 DAY = "slice_day"
 
-# The columns that a streamed target has after its audit columns.
-STREAM_COLUMNS = (DAY, BATCH)
-
 # Sorts before every real day, so that a reload erases rows without a folder time.
 _NO_DAY = "0000-00-00"
-_RELOAD_DAY = "landfall.reload_day"
+
+# Gives the capture rows of a day and of all later ones.
+History = Callable[[TimeSlice], DataFrame]
 
 
 class _StreamedTarget:
-    """A target that knows the day of each row, because files need not arrive in order.
+    """Files need not arrive in order, so a reload erases the days before its own and no others.
 
-    A reload erases the days before its own, whenever their rows come, and no others.
+    A target that is partitioned by day drops them. Any other does not know the days of its rows,
+    and keeps those that the `history` since the reload accounts for.
     """
 
-    def __init__(self, warehouse: Warehouse, feeds: Feeds, name: str):
-        self._warehouse, self._name = warehouse, name
-        layout = [*next(iter(feeds.into(name))).columns, *AUDIT_COLUMNS, DAY]
-        self._table = BatchTable(warehouse, name, text_schema(layout), [DAY])
-        self._columns = warehouse.schema(name).names[: -len(AUDIT_COLUMNS) - len(STREAM_COLUMNS)]
-        check_width(feeds, name, self._columns)
+    def __init__(self, loader: ChangeLoader, name: str, history: History | None):
+        self._loader, self._name, self._history = loader, name, history
+        self._warehouse, self._feeds = loader.warehouse, loader.feeds.into(name)
+        layout = text_schema([*next(iter(self._feeds)).columns, *AUDIT_COLUMNS, DAY])
+        self._table = BatchTable(self._warehouse, name, layout, [DAY])
+        self._is_by_day = self._table.partition_by == [DAY]
+        if not self._is_by_day and history is None:
+            raise ColumnMismatch(f"{name} is not partitioned by {DAY}, so its stream needs a history")
 
     def write(self, parsed: ParsedChanges, label: str) -> None:
-        warehouse, name = self._warehouse, self._name
-        if not parsed.count(name):
+        if not parsed.count(self._name):
             return
-        new_reload = parsed.last_reload(name)
-        reloads = [new_reload, warehouse.properties(name).get(_RELOAD_DAY)]
-        since = max(filter(None, reloads), default=None)
-        if parsed.count(name, since):
+        last_reload = self._warehouse.properties(self._name).get(RELOAD_DAY, "")
+        since = max(last_reload, parsed.reload_day(self._name))
+        if since > last_reload:
+            self._erase_before(since.replace("/", "-"))
+            self._warehouse.set_properties(self._name, {RELOAD_DAY: since})
+        if parsed.count(self._name, since):
             day = F.coalesce(F.translate("slice", "/", "-"), F.lit(_NO_DAY))
-            images = parsed.images(name, since).withColumn(DAY, day)
-            self._table.append(to_table_layout(images, self._columns, DAY), label)
-        if new_reload:
-            warehouse.set_properties(name, {_RELOAD_DAY: since})
-            erased = [p for p in warehouse.partitions(name) if p[DAY] < since.replace("/", "-")]
-            warehouse.drop_partitions(name, erased)
+            images = parsed.images(self._name, since or None).withColumn(DAY, day)
+            self._table.append(self._rows(images), label)
+
+    def _erase_before(self, day: str) -> None:
+        warehouse, name = self._warehouse, self._name
+        if self._is_by_day:
+            warehouse.drop_partitions(name, [p for p in warehouse.partitions(name) if p[DAY] < day])
+        else:
+            captures = self._history(TimeSlice.parse(f"{day} 00:00:00", "day"))
+            later = self._rows(apply_changes(captures, self._feeds))
+            warehouse.overwrite_by_position(name, warehouse.read(name).intersectAll(later))
+
+    def _rows(self, images: DataFrame) -> DataFrame:
+        rows = self._loader.table_rows(self._name, images, *([DAY] if self._is_by_day else []))
+        return self._warehouse.align(self._name, rows)
 
 
 def start_change_load(
-    captures: DataFrame, feeds: Feeds, warehouse: Warehouse, run: StreamRun
+    captures: DataFrame,
+    feeds: Feeds,
+    warehouse: Warehouse,
+    run: StreamRun,
+    history: History | None = None,
 ) -> StreamingQuery:
     """Run the change job on a stream, exactly once. Rejected rows go to the quarantine.
 
-    Missing targets are created; they have the `STREAM_COLUMNS` as partitions.
+    Missing targets are created with an extra partition column, `slice_day`. Given a `history`, the
+    stream also takes over the ordinary targets of slice loads. It skips the files in their journal.
     """
-    loader = ChangeLoader(feeds, warehouse, strict=False)
-    targets = [_StreamedTarget(warehouse, feeds, name) for name in feeds.targets]
-    quarantine = BatchTable(warehouse, CHANGE_STREAM_QUARANTINE, QUARANTINE_SCHEMA)
+    loader, journal = ChangeLoader(feeds, warehouse, strict=False), Journal(warehouse)
+    targets = [_StreamedTarget(loader, name, history) for name in feeds.targets]
+    quarantine = BatchTable(warehouse, loader.quarantine, QUARANTINE_SCHEMA)
 
     def write(batch: DataFrame, label: str) -> None:
-        with loader.parse(batch, depth="day") as parsed:
+        with loader.parse(journal.unlisted(batch), depth="day") as parsed:
             writes = [partial(target.write, parsed, label) for target in targets]
             if parsed.rejected_rows:
                 writes.append(partial(quarantine.append, parsed.rejects(), label))
@@ -96,8 +117,7 @@ def start_upsert(captures: DataFrame, current: CurrentRows, run: StreamRun) -> S
 def hourly_count_table(warehouse: Warehouse, name: str) -> KeyedTable:
     """The table of `start_hourly_counts`. Counts only grow, so the greatest is the latest."""
     keys = "window_start timestamp, source_table string, operation string"
-    # It has a few rows per hour, whatever the traffic.
-    return KeyedTable(warehouse, name, keys, "row_count bigint", buckets=4)
+    return KeyedTable(warehouse, name, keys, "row_count bigint")
 
 
 def start_hourly_counts(captures: DataFrame, counts: KeyedTable, run: StreamRun) -> StreamingQuery:

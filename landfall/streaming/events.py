@@ -1,22 +1,29 @@
 """Streams on the web hub."""
 
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from landfall.concurrency import run_together
 from landfall.functions.expressions import with_pinned
 from landfall.functions.times import MINUTE, enqueue_time, period_number
-from landfall.operators.events import flatten, known, read_events, unreadable_rows
+from landfall.operators.events import (
+    event_rows,
+    flatten,
+    is_readable,
+    known,
+    read_events,
+    unreadable_rows,
+    with_texts,
+)
 from landfall.plans.web_columns import NO_VALUE, RAW_MESSAGE, STANDARD_KEYS, keys_by_column
-from landfall.sinks.keyed import BufferedKeyedTable
-from landfall.sinks.quarantine import QUARANTINE_SCHEMA, WEB_STREAM_QUARANTINE
+from landfall.sinks.batches import BatchTable
+from landfall.sinks.keyed import KeyedTable
+from landfall.sinks.quarantine import QUARANTINE_SCHEMA, WEB_QUARANTINE
 from landfall.sinks.warehouse import Warehouse, text_schema
 from landfall.sources.captures import MESSAGE_ID
-from landfall.streaming.runs import BatchTable, StreamRun, first_sightings
+from landfall.streaming.runs import StreamRun, first_sightings
 
 # A longer pause ends a visit.
 IDLE_SECONDS = 30 * MINUTE
@@ -30,14 +37,20 @@ def start_event_load(
     json_keys: Sequence[str] = STANDARD_KEYS,
     fill: str | None = NO_VALUE,
 ) -> StreamingQuery:
-    """Run the web job on a stream, exactly once. Unreadable rows go to the quarantine."""
-    events = BatchTable(warehouse, table, text_schema([*keys_by_column(json_keys), RAW_MESSAGE]))
-    quarantine = BatchTable(warehouse, WEB_STREAM_QUARANTINE, QUARANTINE_SCHEMA)
+    """Run the web job on a stream, exactly once. Unreadable rows go to the quarantine.
+
+    They are counted while the events are written, so a batch without any is parsed only once.
+    """
+    columns = keys_by_column(json_keys)
+    events = BatchTable(warehouse, table, text_schema([*columns, RAW_MESSAGE]))
+    quarantine = BatchTable(warehouse, WEB_QUARANTINE, QUARANTINE_SCHEMA)
 
     def write(batch: DataFrame, label: str) -> None:
-        rejects = unreadable_rows(batch).hint("rebalance")
-        writes = [(events, flatten(batch, json_keys, fill)), (quarantine, rejects)]
-        run_together(warehouse.spark, [partial(sink.append, rows, label) for sink, rows in writes])
+        counts, unreadable = Observation(), F.count_if(~is_readable()).alias("unreadable")
+        parsed = with_texts(batch, columns.values()).observe(counts, unreadable)
+        is_counted = events.append(event_rows(parsed, columns, fill), label)
+        if not is_counted or counts.get["unreadable"]:
+            quarantine.append(unreadable_rows(batch).hint("rebalance"), label)
 
     return run.start(captures, write)
 
@@ -69,13 +82,12 @@ class Visits:
     and the busiest visitor has no more spans than the calendar has half hours.
     """
 
-    def __init__(self, warehouse: Warehouse, table: str, buckets: int | None = None):
-        self._spans = BufferedKeyedTable(
+    def __init__(self, warehouse: Warehouse, table: str):
+        self._spans = KeyedTable(
             warehouse,
             table,
             keys="ut_visitor_id string, period bigint",
             order="event_count bigint, started_at timestamp, ended_at timestamp",
-            buckets=buckets,
         )
 
     def start(self, captures: DataFrame, run: StreamRun) -> StreamingQuery:

@@ -1,23 +1,29 @@
 """A stream on both hubs: member updates that follow the member's own web activity."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.functions.cells import cell
 from landfall.functions.expressions import with_pinned
-from landfall.functions.times import MINUTE, commit_time, enqueue_time, period_number
+from landfall.functions.times import DAY, MINUTE, commit_time, enqueue_time, period_number
 from landfall.operators.changes import DATA_ONLY, read_changes
 from landfall.operators.events import known, read_events
+from landfall.operators.joins import lookup
 from landfall.plans.feeds import Feed
+from landfall.sinks.batches import BatchTable
 from landfall.sinks.warehouse import Warehouse
 from landfall.sources.captures import MESSAGE_ID
-from landfall.streaming.runs import BatchTable, StreamRun, first_sightings
+from landfall.storage import Scratch
+from landfall.streaming.runs import StreamRun
 
 LOOK_BACK_SECONDS = 30 * MINUTE
 
-_UPDATE_ID = ("cdc_partition", "cdc_sequence")
-_EVENT_ID = ("web_partition", "web_sequence")
+_PERIODS_PER_DAY = DAY // LOOK_BACK_SECONDS
+_UPDATE = ("cdc_partition", "cdc_sequence", "member_id", "commit_time")
+_EVENT = ("web_partition", "web_sequence", "event_time", "page_name")
 
 
 def start_update_matching(
@@ -27,49 +33,74 @@ def start_update_matching(
     warehouse: Warehouse,
     table: str,
     run: StreamRun,
-    salts: int = 4,
 ) -> StreamingQuery:
     """Append each pair of a member update and that member's event in the half hour before it.
 
-    The join is on the member and the half hour, so an update meets only events near its time,
-    and on one of `salts` shares of those, so that a very busy member is spread over tasks.
+    No pair may be lost for lateness, so nothing can be forgotten. The stream therefore keeps no
+    state but the table `<table>_seen`, which holds each message once, by day. A batch reads only
+    the half hours of it that lie around its own messages.
     """
-    updates = _updates(change_captures, member)
-    period = period_number("commit_time", LOOK_BACK_SECONDS)
-    updates = updates.withColumn("period", F.explode(F.array(period - 1, period)))
-    updates = updates.withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    events = _events(web_captures).withColumns(
-        {
-            "period": period_number("event_time", LOOK_BACK_SECONDS),
-            "salt": F.pmod(F.hash(*_EVENT_ID), F.lit(salts)),
-        }
+    messages = (
+        _updates(change_captures, member)
+        .unionByName(_events(web_captures), allowMissingColumns=True)
+        .dropna(subset=["member_hash", "time"])
+        .withColumn("period", period_number("time", LOOK_BACK_SECONDS))
+        .withColumn("day", period_number("time", DAY))
+    )
+    memory = f"{table}_seen"
+    seen = BatchTable(warehouse, memory, messages.schema, ["day"])
+    pairs = BatchTable(warehouse, table, _pairs(*[warehouse.read(memory)] * 2).schema)
+
+    def write(batch: DataFrame, label: str) -> None:
+        new_folder = partial(Scratch, warehouse.spark, "messages")
+        with new_folder() as whole_batch, new_folder() as news:
+            arrived, found = whole_batch.hold_measuring(batch.distinct(), at=F.collect_set("period"))
+            near = {period + step for period in found["at"] for step in (-1, 0, 1)}
+            days = {period // _PERIODS_PER_DAY for period in near}
+            old = warehouse.read(memory).where(F.col("day").isin(days) & F.col("period").isin(near))
+            new = news.hold(arrived.join(old, ["is_update", *MESSAGE_ID], "anti"))
+            # Pairs first: once its messages are in the memory, a repeated batch finds none new.
+            pairs.append(_pairs(new, old.unionByName(new)).union(_pairs(old, new)), label)
+            seen.append(new, label)
+
+    return run.start(messages, write)
+
+
+def _pairs(update_side: DataFrame, event_side: DataFrame) -> DataFrame:
+    """Join on the member and the half hour, so that an update meets only events near its time."""
+    periods = F.explode(F.array(F.col("period") - 1, "period"))
+    updates = update_side.where("is_update").select(
+        "member_hash", periods, *MESSAGE_ID, "member_id", "time"
+    )
+    events = event_side.where("NOT is_update").select(
+        "member_hash", "period", *MESSAGE_ID, "time", "page_name"
     )
+    keys = ["member_hash", "period"]
     delay_ms = F.unix_millis("commit_time") - F.unix_millis("event_time")
-    pairs = (
-        updates.join(events, ["member_hash", "period", "salt"])
+    return (
+        lookup(events.toDF(*keys, *_EVENT), updates.toDF(*keys, *_UPDATE), keys, "inner")
         .where(delay_ms.between(0, LOOK_BACK_SECONDS * 1000))
-        .select(*_UPDATE_ID, *_EVENT_ID, "member_id", "commit_time", "event_time", "page_name")
+        .select(*_UPDATE[:2], *_EVENT[:2], *_UPDATE[2:], *_EVENT[2:])
     )
-    return run.start(pairs, BatchTable(warehouse, table, pairs.schema).append)
 
 
 def _updates(captures: DataFrame, member: Feed) -> DataFrame:
     changes = read_changes(captures, [member.source_table], "UPDATE", DATA_ONLY)
-    updates = with_pinned(changes, commit_time=commit_time()).select(
-        *(F.col(old).alias(new) for old, new in zip(MESSAGE_ID, _UPDATE_ID)),
+    return with_pinned(changes, time=commit_time()).select(
+        F.lit(True).alias("is_update"),
+        *MESSAGE_ID,
         cell(F.col("data"), "MEMBER_HASH").alias("member_hash"),
+        "time",
         cell(F.col("data"), "MEMBER_ID").alias("member_id"),
-        "commit_time",
     )
-    return first_sightings(updates.dropna(subset=["member_hash", "commit_time"]), _UPDATE_ID)
 
 
 def _events(captures: DataFrame) -> DataFrame:
     flat = read_events(captures, "member_id_hash", "page_name")
-    events = with_pinned(flat, event_time=enqueue_time()).select(
-        *(F.col(old).alias(new) for old, new in zip(MESSAGE_ID, _EVENT_ID)),
+    return with_pinned(flat, time=enqueue_time()).select(
+        F.lit(False).alias("is_update"),
+        *MESSAGE_ID,
         known("member_id_hash").alias("member_hash"),
-        "event_time",
+        "time",
         "page_name",
     )
-    return first_sightings(events.dropna(subset=["member_hash", "event_time"]), _EVENT_ID)

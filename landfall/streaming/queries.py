@@ -12,12 +12,10 @@ from landfall.changes.load import read_targets
 from landfall.dataset import MEMBER, Dataset
 from landfall.images.state import CurrentRows
 from landfall.plans.web_columns import RAW_MESSAGE, keys_by_column
-from landfall.sinks.keyed import BufferedKeyedTable
 from landfall.sinks.warehouse import Warehouse
 from landfall.streaming import changes, events
 from landfall.streaming.members import start_update_matching
 from landfall.streaming.replay import replay
-from landfall.streaming.runs import BATCH
 from landfall.web.load import EVENT_TABLE
 
 
@@ -25,15 +23,15 @@ def stream_cdc_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the change job continuously, and return every row of every target."""
     data = Dataset(spark, data_dir)
     feeds = data.feeds()
-    warehouse = data.warehouse(earlier_rows=False, partition_by=changes.STREAM_COLUMNS)
+    warehouse = data.warehouse(earlier_rows=False, partition_by=[changes.DAY])
     replay(partial(changes.start_change_load, feeds=feeds, warehouse=warehouse), data.cdc)
-    return read_targets(warehouse, feeds.targets, *changes.STREAM_COLUMNS)
+    return read_targets(warehouse, feeds.targets, changes.DAY)
 
 
 def stream_member_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the table of current members up to date from the change stream."""
     data = Dataset(spark, data_dir)
-    members = CurrentRows(Warehouse.scratch(spark), "members", MEMBER, kind=BufferedKeyedTable)
+    members = CurrentRows(Warehouse.scratch(spark), "members", MEMBER)
     members.merge(data.earlier_images(MEMBER.target_table))
     replay(partial(changes.start_upsert, current=members), data.cdc)
     members.last_rows.flush()
@@ -63,7 +61,7 @@ def stream_web_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     start = partial(events.start_event_load, warehouse=warehouse, table=EVENT_TABLE)
     replay(start, Dataset(spark, data_dir).web)
-    return warehouse.read(EVENT_TABLE).drop(BATCH)
+    return warehouse.read(EVENT_TABLE)
 
 
 def stream_web_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,4 +87,4 @@ def stream_member_change_join(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse, table = Dataset(spark, data_dir), Warehouse.scratch(spark), "update_events"
     start = partial(start_update_matching, member=MEMBER, warehouse=warehouse, table=table)
     replay(start, data.cdc, data.web)
-    return warehouse.read(table).drop(BATCH)
+    return warehouse.read(table)

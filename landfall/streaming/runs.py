@@ -1,19 +1,15 @@
-"""What all streams share: how they start, and how they stay exact when a batch is repeated."""
+"""What all streams share: how they start, label their batches and drop repeated rows."""
 
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from landfall.errors import ColumnMismatch
 from landfall.session import session_settings
-from landfall.sinks.warehouse import Warehouse
-
-BATCH = "stream_batch"
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
@@ -36,7 +32,7 @@ class StreamRun:
     state_partitions: int | None = None
 
     def start(
-        self, stream: DataFrame, write: Callable[[DataFrame, str], None], mode: str = "append"
+        self, stream: DataFrame, write: Callable[[DataFrame, str], object], mode: str = "append"
     ) -> StreamingQuery:
         """Call `write` with each batch and a label that is the same only for a retry of it."""
         spark = stream.sparkSession
@@ -59,29 +55,17 @@ class StreamRun:
         return settings
 
 
-class BatchTable:
-    """A table that a stream appends to exactly once: each batch replaces its own partition."""
-
-    def __init__(
-        self, warehouse: Warehouse, name: str, schema: StructType, partition_by: Sequence[str] = ()
-    ):
-        self._warehouse, self._name, self._partition_by = warehouse, name, partition_by
-        layout = [*partition_by, BATCH]
-        warehouse.create(name, schema.toNullable().add(BATCH, "string"), layout)
-        if warehouse.partition_columns(name) != layout:
-            raise ColumnMismatch(f"a stream needs table {name} to be partitioned by {layout}")
-
-    def append(self, rows: DataFrame, label: str) -> None:
-        if self._partition_by:
-            rows = rows.hint("rebalance", *self._partition_by)
-        self._warehouse.replace_partitions(self._name, rows.withColumn(BATCH, F.lit(label)))
-
-
 def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Let one row through for each value of `keys`, however late its copies come.
 
     Stateful deduplication has no step before its shuffle, so all copies of a row would meet in
-    one task. A first pass per input task thins them out to at most one from each.
+    one task. Each Arrow batch is therefore thinned to its distinct keys first, which needs no state.
     """
-    per_task = stream.withColumn("_task", F.spark_partition_id()).dropDuplicates([*keys, "_task"])
-    return per_task.drop("_task").dropDuplicates(list(keys))
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("#", [np.arange(len(batch))])
+            firsts = numbered.group_by(list(keys), use_threads=False).aggregate([("#", "min")])
+            yield batch.take(firsts["#_min"].to_numpy())
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(keys))

@@ -3,9 +3,14 @@
 The fill value is a string, so once it is filled in, a single missing value makes a whole column
 a string column; `daily_types` shows how often that happens. A typed load therefore infers from
 the values that are there, fills the string columns only, and leaves the others' gaps null.
+
+No value may change for the sake of a type. A column that no type holds exactly keeps JSON text.
 """
 
-from collections.abc import Sequence
+import json
+import re
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +27,8 @@ from pyspark.sql.types import (
 from landfall.functions import json_tokens
 from landfall.functions.expressions import constant, quoted, with_pinned
 from landfall.functions.times import folder_day
-from landfall.operators.events import STANDARD_COLUMNS, non_empty_text, with_tokens
+from landfall.operators.events import STANDARD_COLUMNS, non_empty_text, with_texts, with_tokens
+from landfall.plans.web_columns import RAW_MESSAGE
 from landfall.sinks.warehouse import Warehouse
 from landfall.storage import Scratch
 
@@ -31,6 +37,33 @@ from landfall.storage import Scratch
 _TYPE_BITS = {"bigint": 1, "double": 3, "boolean": 4, "array": 8, "struct": 16, "string": 32}
 _NESTED = (ArrayType, StructType)
 
+# An integer that a double may not hold exactly.
+_LONG_INTEGER = r"(?<![\d.])\d{16,}(?![\d.])"
+
+# The table property that lists the columns which are text only because they have had no value.
+_UNTYPED = "landfall.untyped_columns"
+
+
+@dataclass(frozen=True)
+class ValueTypes:
+    """The types of the columns that have any value, and those that have long integers."""
+
+    types: Mapping[str, DataType]
+    long_integers: frozenset[str] = frozenset()
+
+    def __or__(self, other: "ValueTypes") -> "ValueTypes":
+        both = {name: widen(self.types.get(name, kind), kind) for name, kind in other.types.items()}
+        return ValueTypes({**self.types, **both}, self.long_integers | other.long_integers)
+
+    def column_type(self, name: str) -> DataType:
+        """Text, if a double would round an integer or two keys differ only in case."""
+        wanted = self.types.get(name, StringType())
+        parts = list(_parts(wanted))
+        keys = (part.names for part in parts if isinstance(part, StructType))
+        clashes = any(len(set(map(str.lower, names))) < len(names) for names in keys)
+        rounds = name in self.long_integers and DoubleType() in parts
+        return StringType() if clashes or rounds else wanted
+
 
 def column_types(parsed: DataFrame, *by: str, after_fill: bool = False) -> DataFrame:
     """The `inferred_type` of each `position` of `tokens` per value of `by`; null if it has none."""
@@ -48,7 +81,10 @@ def column_types(parsed: DataFrame, *by: str, after_fill: bool = False) -> DataF
     seen = F.bit_or(bits)
     inferred = F.when(seen > 0, F.coalesce(names[seen.cast("string")], F.lit("string")))
     values = parsed.select(*by, F.posexplode("tokens").alias("position", "token"))
-    return values.groupBy(*by, "position").agg(inferred.alias("inferred_type"))
+    is_long = ~token.startswith(" ") & token.rlike(_LONG_INTEGER)
+    return values.groupBy(*by, "position").agg(
+        inferred.alias("inferred_type"), F.bool_or(is_long).alias("has_long_integer")
+    )
 
 
 def daily_types(captures: DataFrame) -> DataFrame:
@@ -64,18 +100,14 @@ def daily_types(captures: DataFrame) -> DataFrame:
     )
 
 
-def infer_schema(parsed: DataFrame, names: Sequence[str]) -> StructType:
-    """The full types of the columns in `tokens` that have any value, found over all rows."""
-    kinds = {names[position]: kind for position, kind in column_types(parsed).collect()}
+def value_types(parsed: DataFrame, names: Sequence[str]) -> ValueTypes:
+    """The full types of the columns in `tokens`, found over all rows."""
+    found = column_types(parsed).collect()
+    kinds = {names[position]: kind for position, kind, _ in found if kind}
     nested = [name for name, kind in kinds.items() if kind in ("array", "struct")]
-    inner = _nested_types(parsed, names, nested) if nested else {}
-    return StructType(
-        [
-            StructField(name, inner[name] if name in inner else DataType.fromDDL(kinds[name]))
-            for name in names
-            if kinds.get(name)
-        ]
-    )
+    types = {name: DataType.fromDDL(kinds[name]) for name in kinds.keys() - nested}
+    types |= _nested_types(parsed, names, nested) if nested else {}
+    return ValueTypes(types, frozenset(names[position] for position, _, long in found if long))
 
 
 def widen(left: DataType, right: DataType) -> DataType:
@@ -95,34 +127,51 @@ def widen(left: DataType, right: DataType) -> DataType:
 
 
 def widen_table(
-    warehouse: Warehouse, table: str, inferred: StructType, fill: str | None
+    warehouse: Warehouse, table: str, keys: Mapping[str, str], found: ValueTypes, fill: str | None
 ) -> StructType:
-    """The types to write a slice with, after widening the table if it could not hold them."""
-    if not warehouse.exists(table):
-        return inferred
-    current = warehouse.schema(table)
-    wanted = widen(current, StructType([f for f in inferred if f.name in current.names]))
-    if wanted != current:
-        warehouse.rebuild(table, lambda events: convert(events, wanted, fill))
-    return wanted
-
-
-def convert(events: DataFrame, schema: StructType, fill: str | None) -> DataFrame:
-    """Give columns the types of `schema`, nested ones by way of JSON, and fill the text ones."""
-    converted = events.withColumns(
-        {
-            field.name: _retyped(field, schema[field.name].dataType)
-            for field in events.schema
-            if field.name in schema.names and field.dataType != schema[field.name].dataType
-        }
-    )
-    return converted if fill is None else converted.fillna(fill)
-
-
-def _retyped(field: StructField, wanted: DataType) -> Column:
-    value = F.col(quoted(field.name))
-    flat = F.to_json(value) if isinstance(field.dataType, _NESTED) else value
-    return F.from_json(flat, wanted) if isinstance(wanted, _NESTED) else flat.cast(wanted)
+    """Create or widen the table so that it holds values of the `found` types; give its schema.
+
+    Columns that change are derived anew from the raw messages, never from their stored values.
+    """
+    if warehouse.exists(table):
+        untyped = json.loads(warehouse.properties(table).get(_UNTYPED, "[]"))
+    else:
+        fields = [StructField(name, found.column_type(name)) for name in (*keys, RAW_MESSAGE)]
+        warehouse.create(table, StructType(fields))
+        untyped = list(keys)
+    stored = {field.name.lower(): field.dataType for field in warehouse.schema(table)}
+    known = ValueTypes({name: stored[name.lower()] for name in keys if name not in untyped}) | found
+    changing = {name: keys[name] for name in keys if known.column_type(name) != stored[name.lower()]}
+
+    def widened(events: DataFrame) -> DataFrame:
+        messages = events.select(F.struct("*").alias("event"), F.col(RAW_MESSAGE).alias("body"))
+        types = known | value_types(with_tokens(messages, changing.values()), list(changing))
+        columns = {name.lower(): F.col(f"event.{quoted(name)}") for name in events.columns}
+        for position, name in enumerate(changing):
+            text = F.col("texts")[position]
+            columns[name.lower()] = typed(text, types.column_type(name), fill).alias(name)
+        return with_texts(messages, changing.values()).select(*columns.values())
+
+    if changing:
+        warehouse.rebuild(table, widened, keep_old=False)
+    warehouse.set_properties(table, {_UNTYPED: json.dumps(sorted(keys.keys() - known.types.keys()))})
+    return warehouse.schema(table)
+
+
+def typed(text: Column, wanted: DataType, fill: str | None) -> Column:
+    """A value's text as a value of its column. Only a text column takes the fill value."""
+    if wanted == StringType():
+        return F.coalesce(text, F.lit(fill))
+    return F.from_json(text, wanted) if isinstance(wanted, _NESTED) else text.cast(wanted)
+
+
+def _parts(whole: DataType) -> Iterator[DataType]:
+    yield whole
+    if isinstance(whole, ArrayType):
+        yield from _parts(whole.elementType)
+    elif isinstance(whole, StructType):
+        for field in whole:
+            yield from _parts(field.dataType)
 
 
 def _nested_types(
@@ -134,6 +183,11 @@ def _nested_types(
         for name in nested
     ]
     line = F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
+    # The reader would take keys that differ in case for one, so capitals in strings get a mark.
+    in_string = r'\G((?:[^"A-Z^\\]|\\u....|\\.|"[^"]*+")*+)([A-Z^])'
+    marked = F.substr(F.regexp_replace(F.concat(F.lit('"'), line), in_string, "$1^$2"), F.lit(2))
     with Scratch(parsed.sparkSession, "nested_values") as folder:
-        parsed.select(line).write.text(folder.path)
-        return {f.name: f.dataType for f in parsed.sparkSession.read.json(folder.path).schema}
+        parsed.select(marked).write.text(folder.path)
+        schema = parsed.sparkSession.read.json(folder.path).schema
+    unmarked = StructType.fromJson(json.loads(re.sub(r"\^(.)", r"\1", schema.json())))
+    return {field.name: field.dataType for field in unmarked}

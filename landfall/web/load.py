@@ -8,13 +8,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from landfall.errors import ColumnMismatch, RejectedRows
-from landfall.functions.expressions import no_rows
+from landfall.functions.expressions import no_rows, quoted, with_pinned
 from landfall.operators.events import (
     event_rows,
     is_readable,
+    non_empty_text,
     to_columns,
     unreadable_rows,
     with_texts,
@@ -25,7 +25,8 @@ from landfall.plans.web_columns import NO_VALUE, RAW_MESSAGE, STANDARD_KEYS, key
 from landfall.sinks.quarantine import WEB_QUARANTINE
 from landfall.sinks.warehouse import Warehouse, check_names, text_schema
 from landfall.sources.archive import CaptureArchive
-from landfall.web.inference import convert, infer_schema, widen_table
+from landfall.storage import Scratch
+from landfall.web.inference import typed, value_types, widen_table
 
 EVENT_TABLE = "web_events"
 
@@ -68,30 +69,12 @@ class EventLoader:
         self.quarantine = quarantine
 
     def load(self, captures: DataFrame) -> EventReport:
-        """Nothing is cached or shuffled. The write counts the unreadable rows as it goes, so a
-        tolerant load reads its input a second time only if there are any to quarantine."""
         if captures.isEmpty():
             return EventReport()
+        self.warehouse.recover(self.table)
         if self.warehouse.exists(self.table):
             check_names(self.table, self.warehouse.schema(self.table).names, self._layout.names)
-        tally = [F.count_if(is_readable()).alias("good"), F.count_if(~is_readable()).alias("bad")]
-        if self.strict:
-            good, bad = with_texts(captures, []).agg(*tally).first()
-            if bad:
-                raise RejectedRows(good + bad, bad)
-        counts = Observation()
-        parsed = with_texts(captures, self.columns.values()).observe(counts, *tally)
-        if self.infer_types:
-            unfilled = event_rows(parsed, self.columns, fill=None)
-            events = convert(unfilled, self._types(captures), self.fill)
-        else:
-            events = event_rows(parsed, self.columns, self.fill)
-        self.warehouse.append_by_name(self.table, events)
-        report = EventReport(counts.get["good"], counts.get["bad"])
-        if report.rows_rejected:
-            rejects = unreadable_rows(captures).hint("rebalance")
-            self.warehouse.append_by_name(self.quarantine, rejects)
-        return report
+        return self._load_typed(captures) if self.infer_types else self._load_text(captures)
 
     def create_table(self) -> None:
         """Fix the table's columns, as text, unless it exists. An empty slice would not."""
@@ -103,9 +86,45 @@ class EventLoader:
             return self.warehouse.read(self.table)
         return no_rows(self.warehouse.spark, self._layout.toDDL())
 
-    def _types(self, captures: DataFrame) -> StructType:
-        inferred = infer_schema(with_tokens(captures, self.columns.values()), list(self.columns))
-        return widen_table(self.warehouse, self.table, inferred, self.fill)
+    def _load_text(self, captures: DataFrame) -> EventReport:
+        """Nothing is cached or shuffled. The write counts the unreadable rows as it goes, so a
+        tolerant load reads its input a second time only if there are any to quarantine."""
+        tally = [F.count_if(is_readable()).alias("good"), F.count_if(~is_readable()).alias("bad")]
+        if self.strict:
+            self._admit(EventReport(*with_texts(captures, []).agg(*tally).first()))
+        counts = Observation()
+        parsed = with_texts(captures, self.columns.values()).observe(counts, *tally)
+        self.warehouse.append_by_name(self.table, event_rows(parsed, self.columns, self.fill))
+        return self._finish(EventReport(counts.get["good"], counts.get["bad"]), captures)
+
+    def _load_typed(self, captures: DataFrame) -> EventReport:
+        """The input is parsed once, into a staged table that gives both the types and the rows."""
+        is_unreadable = F.isnull("tokens")
+        with Scratch(self.warehouse.spark, "events") as folder:
+            staged, counts = folder.hold_measuring(
+                with_tokens(captures, self.columns.values()),
+                rows_written=F.count("tokens"),
+                rows_rejected=F.count_if(is_unreadable),
+            )
+            report = self._admit(EventReport(**counts))
+            found = value_types(staged, list(self.columns))
+            schema = widen_table(self.warehouse, self.table, self.columns, found, self.fill)
+            parsed = with_pinned(staged, texts=F.transform("tokens", non_empty_text))
+            values = {f.name: typed(F.col(quoted(f.name)), f.dataType, self.fill) for f in schema}
+            events = event_rows(parsed, self.columns, fill=None).withColumns(values)
+            self.warehouse.append_by_name(self.table, events)
+            return self._finish(report, staged.where(is_unreadable))
+
+    def _admit(self, report: EventReport) -> EventReport:
+        if self.strict and report.rows_rejected:
+            raise RejectedRows(report.rows_written + report.rows_rejected, report.rows_rejected)
+        return report
+
+    def _finish(self, report: EventReport, captures: DataFrame) -> EventReport:
+        if report.rows_rejected:
+            rejects = unreadable_rows(captures).hint("rebalance")
+            self.warehouse.append_by_name(self.quarantine, rejects)
+        return report
 
 
 def load_events(
@@ -131,11 +150,15 @@ def load_events(
 
 
 def backfill_columns(
-    warehouse: Warehouse, table: str, json_keys: Iterable[str], fill: str | None = NO_VALUE
-) -> str:
+    warehouse: Warehouse,
+    table: str,
+    json_keys: Iterable[str],
+    fill: str | None = NO_VALUE,
+    keep_old: bool = True,
+) -> str | None:
     """Add columns to an event table from its own raw messages, without reading the archive.
 
-    Returns the name under which the old table stays (see `Warehouse.rebuild`).
+    Returns the name under which the old table stays, if it does (see `Warehouse.rebuild`).
     """
     columns = keys_by_column(json_keys)
 
@@ -146,4 +169,4 @@ def backfill_columns(
         messages = events.select(F.struct("*").alias("event"), F.col(RAW_MESSAGE).alias("body"))
         return to_columns(with_texts(messages, columns.values()), columns, fill, ["event.*"])
 
-    return warehouse.rebuild(table, widened)
+    return warehouse.rebuild(table, widened, keep_old)

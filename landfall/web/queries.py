@@ -56,7 +56,7 @@ def web_requested_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out the web job's launch requests in order and report each."""
     data = Dataset(spark, data_dir)
     loader, source = EventLoader(Warehouse.scratch(spark), strict=False), CaptureTable(data.web)
-    lines, size = [], 0
+    lines = []
     for request in data.requests("web"):
         try:
             time_slice = TimeSlice.parse(request.slice_text, request.slice_depth)
@@ -66,7 +66,7 @@ def web_requested_loads(spark: SparkSession, data_dir: str) -> DataFrame:
         else:
             report = loader.load(source.read(hub, [time_slice]))
             status = "empty" if report.is_empty else "loaded"
-        size += report.rows_written
+        size = loader.read().count()
         lines.append(
             {"request_id": request.request_id, "status": status, "rows_after": size}
             | asdict(report)

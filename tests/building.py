@@ -5,12 +5,15 @@ from datetime import datetime
 from itertools import count
 
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from landfall.plans.feeds import Feed
 from landfall.plans.slices import Hub
+from landfall.sinks.warehouse import Warehouse
 from landfall.sources.captures import CAPTURE_SCHEMA
 
 HUB = Hub("landing", "dbchanges")
@@ -89,3 +92,18 @@ def column(rows: DataFrame, name: str) -> list:
     """One column's values, sorted with nulls first."""
     values = [value for (value,) in rows.select(name).collect()]
     return sorted(values, key=lambda value: (value is not None, value))
+
+
+def table_names(warehouse: Warehouse) -> list[str]:
+    return column(warehouse.spark.sql(f"SHOW TABLES IN {warehouse.database}"), "tableName")
+
+
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same capture rows, and a count of the bodies that any job has read of them."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted(body):
+        reads.add(1)
+        return body
+
+    return rows.withColumn("body", F.udf(counted, "binary")("body")), reads

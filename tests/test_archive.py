@@ -7,6 +7,7 @@ import pytest
 from landfall.plans.slices import Hub, TimeSlice
 from landfall.sources.archive import CaptureArchive
 from landfall.sources.captures import CaptureTable, captured_slices
+from landfall.streaming.runs import StreamRun
 from tests.building import HUB, capture, captures
 from tests.comparing import assert_rows
 
@@ -73,6 +74,30 @@ def test_writing_replaces_nothing_and_stays_inside_the_archive(spark, root):
     assert [path.name for path in root.iterdir()] == ["landing"]
 
 
+@pytest.mark.parametrize(("namespace", "count"), [("land*", 0), ("l[a]nding", 1), ("*", 3)])
+def test_only_a_whole_level_of_a_hubs_name_can_be_a_wildcard(spark, tmp_path, namespace, count):
+    rows = [capture("{}", "2017-10-16 00:00:30", hub=Hub("l[a]nding", HUB.entity)), *ROWS[:2]]
+    archive = CaptureArchive(spark, str(tmp_path))
+    archive.write(captures(spark, rows))
+    for source in (archive, CaptureTable(captures(spark, rows))):
+        assert_rows(source.read(Hub(namespace, HUB.entity), slice_at("hour")), rows[:count])
+
+
+def test_a_large_input_is_published_by_the_executors_too(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("landfall.sources.archive.is_small", lambda rows: False)
+    monkeypatch.delattr("landfall.storage.Folder.receive")
+    archive = CaptureArchive(spark, str(tmp_path))
+    archive.write(captures(spark, ROWS))
+    assert_rows(archive.read(HUB, slice_at("year")), ROWS[:5])
+
+
+def test_a_stream_within_a_slice_sees_only_its_files(spark, root, tmp_path):
+    stream, counts = CaptureArchive(spark, str(root)).stream(HUB, within=slice_at("month")[0]), []
+    run = StreamRun(str(tmp_path))
+    run.start(stream, lambda batch, label: counts.append(batch.count())).awaitTermination()
+    assert counts == [4]
+
+
 def test_captured_slices(spark):
     months = captured_slices(captures(spark, ROWS), "month")
     assert [month.folder for month in months] == ["2017/10", "2017/11", "2018/10"]

@@ -1,5 +1,7 @@
 """The change job, its failures and its recovery."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql.types import IntegerType
 
@@ -14,7 +16,18 @@ from landfall.sinks.ledger import FINISHED, STARTED, Ledger
 from landfall.sinks.quarantine import CHANGE_QUARANTINE
 from landfall.sinks.warehouse import text_schema
 from landfall.sources.captures import CaptureTable
-from tests.building import HUB, ORDERS, SHOPS, capture, captures, change, column, order, shop
+from tests.building import (
+    HUB,
+    ORDERS,
+    SHOPS,
+    capture,
+    captures,
+    change,
+    column,
+    order,
+    shop,
+    table_names,
+)
 from tests.comparing import assert_rows
 
 FEEDS = Feeds([ORDERS, SHOPS])
@@ -65,6 +78,50 @@ def test_a_refresh_replaces_every_partition_whatever_the_session_says(spark, war
     assert keys(warehouse, "shop_image") == ["1"]
 
 
+@pytest.mark.parametrize("layout", ["orc", f"parquet PARTITIONED BY ({AUDIT_COLUMNS[-1]})"])
+def test_a_refresh_that_fails_in_mid_write_leaves_the_old_rows(spark, warehouse, layout):
+    columns = f"ID string, NAME varchar(6), {text_schema(AUDIT_COLUMNS).toDDL()}"
+    spark.sql(f"CREATE TABLE {warehouse.database}.shop_image ({columns}) USING {layout}")
+    loader = ChangeLoader(Feeds([SHOPS]), warehouse)
+    loader.load(captures(spark, [shop("INSERT", 1)]))
+    with pytest.raises(TargetsFailed, match="length"):
+        loader.load(captures(spark, [shop("REFRESH", 2), shop("REFRESH", 3, "far too long")]))
+    assert keys(warehouse, "shop_image") == ["1"]
+    loader.load(captures(spark, [shop("REFRESH", 4)]))
+    assert keys(warehouse, "shop_image") == ["4"] and table_names(warehouse) == ["shop_image"]
+    assert all(file.endswith(layout.split()[0]) for file in warehouse.read("shop_image").inputFiles())
+
+
+def test_the_staged_rows_take_over_if_copying_them_fails(spark, loader, warehouse, monkeypatch):
+    def empty_and_fail(table, mode, rows):
+        warehouse.truncate(table)
+        spark.sql("SELECT raise_error('lost on purpose')").collect()
+
+    loader.load(captures(spark, [shop("INSERT", 1)]))
+    monkeypatch.setattr(warehouse, "_overwrite", empty_and_fail)
+    loader.load(captures(spark, [shop("REFRESH", 2)]))
+    assert keys(warehouse, "shop_image") == ["2"]
+
+
+def test_target_names_match_exactly(spark, loader, warehouse):
+    rows = captures(spark, [shop("INSERT", 1)])
+    misspelt, new = (Feeds([replace(SHOPS, target_table=name)]) for name in ("Shop_Image", "Shops"))
+    with pytest.raises(TargetsFailed) as failure:
+        ChangeLoader(misspelt, warehouse).load(rows)
+    assert failure.value.report.targets[0].status == "missing_target"
+    create_targets(warehouse, new)
+    ChangeLoader(new, warehouse).load(rows)
+    assert (keys(warehouse, "shop_image"), keys(warehouse, "Shops")) == ([], ["1"])
+
+
+def test_a_range_is_staged_by_target_and_not_cached(spark, loader):
+    rows = captures(spark, [*TWO_DAYS, change("shop.staff", "INSERT", {})])
+    with loader.stage(rows, "day") as parsed:
+        assert (parsed.captured_rows, parsed.rejected_rows) == (7, 1)
+        files = column(parsed.images("shop_image"), "_metadata.file_path")
+        assert len(files) == 2 and all("/target_table=shop_image/" in file for file in files)
+
+
 def test_a_typed_target_takes_what_fits(spark, warehouse):
     schema = text_schema(["number", "title", *AUDIT_COLUMNS])
     schema["number"].dataType = IntegerType()
@@ -148,6 +205,20 @@ def test_a_write_that_half_reached_its_table_is_completed(spark, loader, warehou
     assert_both_days_loaded_once(warehouse)
 
 
+def test_recovery_compares_only_stored_rows_of_its_own_slice(spark, loader, warehouse, monkeypatch):
+    def counting(rows, stored):
+        compared.append(stored.count())
+        return except_all(rows, stored)
+
+    both_days, compared = captures(spark, TWO_DAYS), []
+    except_all = type(both_days).exceptAll
+    loader.load(both_days)
+    monkeypatch.setattr(type(both_days), "exceptAll", counting)
+    with loader.parse(DAYS[1].rows_of(both_days)) as parsed:
+        loader.write_target(parsed, "order_image", redo=True)
+    assert compared == [2] and keys(warehouse, "order_image") == ["1", "2", "2"]
+
+
 def test_replay_loads_what_it_can_repair_and_keeps_the_rest(spark, loader, warehouse):
     def bare_update(key, due):
         return capture(change("shop.orders", "UPDATE", {"ID": key, "DUE": due}, changeSequence="2"))
@@ -164,3 +235,4 @@ def test_replay_loads_what_it_can_repair_and_keeps_the_rest(spark, loader, wareh
         [("a", "false", "INSERT"), ("b", "false", "UPDATE"), ("a", "true", "UPDATE")],
     )
     assert_rows(warehouse.read(CHANGE_QUARANTINE).select("body"), [(hopeless[-1],)])
+    assert table_names(warehouse) == [CHANGE_QUARANTINE, *FEEDS.targets]

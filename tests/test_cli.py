@@ -40,6 +40,16 @@ def test_changes(landfall, inputs, warehouse, capsys):
     assert column(warehouse.read("order_image"), "ID") == ["1", "3"]
 
 
+def test_a_catalog_that_will_not_last_is_warned_of(landfall, inputs, caplog):
+    assert landfall("create-targets", inputs[-1]) == 0
+    assert "forgets its tables" in caplog.text
+
+
+def test_only_known_targets_can_be_chosen(landfall, inputs, capsys):
+    assert landfall("changes", *FIRST_DAY, *inputs, "--targets", "order_image", "other") == 1
+    assert "no feed writes to other" in capsys.readouterr().err
+
+
 def test_resume(landfall, inputs, warehouse, tmp_path):
     landfall("create-targets", inputs[-1])
     command = ("resume", *FIRST_DAY, *inputs, *UNTIL, "--ledger", str(tmp_path))

@@ -9,9 +9,9 @@ import pytest
 from landfall.changes.feed_files import describe_feeds, find_faults
 from landfall.changes.queries import feed_config_validate
 from landfall.dataset import Dataset
-from landfall.errors import InvalidFeeds, InvalidLaunch
+from landfall.errors import ColumnMismatch, InvalidFeeds, InvalidLaunch
 from landfall.plans.feeds import AUDIT_COLUMNS, Feed, Feeds, read_feed_files
-from landfall.plans.slices import Hub, TimeSlice, resolve_requests
+from landfall.plans.slices import Hub, TimeSlice, resolve_requests, widest_slices
 from landfall.plans.web_columns import STANDARD_KEYS, column_name, keys_by_column, settle_names
 from tests.building import ORDERS, SHOPS, feed_file_text, frame
 from tests.comparing import assert_rows
@@ -88,8 +88,19 @@ def test_the_first_file_and_the_first_feed_of_a_table_count(spark, tmp_path):
     )
 
 
-def test_targets_that_differ_only_in_case_are_one():
-    assert Feeds([Feed("a", "Image", ("ID",)), Feed("b", "IMAGE", ("ID",))]).targets == ["Image"]
+def test_a_feed_file_of_any_size_is_read_and_every_feed_is_found(spark):
+    many = [Feed(f"shop.tablé{number}", f"image_{number}", ("ID",)) for number in range(500)]
+    feeds = Feeds.parse(feed_file_text(*many) + " " * 17_000_000)
+    expected = [(feed.source_table, feed.target_table) for feed in many] + [("x", None), (None, None)]
+    tables = frame(spark, expected, "source_table string, unused string")
+    target = feeds.lookup(lambda feed: feed.target_table, "string")
+    assert_rows(tables.select("source_table", target), expected)
+
+
+def test_whole_days_and_months_of_a_range_become_one_slice_each():
+    hours = TimeSlice.parse_range("2024-01-30 23:00:00", "2024-03-01 00:00:00", "hour")
+    folders = [each.folder for each in widest_slices(hours)]
+    assert folders == ["2024/01/30/23", "2024/01/31", "2024/02", "2024/03/01/00"]
 
 
 def faults_of(text: str) -> list[tuple[int, str]]:
@@ -166,6 +177,12 @@ def test_the_last_key_wins_a_name_and_the_raw_message_beats_all():
     assert keys_by_column(["a-b", "c", "a.b", "fullmsg", "c"]) == {"a_b": "a.b", "c": "c"}
 
 
+@pytest.mark.parametrize("keys", [["page", "Page"], ["a.b", "A-B"], ["FullMsg"]])
+def test_keys_whose_columns_differ_only_in_case_are_refused(keys):
+    with pytest.raises(ColumnMismatch, match="only in case"):
+        keys_by_column(keys)
+
+
 def test_the_standard_keys_are_the_data_sets_standard_list(spark, data_root):
     entries = Dataset(spark, str(data_root / "sf0.001")).key_list("standard").collect()
     assert tuple(dict.fromkeys(entry.json_key for entry in sorted(entries))) == STANDARD_KEYS

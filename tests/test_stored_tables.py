@@ -1,11 +1,14 @@
 """Tables that are merged into, compacted or rebuilt."""
 
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from landfall.captures.compaction import compact
+from landfall.captures import compaction
+from landfall.captures.compaction import compact, each_message_once
 from landfall.errors import ColumnMismatch
 from landfall.functions.cells import NOT_IN_SOURCE
 from landfall.images.claims import ClaimsByMonth
@@ -13,8 +16,8 @@ from landfall.images.maintenance import add_column, remove_copies
 from landfall.images.state import CurrentRows
 from landfall.operators.changes import apply_changes, to_table_layout
 from landfall.plans.feeds import AUDIT_COLUMNS, Feeds
-from landfall.sinks.keyed import BufferedKeyedTable, KeyedTable
-from tests.building import ORDERS, capture, captures, column, frame, order
+from landfall.sinks.keyed import KeyedTable
+from tests.building import ORDERS, capture, captures, column, frame, order, table_names
 from tests.comparing import assert_rows
 
 
@@ -25,7 +28,7 @@ def images(spark, *changes):
 
 
 def test_only_a_newer_change_revives_a_deleted_row(spark, warehouse):
-    current = CurrentRows(warehouse, "orders", ORDERS, buckets=2)
+    current = CurrentRows(warehouse, "orders", ORDERS)
     early = images(spark, (5, "DELETE", 1, "a"), (5, "DELETE", 2, "a"), (5, "INSERT", 3, "a"))
     late = images(spark, (4, "INSERT", 1, "b"), (6, "INSERT", 2, "b"), (4, "UPDATE", 3, "b"))
     for order_of_merges in ((early, late), (late, early)):
@@ -33,29 +36,46 @@ def test_only_a_newer_change_revives_a_deleted_row(spark, warehouse):
         assert_rows(current.read().select("id", "due"), [("2", "b"), ("3", "a")])
 
 
-def test_a_merge_rewrites_only_its_buckets_and_keeps_their_number(spark, warehouse):
-    def opened(buckets):
-        return KeyedTable(warehouse, "counts", "key int", "total int", buckets)
+def totals(spark, keys: range, total: int):
+    rows = spark.range(keys.start, keys.stop, keys.step, numPartitions=1)
+    return rows.select(F.col("id").alias("key"), F.lit(total).alias("total"))
 
-    opened(6).merge(frame(spark, [(key, 1) for key in range(60)], "key int, total int"))
-    before = set(warehouse.read("counts").inputFiles())
-    opened(50).merge(frame(spark, [(7, 2), (7, 3)], "key int, total int"))
-    assert len(before) == 6 and len(before - set(warehouse.read("counts").inputFiles())) == 1
-    assert_rows(opened(6).read(), [(key, 3 if key == 7 else 1) for key in range(60)])
 
+@pytest.fixture
+def counts(spark, warehouse):
+    """A keyed table that is large for its settings."""
+    table = KeyedTable(warehouse, "counts", "key bigint", "total int")
+    table.flush_bytes, table.file_bytes, table.bucket_bytes = 0, 0, 30_000
+    table.merge(totals(spark, range(20_000), 2))
+    return table
 
-def test_buffered_changes_count_at_once_but_rewrite_only_in_bulk(spark, warehouse):
-    def totals(keys: int, total: int):
-        return spark.range(keys).select(F.col("id").alias("key"), F.lit(total).alias("total"))
 
-    table = BufferedKeyedTable(warehouse, "counts", "key bigint", "total int", buckets=2)
-    table.flush_bytes = 0
-    table.merge(totals(20_000, 2))
-    settled = warehouse.read("counts").inputFiles()
-    assert settled and warehouse.read("counts_recent").isEmpty()
-    table.merge(totals(1, 3), totals(2, 1))
-    assert warehouse.read("counts").inputFiles() == settled
-    assert_rows(table.read().groupBy("total").count(), [(2, 19_999), (3, 1)])
+def test_buckets_multiply_as_a_keyed_table_grows(spark, warehouse, counts):
+    assert len(warehouse.partitions("counts")) == 4
+    counts.merge(totals(spark, range(10_000, 90_000), 3))
+    assert len(warehouse.partitions("counts")) == len(warehouse.read("counts").inputFiles()) == 16
+    assert warehouse.read("counts_recent").isEmpty()
+    reopened = KeyedTable(warehouse, "counts", "key bigint", "total int")
+    assert_rows(reopened.read().groupBy("total").count(), [(2, 10_000), (3, 80_000)])
+
+
+def test_a_small_merge_over_all_buckets_counts_at_once_but_rewrites_none(spark, warehouse, counts):
+    settled = set(warehouse.read("counts").inputFiles())
+    counts.merge(totals(spark, range(0, 20_000, 100), 3), totals(spark, range(2), 1))
+    assert set(warehouse.read("counts").inputFiles()) == settled
+    assert_rows(counts.read().groupBy("total").count(), [(2, 19_800), (3, 200)])
+
+
+def test_a_flush_and_a_lookup_touch_only_the_buckets_of_their_keys(spark, warehouse, counts):
+    before, one_key = set(warehouse.read("counts").inputFiles()), totals(spark, range(7, 8), 5)
+    counts.merge(one_key)
+    counts.flush()
+    untouched = before & set(warehouse.read("counts").inputFiles())
+    assert len(untouched) == len(before) - 1
+    for file in untouched:
+        # Spoilt on purpose, so that reading it would fail.
+        Path(urlparse(file).path).write_bytes(b"not Parquet")
+    assert_rows(counts.rows_for(one_key), [(7, 5)])
 
 
 def test_claims_move_between_months_and_leave_the_others_alone(spark, warehouse):
@@ -88,6 +108,22 @@ def test_compacting_a_day_again_replaces_only_that_day(spark, warehouse):
     assert len(warehouse.read("compact").inputFiles()) == 2
 
 
+def test_compaction_shuffles_bodies_once_and_thins_a_flood_of_copies(spark, monkeypatch, capsys):
+    rows = [capture("a", "2024-01-01 10:00:00") for _ in range(9)]
+    hub_rows = captures(spark, rows + rows[:2] + rows[:1] * 9).withColumn("hub", F.lit("cdc"))
+    days = frame(spark, [("cdc", date(2024, 1, 1), 20)], "hub string, slice_day date, source_rows int")
+    each_message_once(hub_rows, days).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    monkeypatch.setattr(compaction, "_ROWS_PER_FILE", 5)
+    assert_rows(each_message_once(hub_rows, days).drop("hub", "slice_day"), rows)
+
+
+def test_a_rebuild_that_died_after_dropping_its_table_is_recovered(spark, warehouse):
+    warehouse.save("log_next_0123456789ab", spark.range(3))
+    warehouse.recover("log")
+    assert table_names(warehouse) == ["log"] and warehouse.read("log").count() == 3
+
+
 def test_rebuilding_keeps_the_partitions_and_the_old_table(spark, warehouse):
     rows = [(1, "x"), (1, "x"), (None, "y"), (None, "y"), (2, "y")]
     warehouse.save("log", frame(spark, rows, "n int, part string"), partition_by=["part"])

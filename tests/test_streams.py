@@ -14,12 +14,26 @@ from landfall.errors import ColumnMismatch
 from landfall.functions.cells import NOT_IN_SOURCE
 from landfall.images.maintenance import add_column
 from landfall.plans.feeds import Feeds
-from landfall.sinks.quarantine import CHANGE_STREAM_QUARANTINE, WEB_STREAM_QUARANTINE
+from landfall.sinks.batches import BatchTable
+from landfall.sinks.quarantine import CHANGE_QUARANTINE, WEB_QUARANTINE
 from landfall.sources.archive import CaptureArchive
+from landfall.storage import Folder
 from landfall.streaming import changes, events
 from landfall.streaming.members import start_update_matching
 from landfall.streaming.runs import StreamRun
-from tests.building import HUB, ORDERS, SHOPS, capture, captures, change, column, order, shop
+from landfall.web.load import EventLoader
+from tests.building import (
+    HUB,
+    ORDERS,
+    SHOPS,
+    capture,
+    captures,
+    change,
+    column,
+    counting_reads,
+    order,
+    shop,
+)
 from tests.comparing import assert_rows
 
 FEEDS = Feeds([ORDERS, SHOPS])
@@ -48,7 +62,9 @@ def arrive(spark, tmp_path):
         if crash:
             with pytest.raises(Exception, match="crashed on purpose"):
                 start(*streams, run=CrashingRun(checkpoint)).awaitTermination()
-        start(*streams, run=StreamRun(checkpoint)).awaitTermination()
+        query = start(*streams, run=StreamRun(checkpoint))
+        query.awaitTermination()
+        return query
 
     return deliver
 
@@ -64,7 +80,7 @@ def test_a_reload_erases_earlier_days_only_whenever_they_arrive(arrive, warehous
     arrive(start, on(2, shop("REFRESH", 2)), on(3, shop("REFRESH", 33), hour=11))
     assert column(warehouse.read("shop_image"), "ID") == ["3", "33", "4"]
     assert column(warehouse.read("order_image"), "ID") == ["1", "3"]
-    assert column(warehouse.read(CHANGE_STREAM_QUARANTINE), "reason") == ["no_table"]
+    assert column(warehouse.read(CHANGE_QUARANTINE), "reason") == ["no_table"]
 
 
 def test_a_streamed_target_can_gain_a_column_between_runs(arrive, warehouse):
@@ -82,7 +98,7 @@ def test_a_streamed_target_can_gain_a_column_between_runs(arrive, warehouse):
     )
 
 
-def test_a_stream_refuses_a_target_that_it_would_overwrite(arrive, warehouse):
+def test_a_stream_needs_a_history_to_take_over_an_ordinary_target(arrive, warehouse):
     create_targets(warehouse, FEEDS)
     start = partial(changes.start_change_load, feeds=FEEDS, warehouse=warehouse)
     with pytest.raises(ColumnMismatch, match="partitioned"):
@@ -94,7 +110,34 @@ def test_events_are_loaded_once_despite_a_crash(arrive, warehouse):
     arrive(start, on(2, '{"n": 1}'), on(2, "[]"), crash=True)
     arrive(start, on(1, '{"n": 1}'))
     assert column(warehouse.read("events"), "n") == ["1", "1"]
-    assert column(warehouse.read(WEB_STREAM_QUARANTINE), "reason") == ["not_object"]
+    assert column(warehouse.read(WEB_QUARANTINE), "reason") == ["not_object"]
+
+
+def test_a_stream_goes_on_with_the_table_of_slice_loads_and_parses_once(spark, arrive, warehouse):
+    def start(stream, run):
+        counted, reads[0] = counting_reads(stream)
+        return events.start_event_load(counted, warehouse, "events", run, ["n"])
+
+    reads = [None]
+    EventLoader(warehouse, "events", ["n"]).load(captures(spark, ['{"n": 1}']))
+    arrive(start, on(1, '{"n": 2}'), on(2, '{"n": 3}'))
+    assert_rows(warehouse.read("events").drop("fullmsg"), [("1",), ("2",), ("3",)])
+    assert reads[0].value == 2 and not warehouse.partition_columns("events")
+
+
+def test_a_batch_that_was_half_moved_into_its_table_is_completed(spark, warehouse, monkeypatch):
+    def move_only_one(folder, source, name):
+        monkeypatch.undo()
+        folder.receive(source, name)
+        raise ConnectionError
+
+    rows = spark.range(9, numPartitions=3)
+    monkeypatch.setattr(Folder, "receive", move_only_one)
+    with pytest.raises(ConnectionError):
+        BatchTable(warehouse, "numbers", rows.schema).append(rows, "run-1")
+    restarted = BatchTable(warehouse, "numbers", rows.schema)
+    assert [restarted.append(rows, label) for label in ("run-1", "run-10")] == [False, True]
+    assert column(warehouse.read("numbers"), "id") == sorted([*range(9)] * 2)
 
 
 def test_a_file_counts_however_old_it_is_when_it_arrives(spark, arrive, warehouse, tmp_path):
@@ -110,7 +153,8 @@ def test_a_file_counts_however_old_it_is_when_it_arrives(spark, arrive, warehous
 def test_seen_bodies_are_remembered_across_restarts(arrive, warehouse):
     start = partial(events.start_distinct_event_load, warehouse=warehouse, table="events")
     arrive(start, on(20, "{}"), on(20, "{}"), crash=True)
-    arrive(start, on(1, "{}"), on(1, "{ }"))
+    query = arrive(start, on(1, "{}"), on(1, "{ }"))
+    assert [store["numRowsTotal"] for store in query.lastProgress["stateOperators"]] == [2]
     assert column(warehouse.read("events"), "fullmsg") == ["{ }", "{}"]
 
 
@@ -160,7 +204,9 @@ def test_updates_and_events_pair_up_whichever_comes_last(arrive, warehouse):
 
     start = partial(start_update_matching, member=MEMBER, warehouse=warehouse, table="pairs")
     arrive(start, updated(1, 1), seen("09:59:59"), seen("10:00:00"), hubs=(HUB, WEB_HUB))
-    arrive(start, updated(2, 25), seen("10:30:00"), seen("10:30:01"), hubs=(HUB, WEB_HUB))
+    late = [updated(2, 25), *[seen("10:30:00")] * 2, seen("10:30:01")]
+    arrive(start, *late, hubs=(HUB, WEB_HUB), crash=True)
+    assert warehouse.read("pairs_seen").count() == 6
     assert_rows(
         warehouse.read("pairs").select("member_id", "page_name"),
         [(key, clock) for key in "12" for clock in ("10:00:00", "10:30:00")],

@@ -9,7 +9,7 @@ from landfall.operators.events import flatten
 from landfall.sinks.quarantine import WEB_QUARANTINE
 from landfall.web.load import EVENT_TABLE, EventLoader, EventReport, backfill_columns
 from landfall.web.queries import web_inferred_load
-from tests.building import captures, column
+from tests.building import captures, column, counting_reads, table_names
 from tests.comparing import assert_rows, plain_result, rows_of
 
 
@@ -80,8 +80,39 @@ def test_inferred_types_are_kept_and_widened_for_later_slices(spark, warehouse):
     loader.load(events(spark, {"n": 1.5, "b": "no", "a": [2.5], "o": {"y": "z"}, "s": [7]}))
     assert_rows(
         loader.read().drop("fullmsg"),
-        [(1.0, "true", [1.0], (1, None), "NV"), (1.5, "no", [2.5], (None, "z"), "[7]")],
+        [(1.0, "true", [1.0], (1, None), None), (1.5, "no", [2.5], (None, "z"), [7])],
     )
+    assert table_names(warehouse) == [EVENT_TABLE]
+
+
+@pytest.mark.parametrize("slices", [1, 2])
+def test_a_column_keeps_text_where_a_type_would_change_a_value(spark, warehouse, slices):
+    long = 9007199254740993
+    rows = [
+        {"n": long, "a": [long], "o": {"id": 1}, "k": {"Id^": 1e-9, 'é"A': "B"}},
+        {"n": 0.5, "a": [0.5], "o": {"ID": 2}, "k": {"Id^": 2}},
+    ]
+    loader = EventLoader(warehouse, json_keys="naok", infer_types=True)
+    for part in range(slices):
+        loader.load(events(spark, *rows[part::slices]))
+    assert loader.read().schema["k"].dataType.names == ["Id^", 'é"A']
+    assert_rows(
+        loader.read().drop("fullmsg"),
+        [(f"{long}", f"[{long}]", '{"id":1}', (1e-9, "B")), ("0.5", "[0.5]", '{"ID":2}', (2, None))],
+    )
+
+
+def test_a_widened_column_gets_its_texts_from_the_raw_messages(spark, warehouse):
+    loader = EventLoader(warehouse, json_keys="n", infer_types=True)
+    for values in ([1, 2.5], ["x"]):
+        loader.load(events(spark, *({"n": value} for value in values)))
+    assert column(loader.read(), "n") == ["1", "2.5", "x"]
+
+
+def test_a_typed_load_reads_its_slice_once(spark, warehouse):
+    rows, reads = counting_reads(captures(spark, ['{"o": {"x": 1}}', "{"]))
+    loader = EventLoader(warehouse, json_keys="o", infer_types=True, strict=False)
+    assert loader.load(rows) == EventReport(1, 1) and reads.value == 2
 
 
 def test_a_refused_slice_does_not_widen_the_table(spark, warehouse):
