@@ -32,6 +32,7 @@ from landfall.operators.changes import (
 )
 from landfall.plans.feeds import AUDIT_COLUMNS, Feeds
 from landfall.plans.slices import Hub, TimeSlice, slice_folder
+from landfall.sinks.journal import Journal
 from landfall.sinks.quarantine import CHANGE_QUARANTINE, QUARANTINE_COLUMNS
 from landfall.sinks.warehouse import SPARK_ERRORS, Warehouse, text_schema
 from landfall.sources.archive import CaptureArchive
@@ -287,6 +288,7 @@ def load_changes(
     *,
     last_slice_text: str | None = None,
     targets: Sequence[str] | None = None,
+    journal: bool = False,
     database: str | None = None,
     file_format: str = "avro",
     strict: bool = True,
@@ -294,14 +296,18 @@ def load_changes(
     """Run the change job for one slice of an archive, or for all up to `last_slice_text`.
 
     The arguments and the feed file are checked before any capture file is opened. The hub's name
-    is read in lower case. If `targets` are given, no others are written.
+    is read in lower case. If `targets` are given, no others are written. With `journal`, the
+    loaded files are noted, so that a stream can later take over without loading them again.
     """
     slices = TimeSlice.parse_range(slice_text, last_slice_text or slice_text, depth)
     hub = Hub(namespace, entity).lower()
     loader = ChangeLoader(Feeds.read(spark, feed_file), Warehouse(spark, database), strict)
     loader, archive = loader.only(targets), CaptureArchive(spark, archive_root, file_format)
-    with loader.parse_slices(archive, hub, slices) as parsed:
-        return loader.write(parsed)
+    captures = archive.read(hub, slices)
+    report = loader.load(captures, depth if len(slices) > 1 else None)
+    if journal:
+        Journal(loader.warehouse).record(captures)
+    return report
 
 
 def image_columns(warehouse: Warehouse, target: str, *others: str) -> list[str]:

@@ -4,6 +4,7 @@ Whatever a query writes goes to a new database under `spark.checkpoint.dir`.
 """
 
 from dataclasses import asdict
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +22,12 @@ from landfall.changes.load import (
 )
 from landfall.changes.repair import replay_quarantine
 from landfall.changes.resume import ResumableRun
+from landfall.changes.withdrawal import ReversibleLoader
 from landfall.concurrency import run_together
 from landfall.dataset import (
     ACTIVE_FILE,
     CHANGE_HUB,
+    EARLIER_ROWS,
     MEMBER,
     PAYMENT_TARGET,
     POLICY,
@@ -49,10 +52,11 @@ from landfall.plans.feeds import Feeds, first_file, read_feed_files
 from landfall.plans.slices import TimeSlice
 from landfall.sinks.ledger import Ledger
 from landfall.sinks.quarantine import CHANGE_QUARANTINE, TRIAGE_COLUMNS
-from landfall.sinks.warehouse import Warehouse
+from landfall.sinks.warehouse import Warehouse, text_schema
 from landfall.sources.archive import CaptureArchive
 from landfall.sources.captures import MESSAGE_ID, CaptureTable, captured_slices
 from landfall.storage import Scratch
+from landfall.web.load import EVENT_TABLE, EventLoader
 
 
 def cdc_slice_load(
@@ -95,6 +99,51 @@ def cdc_archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_targets(loader.warehouse, loader.feeds.targets)
 
 
+def cdc_slice_rollback(
+    spark: SparkSession, data_dir: str, slice_text: str = "2024-02-02 00:00:00", depth: str = "day"
+) -> DataFrame:
+    """Load the whole archive, withdraw one slice again, and return every row of every target."""
+    data = Dataset(spark, data_dir)
+    loader = ChangeLoader(data.feeds(), data.warehouse(), strict=False)
+    ReversibleLoader(loader, data.cdc).load(data.cdc)
+    ReversibleLoader(loader, data.cdc).withdraw(TimeSlice.parse(slice_text, depth))
+    return read_targets(loader.warehouse, loader.feeds.targets)
+
+
+def warehouse_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Launch both jobs month by month against one database, and return all that it then holds.
+
+    Two targets are partitioned, and all are in Hive format if the catalog is a lasting one.
+    """
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    warehouse.warn_unless_lasting()
+    layouts = data.target_layouts()
+    partitions = {POLICY.target_table: ["isdeleted"], PROVIDER.target_table: ["isdeleted"]}
+
+    def set_up(target: str) -> None:
+        schema = text_schema(layouts[target])
+        warehouse.create(target, schema, partitions.get(target, []), warehouse.is_lasting)
+        if target in EARLIER_ROWS:
+            warehouse.append_by_name(target, data.table(target))
+
+    def launch_change_jobs() -> None:
+        run_together(spark, [partial(set_up, target) for target in layouts])
+        for month in captured_slices(data.cdc, "month"):
+            loader = ChangeLoader(data.feeds(), Warehouse(spark, warehouse.database), strict=False)
+            loader.load(month.rows_of(data.cdc))
+
+    def launch_web_jobs() -> None:
+        for month in captured_slices(data.web, "month"):
+            loader = EventLoader(Warehouse(spark, warehouse.database), strict=False)
+            loader.load(month.rows_of(data.web))
+
+    run_together(spark, [launch_change_jobs, launch_web_jobs])
+    events = EventLoader(warehouse).read().select(F.lit(EVENT_TABLE), F.array("*"))
+    return read_targets(warehouse, layouts).unionByName(
+        events.toDF("target_table", "cells"), allowMissingColumns=True
+    )
+
+
 def cdc_requested_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out the change job's launch requests in order and report every write."""
     data = Dataset(spark, data_dir)

@@ -5,8 +5,16 @@ from pyspark.sql import functions as F
 
 from landfall.functions.cells import has_value
 from landfall.functions.expressions import with_pinned
-from landfall.functions.times import HOUR, folder_day, folder_time, period_number, period_start
-from landfall.operators.changes import DATA_ONLY, NO_IMAGES, cells_of, read_changes
+from landfall.functions.times import (
+    HOUR,
+    commit_time,
+    enqueue_time,
+    folder_day,
+    folder_time,
+    period_number,
+    period_start,
+)
+from landfall.operators.changes import DATA_ONLY, NO_IMAGES, cells_of, read_changes, row_key
 from landfall.operators.joins import lookup
 from landfall.plans.feeds import Feeds
 from landfall.sources.captures import arrival
@@ -19,26 +27,7 @@ def find_reloads(captures: DataFrame, feeds: Feeds) -> DataFrame:
     An hourly load overwrites the target in each of them, so all rows outside the last hour are
     `rows_at_risk`; such a reload must be loaded as one wider slice.
     """
-    hourly = (
-        read_changes(captures, feeds.tables, "REFRESH", NO_IMAGES)
-        .groupBy("source_table", period_number(folder_time(), HOUR).alias("hour"))
-        .agg(F.count("*").alias("rows"))
-        .dropna(subset="hour")
-    )
-    # The window holds one row per hour, so the calendar bounds it.
-    rank = F.row_number().over(Window.partitionBy("source_table").orderBy("hour"))
-    return (
-        hourly.withColumn("run", F.col("hour") - rank)
-        .groupBy("source_table", "run")
-        .agg(
-            feeds.lookup(lambda feed: feed.target_table, "string").alias("target_table"),
-            period_start(F.min("hour"), HOUR).alias("first_hour"),
-            period_start(F.max("hour"), HOUR).alias("last_hour"),
-            F.sum("rows").alias("refresh_rows"),
-            (F.sum("rows") - F.max_by("rows", "hour")).alias("rows_at_risk"),
-        )
-        .drop("run")
-    )
+    return _reloads(captures, feeds).drop("began")
 
 
 def reload_differences(captures: DataFrame, feeds: Feeds) -> DataFrame:
@@ -75,3 +64,61 @@ def reload_differences(captures: DataFrame, feeds: Feeds) -> DataFrame:
     return compared.where(~old.eqNullSafe(new)).select(
         "source_table", "reload_day", "row_key", difference.alias("difference"), old, new
     )
+
+
+def rows_since_reload(captures: DataFrame, feeds: Feeds) -> DataFrame:
+    """The current rows of each table that has a reload: its latest, and the changes since.
+
+    Keys that the reload dropped vanish, and changes committed before it have no effect.
+    """
+    # One row per feed, so the configuration bounds the broadcast.
+    latest = materialize(
+        _reloads(captures, feeds)
+        .groupBy("source_table")
+        .agg(F.max(F.struct("first_hour", F.coalesce("began", "first_hour"))).alias("reload"))
+        .select("source_table", "reload.*")
+        .toDF("source_table", "first_hour", "start")
+    )
+    tables = latest.agg(F.collect_list("source_table")).first()[0] or feeds.tables
+    changes = read_changes(captures, sorted(tables), images=DATA_ONLY)
+    from_reload, key = F.col("operation") == "REFRESH", row_key(feeds)
+    counts = F.when(from_reload, folder_time() >= F.col("first_hour")).otherwise(
+        F.coalesce(commit_time(), enqueue_time()) >= F.col("start")
+    )
+    row = F.struct(
+        ~from_reload, "change_sequence", arrival(), "operation", cells_of(feeds).alias("cells")
+    )
+    return (
+        changes.join(F.broadcast(latest), "source_table")
+        .where(counts & has_value(key))
+        .groupBy("source_table", key.alias("row_key"))
+        .agg(F.max(row).alias("last"))
+        .select("source_table", "row_key", "last.cells", "last.operation")
+        .where("operation <> 'DELETE'")
+        .select("source_table", "row_key", "cells", from_reload.alias("from_reload"))
+    )
+
+
+def _reloads(captures: DataFrame, feeds: Feeds) -> DataFrame:
+    """`find_reloads`, and the time at which each `began` to reach the hub."""
+    hourly = (
+        read_changes(captures, feeds.tables, "REFRESH", NO_IMAGES)
+        .groupBy("source_table", period_number(folder_time(), HOUR).alias("hour"))
+        .agg(F.count("*").alias("rows"), F.min(enqueue_time()).alias("began"))
+        .dropna(subset="hour")
+    )
+    # The window holds one row per hour, so the calendar bounds it.
+    rank = F.row_number().over(Window.partitionBy("source_table").orderBy("hour"))
+    return (
+        hourly.withColumn("run", F.col("hour") - rank)
+        .groupBy("source_table", "run")
+        .agg(
+            feeds.lookup(lambda feed: feed.target_table, "string").alias("target_table"),
+            period_start(F.min("hour"), HOUR).alias("first_hour"),
+            period_start(F.max("hour"), HOUR).alias("last_hour"),
+            F.sum("rows").alias("refresh_rows"),
+            (F.sum("rows") - F.max_by("rows", "hour")).alias("rows_at_risk"),
+            F.min("began").alias("began"),
+        )
+        .drop("run")
+    )

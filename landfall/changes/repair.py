@@ -1,4 +1,7 @@
-"""Load updates that were quarantined because they came without a before image."""
+"""Load updates that were quarantined because they came without a before image.
+
+The data of the same row's previous change, its *predecessor*, stands in for the missing image.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +9,7 @@ from pyspark.sql import functions as F
 from landfall.functions import json_tokens
 from landfall.functions.cells import has_value
 from landfall.functions.expressions import non_empty
+from landfall.functions.times import enqueue_time
 from landfall.operators.changes import (
     DATA_ONLY,
     HEADERS,
@@ -23,47 +27,81 @@ from landfall.plans.feeds import Feed, Feeds
 from landfall.sinks.quarantine import CHANGE_QUARANTINE
 from landfall.sinks.warehouse import Warehouse
 from landfall.sizing import fits_broadcast
-from landfall.sources.captures import MESSAGE_ID, arrival
+from landfall.sources.captures import MESSAGE_ID
 from landfall.storage import materialize
 
+REPAIRABLE = "no_before_image"
+ROW = ["source_table", "row_key"]
+
+_NEVER = -(1 << 62)
+
+
+def placed(changes: DataFrame, feeds: Feeds) -> DataFrame:
+    """The changes that have a row key, a place in the source's order and a business date.
+
+    Each has its `ROW`, change_sequence, `image` and `message`, and a `precedence` that is the
+    greater the earlier it arrived.
+    """
+    key, time = row_key(feeds), F.coalesce(F.unix_seconds(enqueue_time()), F.lit(_NEVER))
+    has_date = F.map_contains_key("data", business_date_key(feeds))
+    image = F.struct(cells_of(feeds).alias("cells"), _date_token(feeds).alias("business_date"))
+    message = F.struct(*MESSAGE_ID, "byte_offset", "enqueued_time_utc", *HEADERS.values())
+    usable = changes.where(has_value(key) & non_empty("change_sequence").isNotNull() & has_date)
+    return usable.select(
+        "source_table",
+        key.alias("row_key"),
+        "change_sequence",
+        F.array(-time, *(-F.col(part) for part in MESSAGE_ID)).alias("precedence"),
+        image.alias("image"),
+        message.alias("message"),
+    )
+
+
+def with_predecessors(entries: DataFrame) -> DataFrame:
+    """The updates that have a predecessor, with it as `before`: the greater, the better.
+
+    Of the `placed` entries, those with a message are the updates. The others are the candidates,
+    one for each row and change sequence.
+    """
+    candidate = F.struct("change_sequence", "precedence", "image")
+    # An update sorts before the candidate of its own sequence, so it sees only smaller ones.
+    return fold_in_order(
+        entries.withColumn("is_candidate", F.isnull("message")),
+        keys=ROW,
+        order=["change_sequence", "is_candidate"],
+        before=previous(F.when(F.col("is_candidate"), candidate)),
+    ).where("NOT is_candidate AND before IS NOT NULL")
+
+
+def repaired_images(updates: DataFrame, *kept: str | Column) -> DataFrame:
+    """The one or two image rows of each update `with_predecessors`, after the `kept` columns."""
+    new, old = F.col("image"), F.col("before.image")
+    stayed = json_tokens.same_value(new["business_date"], old["business_date"])
+    cancels = F.explode(F.when(stayed, F.lit([False])).otherwise(F.lit([False, True])))
+    rows = updates.select("source_table", "message.*", "image", "before", cancels.alias("cancels"))
+    chosen = F.when(F.col("cancels"), old["cells"]).otherwise(new["cells"])
+    return rows.select(*kept, chosen.alias("cells"), *audit_values())
+
 
 def repair_updates(rejects: DataFrame, captures: DataFrame, feed: Feed) -> DataFrame:
-    """Image rows, with their message ids, for the rejected updates that can be repaired.
+    """Image rows, with their message ids, for the rejected updates that `captures` can repair.
 
-    The data of the same row's previous change in `captures` stands in for the missing before
-    image. Each message is repaired once, however many copies of it were rejected.
+    Each message is repaired once, however many copies of it were rejected.
     """
     feeds = Feeds([feed])
-    place = [row_key(feeds).alias("row_key"), "change_sequence"]
-    image = F.struct(
-        cells_of(feeds).alias("cells"), _date_token(feeds).alias("business_date")
-    ).alias("image")
-    message = F.struct(*MESSAGE_ID, "byte_offset", "enqueued_time_utc", *HEADERS.values())
-    updates = materialize(
-        _placeable(rejects.where(F.col("reason") == "no_before_image"), feeds)
-        .select(*place, F.lit(False).alias("is_source"), image, message.alias("message"))
-        .distinct()
+    updates, candidates = (
+        placed(read_changes(rows, feeds.tables, images=DATA_ONLY), feeds)
+        for rows in (rejects.where(F.col("reason") == REPAIRABLE), captures)
     )
-    candidates = _placeable(captures, feeds).select(*place, image, arrival().alias("arrival"))
+    updates = materialize(updates.distinct())
     wanted_keys = updates.select("row_key")
     if fits_broadcast(wanted_keys):
         # Usually few keys need repair, and no other key's changes need to be shuffled.
         candidates = candidates.join(F.broadcast(wanted_keys.distinct()), "row_key", "semi")
-    sources = candidates.groupBy("row_key", "change_sequence").agg(
-        F.lit(True).alias("is_source"), F.min_by("image", "arrival").alias("image")
-    )
-    # An update sorts before the source of its own sequence, so it sees only smaller ones.
-    paired = fold_in_order(
-        updates.unionByName(sources, allowMissingColumns=True),
-        keys=["row_key"],
-        order=["change_sequence", "is_source"],
-        before=previous(F.when(F.col("is_source"), F.col("image"))),
-    ).where("NOT is_source AND before IS NOT NULL")
-    stayed = json_tokens.same_value(F.col("image.business_date"), F.col("before.business_date"))
-    cancels = F.explode(F.when(stayed, F.lit([False])).otherwise(F.lit([False, True])))
-    rows = paired.select("message.*", "image", "before", cancels.alias("cancels"))
-    chosen = F.when(F.col("cancels"), F.col("before.cells")).otherwise(F.col("image.cells"))
-    return rows.select(chosen.alias("cells"), *audit_values(), *MESSAGE_ID)
+    first = F.max(F.struct("precedence", "image")).alias("first")
+    firsts = candidates.groupBy(*ROW, "change_sequence").agg(first).select("*", "first.*")
+    entries = updates.unionByName(firsts.drop("first"), allowMissingColumns=True)
+    return repaired_images(with_predecessors(entries), *MESSAGE_ID)
 
 
 def replay_quarantine(
@@ -74,22 +112,13 @@ def replay_quarantine(
     The target is written first, so a replay that dies half way loses nothing; repeating it then
     leaves equal rows, which change no state and which `remove_copies` takes out.
     """
-    repaired = materialize(repair_updates(warehouse.read(quarantine), captures, feed))
+    rejects = warehouse.read(quarantine)
+    repaired = materialize(repair_updates(rejects, captures, feed))
     warehouse.append_by_position(feed.target_table, to_table_layout(repaired, feed.columns))
     done = repaired.where("isDeleted = 'false'").select(*MESSAGE_ID, F.lit(True).alias("done"))
-    rejects = warehouse.read(quarantine)
     warehouse.save(quarantine, lookup(rejects, done, MESSAGE_ID).where("done IS NULL").drop("done"))
 
 
-def _placeable(captures: DataFrame, feeds: Feeds) -> DataFrame:
-    """The changes that have a row key, a place in the source's order and a business date."""
-    return read_changes(captures, feeds.tables, images=DATA_ONLY).where(
-        has_value(row_key(feeds))
-        & non_empty("change_sequence").isNotNull()
-        & F.map_contains_key("data", business_date_key(feeds))
-    )
-
-
 def _date_token(feeds: Feeds) -> Column:
     """A change's business date with its type, from a second parse only if the text hides that."""
     text = F.col("data")[business_date_key(feeds)]

@@ -61,6 +61,7 @@ def _parser() -> argparse.ArgumentParser:
     changes = add("changes", load_changes, "load database changes", _slice, _archive, _feeds)
     changes.add_argument("--until", dest="last_slice_text", help="load all slices up to this one")
     changes.add_argument("--targets", nargs="+", help="write only these")
+    changes.add_argument("--journal", action="store_true", help="note the files for a later stream")
 
     resume = add("resume", resume_changes, "load slices restartably", _slice, _archive, _feeds)
     resume.add_argument("--until", dest="last_slice_text", required=True, help="the last slice")

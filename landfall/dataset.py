@@ -70,7 +70,7 @@ CLAIM_TABLE = "claims.claim"
 PAYMENT_TABLE = "billing.payment"
 PAYMENT_TARGET = "payment_image"
 
-_EARLIER_ROWS = {
+EARLIER_ROWS = {
     feed.target_table: text_schema(name.lower() for name in (*feed.columns, *AUDIT_COLUMNS))
     for feed in (POLICY, MEMBER, PROVIDER)
 }
@@ -84,7 +84,7 @@ _SCHEMAS = {
         "request_id bigint, job_name string, slice_text string, slice_depth string, "
         "hub_namespace string, hub_entity string"
     ),
-    **_EARLIER_ROWS,
+    **EARLIER_ROWS,
 }
 TABLES = tuple(_SCHEMAS)
 
@@ -141,21 +141,26 @@ class Dataset:
     def log(self, feeds: Iterable[Feed]) -> DataFrame:
         """The whole log of the feeds' targets: earlier rows and all captured changes."""
         feeds = Feeds(feeds)
-        earlier = (self.earlier_images(name) for name in feeds.targets if name in _EARLIER_ROWS)
+        earlier = (self.earlier_images(name) for name in feeds.targets if name in EARLIER_ROWS)
         return as_log(reduce(DataFrame.unionByName, earlier, apply_changes(self.cdc, feeds)))
 
+    def target_layouts(self) -> dict[str, list[str]]:
+        """The columns of each existing source-image table, in order."""
+        layouts: dict[str, list[str]] = {}
+        for target, _, column in sorted(self.table("target_columns").collect()):
+            layouts.setdefault(target, []).append(column)
+        return layouts
+
     def warehouse(
         self, only: Sequence[str] = (), earlier_rows: bool = True, partition_by: Sequence[str] = ()
     ) -> Warehouse:
         """A working copy of the source-image tables, so that no query changes the data set."""
         warehouse = Warehouse.scratch(self.spark)
-        layouts: dict[str, list[str]] = {}
-        for target, _, column in sorted(self.table("target_columns").collect()):
-            layouts.setdefault(target, []).append(column)
+        layouts = self.target_layouts()
 
         def set_up(target: str) -> None:
             warehouse.create(target, text_schema([*layouts[target], *partition_by]), partition_by)
-            if earlier_rows and target in _EARLIER_ROWS:
+            if earlier_rows and target in EARLIER_ROWS:
                 warehouse.append_by_position(target, self.table(target))
 
         run_together(self.spark, [partial(set_up, target) for target in only or layouts])

@@ -4,10 +4,14 @@ Whatever a query writes goes to a new database under `spark.checkpoint.dir`.
 """
 
 from datetime import UTC, datetime, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.changes.load import read_targets
+from landfall.changes.reloads import rows_since_reload
+from landfall.concurrency import run_together
 from landfall.dataset import (
     CLAIM_TABLE,
     MEMBER,
@@ -18,16 +22,19 @@ from landfall.dataset import (
 )
 from landfall.functions.cells import cell
 from landfall.functions.times import commit_time, folder_time
-from landfall.images import maintenance, policies
+from landfall.images import erasure, maintenance, policies
 from landfall.images.claims import ClaimsByMonth, typed_claims
 from landfall.images.history import versions, with_state_at
 from landfall.images.lapse import HORIZON, lapse_risk
 from landfall.images.state import CurrentRows, net_changes, rows_as_of, rows_by_business_date
 from landfall.operators.changes import DATA_ONLY, apply_changes, read_changes, to_table_layout
+from landfall.operators.events import flatten
+from landfall.operators.logs import as_log
 from landfall.plans.feeds import Feed, Feeds
 from landfall.sinks.warehouse import Warehouse
 from landfall.sources.captures import MESSAGE_ID, captured_slices
 from landfall.storage import Scratch
+from landfall.web.load import EVENT_TABLE
 
 
 def image_current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +55,12 @@ def image_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.read()
 
 
+def image_reload_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current rows of each table that gets reloads, from its latest and the changes since."""
+    data = Dataset(spark, data_dir)
+    return rows_since_reload(data.cdc, data.feeds())
+
+
 def image_as_of(
     spark: SparkSession, data_dir: str, time: datetime = datetime(2024, 1, 30, 15, tzinfo=UTC)
 ) -> DataFrame:
@@ -104,6 +117,32 @@ def image_add_column(
     return warehouse.read(target)
 
 
+def member_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the deleted members from working copies of five stores, and account for every row."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    claim = data.feeds()[CLAIM_TABLE]
+    members, claims = (
+        to_table_layout(apply_changes(data.cdc, Feeds([feed])), feed.columns)
+        for feed in (MEMBER, claim)
+    )
+    stores = {
+        MEMBER.target_table: (members.union(data.table(MEMBER.target_table)), erasure.mark_columns),
+        claim.target_table: (claims, erasure.mark_columns),
+        EVENT_TABLE: (flatten(data.web), erasure.mark_columns),
+        "cdc_capture": (data.cdc, erasure.mark_changes),
+        "web_capture": (data.web, erasure.mark_events),
+    }
+    run_together(spark, [partial(warehouse.save, name, rows) for name, (rows, _) in stores.items()])
+    erased = erasure.erased_members(as_log(read_targets(warehouse, [MEMBER.target_table])), MEMBER)
+
+    def erase_from(store: str) -> DataFrame:
+        counts = erasure.erase(warehouse, store, stores[store][1], erased)
+        return counts.select(F.lit(store).alias("store"), "*")
+
+    reports = run_together(spark, [partial(erase_from, store) for store in stores])
+    return reduce(DataFrame.union, reports)
+
+
 def image_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current members, claims and payments whose policy does not exist."""
     log, _ = _account_log(Dataset(spark, data_dir))

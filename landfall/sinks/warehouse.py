@@ -95,6 +95,10 @@ class Warehouse:
             f"USING {source} {layout} TBLPROPERTIES ({_pairs(original, _literal)})"
         )
 
+    def create_as(self, table: str, rows: DataFrame) -> None:
+        """Create a Parquet table that exists only once it holds all `rows`."""
+        rows.write.saveAsTable(self._name(table), "parquet")
+
     def align(self, table: str, rows: DataFrame) -> DataFrame:
         """`rows` with the table's names and types, by position. Unfit values become null."""
         wanted, given = self.schema(table), rows.schema

@@ -3,12 +3,15 @@
 import re
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 _application_folders: dict[SparkContext, str] = {}
+_collector: ContextVar[str | None] = ContextVar("collector", default=None)
 
 
 class Folder:
@@ -69,7 +72,18 @@ class Scratch(Folder):
     """
 
     def __init__(self, spark: SparkSession, label: str, parent: str | None = None):
-        super().__init__(spark, f"{parent or _application_folder(spark)}/{unique_name(label)}")
+        parent = parent or _collector.get() or _application_folder(spark)
+        super().__init__(spark, f"{parent}/{unique_name(label)}")
+
+    @contextmanager
+    def collecting(self) -> Iterator[None]:
+        """Take in the scratch folders that this thread makes during a block, and go with them."""
+        outer = _collector.set(self.path)
+        try:
+            yield
+        finally:
+            _collector.reset(outer)
+            self.remove()
 
     def hold(self, rows: DataFrame) -> DataFrame:
         """Write `rows` here and read them back."""

@@ -4,17 +4,22 @@ The capture tables are replayed as files that arrive out of order, with a stop a
 between (see `replay`). Everything is written to new folders under `spark.checkpoint.dir`.
 """
 
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.changes.load import read_targets
+from landfall.changes.load import ChangeLoader, read_targets
 from landfall.dataset import MEMBER, Dataset
+from landfall.functions.times import folder_time
 from landfall.images.state import CurrentRows
+from landfall.plans.slices import TimeSlice
 from landfall.plans.web_columns import RAW_MESSAGE, keys_by_column
+from landfall.sinks.journal import Journal
 from landfall.sinks.warehouse import Warehouse
 from landfall.streaming import changes, events
 from landfall.streaming.members import start_update_matching
+from landfall.streaming.repairs import Repairs
 from landfall.streaming.replay import replay
 from landfall.web.load import EVENT_TABLE
 
@@ -28,6 +33,32 @@ def stream_cdc_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_targets(warehouse, feeds.targets, changes.DAY)
 
 
+def stream_cdc_handover(
+    spark: SparkSession, data_dir: str, time: datetime = datetime(2024, 1, 30, 4, 5, tzinfo=UTC)
+) -> DataFrame:
+    """Load slices up to `time`, let a stream take over the same targets, and return their rows."""
+    data = Dataset(spark, data_dir)
+    feeds, warehouse = data.feeds(), data.warehouse()
+    earlier = data.cdc.where(folder_time() < time)
+    ChangeLoader(feeds, warehouse, strict=False).load(earlier, depth="day")
+    Journal(warehouse).record(earlier)
+
+    def history(day: TimeSlice) -> DataFrame:
+        return data.cdc.where(folder_time() >= day.start)
+
+    start = partial(changes.start_change_load, feeds=feeds, warehouse=warehouse, history=history)
+    replay(start, data.cdc)
+    return read_targets(warehouse, feeds.targets)
+
+
+def stream_reject_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the updates that lack a before image as the stream brings their predecessors."""
+    data = Dataset(spark, data_dir)
+    repairs = Repairs(Warehouse.scratch(spark), "repairs", data.feeds())
+    replay(repairs.start, data.cdc)
+    return repairs.read()
+
+
 def stream_member_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the table of current members up to date from the change stream."""
     data = Dataset(spark, data_dir)

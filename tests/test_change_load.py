@@ -8,6 +8,7 @@ from pyspark.sql.types import IntegerType
 from landfall.changes.load import ChangeLoader, TargetsFailed, create_targets, load_changes
 from landfall.changes.repair import replay_quarantine
 from landfall.changes.resume import ResumableRun
+from landfall.changes.withdrawal import ReversibleLoader
 from landfall.errors import InvalidFeeds, InvalidLaunch, RejectedRows
 from landfall.plans.feeds import AUDIT_COLUMNS, Feed, Feeds
 from landfall.plans.slices import TimeSlice
@@ -219,6 +220,18 @@ def test_recovery_compares_only_stored_rows_of_its_own_slice(spark, loader, ware
     assert compared == [2] and keys(warehouse, "order_image") == ["1", "2", "2"]
 
 
+def test_withdrawing_a_reload_brings_back_what_it_erased(spark, loader, warehouse):
+    loader.load(captures(spark, [shop("INSERT", 0)]))
+    archive = captures(spark, TWO_DAYS)
+    for day in (*DAYS, DAYS[0]):
+        ReversibleLoader(loader, archive).load(day.rows_of(archive))
+    assert_both_days_loaded_once(warehouse)
+    withdrawals = [ReversibleLoader(loader, archive).withdraw(DAYS[1]) for _ in range(2)]
+    assert withdrawals == [FEEDS.targets, []]
+    assert (keys(warehouse, "order_image"), keys(warehouse, "shop_image")) == (["1"], ["0", "1"])
+    assert warehouse.read(CHANGE_QUARANTINE).isEmpty()
+
+
 def test_replay_loads_what_it_can_repair_and_keeps_the_rest(spark, loader, warehouse):
     def bare_update(key, due):
         return capture(change("shop.orders", "UPDATE", {"ID": key, "DUE": due}, changeSequence="2"))

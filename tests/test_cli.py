@@ -69,6 +69,13 @@ def test_streams(landfall, inputs, warehouse, tmp_path):
     assert warehouse.read("order_image").count() == warehouse.read("web_events").count() == 3
 
 
+def test_a_stream_skips_the_files_of_journaled_slices(landfall, inputs, warehouse, tmp_path):
+    landfall("create-targets", inputs[-1])
+    assert landfall("changes", *FIRST_DAY, *inputs, "--journal") == 0
+    assert landfall("stream-changes", *inputs, str(tmp_path)) == 0
+    assert column(warehouse.read("order_image"), "ID") == ["1", "3", "4"]
+
+
 def test_a_stream_with_a_new_checkpoint_replaces_no_earlier_batch(
     landfall, inputs, warehouse, tmp_path
 ):

@@ -8,18 +8,21 @@ from functools import partial
 
 import pytest
 
-from landfall.changes.load import create_targets
+from landfall.changes.load import ChangeLoader, create_targets
 from landfall.dataset import MEMBER, WEB_HUB
 from landfall.errors import ColumnMismatch
 from landfall.functions.cells import NOT_IN_SOURCE
+from landfall.functions.times import folder_time
 from landfall.images.maintenance import add_column
 from landfall.plans.feeds import Feeds
 from landfall.sinks.batches import BatchTable
+from landfall.sinks.journal import Journal
 from landfall.sinks.quarantine import CHANGE_QUARANTINE, WEB_QUARANTINE
 from landfall.sources.archive import CaptureArchive
 from landfall.storage import Folder
 from landfall.streaming import changes, events
 from landfall.streaming.members import start_update_matching
+from landfall.streaming.repairs import Repairs
 from landfall.streaming.runs import StreamRun
 from landfall.web.load import EventLoader
 from tests.building import (
@@ -105,6 +108,38 @@ def test_a_stream_needs_a_history_to_take_over_an_ordinary_target(arrive, wareho
         arrive(start, on(1, shop("INSERT", 1)))
 
 
+def test_a_stream_takes_over_from_journaled_slices_with_their_late_files(spark, arrive, warehouse):
+    sliced = [on(1, shop("INSERT", 1)), on(2, shop("INSERT", 2)), on(2, order("INSERT", 2)), on(2, "{")]
+    late = [on(2, shop("REFRESH", 22), hour=11), on(1, order("INSERT", 1), hour=11)]
+    create_targets(warehouse, FEEDS)
+    ChangeLoader(FEEDS, warehouse, strict=False).load(captures(spark, sliced), depth="day")
+    Journal(warehouse).record(captures(spark, sliced))
+
+    def history(day):
+        return captures(spark, sliced + late).where(folder_time() >= day.start)
+
+    start = partial(changes.start_change_load, feeds=FEEDS, warehouse=warehouse, history=history)
+    arrive(start, *sliced, *late, crash=True)
+    assert column(warehouse.read("shop_image"), "ID") == ["2", "22"]
+    assert column(warehouse.read("order_image"), "ID") == ["1", "2"]
+    assert warehouse.read(CHANGE_QUARANTINE).count() == 1
+
+
+def test_a_better_predecessor_replaces_an_earlier_repair(arrive, warehouse):
+    def rows():
+        return repairs.read().selectExpr("cells[2]", "isDeleted")
+
+    repairs = Repairs(warehouse, "repairs", FEEDS)
+    bare_update = change("shop.orders", "UPDATE", {"ID": 1, "DUE": "b"}, changeSequence="3")
+    arrive(repairs.start, *[on(3, bare_update)] * 2, on(3, "{"))
+    assert column(repairs.quarantined(), "reason") == [*["no_before_image"] * 2, "no_table"]
+    arrive(repairs.start, on(1, order("INSERT", 1, "a", changeSequence="1")), crash=True)
+    assert_rows(rows(), [("b", "false"), ("a", "true")])
+    arrive(repairs.start, on(2, order("UPDATE", 1, "b", "a", changeSequence="2")))
+    assert_rows(rows(), [("b", "false")])
+    assert column(repairs.quarantined(), "reason") == ["no_table"]
+
+
 def test_events_are_loaded_once_despite_a_crash(arrive, warehouse):
     start = partial(events.start_event_load, warehouse=warehouse, table="events", json_keys=["n"])
     arrive(start, on(2, '{"n": 1}'), on(2, "[]"), crash=True)
