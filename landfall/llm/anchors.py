@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.arrays import blocks, owners, ranges, run_starts
-from landfall.llm.frames import bucket, groups_for
+from landfall.llm.frames import bucket, deal, groups_for
 
 _COVERING_RADIUS = 1
 # Beyond this, a fingerprint would have to visit more than 100,000 anchors.
@@ -91,12 +91,9 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, cell_size: int =
 
     rows = count * int(routes.first_route[-1]) // 64
     tasks = max(groups_for(rows, _ROWS_PER_TASK), groups_for(count, cell_size))
-    return (
-        fingerprints.mapInArrow(replicate, "cell bigint, fingerprint bigint, route int")
-        .select(bucket(tasks, "cell").alias("task"), "fingerprint", "route")
-        .groupBy("task")
-        .applyInArrow(link, "fingerprint bigint, other bigint")
-    )
+    visitors = fingerprints.mapInArrow(replicate, "cell bigint, fingerprint bigint, route int")
+    by_task = deal(visitors, "task", bucket(tasks, "cell"), tasks).drop("cell").groupBy("task")
+    return by_task.applyInArrow(link, "fingerprint bigint, other bigint")
 
 
 def _cell_bits(fingerprints: DataFrame, count: int, cell_size: int) -> int:

@@ -96,7 +96,7 @@ def _telling_words(sample: Sample) -> np.ndarray:
 
 
 def _features(text: bytes, is_telling: np.ndarray) -> Bag:
-    """A text's bytes, its length, word length and share of repeated lines, and its telling words."""
+    """A text's bytes, length, word length, share of repeated lines and telling words."""
     n_words, lines = len(text.split()), text.splitlines()
     if not n_words:
         return Bag(np.zeros(0, np.int64), np.zeros(0, np.float32), 0)

@@ -7,7 +7,8 @@ their number is not, and a paragraph is inserted or deleted without reading the
 A paragraph adds only a signed 16-bit number to a lane. Sums thus hardly ever wrap around, and are
 also a random projection of the paragraph counts, from which `likeness` is estimated.
 
-Paragraphs are the lines that are not empty. A null or empty text has the fingerprint zero.
+Paragraphs are the lines that are not empty. A null or empty text has the fingerprint zero, and a
+long one is read whole. Repeated rows and null ids stay as they are, and no rows give none.
 """
 
 import hashlib

@@ -84,6 +84,18 @@ def groups_for(size: int, group_size: int) -> int:
     return max(1, -(-size // group_size))
 
 
+def deal(rows: DataFrame, name: str, number: Column, groups: int) -> DataFrame:
+    """Add a group `number` below `groups` as column `name`, and deal the groups to tasks in turn.
+
+    Hashing would give some tasks twice their share, and Spark would merge groups that are little
+    data but much work.
+    """
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(groups, max(partitions, spark.sparkContext.defaultParallelism))
+    return rows.withColumn(name, number.cast("int")).repartitionById(tasks, name)
+
+
 def join_counted(
     rows: DataFrame, table: DataFrame, key: str, all_uses: int, salt_from: Sequence[str]
 ) -> DataFrame:

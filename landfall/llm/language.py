@@ -60,7 +60,10 @@ def language_of(text: Column | str, model: Classifier, min_confidence: float = 0
 def identify_languages(
     docs: DataFrame, model: Classifier, min_confidence: float = 0.6
 ) -> DataFrame:
-    """Every row with the fields of `language_of` its text, in place of columns of those names."""
+    """Every row with the fields of `language_of` its text, in place of columns of those names.
+
+    Texts of any length are read whole. Repeated rows and null ids stay, and no rows give none.
+    """
     prediction = language_of("text", model, min_confidence)
     return spread(docs).withColumns({field.name: prediction[field.name] for field in _PREDICTION})
 

@@ -84,8 +84,9 @@ def plan_mixture(
 
     `copies` is the rate, rounded up or down by a draw from the id and `seed`, so it equals the
     rate on average. A null or empty text has one token and the domains' prior probabilities.
-    Without any labelled document, each is taken once. Rows are taken `one_per_id`; other columns
-    are ignored. See `learn_domains` for `labels` and `fit_rates` for the targets.
+    Without any labelled document, each is taken once. Texts of any length are read whole, and equal
+    ones get equal rates. Rows are taken `one_per_id`, other columns are ignored, and no rows give
+    none. See `learn_domains` for `labels` and `fit_rates` for the targets.
     """
     docs = one_per_id(docs, "doc_id")
     members = store(domain_posteriors(docs, learn_domains(docs, labels)))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.arrays import offsets_of, owners, ranges, text_batches
-from landfall.llm.frames import bucket, groups_for, one_per_id, texts_of
+from landfall.llm.frames import bucket, deal, groups_for, one_per_id, texts_of
 from landfall.llm.tokens import Encoder
 
 _TEXT_BYTES_AT_ONCE = 12 << 20
@@ -96,14 +96,13 @@ def pack_pieces(
     """Give each (doc_id, piece, length) a `sequence_id` and its `offset` there, gapless from 0.
 
     Pieces are dealt to `shards` by a hash, and each shard streams through its own `open_bins` in
-    the order of the ids. So the result depends neither on the cluster nor on retries. Other columns
-    are passed on, except that the two new ones replace columns of their names.
+    the order of the ids. So the result depends neither on the cluster nor on retries. Of equally
+    full sequences, the one that was filled last is taken. Other columns are passed on,
+    except that the two new ones replace columns of their names.
     """
     if open_bins < 1:
         raise ValueError("packing needs at least one open bin")
-    rows = pieces.drop("sequence_id", "offset").select(
-        bucket(shards, "doc_id", "piece").alias("shard"), F.struct("*").alias("row")
-    )
+    rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, bins = None, None
@@ -124,7 +123,7 @@ def pack_pieces(
 
     placed = rows.select("row").schema.add("sequence_id", "long").add("offset", "long")
     return (
-        rows.repartition(shards, "shard")
+        deal(rows, "shard", bucket(shards, "row.doc_id", "row.piece"), shards)
         .sortWithinPartitions("shard", "row.doc_id", "row.piece", "row.length")
         .mapInArrow(place, placed)
         .select("row.*", "sequence_id", "offset")
@@ -140,7 +139,7 @@ def shards_for(docs: DataFrame, shard_bytes: int = 32 << 20) -> int:
 def pack_documents(
     docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 4_096, open_bins: int = 512
 ) -> DataFrame:
-    """The `token_pieces` of all documents, placed by `pack_pieces`."""
+    """The `token_pieces` of all documents, placed by `pack_pieces`; none for no documents."""
     pieces = token_pieces(docs, tokenizer, end_id, capacity)
     return pack_pieces(pieces, shards_for(docs), capacity, open_bins)
 

@@ -73,7 +73,8 @@ def code_lengths(docs: DataFrame, model: ContextModel) -> DataFrame:
     """For each doc_id: `score`, the log10 probability of its text and its end, and bits_per_byte.
 
     The end counts as a byte, and is all that an empty or null text has. A model of no texts gives
-    every byte eight bits. Rows are taken `one_per_id`; other columns are ignored.
+    every byte eight bits. Texts of any length are scored whole. Rows are taken `one_per_id`, other
+    columns are ignored, and no rows give none.
     """
     return sum_prices(docs, model.events, partial(_priced, model)).select(
         "doc_id",

@@ -61,8 +61,8 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """For each doc_id: its `fingerprint` and `component_id`, the least doc_id of its group.
 
-    Null and empty texts are copies of each other. Rows are taken `one_per_id`; other columns are
-    ignored.
+    Null and empty texts are copies of each other, long ones are read whole, and a tied vote leaves
+    its bit clear. Rows are taken `one_per_id`, other columns are ignored, and no rows give none.
     """
     fingerprints = store(simhash_fingerprints(one_per_id(docs, "doc_id"), shingle_words))
     return group_fingerprints(fingerprints, max_distance)

@@ -8,7 +8,8 @@ SELECT page_id, strlen(payload) AS payload_bytes,
        array_to_string([
            substr(
                'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567',
-               1 + ((('0x' || substr(digest, 1 + i // 8 * 10, 10))::BIGINT >> (35 - i % 8 * 5)) & 31),
+               1 + ((('0x' || substr(digest, 1 + i // 8 * 10, 10))::BIGINT
+                     >> (35 - i % 8 * 5)) & 31),
                1
            )
            FOR i IN range(32)

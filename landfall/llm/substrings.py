@@ -53,7 +53,8 @@ def repeated_spans(docs: DataFrame, min_words: int = 20, seed_words: int = 8) ->
     Words are counted from 0, and `end` is exclusive. A word repeats if it lies in `min_words`
     consecutive words that also start in a smaller doc_id, or earlier in the same text. Longer
     seeds make more anchors but fewer chance meetings; the result does not depend on them. Null
-    and short texts repeat nothing. Rows are taken `one_per_id`; other columns are ignored.
+    and short texts repeat nothing, long ones are searched whole, and of equal ones the least doc_id
+    stays. Rows are taken `one_per_id`, other columns are ignored, and no rows give none.
     """
     if min(min_words, seed_words) < 1:
         raise ValueError("repeats and seeds must have at least one word")
@@ -195,7 +196,7 @@ def _extend(seeds: pa.Table, min_words: int, seed_words: int) -> pa.Table:
 def _matches_earlier(
     contexts: pa.ListArray, lead: np.ndarray, min_words: int, seed_words: int
 ) -> np.ndarray:
-    """Whether a seed (row), extended to `min_words` with so many on its left (column), is not new."""
+    """Whether a seed (row), grown to `min_words` with so many on its left (column), is not new."""
     encoded = pc.dictionary_encode(contexts.values)
     words, kinds = encoded.indices.to_numpy() + 1, len(encoded.dictionary) + 1
     offsets = contexts.offsets.to_numpy()

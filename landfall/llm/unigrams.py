@@ -1,4 +1,4 @@
-"""Word frequencies with add-one smoothing: the baseline that a language model has to beat."""
+"""Score texts by word frequencies with add-one smoothing, as a baseline for other models."""
 
 import math
 

@@ -84,7 +84,8 @@ def judge_urls(
     `max_filter_bytes`: with a longer list more rows reach the exact join, and no verdict changes.
 
     A URL that is null or lacks `://` has an empty host and path and is allowed; on the list it is
-    ignored. Null and repeated ids are passed on, and all other columns are ignored.
+    ignored. A URL may have any length. Null and repeated ids are passed on, and all other columns
+    are ignored. An empty list blocks nothing, and no pages give no rows.
     """
     url = F.col("url")
     listed, count = store_measuring(
@@ -100,13 +101,13 @@ def judge_urls(
     )
     probed = _probe(parsed, store(_bloom_filter(listed, blocks)), blocks)
     cleared = probed.where("NOT possible").withColumn("listed", F.lit(False))
-    ruling = _ruling(rules)
+    ruling, by_list = _ruling(rules), F.when(F.col("listed"), BLOCK).otherwise(ALLOW)
     return cleared.unionByName(_confirm(probed.where("possible"), listed)).select(
         "page_id",
         "host",
         "path",
         ruling["rule"].alias("rule"),
-        F.coalesce(ruling["verdict"], F.when(F.col("listed"), BLOCK), F.lit(ALLOW)).alias("verdict"),
+        F.coalesce(ruling["verdict"], by_list).alias("verdict"),
         "canonical_url",
         "listed",
     )

@@ -59,7 +59,8 @@ def write_warc(
     Of pages with the same payload of at least `min_revisit_bytes`, the least page_id is a
     `response` and the others are `revisit`s of it. The field WARC-Page-ID holds the id. Null html
     is empty, a null or empty url is `about:blank`, and characters that no URL may hold are
-    percent-encoded. Rows are taken `one_per_id`; other columns are ignored.
+    percent-encoded. No payload is cut short. Rows are taken `one_per_id`, other columns are
+    ignored, and no rows leave the folder empty.
 
     A file gets its name only once it is whole, and a repeated task replaces it with the same
     records. Executors write through Arrow, so the folder must be on a file system that it knows.

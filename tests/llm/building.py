@@ -25,7 +25,8 @@ ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "ÀB  Cd\u00a0e\u2003f\x1cg\x00
 def prose(seed: int, words: int, language: str = "north") -> str:
     chance = random.Random(seed)
     syllables = SYLLABLES[language]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    drawn = (chance.choices(syllables, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def corpus(spark: SparkSession, texts: list[str | None]) -> DataFrame:

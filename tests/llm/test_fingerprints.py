@@ -56,10 +56,9 @@ def test_paragraphs_are_inserted_and_deleted_without_the_others(spark):
 def test_a_groups_fingerprint_ignores_how_it_is_divided_into_rows(spark):
     rows = [("x", "a\nb"), ("x", "c"), ("x", None), (None, "c\nb\na"), *[("y", "z\n" * 50_000)] * 3]
     found = fingerprint_groups(frame(spark, rows, "source string, text string"), "source")
-    assert_rows(
-        found.select("source", as_hex(F.col("fingerprint"))),
-        [("x", plain_hex("a\nb\nc")), (None, plain_hex("a\nb\nc")), ("y", plain_hex("z\n" * 150_000))],
-    )
+    wholes = {"x": "a\nb\nc", None: "a\nb\nc", "y": "z\n" * 150_000}
+    expected = [(source, plain_hex(text)) for source, text in wholes.items()]
+    assert_rows(found.select("source", as_hex(F.col("fingerprint"))), expected)
 
 
 def test_revised_fingerprints_are_exact_and_likeness_follows_the_shared_paragraphs(spark):

@@ -23,14 +23,16 @@ def labelled(spark, seeds, words):
 @pytest.fixture(scope="module")
 def model(spark):
     unusable = [(-1, None, "west"), (-2, "kavik", None), (-3, "", "west")]
-    docs = labelled(spark, range(150), 40).union(frame(spark, unusable, "a long, b string, c string"))
+    docs = labelled(spark, range(150), 40)
+    docs = docs.union(frame(spark, unusable, docs.schema.toDDL()))
     return learn_languages(roughened(docs, "label", "rank"))
 
 
 def test_unseen_texts_get_their_language(spark, model):
     assert model.labels == sorted(LANGUAGES)
     found = identify_languages(labelled(spark, range(1_000, 1_090), 12), model)
-    assert found.where("lang = lang_pred AND score BETWEEN 0.9 AND 1 AND NOT rejected").count() == 90
+    sure_and_right = found.where("lang = lang_pred AND score BETWEEN 0.9 AND 1 AND NOT rejected")
+    assert sure_and_right.count() == 90
 
 
 def test_texts_without_letters_or_in_an_unknown_script_are_rejected(spark, model):

@@ -3,6 +3,7 @@
 import math
 import zlib
 from collections import Counter, defaultdict
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -98,10 +99,11 @@ def test_empty_tables(spark):
 
 
 def test_the_query_learns_from_six_sevenths_of_the_data_set(spark, data_root):
-    docs = sorted(tuple(row.values())[:2] for row in stored_rows(data_root / "sf0.001", "documents"))
+    rows = stored_rows(data_root / "sf0.001", "documents")
+    docs = sorted((row["doc_id"], row["text"]) for row in rows)
     texts = [text for _, text in docs]
     held_out = np.array([zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id, _ in docs])
-    training, unseen = ([texts[at] for at in np.flatnonzero(part)] for part in (~held_out, held_out))
+    training, unseen = (list(compress(texts, part)) for part in (~held_out, held_out))
     result = document_likelihoods(spark, str(data_root / "sf0.001"))
     found = by_id(result, "n_tokens", "n_known", "base_score", "held_out", "train_tokens", "score")
     assert found[:, :3] == pytest.approx(np.array(plain_unigrams(training, texts)))

@@ -72,9 +72,8 @@ def test_the_filter_clears_nearly_every_other_url(spark):
 def test_repeated_rows_null_ids_clashing_columns_and_empty_tables(spark):
     one = pages(spark, "http://a.org/")
     rough = roughened(one, "host", "verdict", "block", "salt", "canonical_url")
-    assert_rows(
-        judge_urls(rough, rough).select("page_id", "verdict"), [(0, BLOCK), (0, BLOCK), (None, BLOCK)]
-    )
+    verdicts = judge_urls(rough, rough).select("page_id", "verdict")
+    assert_rows(verdicts, [(0, BLOCK), (0, BLOCK), (None, BLOCK)])
     assert_rows(judge_urls(one, pages(spark)).select("verdict"), [(ALLOW,)])
     assert judge_urls(pages(spark), one, RULES).isEmpty()
     with pytest.raises(ValueError, match="verdict"):
