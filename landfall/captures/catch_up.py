@@ -54,11 +54,12 @@ def catch_up_launches(
         )
         for depth in DEPTHS
     )
+    targets = F.sort_array(F.collect_set("target"))
     launches = (
         judged.withColumn("launch", F.coalesce(whole_reload, *widest_slices))
         .where("launch IS NOT NULL")
         .groupBy(*_SOURCE, *(f"launch.{name}" for name in _SLICES))
-        .agg(F.sort_array(F.collect_set("target")).alias("targets"), F.sum("rows").alias("row_count"))
+        .agg(targets.alias("targets"), F.sum("rows").alias("row_count"))
     )
     last_id = requests.agg(F.zeroifnull(F.max("request_id"))).scalar()
     number = F.row_number().over(Window.orderBy(*_SOURCE, *_SLICES))
@@ -74,7 +75,7 @@ def _table_hours(changes: DataFrame, events: DataFrame, feeds: Feeds) -> DataFra
     files = (
         rows.toDF("job_name", "capture_path", "target", "operation")
         .groupBy("job_name", "capture_path", "target")
-        .agg(F.count("*").alias("rows"), F.bool_or(F.col("operation") == "REFRESH").alias("reloads"))
+        .agg(F.count("*").alias("rows"), F.expr("bool_or(operation = 'REFRESH') AS reloads"))
     )
     levels, hub = F.split("capture_path", "/"), F.substring_index("capture_path", "/", 2)
     # The change job reads its hub's name in lower case.

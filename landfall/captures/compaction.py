@@ -64,5 +64,5 @@ def _without_floods(captures: DataFrame, all_rows: int) -> DataFrame:
     floods = materialize(captures.groupBy(message).count().where(F.col("count") > limit))
     if floods.isEmpty():
         return captures
-    flooding, others = (captures.join(F.broadcast(floods), message, how) for how in ("semi", "anti"))
-    return others.unionByName(flooding.distinct())
+    flooding = captures.join(F.broadcast(floods), message, "semi")
+    return captures.join(F.broadcast(floods), message, "anti").unionByName(flooding.distinct())

@@ -20,12 +20,13 @@ WITH table_rows AS (
     SELECT *, max(slice_hour::DATE) FILTER (reloads) OVER t AS reload_day,
            max(slice_hour::DATE) OVER t AS last_day,
            (slice_hour < reload_day) IS NOT TRUE AS wanted,
-           wanted AND (loaded_by ISNULL OR (loaded_by < max(loaded_by) FILTER (reloads) OVER t) IS TRUE)
-               AS missing
+           wanted AND (loaded_by ISNULL
+                       OR (loaded_by < max(loaded_by) FILTER (reloads) OVER t) IS TRUE) AS missing
     FROM hours
     WINDOW t AS (PARTITION BY job_name, hub_namespace, hub_entity, target)
 ), choices AS (
-    SELECT *, 'day' AS depth, 0 AS level, reload_day::TIMESTAMP AS start, last_day::TIMESTAMP AS stop
+    SELECT *, 'day' AS depth, 0 AS level,
+           reload_day::TIMESTAMP AS start, last_day::TIMESTAMP AS stop
     FROM judged
     QUALIFY wanted AND bool_or(missing AND reloads)
         OVER (PARTITION BY job_name, hub_namespace, hub_entity, target)

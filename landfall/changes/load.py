@@ -270,7 +270,8 @@ class ChangeLoader:
             number, time = "sequence_number", "enqueued_time_utc"
         else:
             _, number, _, time, *_ = image_columns(self.warehouse, table)[-len(AUDIT_COLUMNS) :]
-        marks = [F.col(quoted(number)).try_cast("bigint"), F.unix_seconds(enqueue_time(quoted(time)))]
+        second = F.unix_seconds(enqueue_time(quoted(time)))
+        marks = [F.col(quoted(number)).try_cast("bigint"), second]
         spans = rows.agg(*(F.array(F.min(mark), F.max(mark)) for mark in marks)).first()
         for mark, (least, greatest) in zip(marks, spans):
             stored = stored.where(mark.isNull() | mark.between(F.lit(least), F.lit(greatest)))

@@ -34,7 +34,7 @@ class ReversibleLoader:
         return report
 
     def withdraw(self, time_slice: TimeSlice) -> list[str]:
-        """Leave the targets as if the slice had held no rows, and name those that it had written."""
+        """Leave the targets as if the slice had held no rows, and name those that it wrote."""
         loader, warehouse = self._loader, self._warehouse
         is_other = ~slice_folder(time_slice.depth).eqNullSafe(time_slice.folder)
         with loader.stage(self._journal.listed(time_slice.rows_of(self._archive)), "day") as gone:

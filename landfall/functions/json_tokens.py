@@ -46,7 +46,7 @@ def text(token: Column) -> Column:
 
 
 def may_be_misprinted(texts: Column) -> Column:
-    """A cheap test, also on several joined texts, that is true wherever `exact_text` would differ."""
+    """A cheap test, also on joined texts, that is true wherever `exact_text` would differ."""
     return texts.contains("\\uD") | (texts.contains("E") & texts.rlike(r"E(?<=\d{12}E)"))
 
 
@@ -99,7 +99,9 @@ def _canonical(token: Column) -> Column:
     return F.to_json(F.try_parse_json(token))
 
 
-def _rewrite(value: Column, wanted: str, skipped: str, change: Callable[[Column], Column]) -> Column:
+def _rewrite(
+    value: Column, wanted: str, skipped: str, change: Callable[[Column], Column]
+) -> Column:
     """Apply `change` to every match of `wanted` that does not begin inside a match of `skipped`."""
     pieces = F.regexp_extract_all(value, F.lit(f"(?s){wanted}|{skipped}|."), 0)
     changed = F.transform(

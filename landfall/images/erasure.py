@@ -53,7 +53,8 @@ def erase(warehouse: Warehouse, table: str, marker: Marker, erased: DataFrame) -
         owned = owners.select("marks", F.lit(True).alias("is_owned"))
         kept = lookup(marker(rows).select(*rows.columns, "marks"), owned, ["marks"])
         warehouse.overwrite_by_position(table, kept.where("is_owned IS NULL").select(rows.columns))
-    both = before.select("marks", "count", F.lit(0)).union(tally().select("marks", F.lit(0), "count"))
+    after = tally().select("marks", F.lit(0), "count")
+    both = before.select("marks", "count", F.lit(0)).union(after)
     return (
         lookup(both.toDF("marks", "before", "after"), owners, ["marks"])
         .groupBy("member_id")

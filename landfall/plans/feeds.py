@@ -130,8 +130,8 @@ class Feeds:
         and a row costs the same however many feeds there are.
         """
         maps: list[dict] = [{} for _ in range(1 + len(self._by_table) // _FEEDS_PER_MAP)]
-        for feed in self:
-            maps[zlib.crc32(feed.source_table.encode()) % len(maps)][feed.source_table] = value(feed)
+        for name, feed in self._by_table.items():
+            maps[zlib.crc32(name.encode()) % len(maps)][name] = value(feed)
         table = F.col("source_table")
         chosen = (F.crc32(table) % len(maps)).cast("int") if len(maps) > 1 else 0
         return constant(maps, f"array<map<string,{data_type}>>")[chosen][table]

@@ -140,7 +140,8 @@ def widest_slices(slices: Iterable[TimeSlice]) -> list[TimeSlice]:
     """The same time in as few slices as possible: 24 hours become their day, and so on."""
     merged = set(slices)
     for wider, depth in reversed(list(pairwise(DEPTHS))):
-        for whole in {TimeSlice.holding(each.start, wider) for each in merged if each.depth == depth}:
+        starts = [each.start for each in merged if each.depth == depth]
+        for whole in {TimeSlice.holding(start, wider) for start in starts}:
             parts = TimeSlice.holding(whole.start, depth).until(whole.following.start)[:-1]
             if merged.issuperset(parts):
                 merged = merged.difference(parts) | {whole}

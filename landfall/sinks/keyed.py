@@ -68,11 +68,12 @@ class KeyedTable:
         buckets = max(before, 1 << (size // self.bucket_bytes).bit_length())
         if buckets == before:
             settled = settled.where(self._touched_by(recent, buckets))
-        rivals = settled.drop(_BUCKET).unionByName(recent).withColumn(_BUCKET, self._bucket(buckets))
-        by_bucket = rivals.repartitionById(buckets, _BUCKET)
+        rivals = settled.drop(_BUCKET).unionByName(recent)
+        bucketed = rivals.withColumn(_BUCKET, self._bucket(buckets))
+        by_bucket = bucketed.repartitionById(buckets, _BUCKET)
         warehouse.replace_partitions(self._name, self._greatest(by_bucket, _BUCKET))
         warehouse.set_properties(self._name, {_BUCKET_COUNT: str(buckets)})
-        outgrown = [each for each in warehouse.partitions(self._name) if int(each[_BUCKET]) < buckets]
+        outgrown = [p for p in warehouse.partitions(self._name) if int(p[_BUCKET]) < buckets]
         warehouse.drop_partitions(self._name, outgrown)
         warehouse.truncate(self._recent)
 

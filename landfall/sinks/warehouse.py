@@ -151,12 +151,12 @@ class Warehouse:
 
     def write_aside(self, table: str, rows: DataFrame, path: str) -> None:
         """Write to a new folder the very files that appending `rows` by name would add."""
-        rows, stand_in = self._by_name(table, rows), self._name(_sibling(table, "aside"))
-        self.spark.sql(f"CREATE TABLE {stand_in} LIKE {self._name(table)} LOCATION {_literal(path)}")
+        rows, aside = self._by_name(table, rows), self._name(_sibling(table, "aside"))
+        self.spark.sql(f"CREATE TABLE {aside} LIKE {self._name(table)} LOCATION {_literal(path)}")
         try:
-            rows.write.insertInto(stand_in)
+            rows.write.insertInto(aside)
         finally:
-            self.spark.sql(f"DROP TABLE {stand_in}")
+            self.spark.sql(f"DROP TABLE {aside}")
 
     def folder(self, table: str) -> Folder:
         return Folder(self.spark, unquote(self._describe(table)["location"]))

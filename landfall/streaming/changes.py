@@ -53,7 +53,7 @@ class _StreamedTarget:
         self._table = BatchTable(self._warehouse, name, layout, [DAY])
         self._is_by_day = self._table.partition_by == [DAY]
         if not self._is_by_day and history is None:
-            raise ColumnMismatch(f"{name} is not partitioned by {DAY}, so its stream needs a history")
+            raise ColumnMismatch(f"{name} is not partitioned by {DAY}, so it needs a history")
 
     def write(self, parsed: ParsedChanges, label: str) -> None:
         if not parsed.count(self._name):

@@ -53,8 +53,8 @@ def start_update_matching(
 
     def write(batch: DataFrame, label: str) -> None:
         new_folder = partial(Scratch, warehouse.spark, "messages")
-        with new_folder() as whole_batch, new_folder() as news:
-            arrived, found = whole_batch.hold_measuring(batch.distinct(), at=F.collect_set("period"))
+        with new_folder() as arrivals, new_folder() as news:
+            arrived, found = arrivals.hold_measuring(batch.distinct(), at=F.collect_set("period"))
             near = {period + step for period in found["at"] for step in (-1, 0, 1)}
             days = {period // _PERIODS_PER_DAY for period in near}
             old = warehouse.read(memory).where(F.col("day").isin(days) & F.col("period").isin(near))

@@ -59,7 +59,7 @@ def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Let one row through for each value of `keys`, however late its copies come.
 
     Stateful deduplication has no step before its shuffle, so all copies of a row would meet in
-    one task. Each Arrow batch is therefore thinned to its distinct keys first, which needs no state.
+    one task. Each Arrow batch is therefore first thinned to its distinct keys, without state.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -141,7 +141,9 @@ def widen_table(
         untyped = list(keys)
     stored = {field.name.lower(): field.dataType for field in warehouse.schema(table)}
     known = ValueTypes({name: stored[name.lower()] for name in keys if name not in untyped}) | found
-    changing = {name: keys[name] for name in keys if known.column_type(name) != stored[name.lower()]}
+    changing = {
+        name: key for name, key in keys.items() if known.column_type(name) != stored[name.lower()]
+    }
 
     def widened(events: DataFrame) -> DataFrame:
         messages = events.select(F.struct("*").alias("event"), F.col(RAW_MESSAGE).alias("body"))
@@ -154,7 +156,8 @@ def widen_table(
 
     if changing:
         warehouse.rebuild(table, widened, keep_old=False)
-    warehouse.set_properties(table, {_UNTYPED: json.dumps(sorted(keys.keys() - known.types.keys()))})
+    still_untyped = sorted(keys.keys() - known.types.keys())
+    warehouse.set_properties(table, {_UNTYPED: json.dumps(still_untyped)})
     return warehouse.schema(table)
 
 

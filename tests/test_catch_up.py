@@ -25,7 +25,8 @@ def carry_out(loader, rows, requests):
     """Run the change job's requests, and return the targets' missing and surplus rows."""
     in_order = requests.where("job_name = 'cdc'").orderBy("request_id").collect()
     load_requests(loader, CaptureTable(rows), in_order)
-    return tuple(audit_targets(loader, rows).agg(F.sum("missing_rows"), F.sum("surplus_rows")).first())
+    audit = audit_targets(loader, rows)
+    return tuple(audit.agg(F.sum("missing_rows"), F.sum("surplus_rows")).first())
 
 
 def test_a_missed_reload_comes_with_the_later_rows_of_its_own_target_only(spark, warehouse):

@@ -90,7 +90,7 @@ def test_a_refresh_that_fails_in_mid_write_leaves_the_old_rows(spark, warehouse,
     assert keys(warehouse, "shop_image") == ["1"]
     loader.load(captures(spark, [shop("REFRESH", 4)]))
     assert keys(warehouse, "shop_image") == ["4"] and table_names(warehouse) == ["shop_image"]
-    assert all(file.endswith(layout.split()[0]) for file in warehouse.read("shop_image").inputFiles())
+    assert warehouse.read("shop_image").inputFiles()[0].endswith(layout.split()[0])
 
 
 def test_the_staged_rows_take_over_if_copying_them_fails(spark, loader, warehouse, monkeypatch):

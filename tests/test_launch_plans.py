@@ -91,7 +91,8 @@ def test_the_first_file_and_the_first_feed_of_a_table_count(spark, tmp_path):
 def test_a_feed_file_of_any_size_is_read_and_every_feed_is_found(spark):
     many = [Feed(f"shop.tablé{number}", f"image_{number}", ("ID",)) for number in range(500)]
     feeds = Feeds.parse(feed_file_text(*many) + " " * 17_000_000)
-    expected = [(feed.source_table, feed.target_table) for feed in many] + [("x", None), (None, None)]
+    expected = [(feed.source_table, feed.target_table) for feed in many]
+    expected += [("x", None), (None, None)]
     tables = frame(spark, expected, "source_table string, unused string")
     target = feeds.lookup(lambda feed: feed.target_table, "string")
     assert_rows(tables.select("source_table", target), expected)

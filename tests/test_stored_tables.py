@@ -111,7 +111,8 @@ def test_compacting_a_day_again_replaces_only_that_day(spark, warehouse):
 def test_compaction_shuffles_bodies_once_and_thins_a_flood_of_copies(spark, monkeypatch, capsys):
     rows = [capture("a", "2024-01-01 10:00:00") for _ in range(9)]
     hub_rows = captures(spark, rows + rows[:2] + rows[:1] * 9).withColumn("hub", F.lit("cdc"))
-    days = frame(spark, [("cdc", date(2024, 1, 1), 20)], "hub string, slice_day date, source_rows int")
+    sizes = [("cdc", date(2024, 1, 1), 20)]
+    days = frame(spark, sizes, "hub string, slice_day date, source_rows int")
     each_message_once(hub_rows, days).explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
     monkeypatch.setattr(compaction, "_ROWS_PER_FILE", 5)

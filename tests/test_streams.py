@@ -109,7 +109,8 @@ def test_a_stream_needs_a_history_to_take_over_an_ordinary_target(arrive, wareho
 
 
 def test_a_stream_takes_over_from_journaled_slices_with_their_late_files(spark, arrive, warehouse):
-    sliced = [on(1, shop("INSERT", 1)), on(2, shop("INSERT", 2)), on(2, order("INSERT", 2)), on(2, "{")]
+    sliced = [on(day, shop("INSERT", day)) for day in (1, 2)]
+    sliced += [on(2, order("INSERT", 2)), on(2, "{")]
     late = [on(2, shop("REFRESH", 22), hour=11), on(1, order("INSERT", 1), hour=11)]
     create_targets(warehouse, FEEDS)
     ChangeLoader(FEEDS, warehouse, strict=False).load(captures(spark, sliced), depth="day")

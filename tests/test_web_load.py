@@ -98,7 +98,10 @@ def test_a_column_keeps_text_where_a_type_would_change_a_value(spark, warehouse,
     assert loader.read().schema["k"].dataType.names == ["Id^", 'é"A']
     assert_rows(
         loader.read().drop("fullmsg"),
-        [(f"{long}", f"[{long}]", '{"id":1}', (1e-9, "B")), ("0.5", "[0.5]", '{"ID":2}', (2, None))],
+        [
+            (f"{long}", f"[{long}]", '{"id":1}', (1e-9, "B")),
+            ("0.5", "[0.5]", '{"ID":2}', (2, None)),
+        ],
     )
 
 
