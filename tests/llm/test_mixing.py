@@ -24,7 +24,7 @@ def test_soft_memberships_meet_their_targets_with_rates_at_their_bounds(spark):
     sizes, shares = random.integers(1, 900, 400).tolist(), random.dirichlet([0.6, 0.2, 0.2], 400)
     members = frame(spark, [(n, dict(zip("abc", p))) for n, p in zip(sizes, shares)], MEMBERS)
     # Targets that some rates are known to meet.
-    targets = (np.clip(3 * shares[:, 1] + 0.05, 0, 1.9) * sizes) @ shares
+    targets = (np.clip(6 * shares[:, 1] - 0.5, 0.02, 1.95) * sizes) @ shares
     rated = fit_rates(members, dict(zip("abc", targets)), targets.sum(), max_rate=2)
     assert totals(rated, "abc") == pytest.approx(targets, abs=1e-3 * targets.sum())
     assert tuple(rated.agg(F.min("rate"), F.max("rate")).first()) == (0, 2)
