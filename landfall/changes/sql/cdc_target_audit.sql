@@ -6,7 +6,7 @@ WITH loaded AS (
         max(request_id) FILTER (operation = 'REFRESH') OVER (PARTITION BY target_table), request_id
     )
 ), expected AS (
-    SELECT image FROM images_since_reload
+    SELECT image FROM images_since_reload WHERE slice_day NOTNULL
 )
 SELECT image.target_table,
        try_strptime(image.audit_eventhub_EnqueuedTimeUtc, '%-m/%-d/%Y %-I:%M:%S %p')::DATE

@@ -71,7 +71,13 @@ def start_distinct_event_load(
     digest = "body digest"
     digested = events.withColumn(digest, F.unhex(F.sha2(RAW_MESSAGE, 256)))
     sink = BatchTable(warehouse, table, events.schema)
-    return run.start(first_sightings(digested, [digest]).drop(digest), sink.append)
+
+    def write(batch: DataFrame, label: str) -> None:
+        if not sink.append(batch, label):
+            # The table has the batch already, but the state has yet to see it.
+            batch.write.format("noop").mode("append").save()
+
+    return run.start(first_sightings(digested, [digest]).drop(digest), write)
 
 
 class Visits:
