@@ -19,6 +19,8 @@ _STEP_SIZES = (1, 1.5, 2.5, 4, 8, 20, 60)
 _STEPS_BETWEEN_STORES = 8
 # Targets that cannot be met are given up once a step removes less than this share of the error.
 _LEAST_GAIN = 0.01
+# A domain's last tokens lie in documents of other domains, so no target should count on them.
+_REACHABLE = 0.99
 
 
 def fit_rates(
@@ -50,7 +52,7 @@ def fit_rates(
         return members.withColumn("rate", F.lit(min(1.0, float(max_rate))))
     shares, supply = shares / shares.sum(), np.array(list(supply_of.values()))
     if total_tokens is None:
-        total_tokens = min(supply.sum(), max_rate / (shares / supply).max())
+        total_tokens = min(supply.sum(), _REACHABLE * max_rate / (shares / supply).max())
     posteriors = [F.zeroifnull(F.col("posteriors")[domain]) for domain in supply_of]
 
     even_rate = float(min(max_rate, total_tokens / supply.sum()))

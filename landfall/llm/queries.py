@@ -27,7 +27,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 
 # The share of the training tokens that each kind of text should have.
-DOMAIN_WEIGHTS = {"clean": 0.87, "low_quality": 0.08, "toxic": 0.05}
+DOMAIN_WEIGHTS = {"clean": 0.90, "low_quality": 0.05, "toxic": 0.05}
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

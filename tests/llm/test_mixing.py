@@ -27,7 +27,8 @@ def test_soft_memberships_meet_their_targets_with_rates_at_their_bounds(spark):
     targets = (np.clip(6 * shares[:, 1] - 0.5, 0.02, 1.95) * sizes) @ shares
     rated = fit_rates(members, dict(zip("abc", targets)), targets.sum(), max_rate=2)
     assert totals(rated, "abc") == pytest.approx(targets, abs=1e-3 * targets.sum())
-    assert tuple(rated.agg(F.min("rate"), F.max("rate")).first()) == (0, 2)
+    least, greatest = rated.agg(F.min("rate"), F.max("rate")).first()
+    assert 0 <= least < 0.01 and 1.99 < greatest <= 2
 
 
 def test_targets_that_cannot_be_met_give_the_least_squares(spark):

@@ -57,4 +57,4 @@ def test_most_of_the_data_set_is_packed_but_little_that_is_toxic(spark, data_roo
     clean, toxic = (
         set(column(labels.where(kind), "doc_id")) for kind in ("quality > toxic", "toxic = 1")
     )
-    assert len(clean & packed) > 0.8 * len(clean) and len(toxic & packed) < 0.5 * len(toxic)
+    assert len(clean & packed) > 0.87 * len(clean) and len(toxic & packed) < 0.5 * len(toxic)
