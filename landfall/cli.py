@@ -76,6 +76,10 @@ def _parser() -> argparse.ArgumentParser:
     create = add("create-targets", _create_targets, "create a feed file's missing targets", _feeds)
     create.add_argument("--database")
 
+    compact = add("compact", _compact, "rewrite a table in few files, while nothing loads it")
+    compact.add_argument("table")
+    compact.add_argument("--database")
+
     query = add("query", _query, "run a ready-made query on a data set")
     query.add_argument("query_name", metavar="NAME", choices=sorted(QUERIES), help="%(choices)s")
     query.add_argument("data_dir")
@@ -140,6 +144,12 @@ def _create_targets(spark: SparkSession, feed_file: str, database: str | None) -
     create_targets(Warehouse(spark, database), Feeds.read(spark, feed_file))
 
 
+def _compact(spark: SparkSession, table: str, database: str | None) -> None:
+    warehouse = Warehouse(spark, database)
+    warehouse.require(table)
+    warehouse.compact(table)
+
+
 def _query(spark: SparkSession, query_name: str, data_dir: str, output: str | None) -> None:
     result = QUERIES[query_name](spark, data_dir)
     if output:

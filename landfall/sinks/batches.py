@@ -12,13 +12,15 @@ from landfall.storage import Folder, Scratch
 # Readers of the table skip this folder for its underscore.
 _STAGING = "_batches"
 _WHOLE = "_WHOLE"
+_LAST_BATCH = "landfall.last_batch"
 
 
 class BatchTable:
     """A batch is written aside, marked as whole, and then moved into the table file by file.
 
-    A batch that is repeated finds its mark and only moves the files that are left. So the table
-    needs no column or partition for its batches, and slice loads can share it with a stream.
+    A batch that is repeated finds its mark and only moves the files that are left; once all are
+    moved, a table property says so instead. Thus the table needs no column or partition for its
+    batches, and can be loaded by slices, compacted or rebuilt while the stream is stopped.
     """
 
     def __init__(
@@ -29,28 +31,29 @@ class BatchTable:
         self._warehouse, self._name = warehouse, name
         self.partition_by = warehouse.partition_columns(name)
         self._folder = warehouse.folder(name)
-        self._last_written: Scratch | None = None
+        self._published_before = warehouse.properties(name).get(_LAST_BATCH)
 
     def append(self, rows: DataFrame, label: str) -> bool:
         """Append by column name. False if `rows` were not needed, as the batch was known."""
         spark, staging = self._warehouse.spark, self._folder.child(_STAGING)
+        if label == self._published_before:
+            return False
         if marks := self._folder.find(f"{_STAGING}/{label}_*/{_WHOLE}"):
-            self._publish(Folder(spark, self._folder.child(dirname(marks[0]))))
+            self._publish(Folder(spark, self._folder.child(dirname(marks[0]))), label)
             return False
-        if self._last_written:
-            # A new batch has begun, so the last one is committed and cannot come again.
-            self._last_written.remove()
-        batch = self._last_written = Scratch(spark, label, parent=staging)
+        batch = Scratch(spark, label, parent=staging)
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
         self._warehouse.write_aside(self._name, rows, batch.path)
         batch.touch(_WHOLE)
-        self._publish(batch)
+        self._publish(batch, label)
+        batch.remove()
         return True
 
-    def _publish(self, batch: Folder) -> None:
+    def _publish(self, batch: Folder, label: str) -> None:
         files = batch.find("*/" * len(self.partition_by) + "part-*")
         partitions = filter(None, set(map(dirname, files)))
         self._warehouse.add_partitions(self._name, map(partition_values, partitions))
         for file in files:
             self._folder.receive(batch.child(file), file)
+        self._warehouse.set_properties(self._name, {_LAST_BATCH: label})

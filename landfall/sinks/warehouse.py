@@ -146,6 +146,11 @@ class Warehouse:
         """Replace the partitions in which `rows` lie, and only those. Doing so twice is safe."""
         self._overwrite(table, "dynamic", self._by_name(table, rows))
 
+    def compact(self, table: str) -> None:
+        """Rewrite the small files that frequent loads or a stream leave as a few large ones."""
+        rows = self.read(table).hint("rebalance", *self.partition_columns(table))
+        self.overwrite_by_position(table, rows)
+
     def truncate(self, table: str) -> None:
         self.spark.sql(f"TRUNCATE TABLE {self._name(table)}")
 

@@ -81,6 +81,7 @@ def test_a_stream_with_a_new_checkpoint_replaces_no_earlier_batch(
 ):
     for checkpoint in ("first", "second"):
         assert landfall("stream-events", *inputs[:3], str(tmp_path / checkpoint)) == 0
+    assert landfall("compact", "web_events") == 0
     assert warehouse.read("web_events").count() == 6
 
 

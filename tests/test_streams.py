@@ -176,6 +176,16 @@ def test_a_batch_that_was_half_moved_into_its_table_is_completed(spark, warehous
     assert column(warehouse.read("numbers"), "id") == sorted([*range(9)] * 2)
 
 
+def test_a_batch_is_still_known_after_its_table_was_compacted(spark, warehouse):
+    rows = spark.range(9, numPartitions=3)
+    for label in ("run-1", "run-2"):
+        BatchTable(warehouse, "numbers", rows.schema).append(rows, label)
+    warehouse.compact("numbers")
+    assert not BatchTable(warehouse, "numbers", rows.schema).append(rows, "run-2")
+    numbers = warehouse.read("numbers")
+    assert (len(numbers.inputFiles()), numbers.count()) == (1, 18)
+
+
 def test_a_file_counts_however_old_it_is_when_it_arrives(spark, arrive, warehouse, tmp_path):
     start = partial(events.start_event_load, warehouse=warehouse, table="events", json_keys=["n"])
     arrive(start, on(20, '{"n": 1}'))
