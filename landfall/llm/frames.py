@@ -1,6 +1,7 @@
 """DataFrame steps that the corpus operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import wraps
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -36,6 +37,19 @@ def store_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
     return stored, found["measure"] or 0
 
 
+def stored(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame `store` its result, and remove what it stored on the way."""
+
+    @wraps(operator)
+    def storing(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        spark = rows.sparkSession
+        result = Scratch(spark, "corpus")
+        with Scratch(spark, "steps").collecting(), session_settings(spark, _WHILE_STORING):
+            return result.hold(operator(rows, *args, **kwargs))
+
+    return storing
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share out an input so small that its scan would leave cores idle. No other is shuffled."""
     tasks = task_count(rows, task_bytes=_TASK_BYTES) if is_small(rows) else 1
@@ -84,7 +98,7 @@ def groups_for(size: int, group_size: int) -> int:
     return max(1, -(-size // group_size))
 
 
-def deal(rows: DataFrame, name: str, number: Column, groups: int) -> DataFrame:
+def deal(rows: DataFrame, name: str, number: Column, groups: int = 1 << 31) -> DataFrame:
     """Add a group `number` below `groups` as column `name`, and deal the groups to tasks in turn.
 
     Hashing would give some tasks twice their share, and Spark would merge groups that are little
