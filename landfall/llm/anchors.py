@@ -25,6 +25,9 @@ _COVERING_RADIUS = 1
 # Beyond this, a fingerprint would have to visit more than 100,000 anchors.
 _GREATEST_DISTANCE = 3
 
+# With these, a fingerprint travels to about 80 cells in any corpus of up to 30 million.
+_LEAST_CELL_BITS = 12
+
 _ROWS_PER_TASK = 250_000
 _VISITS_AT_ONCE = 100_000
 
@@ -89,8 +92,7 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, cell_size: int =
         signed = nodes.view(np.int64)
         return pa.table({"fingerprint": signed[moved], "other": signed[roots[moved]]})
 
-    rows = count * int(routes.first_route[-1]) // 64
-    tasks = max(groups_for(rows, _ROWS_PER_TASK), groups_for(count, cell_size))
+    tasks = groups_for(count * int(routes.first_route[-1]) // 64, _ROWS_PER_TASK)
     visitors = fingerprints.mapInArrow(replicate, "cell bigint, fingerprint bigint, route int")
     by_task = deal(visitors, "task", bucket(tasks, "cell"), tasks).drop("cell").groupBy("task")
     return by_task.applyInArrow(link, "fingerprint bigint, other bigint")
@@ -98,8 +100,8 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, cell_size: int =
 
 def _cell_bits(fingerprints: DataFrame, count: int, cell_size: int) -> int:
     """How many low bits it takes until no more than `cell_size` fingerprints agree in them."""
-    bits = (groups_for(count, cell_size) - 1).bit_length()
-    while 0 < bits < 64:
+    bits = max(_LEAST_CELL_BITS, (groups_for(count, cell_size) - 1).bit_length())
+    while count > cell_size and bits < 64:
         cells = fingerprints.groupBy(F.col("fingerprint").bitwiseAND((1 << bits) - 1)).count()
         fullest = cells.agg(F.max("count")).first()[0]
         if fullest <= cell_size:
