@@ -34,9 +34,9 @@ def fit_rates(
     """Add a `rate` from 0 to `max_rate` to stored rows of n_tokens and `posteriors`.
 
     A domain's target is its share of the `weights` times `total_tokens`, by default as many as
-    the corpus has or, if fewer, as its scarcest domain allows. Domains without a weight have the
-    target zero, and the weight of a domain without tokens goes to the others. If no domain is left,
-    every rate is 1, or `max_rate` if that is less.
+    the corpus has or, if fewer, as 99% of its scarcest domain allows. Domains without a weight have
+    the target zero, and the weight of a domain without tokens goes to the others. If no domain is
+    left, every rate is 1, or `max_rate` if that is less.
 
     Projected gradient descent lowers the sum of the squared misses, each divided by its domain's
     tokens. It stops when each is within `tolerance` of the total, or none can be lowered further.

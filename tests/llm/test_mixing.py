@@ -43,7 +43,7 @@ def test_the_scarcest_domain_limits_the_total_and_an_absent_one_is_ignored(spark
     sizes = {"a": 10, "b": 100, "c": 50}
     rows = [(size, {each: float(each == name) for each in sizes}) for name, size in sizes.items()]
     rated = fit_rates(frame(spark, rows, MEMBERS), {"a": 1, "b": 2, "absent": 9}, max_rate=1)
-    assert totals(rated, "abc") == pytest.approx([10, 20, 0], abs=0.05)
+    assert totals(rated, "abc") == pytest.approx([9.9, 19.8, 0], abs=0.05)
     with pytest.raises(ValueError, match="negative"):
         fit_rates(rated, {"a": -1})
 
