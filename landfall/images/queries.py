@@ -20,20 +20,19 @@ from landfall.dataset import (
     PROPOSED_FILE,
     Dataset,
 )
-from landfall.functions.cells import cell
 from landfall.functions.times import commit_time, folder_time
 from landfall.images import erasure, maintenance, policies
 from landfall.images.claims import ClaimsByMonth, typed_claims
 from landfall.images.history import versions, with_state_at
 from landfall.images.lapse import HORIZON, lapse_risk
 from landfall.images.state import CurrentRows, net_changes, rows_as_of, rows_by_business_date
-from landfall.operators.changes import DATA_ONLY, apply_changes, read_changes, to_table_layout
+from landfall.operators.changes import apply_changes, to_table_layout
 from landfall.operators.events import flatten
 from landfall.operators.logs import as_log
 from landfall.plans.feeds import Feed, Feeds
 from landfall.sinks.warehouse import Warehouse
 from landfall.sources.captures import MESSAGE_ID, captured_slices
-from landfall.storage import Scratch
+from landfall.storage import Scratch, materialize
 from landfall.web.load import EVENT_TABLE
 
 
@@ -200,14 +199,17 @@ def claim_month_partitions(
 def claim_policy_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every new claim with the version of its policy that was valid when it was committed."""
     data = Dataset(spark, data_dir)
-    inserts = read_changes(data.cdc, [CLAIM_TABLE], "INSERT", DATA_ONLY)
-    claims = inserts.select(
-        *MESSAGE_ID,
-        cell(F.col("data"), "CLAIM_ID").alias("claim_id"),
-        cell(F.col("data"), "POLICY_ID").alias("policy_id"),
-        commit_time().alias("commit_time"),
+    claim = Feed(CLAIM_TABLE, "new_claims", ("CLAIM_ID", "POLICY_ID"))
+    is_claim = F.col("target_table") == claim.target_table
+    # One pass over the bodies serves both tables.
+    both = apply_changes(data.cdc, Feeds([POLICY, claim]), *MESSAGE_ID)
+    both = materialize(both.where(~is_claim | (F.col("audit_msg_operation") == "INSERT")))
+    claims = both.where(is_claim).select(
+        *MESSAGE_ID, *claim.named_cells(), commit_time("audit_msg_timestamp").alias("commit_time")
     )
-    return with_state_at(claims, "policy_id", "commit_time", data.log([POLICY])).select(
+    captured = both.where(~is_claim).drop(*MESSAGE_ID)
+    log = as_log(captured.unionByName(data.earlier_images(POLICY.target_table)))
+    return with_state_at(claims, "policy_id", "commit_time", log).select(
         *claims.columns,
         F.col("cells").isNotNull().alias("policy_found"),
         *POLICY.named_cells("PRODUCT_CODE", "POLICY_STATUS", "PREMIUM"),
