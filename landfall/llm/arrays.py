@@ -39,7 +39,10 @@ def text_batches(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterator
     """The same rows in batches of about `text_bytes`, which bounds the arrays made from them."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy()
-        yield from (batch[rows] for rows in blocks(sizes, text_bytes))
+        for rows in blocks(sizes, text_bytes):
+            yield batch[rows]
+            # Workers outlive their tasks, and Arrow would keep what this batch needed.
+            pa.default_memory_pool().release_unused()
 
 
 def utf8(texts: pa.Array) -> Iterator[bytes]:

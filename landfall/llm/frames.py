@@ -11,11 +11,10 @@ from landfall.session import session_settings
 from landfall.sizing import is_small, task_count
 from landfall.storage import Scratch
 
-_WHILE_STORING = {
-    # Once a step is stored, nothing can need its shuffle files again.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
-}
+# Once a step is stored, nothing can need its shuffle files again.
+_WHILE_STORING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # This much compressed text is worth a task.
 _TASK_BYTES = 512 << 10
@@ -51,7 +50,14 @@ def stored(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share out an input so small that its scan would leave cores idle. No other is shuffled."""
+    """Make rows of text ready for Python tasks.
+
+    An input so small that its scan would leave cores idle is shared out; no other is shuffled.
+    Unless the session has its own limit for Arrow batches, it gets one of 8 MiB, because Spark's
+    default, copied on both sides of every task, is too much for small executors.
+    """
+    settings = rows.sparkSession.conf
+    settings.set(_ARROW_BATCH_BYTES, settings.get(_ARROW_BATCH_BYTES, "8m"))
     tasks = task_count(rows, task_bytes=_TASK_BYTES) if is_small(rows) else 1
     return rows.repartition(tasks) if tasks > 1 else rows
 

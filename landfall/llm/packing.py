@@ -17,7 +17,7 @@ from landfall.llm.arrays import offsets_of, owners, ranges, text_batches
 from landfall.llm.frames import bucket, deal, groups_for, one_per_id, texts_of
 from landfall.llm.tokens import Encoder
 
-_TEXT_BYTES_AT_ONCE = 12 << 20
+_TEXT_BYTES_AT_ONCE = 8 << 20
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _ID = np.dtype("<u4")
 
