@@ -1,6 +1,7 @@
 """Turn texts into token ids with a published vocabulary."""
 
 import os
+from collections.abc import Callable, Iterable
 from itertools import chain
 from pathlib import Path
 
@@ -12,9 +13,18 @@ from tokenizers import Tokenizer
 from landfall.llm.arrays import blocks, offsets_of, split_words
 
 _BYTES_PER_CALL = 16 << 10
+_REMEMBERED_RUNS = 500_000
 
-# Words of several kinds, around every kind of ASCII white space.
-_PROBE = " One  word's\tend,\nthe\r\n2nd\x0b(é)\x0c語 . ! "
+# A plain word is a run of Latin-1 letters, perhaps followed by some of these marks.
+_LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.upper() != letter.lower())
+_MARKS = ".,;:!?#$%&*)"
+_PLAIN_WORD = f"^(?P<letters>[{_LETTERS}]+)(?P<marks>[{_MARKS}]*)$"
+
+# Every part of a plain word, and words of other kinds, around every kind of ASCII white space.
+_PROBE = " ".join(
+    [" One  word's\tEND,\nthe\r\n2nd\x0b(é)\x0c語 . !", *_LETTERS, _LETTERS + _MARKS]
+    + [f"Café{mark}" for mark in _MARKS]
+)
 
 
 def read_tokenizer(file: str, folder: str | None = None) -> str:
@@ -28,34 +38,83 @@ def read_tokenizer(file: str, folder: str | None = None) -> str:
 class Encoder:
     """Encodes whole texts without adding special tokens.
 
-    Where the tokenizer splits at white space and drops it, each distinct word of a batch is
-    encoded only once, which gives the same ids several times faster.
+    Some tokenizers lower the case, drop white space and part letters from punctuation. If a probe
+    shows that, each distinct word of a batch is encoded only once, and the letters of a plain one
+    go straight to the tokenizer's model. The ids are the same, and come several times faster.
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        probe = pa.array([_PROBE])
-        self._ignores_spaces = self._word_by_word(probe).equals(self._whole(probe))
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        fits_in_word = any(set(token) <= set(f"{_LETTERS}{_MARKS} ") for token in added)
+        self._runs = pa.array([], pa.string())
+        self._run_ids = self._whole(self._runs)
+        self.goes_by_word = False
+        if tokenizer.normalizer is not None and tokenizer.pre_tokenizer and not fits_in_word:
+            self._spelling = {ord(letter): self._as_modelled(letter) for letter in _LETTERS}
+            probe = pa.array([_PROBE])
+            self.goes_by_word = self._word_by_word(probe).equals(self._whole(probe))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        return self._word_by_word(texts) if self._ignores_spaces else self._whole(texts)
+        return self._word_by_word(texts) if self.goes_by_word else self._whole(texts)
+
+    def _as_modelled(self, letter: str) -> str:
+        normal = self._tokenizer.normalizer.normalize_str(letter)
+        return "".join(piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal))
 
     def _word_by_word(self, texts: pa.Array) -> pa.ListArray:
         words = split_words(texts)
-        distinct = pc.dictionary_encode(words.values)
-        ids = self._whole(distinct.dictionary).take(distinct.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+        return _joined(_once_each(self._words, words.values), words.offsets)
+
+    def _words(self, words: pa.Array) -> pa.ListArray:
+        letters, marks = pc.extract_regex(words, _PLAIN_WORD).flatten()
+        starts = self._letter_runs(pc.utf8_lower(letters.fill_null("")))
+        rests = _once_each(self._whole, pc.coalesce(marks, words))
+        in_turn = np.arange(2 * len(words)).reshape(2, -1).T.ravel()
+        halves = pa.concat_arrays([starts, rests]).take(in_turn)
+        return _joined(halves, 2 * np.arange(len(words) + 1))
+
+    def _letter_runs(self, runs: pa.Array) -> pa.ListArray:
+        """The runs met first, among them all common ones, are remembered for later batches."""
+        tokenize = self._tokenizer.model.tokenize
+
+        def encode(batch: list[str]) -> Iterable[list[int]]:
+            return ([each.id for each in tokenize(run.translate(self._spelling))] for run in batch)
+
+        remembered = len(self._runs)
+        distinct = pc.dictionary_encode(pa.concat_arrays([self._runs, runs.cast(pa.string())]))
+        new_ids = _in_small_batches(encode, distinct.dictionary[remembered:])
+        ids = pa.concat_arrays([self._run_ids, new_ids])
+        self._runs, self._run_ids = distinct.dictionary[:_REMEMBERED_RUNS], ids[:_REMEMBERED_RUNS]
+        return ids.take(distinct.indices[remembered:])
 
     def _whole(self, texts: pa.Array) -> pa.ListArray:
-        lengths, ids = [], [np.zeros(0, np.uint32)]
-        for some in blocks(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL):
-            batch = texts[some].to_pylist()
-            found = [
-                encoding.ids
-                for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            ]
-            lengths.extend(map(len, found))
-            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
-        return pa.ListArray.from_arrays(offsets_of(lengths), np.concatenate(ids))
+        def encode(batch: list[str]) -> Iterable[list[int]]:
+            encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
+            return (encoding.ids for encoding in encodings)
+
+        return _in_small_batches(encode, texts)
+
+
+def _once_each(encode: Callable[[pa.Array], pa.ListArray], texts: pa.Array) -> pa.ListArray:
+    distinct = pc.dictionary_encode(texts)
+    return encode(distinct.dictionary).take(distinct.indices)
+
+
+def _joined(ids: pa.ListArray, bounds: pa.Array | np.ndarray) -> pa.ListArray:
+    """One list for the lists from each bound to the next."""
+    return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
+
+
+def _in_small_batches(
+    encode: Callable[[list[str]], Iterable[list[int]]], texts: pa.Array
+) -> pa.ListArray:
+    """Few Python objects live at a time, as they take many times the memory of their ids."""
+    lengths, ids = [], [np.zeros(0, np.uint32)]
+    for some in blocks(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL):
+        found = list(encode(texts[some].to_pylist()))
+        lengths.extend(map(len, found))
+        ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+    return pa.ListArray.from_arrays(offsets_of(lengths), np.concatenate(ids))

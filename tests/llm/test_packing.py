@@ -1,5 +1,6 @@
 """Tokenizing against the tokenizer itself, and packing against a search through all bins."""
 
+import random
 import zlib
 from collections import defaultdict
 
@@ -50,8 +51,12 @@ def test_items_go_to_the_tightest_open_bin_and_the_fullest_closes(lengths, limit
 def test_ids_are_those_of_the_whole_text(file):
     tricky = ["ΟΔΟΣ ΟΔΟΣ.", "e \u0301a e\u0301", "it 's it's\n'll", "a<|endoftext|>b <|endoftext|>"]
     texts = [*filter(None, ODD_TEXTS), "", *tricky, prose(1, 9_000, "south")]
-    encoded = Encoder(read_tokenizer(file)).encode(pa.array(["skipped", *texts])[1:])
-    assert encoded.to_pylist() == plain_ids(texts, file)
+    chance, alphabet = random.Random(0), "aeJZéÀßµÿİ\u030c.,!*)'s1-  \n\u00a0"
+    texts += ["".join(chance.choices(alphabet, k=40)) for _ in range(2_000)]
+    encoder = Encoder(read_tokenizer(file))
+    assert encoder.goes_by_word == (file == TOKENIZER_FILE)
+    assert encoder.encode(pa.array(["skipped", *texts])[1:]).to_pylist() == plain_ids(texts, file)
+    assert encoder.encode(pa.array([""])).to_pylist() == [[]]
 
 
 def test_sequences_hold_every_token_and_only_long_documents_are_cut(spark):
