@@ -27,18 +27,20 @@ from landfall.functions.expressions import quoted
 from landfall.llm.arrays import offsets_of, ranges, run_starts, split_words, text_batches, utf8
 from landfall.llm.frames import (
     bucket,
+    deal,
     groups_for,
     join_counted,
     one_per_id,
     store,
     store_measuring,
+    stored,
     texts_of,
     whole_text,
 )
 from landfall.operators.joins import lookup
 
 _TEXT_BYTES_AT_ONCE = 1 << 20
-_SEEDS_PER_TASK = 20_000
+_SEEDS_PER_TASK = 10_000
 # An anchor with more seeds is *crowded*, and is extended in parts of about this size.
 _SEEDS_PER_PART = 1_000
 
@@ -47,6 +49,7 @@ _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 _CUT = pa.struct({"text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64()})
 
 
+@stored
 def repeated_spans(docs: DataFrame, min_words: int = 20, seed_words: int = 8) -> DataFrame:
     """Rows of (doc_id, start, end): the maximal runs of words that repeat earlier ones.
 
@@ -63,12 +66,13 @@ def repeated_spans(docs: DataFrame, min_words: int = 20, seed_words: int = 8) ->
     seeds = texts.mapInArrow(
         partial(_winnow, **sizes), "anchor bigint, doc_id bigint, start int, lead int, length int"
     )
-    contexts = texts.join(_shared_seeds(store(seeds)).hint("shuffle_hash"), "doc_id").mapInArrow(
+    contexts = texts.join(_shared_seeds(seeds).hint("shuffle_hash"), "doc_id").mapInArrow(
         _fetch_contexts,
         "doc_id bigint, task bigint, crowded boolean, start int, lead int, context string",
     )
+    by_task = deal(contexts, "task", F.col("task")).groupBy("task")
     matches = store(
-        contexts.groupBy("task").applyInArrow(
+        by_task.applyInArrow(
             lambda seeds: _extend(seeds, **sizes),
             "doc_id bigint, start bigint, end bigint, unsettled string",
         )
@@ -133,8 +137,10 @@ def _winnow(
         )
 
 
+@stored
 def _shared_seeds(seeds: DataFrame) -> DataFrame:
     """For each doc_id, the `seeds` that share their anchor, each with the task that extends it."""
+    seeds = store(seeds)
     shared, count = store_measuring(
         seeds.groupBy("anchor").agg(F.count("*").alias("uses")).where("uses > 1"), F.sum("uses")
     )
