@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.arrays import text_batches
-from landfall.llm.frames import join_counted, one_per_id, store, store_measuring, texts_of
+from landfall.llm.frames import join_counted, one_per_id, store, store_measuring, stored, texts_of
 
 MAX_FREQUENT_UNITS = 500_000
 
-_TEXT_BYTES_AT_ONCE = 4 << 20
+_TEXT_BYTES_AT_ONCE = 2 << 20
 
 Splitter = Callable[[pa.Array], pa.ListArray]
 
@@ -61,6 +61,7 @@ def count_units(docs: DataFrame, split: Splitter, unit_type: str, max_frequent:
     return Frequencies(split, counts, frequent, total, distinct)
 
 
+@stored
 def sum_prices(
     docs: DataFrame, frequencies: Frequencies, priced: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

@@ -59,7 +59,7 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs, held_out = table(spark, data_dir, "documents"), _in_fold(2, of=7)
     words, contexts = count_words(docs.where(~held_out)), learn_contexts(docs.where(~held_out))
-    baseline = store(unigram_scores(docs, words).withColumnRenamed("score", "base_score"))
+    baseline = unigram_scores(docs, words).withColumnRenamed("score", "base_score")
     return baseline.join(code_lengths(docs, contexts), "doc_id").select(
         "doc_id",
         held_out.alias("held_out"),
