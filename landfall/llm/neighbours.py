@@ -4,7 +4,8 @@ Rows are dealt to shards by a hash of their id, so shards have one size however
 cluster. Queries go to every shard in blocks, and Spark keeps the best of the shards' answers.
 
 Only vectors of one length are compared. A vector that is null, empty or zero, or has a null or
-infinite component or NaN, takes no part. Rows are taken `one_per_id`; other columns are ignored.
+infinite component or NaN, takes no part. Rows are taken `one_per_id`, other columns are ignored,
+and without rows or queries there are no answers.
 """
 
 from collections.abc import Callable
