@@ -69,6 +69,7 @@ def _parser() -> argparse.ArgumentParser:
 
     events = add("events", load_events, "load web events", _slice, _archive, _event_table)
     events.add_argument("--infer-types", action="store_true", help="keep the values' JSON types")
+    events.add_argument("--journal", action="store_true", help="note the files; skip noted ones")
 
     add("stream-changes", _stream_changes, "load arriving changes", _archive, _feeds, _stream)
     add("stream-events", _stream_events, "load arriving events", _archive, _event_table, _stream)

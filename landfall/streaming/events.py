@@ -24,6 +24,7 @@ from landfall.sinks.quarantine import QUARANTINE_SCHEMA, WEB_QUARANTINE
 from landfall.sinks.warehouse import Warehouse, text_schema
 from landfall.sources.captures import MESSAGE_ID
 from landfall.streaming.runs import StreamRun, first_sightings
+from landfall.web.load import event_journal
 
 # A longer pause ends a visit.
 IDLE_SECONDS = 30 * MINUTE
@@ -40,17 +41,19 @@ def start_event_load(
     """Run the web job on a stream, exactly once. Unreadable rows go to the quarantine.
 
     They are counted while the events are written, so a batch without any is parsed only once.
+    Files that slice loads have noted in the table's journal are skipped.
     """
-    columns = keys_by_column(json_keys)
+    columns, journal = keys_by_column(json_keys), event_journal(warehouse, table)
     events = BatchTable(warehouse, table, text_schema([*columns, RAW_MESSAGE]))
     quarantine = BatchTable(warehouse, WEB_QUARANTINE, QUARANTINE_SCHEMA)
 
     def write(batch: DataFrame, label: str) -> None:
+        new = journal.unlisted(batch)
         counts, unreadable = Observation(), F.count_if(~is_readable()).alias("unreadable")
-        parsed = with_texts(batch, columns.values()).observe(counts, unreadable)
+        parsed = with_texts(new, columns.values()).observe(counts, unreadable)
         is_counted = events.append(event_rows(parsed, columns, fill), label)
         if not is_counted or counts.get["unreadable"]:
-            quarantine.append(unreadable_rows(batch).hint("rebalance"), label)
+            quarantine.append(unreadable_rows(new).hint("rebalance"), label)
 
     return run.start(captures, write)
 

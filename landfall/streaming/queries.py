@@ -21,7 +21,7 @@ from landfall.streaming import changes, events
 from landfall.streaming.members import start_update_matching
 from landfall.streaming.repairs import Repairs
 from landfall.streaming.replay import replay
-from landfall.web.load import EVENT_TABLE
+from landfall.web.load import EVENT_TABLE, EventLoader, event_journal
 
 
 def stream_cdc_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +95,18 @@ def stream_web_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(EVENT_TABLE)
 
 
+def stream_web_handover(
+    spark: SparkSession, data_dir: str, time: datetime = datetime(2024, 1, 30, 4, 5, tzinfo=UTC)
+) -> DataFrame:
+    """Load slices up to `time`, let a stream take over the same event table, and return it."""
+    web, warehouse = Dataset(spark, data_dir).web, Warehouse.scratch(spark)
+    earlier = web.where(folder_time() < time)
+    EventLoader(warehouse, strict=False).load(earlier)
+    event_journal(warehouse).record(earlier)
+    replay(partial(events.start_event_load, warehouse=warehouse, table=EVENT_TABLE), web)
+    return warehouse.read(EVENT_TABLE)
+
+
 def stream_web_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each web event once, dropping repeated and resent bodies."""
     warehouse = Warehouse.scratch(spark)

@@ -1,6 +1,6 @@
 """The web job: flatten captured web events and append them to one event table.
 
-Loading a slice again appends its rows again.
+Loading a slice again appends its rows again, unless the loads keep a journal.
 """
 
 from collections.abc import Iterable
@@ -22,6 +22,7 @@ from landfall.operators.events import (
 )
 from landfall.plans.slices import Hub, TimeSlice
 from landfall.plans.web_columns import NO_VALUE, RAW_MESSAGE, STANDARD_KEYS, keys_by_column
+from landfall.sinks.journal import Journal
 from landfall.sinks.quarantine import WEB_QUARANTINE
 from landfall.sinks.warehouse import Warehouse, check_names, text_schema
 from landfall.sources.archive import CaptureArchive
@@ -127,6 +128,11 @@ class EventLoader:
         return report
 
 
+def event_journal(warehouse: Warehouse, table: str = EVENT_TABLE) -> Journal:
+    """Each event table has its own journal, since several may be loaded from the same files."""
+    return Journal(warehouse, f"{table}_loaded_files")
+
+
 def load_events(
     spark: SparkSession,
     slice_text: str,
@@ -142,11 +148,24 @@ def load_events(
     fill: str | None = NO_VALUE,
     strict: bool = True,
     infer_types: bool = False,
+    journal: bool = False,
 ) -> EventReport:
-    """Run the web job for one slice of an archive. The hub's name is used as it is spelled."""
+    """Run the web job for one slice of an archive. The hub's name is used as it is spelled.
+
+    With `journal`, only files that the table's journal lacks are loaded, and then noted in it. So
+    repeating a slice adds just its late files, and a stream can take over at any time.
+    """
     time_slice, hub = TimeSlice.parse(slice_text, depth), Hub(namespace, entity)
     loader = EventLoader(Warehouse(spark, database), table, json_keys, fill, strict, infer_types)
-    return loader.load(CaptureArchive(spark, archive_root, file_format).read(hub, [time_slice]))
+    captures = CaptureArchive(spark, archive_root, file_format).read(hub, [time_slice])
+    if not journal:
+        return loader.load(captures)
+    loaded = event_journal(loader.warehouse, table)
+    new = loaded.unlisted(captures)
+    report = loader.load(new)
+    if not report.is_empty:
+        loaded.record(new)
+    return report
 
 
 def backfill_columns(

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from landfall.cli import main
+from landfall.sinks.quarantine import WEB_QUARANTINE
 from landfall.sources.archive import CaptureArchive
 from tests.building import ORDERS, capture, captures, column, feed_file_text, order
 
@@ -76,6 +77,26 @@ def test_a_stream_skips_the_files_of_journaled_slices(landfall, inputs, warehous
     assert column(warehouse.read("order_image"), "ID") == ["1", "3", "4"]
 
 
+def test_journaled_events_are_loaded_once_into_each_table(landfall, spark, warehouse, tmp_path):
+    def arrive(day, hour, *bodies):
+        rows = [capture(body, f"2024-01-0{day} {hour}:00:00") for body in bodies]
+        CaptureArchive(spark, source[0]).write(captures(spark, rows))
+
+    source = (str(tmp_path / "archive"), "landing", "dbchanges")
+    load = ("events", *FIRST_DAY, *source, "--keys", "n", "--journal")
+    arrive(1, 10, '{"n": 1}', "[]")
+    assert [landfall(*load), landfall(*load, "--tolerant"), landfall(*load)] == [1, 0, 0]
+    arrive(1, 11, '{"n": 2}')
+    assert landfall(*load) == landfall(*load, "--tolerant", "--table", "other") == 0
+    stream = ("stream-events", *source, str(tmp_path / "checkpoint"), "--keys", "n")
+    assert landfall(*stream) == 0
+    arrive(2, 10, '{"n": 3}')
+    assert landfall(*stream) == 0
+    assert column(warehouse.read("web_events"), "n") == ["1", "2", "3"]
+    assert column(warehouse.read("other"), "n") == ["1", "2"]
+    assert warehouse.read(WEB_QUARANTINE).count() == 2
+
+
 def test_a_stream_with_a_new_checkpoint_replaces_no_earlier_batch(
     landfall, inputs, warehouse, tmp_path
 ):
