@@ -7,9 +7,11 @@ of bytes left (method C of Moffat, 1990).
 
 An *event* is a byte with its context, packed into an integer: the byte lowest, then the bytes
 before it, nearest first. Masking off high bytes thus climbs the context trie towards its root.
-The trie is spread over the cluster by subtree, and each task gets a copy of its top two levels.
+A pretrained trie is spread over the cluster by subtree, and each task gets a copy of its top two
+levels. An adaptive one starts empty for each text and learns every byte after coding it.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -19,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.arrays import offsets_of, run_starts, utf8
-from landfall.llm.frames import bucket, groups_for
+from landfall.llm.arrays import blocks, offsets_of, owners, ranges, run_starts, text_batches, utf8
+from landfall.llm.frames import bucket, groups_for, one_per_id, texts_of
 from landfall.llm.frequencies import MAX_FREQUENT_UNITS, Frequencies, count_units, sum_prices
 
 # UTF-8 never uses this byte, so it can fill the context before a text and stand for its end.
@@ -31,6 +33,9 @@ _SYMBOLS = 256
 _SUBTREE_DEPTH = 2
 _EVENTS_PER_TASK = 100_000
 
+_TEXT_BYTES_AT_ONCE = 1 << 20
+_EXCLUSIONS_AT_ONCE = 500_000
+
 
 @dataclass(frozen=True)
 class ContextModel:
@@ -54,6 +59,15 @@ class _Level(NamedTuple):
     nodes: np.ndarray
 
 
+class _Evidence(NamedTuple):
+    """For each of some events, its count and its context's node (see `_Level`) at one depth."""
+
+    count: np.ndarray
+    total: np.ndarray
+    kinds: np.ndarray
+    in_parent: np.ndarray
+
+
 def learn_contexts(
     docs: DataFrame, order: int = 4, max_frequent: int = MAX_FREQUENT_UNITS
 ) -> ContextModel:
@@ -76,7 +90,36 @@ def code_lengths(docs: DataFrame, model: ContextModel) -> DataFrame:
     every byte eight bits. Texts of any length are scored whole. Rows are taken `one_per_id`, other
     columns are ignored, and no rows give none.
     """
-    return sum_prices(docs, model.events, partial(_priced, model)).select(
+    return _as_scores(sum_prices(docs, model.events, partial(_priced, model)))
+
+
+def adaptive_code_lengths(docs: DataFrame, order: int = 4) -> DataFrame:
+    """Like `code_lengths`, but each byte is predicted from the bytes of its own text before it.
+
+    This needs no training and shuffles no text. Few bits per byte tell of a text that repeats
+    itself, and many of noise. An empty or null text has eight bits, and equal texts score alike.
+    """
+    if not 0 <= order <= 6:
+        raise ValueError(f"the order must be from 0 to 6, not {order}")
+
+    def log_probability(events: np.ndarray) -> float:
+        evidence = (_seen_so_far(events, depth) for depth in range(order, -1, -1))
+        return _log_probabilities(evidence, len(events)).sum()
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches, _TEXT_BYTES_AT_ONCE):
+            events = _events(batch["text"], order)
+            totals = [log_probability(of_text.values.to_numpy()) for of_text in events]
+            yield pa.record_batch(
+                {"doc_id": batch["doc_id"], "n_units": events.value_lengths(), "total": totals}
+            )
+
+    texts = texts_of(one_per_id(docs, "doc_id"))
+    return _as_scores(texts.mapInArrow(score, "doc_id bigint, n_units int, total double"))
+
+
+def _as_scores(sums: DataFrame) -> DataFrame:
+    return sums.select(
         "doc_id",
         F.col("total").alias("score"),
         (F.col("total") / F.log10(F.lit(0.5)) / F.col("n_units")).alias("bits_per_byte"),
@@ -106,7 +149,7 @@ def _priced(model: ContextModel, wanted: DataFrame) -> DataFrame:
             {
                 "unit": events,
                 "uses": asked["uses"],
-                "price": _log_probabilities(trie, events),
+                "price": _log_probabilities(_looked_up(trie, events), len(events)),
                 "known": _find(trie[-1].events, trie[-1].counts, events) > 0,
             }
         )
@@ -140,14 +183,46 @@ def _trie(
     return levels
 
 
-def _log_probabilities(trie: list[_Level], events: np.ndarray) -> np.ndarray:
-    result = np.zeros(len(events))
-    escaping = np.ones(len(events), bool)
-    excluded_kinds = excluded_count = np.zeros(len(events))
+def _looked_up(trie: list[_Level], events: np.ndarray) -> Iterator[_Evidence]:
     for depth, level in reversed(list(enumerate(trie))):
         event = events & _mask(depth)
         count = _find(level.events, level.counts, event)
-        total, kinds, in_parent = _find(level.contexts, level.nodes, event >> 8)
+        yield _Evidence(count, *_find(level.contexts, level.nodes, event >> 8))
+
+
+def _seen_so_far(events: np.ndarray, depth: int) -> _Evidence:
+    """For each event of one text, what a trie of only the events before it would hold."""
+    event, length = events & _mask(depth), len(events)
+    count, total = (_sum_earlier(key, np.ones(length, bool)) for key in (event, event >> 8))
+    kinds, in_parent = _sum_earlier(event >> 8, count == 0), np.zeros(length)
+    if not depth:
+        return _Evidence(count, total, kinds, in_parent)
+    # Only a new event escapes. In this order, it follows the events whose bytes it excludes.
+    new = np.flatnonzero(count == 0)
+    new = new[np.argsort(event[new] >> 8, kind="stable")]
+    parent = np.unique(events & _mask(depth - 1), return_inverse=True)[1] * length
+    uses = np.sort(parent + np.arange(length))
+    for some in blocks(kinds[new], _EXCLUSIONS_AT_ONCE):
+        places, sizes = new[some], kinds[new[some]]
+        excluded = parent[new[ranges(np.arange(some.start, some.stop) - sizes, sizes)]]
+        so_far = uses.searchsorted(excluded + places.repeat(sizes)) - uses.searchsorted(excluded)
+        in_parent[places] = np.bincount(owners(sizes), so_far, len(sizes))
+    return _Evidence(count, total, kinds, in_parent)
+
+
+def _sum_earlier(keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each place, the sum of the weights of the earlier places that have its key."""
+    by_key, sums = np.argsort(keys, kind="stable"), np.empty(len(keys), np.int64)
+    before, starts = offsets_of(weights[by_key])[:-1], run_starts(keys[by_key])
+    sums[by_key] = before - before[starts].repeat(np.diff(starts, append=len(keys)))
+    return sums
+
+
+def _log_probabilities(longest_first: Iterable[_Evidence], length: int) -> np.ndarray:
+    result = np.zeros(length)
+    escaping = np.ones(length, bool)
+    excluded_kinds = excluded_count = np.zeros(length)
+    for count, total, kinds, in_parent in longest_first:
         escapes = kinds - excluded_kinds
         # A context with nothing left to offer is passed without any code.
         coded = escaping & (escapes > 0)
