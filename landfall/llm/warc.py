@@ -8,6 +8,7 @@ reached from the start of the file. Only then are records read, each split from
 
 import base64
 import hashlib
+import re
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -148,7 +149,7 @@ def _write_file(
         return
     task = TaskContext.get()
     name = f"part-{task.partitionId():05d}.warc{'.gz' if compress else ''}"
-    file_system, path = _locate(folder)
+    file_system, path = FileSystem.from_uri(_arrow_uri(folder))
     unfinished = f"{path}/.{name}.{task.taskAttemptId()}"
     with file_system.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as file:
         file.writelines(chain([first], records))
@@ -180,14 +181,14 @@ def _page_record(
     return fields, http_header
 
 
-def _locate(path: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and name for a path as Hadoop spells it, which is not yet escaped."""
-    return FileSystem.from_uri(quote(path, safe=":/@"))
+def _arrow_uri(path: str) -> str:
+    """Arrow's spelling of a path. Hadoop's is not escaped, and has schemes of its own for S3."""
+    return quote(re.sub(r"\As3[an]://", "s3://", path), safe=":/@")
 
 
 def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, FileRange]]:
     for split in chain.from_iterable(batch.to_pylist() for batch in batches):
-        file_system, path = _locate(split["file"])
+        file_system, path = FileSystem.from_uri(_arrow_uri(split["file"]))
         with file_system.open_input_file(path) as file:
             yield split, FileRange(file, split["offset"], split["stop"])
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from landfall.llm.queries import archived_pages
-from landfall.llm.warc import read_warc, write_warc
+from landfall.llm.warc import _arrow_uri, read_warc, write_warc
 from landfall.llm.warc_records import encode_record
 from tests.building import frame
 from tests.comparing import assert_rows
@@ -90,3 +90,9 @@ def test_the_query_with_many_copies_or_no_page(spark, as_if_large, tmp_path, cou
 def test_the_query_on_the_data_set(spark, data_root):
     data_dir = data_root / "sf0.01"
     assert_matches_sql(archived_pages(spark, str(data_dir)), data_dir, "archived_pages")
+
+
+def test_hadoop_paths_are_spelled_as_arrow_knows_them():
+    # The bucket and the host are made up.
+    assert _arrow_uri("s3a://crawl/week 1/100%") == "s3://crawl/week%201/100%25"
+    assert _arrow_uri("hdfs://names:8020/s3a/file") == "hdfs://names:8020/s3a/file"
