@@ -82,7 +82,7 @@ def unconfigured_tables(captures: DataFrame, feeds: Feeds) -> DataFrame:
 
 def target_counts(captures: DataFrame, feeds: Feeds) -> DataFrame:
     """What loading `captures` as one slice would write to each target, without writing it."""
-    accepted = route(read_changes(captures, feeds.tables), feeds).where(is_accepted())
+    accepted = route(read_changes(captures, feeds.tables, exact=False), feeds).where(is_accepted())
     reloads = F.bool_or(F.col("operation") == "REFRESH")
     return accepted.groupBy("target_table").agg(
         F.count("*").alias("change_rows"),
@@ -103,7 +103,7 @@ def rule_counts(captures: DataFrame, feeds: Feeds) -> DataFrame:
         .otherwise("update_same_date")
     )
     return (
-        route(read_changes(captures, feeds.tables), feeds)
+        route(read_changes(captures, feeds.tables, exact=False), feeds)
         .groupBy("source_table", rule.alias("rule"))
         .agg(
             F.count("*").alias("change_rows"),

@@ -71,7 +71,7 @@ def open_envelopes(captures: DataFrame) -> DataFrame:
 
     Every capture row stays; whatever it lacks is null. The two images map keys to texts.
     """
-    return _open(spread_for_parsing(captures), BOTH_IMAGES, typed=False)
+    return _open(spread_for_parsing(captures), BOTH_IMAGES, typed=False, exact=True)
 
 
 def read_changes(
@@ -80,11 +80,13 @@ def read_changes(
     operation: str | None = None,
     images: tuple[str, ...] = BOTH_IMAGES,
     typed: bool = False,
+    exact: bool = True,
 ) -> DataFrame:
     """The envelopes that name a table and an operation: any, or only the given ones.
 
     Bodies that a plain text search rules out are not parsed, and the parser skips the images
-    that are not asked for. If `typed`, those that are map key tokens to value tokens.
+    that are not asked for. If `typed`, those that are map key tokens to value tokens. A reader that
+    only routes changes can do without `exact` texts: no rule depends on how a value is printed.
     """
     rows = spread_for_parsing(captures)
     wanted = F.expr("source_table IS NOT NULL AND operation IS NOT NULL")
@@ -94,7 +96,7 @@ def read_changes(
     if tables is not None:
         rows = mentioning(rows, tables) if len(tables) <= _MAX_SEARCHED_TABLES else rows
         wanted &= F.col("source_table").isin(*tables)
-    return _open(rows, images, typed).where(wanted)
+    return _open(rows, images, typed, exact).where(wanted)
 
 
 def mentioning(captures: DataFrame, tables: Sequence[str]) -> DataFrame:
@@ -214,22 +216,22 @@ def date_tokens(feeds: Feeds) -> Column:
     return F.transform(_typed_images(), lambda image: image[key])
 
 
-def _open(rows: DataFrame, images: tuple[str, ...], typed: bool) -> DataFrame:
+def _open(rows: DataFrame, images: tuple[str, ...], typed: bool, exact: bool) -> DataFrame:
     objects = {"data": fields(TABLE_KEY)} | {_IMAGE_KEYS[name]: MEMBERS for name in images}
     shape = fields(message=fields(**objects, headers=fields(*HEADERS)))
-    parts, names = _envelope_columns(images, typed)
+    parts, names = _envelope_columns(images, typed, exact)
     opened = with_object(rows, "_envelope", shape, typed).withColumns(parts).withColumns(names)
     unwanted = ["_envelope"] if "data" in images else ["_envelope", "data"]
     return pin(opened.drop(*unwanted), *images, *HEADERS.values(), *names)
 
 
 @built_once
-def _envelope_columns(images: tuple[str, ...], typed: bool) -> tuple[dict, dict]:
+def _envelope_columns(images: tuple[str, ...], typed: bool, exact: bool) -> tuple[dict, dict]:
     message = F.col("_envelope.message")
     text = json_tokens.text if typed else lambda value: value
     parts = {
         "data": message["data"],
-        **{name: _image(message, _IMAGE_KEYS[name], typed) for name in images},
+        **{name: _image(message, _IMAGE_KEYS[name], exact and not typed) for name in images},
         **{name: text(message["headers"][key]) for key, name in HEADERS.items()},
     }
     has_token_keys = typed and "data" in images
@@ -237,10 +239,10 @@ def _envelope_columns(images: tuple[str, ...], typed: bool) -> tuple[dict, dict]
     return parts, {"schema_table": table, "source_table": F.lower(table)}
 
 
-def _image(message: Column, key: str, typed: bool) -> Column:
-    """One row image. If a text in it may be misprinted, it is read again with its types."""
+def _image(message: Column, key: str, mend: bool) -> Column:
+    """One row image. To `mend` a text that may be misprinted, it is read again with its types."""
     members = distinct_members(message[key])
-    if typed:
+    if not mend:
         return members
     tokens = reread_typed(fields(message=fields(**{key: MEMBERS})))["message"][key]
     named = F.transform_keys(bind(tokens, distinct_members), lambda name, _: json_tokens.text(name))

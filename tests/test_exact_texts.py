@@ -1,10 +1,12 @@
 """Rare values that the JVM alone would print wrongly, in both jobs."""
 
-from landfall.operators.changes import apply_changes
+from itertools import product
+
+from landfall.operators.changes import apply_changes, read_changes, route
 from landfall.operators.events import flatten
 from landfall.plans.feeds import Feeds
-from tests.building import SHOPS, captures, shop
-from tests.comparing import assert_rows
+from tests.building import ORDERS, SHOPS, captures, order, shop
+from tests.comparing import assert_rows, rows_of
 
 TEXTS = {
     "2e23": "2.0E23",
@@ -24,6 +26,18 @@ def test_cells(spark):
     assert_rows(images.select("cells"), [([None, text],) for text in TEXTS.values()])
 
 
+def test_routing_needs_no_exact_texts(spark):
+    update, feeds = order("UPDATE", 1, "?", "!"), Feeds([ORDERS])
+    dates = product([*TEXTS, '"2.0E23"', '"plain"'], repeat=2)
+    rows = captures(spark, [update.replace('"?"', new).replace('"!"', old) for new, old in dates])
+    exact, plain = (
+        route(read_changes(rows, exact=exact), feeds).selectExpr("string(body)", "reason", "moved")
+        for exact in (True, False)
+    )
+    assert plain.where("NOT moved").count() == len(TEXTS) + 2
+    assert_rows(plain, rows_of(exact))
+
+
 def test_web_columns(spark):
     flat = flatten(captures(spark, [f'{{"a": {value}, "b": 0}}' for value in TEXTS]), "ab")
     assert_rows(flat.drop("fullmsg"), [(text, "NV") for text in TEXTS.values()])
