@@ -104,7 +104,7 @@ def adaptive_code_lengths(docs: DataFrame, order: int = 4) -> DataFrame:
 
     def log_probability(events: np.ndarray) -> float:
         evidence = (_seen_so_far(events, depth) for depth in range(order, -1, -1))
-        return _log_probabilities(evidence, len(events)).sum()
+        return _coded(evidence, len(events)).sum()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, _TEXT_BYTES_AT_ONCE):
@@ -149,7 +149,7 @@ def _priced(model: ContextModel, wanted: DataFrame) -> DataFrame:
             {
                 "unit": events,
                 "uses": asked["uses"],
-                "price": _log_probabilities(_looked_up(trie, events), len(events)),
+                "price": _log_probabilities(trie, events),
                 "known": _find(trie[-1].events, trie[-1].counts, events) > 0,
             }
         )
@@ -183,11 +183,13 @@ def _trie(
     return levels
 
 
-def _looked_up(trie: list[_Level], events: np.ndarray) -> Iterator[_Evidence]:
-    for depth, level in reversed(list(enumerate(trie))):
-        event = events & _mask(depth)
+def _log_probabilities(trie: list[_Level], events: np.ndarray) -> np.ndarray:
+    def evidence(depth: int) -> _Evidence:
+        level, event = trie[depth], events & _mask(depth)
         count = _find(level.events, level.counts, event)
-        yield _Evidence(count, *_find(level.contexts, level.nodes, event >> 8))
+        return _Evidence(count, *_find(level.contexts, level.nodes, event >> 8))
+
+    return _coded(map(evidence, reversed(range(len(trie)))), len(events))
 
 
 def _seen_so_far(events: np.ndarray, depth: int) -> _Evidence:
@@ -218,7 +220,8 @@ def _sum_earlier(keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return sums
 
 
-def _log_probabilities(longest_first: Iterable[_Evidence], length: int) -> np.ndarray:
+def _coded(longest_first: Iterable[_Evidence], length: int) -> np.ndarray:
+    """The log10 probability of each of `length` events, with the escapes that lead to it."""
     result = np.zeros(length)
     escaping = np.ones(length, bool)
     excluded_kinds = excluded_count = np.zeros(length)
