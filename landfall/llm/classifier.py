@@ -58,8 +58,14 @@ class Classifier:
         return bag.weights @ self.embeddings.take(bag.buckets, axis=0) @ self.weights
 
     def probabilities(self, bag: Bag, log_prior: np.ndarray | float = 0.0) -> np.ndarray:
-        sharpness = self.scale * bag.size / (bag.size + self.half_size)
-        return _softmax(self.logits(bag).astype(np.float64) * sharpness + log_prior)
+        return self.calibrated(self.logits(bag), bag.size, log_prior)
+
+    def calibrated(
+        self, logits: np.ndarray, size: int, log_prior: np.ndarray | float = 0.0
+    ) -> np.ndarray:
+        """The probabilities that the logits of a bag of `size` features stand for."""
+        sharpness = self.scale * size / (size + self.half_size)
+        return _softmax(logits.astype(np.float64) * sharpness + log_prior)
 
 
 def labelled_sample(labels: DataFrame, docs: DataFrame, max_rows: int, max_bytes: int) -> Sample:

@@ -2,6 +2,9 @@
 
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import pairwise
+from statistics import fmean, median
 
 import numpy as np
 import pyarrow as pa
@@ -9,46 +12,85 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.classifier import BUCKET_BITS, Bag, Classifier, fit_classifier, labelled_sample
-from landfall.llm.frames import spread, whole_text
+from landfall.llm.frames import groups_for, spread, whole_text
 
 UNDETERMINED = "und"
 
 _LONGEST_SUBWORD = 4
+_PASSAGE_CHARACTERS = 150
 _CHARACTERS_AT_ONCE = 1 << 20
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """A classifier, and by how much each language's logit must lead for a text to be in it.
+
+    A softmax favours some learned language even for a text in none of them, but by far less than
+    it does for that language's own texts.
+    """
+
+    classifier: Classifier
+    least_leads: list[float]
+
+    @property
+    def labels(self) -> list[str]:
+        return self.classifier.labels
+
+    def judge(self, text: str, min_confidence: float) -> tuple[str, float, bool]:
+        """The likeliest language, its probability, and whether the text is recognised as that."""
+        bag = _subwords(text)
+        logits = self.classifier.logits(bag)
+        best = logits.argmax()
+        score = self.classifier.calibrated(logits, bag.size)[best]
+        is_recognised = score >= min_confidence and _lead(logits, best) >= self.least_leads[best]
+        return self.labels[best], score, is_recognised
+
+
 def learn_languages(
-    docs: DataFrame, sample_rows: int = 3_000, sample_bytes: int = 32 << 20
-) -> Classifier:
+    docs: DataFrame,
+    sample_rows: int = 3_000,
+    sample_bytes: int = 32 << 20,
+    lead_share: float = 1 / 3,
+) -> LanguageModel:
     """Fit a model on the `text` and `lang` of at most `sample_rows` rows and `sample_bytes` bytes.
 
     Every language gets an equal part of the sample. Rows without an id, a language or a text are
-    left out, and copies of a text count once.
+    left out, and copies of a text count once. A language must later lead by `lead_share` of its
+    median lead on those of its texts that were held back from the fit.
     """
     labels = docs.select("doc_id", F.col("lang").alias("label"))
     sample = labelled_sample(labels, docs, sample_rows, sample_bytes)
-    return fit_classifier(sample, _whole_and_excerpts, epochs=2, rate=0.3)
+    classifier = fit_classifier(sample, _whole_and_excerpts, epochs=2, rate=0.3)
+    leads: list[list[float]] = [[] for _ in classifier.labels]
+    for text, label in sample.part(held_back=True):
+        leads[label].append(_lead(classifier.logits(_subwords(text)), label))
+    return LanguageModel(classifier, [lead_share * median(each or [0]) for each in leads])
 
 
-def language_of(text: Column | str, model: Classifier, min_confidence: float = 0.6) -> Column:
+def language_of(text: Column | str, model: LanguageModel, min_confidence: float = 0.6) -> Column:
     """A struct of the likeliest language `lang_pred`, its probability `score`, and `rejected`.
 
-    The probability is calibrated on texts that the fit did not see, and a text is rejected if it
-    stays below `min_confidence`. Of equally likely languages the first by name is given. A text
-    that is null or has no letter is `und` with score 0, and rejected. A model that saw no labelled
-    row calls every text `und`, but has no ground to reject one with letters.
+    The probability is calibrated on texts that the fit did not see. A text is recognised if that
+    reaches `min_confidence` and the language leads by enough. It is rejected unless all of it is
+    recognised, or at least half of its passages are: so one that changes between learned languages
+    stays. Of equally likely languages the first by name is given.
+
+    A text that is null or has no letter is `und` with score 0, and rejected. A model that saw no
+    labelled row calls every text `und`, but has no ground to reject one with letters.
     """
 
+    def has_known_passages(text: str) -> bool:
+        return fmean(model.judge(each, min_confidence)[2] for each in _passages(text)) >= 0.5
+
     def predict(text: str) -> tuple[str, float, bool]:
         has_letter = any(map(str.isalpha, text))
         if not has_letter or not model.labels:
             return UNDETERMINED, 0.0, not has_letter
-        probabilities = model.probabilities(_subwords(text))
-        best = probabilities.argmax()
-        return model.labels[best], probabilities[best], probabilities[best] < min_confidence
+        label, score, is_recognised = model.judge(text, min_confidence)
+        return label, score, not (is_recognised or has_known_passages(text))
 
     @F.arrow_udf("lang_pred string, score double, rejected boolean")
     def language(texts: pa.Array) -> pa.Array:
@@ -58,7 +100,7 @@ def language_of(text: Column | str, model: Classifier, min_confidence: float = 0
 
 
 def identify_languages(
-    docs: DataFrame, model: Classifier, min_confidence: float = 0.6
+    docs: DataFrame, model: LanguageModel, min_confidence: float = 0.6
 ) -> DataFrame:
     """Every row with the fields of `language_of` its text, in place of columns of those names.
 
@@ -68,6 +110,18 @@ def identify_languages(
     return spread(docs).withColumns({field.name: prediction[field.name] for field in _PREDICTION})
 
 
+def _lead(logits: np.ndarray, label: int) -> float:
+    """How far a label's logit lies above all others; zero if there is no other."""
+    return float(logits[label] - max(np.delete(logits, label), default=logits[label]))
+
+
+def _passages(text: str) -> Iterator[str]:
+    """The whole text, in short stretches of even length."""
+    count = groups_for(len(text), _PASSAGE_CHARACTERS)
+    bounds = (len(text) * number // count for number in range(count + 1))
+    return (text[start:stop] for start, stop in pairwise(bounds))
+
+
 def _subwords(text: str) -> Bag:
     """The share that each hashed subword has among all of a text's."""
     padded = f" {text.lower()} "

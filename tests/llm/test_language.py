@@ -43,6 +43,28 @@ def test_texts_without_letters_or_in_an_unknown_script_are_rejected(spark, model
     assert found.where(F.col("lang_pred").isin(LANGUAGES)).count() == 2
 
 
+def test_a_text_that_changes_between_learned_languages_stays(spark, model):
+    texts = [f"{prose(1, 100, 'north')} {prose(2, words, 'east')}" for words in range(20, 400)]
+    found = identify_languages(corpus(spark, texts), model).collect()
+    assert {row.lang_pred for row in found} == {"north", "east"}
+    assert min(row.score for row in found) < 0.6 and not any(row.rejected for row in found)
+
+
+@pytest.mark.parametrize("unlearned", ["de", "fr"])
+def test_an_unlearned_language_in_the_same_script_is_rejected(spark, data_root, unlearned):
+    docs = table(spark, str(data_root / "sf0.01"), "documents")
+    is_learned = F.col("lang") != unlearned
+    found = identify_languages(docs, learn_languages(docs.where(is_learned)))
+    rejected = dict(found.groupBy(is_learned).agg(F.avg(F.expr("int(rejected)"))).collect())
+    assert rejected[False] > 0.9 and rejected[True] < 0.005
+
+
+def test_a_single_learned_language_has_no_rival(spark):
+    docs = labelled(spark, range(0, 30, 3), 40)
+    found = identify_languages(docs, learn_languages(docs))
+    assert_rows(found.select("lang_pred", "score", "rejected"), [("north", 1.0, False)] * 10)
+
+
 def test_a_very_long_text_is_judged_by_all_of_it(spark, model):
     text = f"{prose(1, 1_000, 'north')} " * 200 + f"{prose(2, 1_000, 'east')} " * 900
     found = identify_languages(corpus(spark, [text]), model)
