@@ -72,7 +72,9 @@ def one_per_id(rows: DataFrame, key: str) -> DataFrame:
         return known
     packed = known.select(key, F.struct("*").alias("row"))
     chosen = packed.groupBy(key).agg(F.max_by("row", F.to_json("row")).alias("row"))
-    return store(chosen.select("row.*"))
+    # Parquet refuses columns that share a name, as they may after a join.
+    numbered = (f"column_{number}" for number in range(len(rows.columns)))
+    return store(chosen.select("row.*").toDF(*numbered)).toDF(*rows.columns)
 
 
 def whole_text(column: Column | str = "text") -> Column:

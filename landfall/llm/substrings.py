@@ -23,7 +23,6 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.expressions import quoted
 from landfall.llm.arrays import offsets_of, ranges, run_starts, split_words, text_batches, utf8
 from landfall.llm.frames import (
     bucket,
@@ -98,9 +97,10 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, seed_words: int = 8) ->
     joined = packed.join(spans.hint("shuffle_hash"), F.expr("row.doc_id = owner"), "left")
     text = F.when(F.col("row.text").isNotNull(), whole_text("row.text"))
     cut = F.arrow_udf(_cut_all, "text string, n_words bigint, n_removed bigint")(text, "bounds")
-    columns = {name.lower(): F.col(f"row.{quoted(name)}") for name in docs.columns}
-    columns |= {field.name: cut[field.name].alias(field.name) for field in _CUT}
-    return joined.select(*columns.values())
+    row = F.col("row")
+    for field in _CUT:
+        row = row.withField(field.name, cut[field.name])
+    return joined.select(row.alias("row")).select("row.*")
 
 
 def _winnow(
