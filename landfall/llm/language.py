@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.expressions import with_pinned
 from landfall.llm.classifier import BUCKET_BITS, Bag, Classifier, fit_classifier, labelled_sample
 from landfall.llm.frames import groups_for, spread, whole_text
 
@@ -106,8 +107,9 @@ def identify_languages(
 
     Texts of any length are read whole. Repeated rows and null ids stay, and no rows give none.
     """
-    prediction = language_of("text", model, min_confidence)
-    return spread(docs).withColumns({field.name: prediction[field.name] for field in _PREDICTION})
+    # Pinned, or a filter on one field would run the model again for the others.
+    judged = with_pinned(spread(docs), lang_pred=language_of("text", model, min_confidence))
+    return judged.withColumns({field.name: F.col("lang_pred")[field.name] for field in _PREDICTION})
 
 
 def _lead(logits: np.ndarray, label: int) -> float:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from landfall.llm.frames import one_per_id
+from landfall.llm.language import identify_languages, learn_languages
 from landfall.llm.mixing import apply_mixture
 from landfall.llm.simhash import drop_near_duplicates
 from landfall.llm.substrings import remove_repeats
@@ -21,11 +22,21 @@ OPERATORS = {
 }
 
 
+@pytest.fixture
+def docs(spark):
+    extras = (F.lit(number).alias(name) for number, name in enumerate(EXTRAS))
+    return corpus(spark, [prose(1, 30), None]).select("*", *extras)
+
+
 @pytest.mark.parametrize("repeated", [False, True])
 @pytest.mark.parametrize("operator", OPERATORS)
-def test_every_extra_column_keeps_its_name_place_and_value(spark, operator, repeated):
-    extras = (F.lit(number).alias(name) for number, name in enumerate(EXTRAS))
-    docs = corpus(spark, [prose(1, 30), None]).select("*", *extras)
+def test_every_extra_column_keeps_its_name_place_and_value(docs, operator, repeated):
     result = OPERATORS[operator](docs.union(docs) if repeated else docs)
     assert result.columns == docs.columns
     assert sorted(result.collect()) == docs.collect()
+
+
+def test_languages_are_added_behind_the_extra_columns(docs):
+    result = identify_languages(docs, learn_languages(docs.withColumn("lang", F.lit("north"))))
+    assert result.columns == [*docs.columns, "lang_pred", "score", "rejected"]
+    assert sorted(row[:-3] for row in result.collect()) == docs.collect()

@@ -85,6 +85,11 @@ def test_every_row_is_answered_and_clashing_columns_are_replaced(spark, model):
     assert_rows(found.select("doc_id", "lang_pred"), [(0, "east"), (0, "east"), (None, "east")])
 
 
+def test_dropping_the_rejected_rows_does_not_run_the_model_again(spark, model, capsys):
+    identify_languages(corpus(spark, ["kavik"]), model).where("NOT rejected").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_without_labels_no_text_with_letters_is_rejected(spark):
     nothing = labelled(spark, [], 0)
     untaught = learn_languages(nothing)
