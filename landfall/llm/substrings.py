@@ -23,6 +23,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.functions.expressions import with_pinned
 from landfall.llm.arrays import offsets_of, ranges, run_starts, split_words, text_batches, utf8
 from landfall.llm.frames import (
     bucket,
@@ -99,8 +100,9 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, seed_words: int = 8) ->
     cut = F.arrow_udf(_cut_all, "text string, n_words bigint, n_removed bigint")(text, "bounds")
     row = F.col("row")
     for field in _CUT:
-        row = row.withField(field.name, cut[field.name])
-    return joined.select(row.alias("row")).select("row.*")
+        row = row.withField(field.name, F.col("cut")[field.name])
+    # Pinned, or a filter on the counts would cut every text again in a second Python worker.
+    return with_pinned(joined, cut=cut).select(row.alias("row")).select("row.*")
 
 
 def _winnow(

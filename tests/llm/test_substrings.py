@@ -57,6 +57,11 @@ def test_repeats_are_maximal_and_what_stays_keeps_its_layout(spark):
     assert_rows(remove_repeats(docs, 3, 2).select("doc_id", "text"), list(enumerate(left)))
 
 
+def test_a_filter_on_the_counts_does_not_cut_the_texts_again(spark, capsys):
+    remove_repeats(corpus(spark, ["a b", "a b"]), 2).where("n_removed < n_words").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(corpus(spark, [])).isEmpty()
 
