@@ -1,6 +1,6 @@
 """Compact the archive's many small files into one table, for cheap reprocessing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.expressions import with_pinned
@@ -11,6 +11,8 @@ from landfall.storage import materialize
 
 _LAYOUT = ["hub", "slice_day"]
 _ROWS_PER_FILE = 500_000
+# Of bodies as a task sorts them, which is uncompressed.
+_BYTES_PER_FILE = 128 << 20
 _MOST_FLOODS = 100_000
 
 
@@ -19,10 +21,15 @@ def compact(captures: DataFrame, warehouse: Warehouse, table: str) -> DataFrame:
 
     Pass whole days: each replaces that day in the table and leaves the other days alone.
     """
-    files = with_pinned(captures.groupBy("hub", "capture_path").count(), slice_day=folder_day())
+    sizes = captures.groupBy("hub", "capture_path").agg(
+        F.count("*").alias("rows"), F.sum(body_bytes()).alias("bytes")
+    )
+    files = with_pinned(sizes, slice_day=folder_day())
     read = materialize(
         files.groupBy(_LAYOUT).agg(
-            F.count("*").alias("source_files"), F.sum("count").alias("source_rows")
+            F.count("*").alias("source_files"),
+            F.sum("rows").alias("source_rows"),
+            F.sum("bytes").alias("source_bytes"),
         )
     )
     messages = each_message_once(captures, read)
@@ -33,34 +40,47 @@ def compact(captures: DataFrame, warehouse: Warehouse, table: str) -> DataFrame:
         .groupBy(_LAYOUT)
         .agg(F.count("*").alias("kept_rows"), F.sum(body_bytes()).alias("kept_bytes"))
     )
-    return read.join(kept, _LAYOUT)
+    return read.drop("source_bytes").join(kept, _LAYOUT)
 
 
 def each_message_once(captures: DataFrame, days: DataFrame) -> DataFrame:
     """The distinct rows with their `slice_day`, arranged as the files that they will fill.
 
-    Bodies are shuffled once. The `source_rows` of the stored `days` say how many files each needs,
-    a hash of the message id chooses among those, and copies are dropped where they meet.
+    Bodies are shuffled once. The `source_rows` of the stored `days`, and their `source_bytes` if
+    given, say how many files each needs, a hash of the message id chooses among those, and copies
+    are dropped where they meet.
     """
-    # One row per hub and day, so the calendar bounds the broadcast.
-    sizes = F.broadcast(days.select(*_LAYOUT, "source_rows").toDF("of_hub", "of_day", "rows"))
-    files = F.ceil(F.col("rows") / _ROWS_PER_FILE)
-    all_rows = days.agg(F.sum("source_rows")).first()[0] or 0
-    return (
-        _without_floods(captures, all_rows)
+    rows = F.col("source_rows")
+    size = F.col("source_bytes") if "source_bytes" in days.columns else F.lit(0)
+    file_rows = F.ceil(F.lit(_BYTES_PER_FILE) / F.greatest(size / rows, F.lit(1)))
+    file_rows = F.least(file_rows, F.lit(_ROWS_PER_FILE))
+    files = F.ceil(rows / file_rows)
+    # One row per hub and day, so the calendar bounds the window and the broadcast.
+    first_file = F.sum(files).over(Window.orderBy(*_LAYOUT)) - files
+    sizes = days.select(*_LAYOUT, files, first_file).toDF("of_hub", "of_day", "files", "first_file")
+    totals = days.agg(*map(F.zeroifnull, (F.sum(rows), F.sum(files), F.min(file_rows))))
+    all_rows, all_files, least_file_rows = totals.first()
+    file = F.col("first_file") + F.pmod(F.xxhash64(*MESSAGE_ID), F.col("files"))
+    filed = (
+        _without_floods(captures, all_rows, least_file_rows)
         .withColumn("slice_day", folder_day())
-        .join(sizes, F.expr("hub <=> of_hub AND slice_day <=> of_day"))
-        .withColumn("file", F.pmod(F.xxhash64(*MESSAGE_ID), files))
-        .repartition(*_LAYOUT, "file")
-        .dropDuplicates([*_LAYOUT, "file", *MESSAGE_ID])
-        .select(*captures.columns, "slice_day")
+        .join(F.broadcast(sizes), F.expr("hub <=> of_hub AND slice_day <=> of_day"))
+        .withColumn("file", file.cast("int"))
     )
+    if all_rows <= least_file_rows:
+        # One task could hold them all, so Spark may merge the days' tasks as it likes.
+        in_tasks = filed.repartition("file")
+    else:
+        # A task each: a hash, or merging by compressed size, would pile up several files in one.
+        in_tasks = filed.repartitionById(all_files, "file")
+    messages = in_tasks.dropDuplicates([*_LAYOUT, "file", *MESSAGE_ID])
+    return messages.select(*captures.columns, "slice_day")
 
 
-def _without_floods(captures: DataFrame, all_rows: int) -> DataFrame:
+def _without_floods(captures: DataFrame, all_rows: int, file_rows: int) -> DataFrame:
     """Thin out beforehand any message with so many copies that they would swamp its task."""
     message = ["hub", *MESSAGE_ID]
-    limit = max(_ROWS_PER_FILE, all_rows // _MOST_FLOODS)
+    limit = max(file_rows, all_rows // _MOST_FLOODS)
     floods = materialize(captures.groupBy(message).count().where(F.col("count") > limit))
     if floods.isEmpty():
         return captures

@@ -119,6 +119,28 @@ def test_compaction_shuffles_bodies_once_and_thins_a_flood_of_copies(spark, monk
     assert_rows(each_message_once(hub_rows, days).drop("hub", "slice_day"), rows)
 
 
+def test_a_day_of_few_but_large_bodies_is_compacted_in_parts(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(compaction, "_BYTES_PER_FILE", 50_000)
+    rows = [capture("x" * 1000, sequence_number=number) for number in range(400)]
+    hub_rows = captures(spark, rows + rows[:50]).withColumn("hub", F.lit("web"))
+    report = compact(hub_rows, warehouse, "compact")
+    assert_rows(report, [("web", date(2024, 1, 31), 1, 450, 400, 400_000)])
+    assert_rows(warehouse.read("compact").drop("hub", "slice_day"), rows)
+    files = warehouse.read("compact").groupBy("_metadata.file_path").count()
+    assert files.count() == 9 and max(column(files, "count")) <= 70
+
+
+def test_many_files_still_need_only_one_shuffle(spark, monkeypatch, capsys):
+    monkeypatch.setattr(compaction, "_ROWS_PER_FILE", 5)
+    hub_rows = captures(spark, ["a"] * 20).withColumn("hub", F.lit("cdc"))
+    sizes = [("cdc", date(2024, 1, 31), 20)]
+    days = frame(spark, sizes, "hub string, slice_day date, source_rows int")
+    each_message_once(hub_rows, days).explain()
+    plan = capsys.readouterr().out.lower()
+    assert plan.count("exchange shufflepartitionidpassthrough") == 1
+    assert "exchange hashpartitioning" not in plan
+
+
 def test_a_rebuild_that_died_after_dropping_its_table_is_recovered(spark, warehouse):
     warehouse.save("log_next_0123456789ab", spark.range(3))
     warehouse.recover("log")
