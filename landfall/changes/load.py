@@ -36,7 +36,7 @@ from landfall.sinks.journal import Journal
 from landfall.sinks.quarantine import CHANGE_QUARANTINE, QUARANTINE_COLUMNS
 from landfall.sinks.warehouse import SPARK_ERRORS, Warehouse, text_schema
 from landfall.sources.archive import CaptureArchive
-from landfall.sources.captures import CaptureSource
+from landfall.sources.captures import CaptureSource, spread_slice
 from landfall.storage import Scratch
 
 # The table property that holds the day, as a folder, of the reload that a target last received.
@@ -176,9 +176,12 @@ class ChangeLoader:
 
     @contextmanager
     def parse(self, captures: DataFrame, depth: str | None = None) -> Iterator[ParsedChanges]:
-        """Parse a slice or batch once, and keep the narrow result cached during the block."""
+        """Parse a slice or batch once, and keep the narrow result cached during the block.
+
+        Each task's result is cached as one piece, so a large slice is first shared out by size.
+        """
         # Sorted, so that each target's write skips the cached batches of all others.
-        outcomes = self._outcomes(captures, depth).sortWithinPartitions("target_table")
+        outcomes = self._outcomes(spread_slice(captures), depth).sortWithinPartitions("target_table")
         try:
             yield ParsedChanges(outcomes.persist())
         finally:

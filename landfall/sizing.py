@@ -1,6 +1,7 @@
 """Decisions that depend on how large an input is."""
 
 import re
+from math import ceil
 
 from pyspark.sql import DataFrame
 
@@ -23,6 +24,15 @@ def task_count(*inputs: DataFrame, task_bytes: int) -> int:
     return min(_cores(inputs[0]), max(1, sum(map(estimated_bytes, inputs)) // task_bytes))
 
 
+def bounded_task_count(rows: DataFrame, size: int, least_bytes: int, most_bytes: int) -> int:
+    """Tasks for `size` bytes of `rows`: one for every `least_bytes` while there are idle cores,
+    then as many for each core as keep a task within `most_bytes`."""
+    cores, needed = _cores(rows), ceil(size / most_bytes)
+    if needed > cores:
+        return cores * ceil(needed / cores)
+    return max(1, needed, min(cores, size // least_bytes))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether `rows` are within the session's own size limit for a broadcast."""
     setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()

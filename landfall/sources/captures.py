@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.times import DAY, HOUR, enqueue_time, folder_time, period_number
 from landfall.plans.slices import Hub, TimeSlice, spell_pattern, widest_slices
-from landfall.sizing import is_small, task_count
+from landfall.sizing import bounded_task_count, is_small, task_count
 
 CAPTURE_SCHEMA = (
     "sequence_number bigint, hub_partition bigint, byte_offset string, enqueued_time_utc string, "
@@ -24,6 +24,12 @@ MESSAGE_ID = ("hub_partition", "sequence_number")
 # This much compressed JSON takes long enough to parse to be worth a task.
 _PARSE_TASK_BYTES = 256 << 10
 
+# The least and the most of a slice that one task should get, uncompressed.
+_LEAST_SLICE_TASK_BYTES = 2 << 20
+_MOST_SLICE_TASK_BYTES = 128 << 20
+# About what a capture row holds besides its body.
+_ROW_BYTES = 150
+
 
 class CaptureSource(Protocol):
     def read(self, hub: Hub, slices: Sequence[TimeSlice]) -> DataFrame:
@@ -97,3 +103,26 @@ def spread_for_parsing(captures: DataFrame) -> DataFrame:
         return captures
     tasks = task_count(captures, task_bytes=_PARSE_TASK_BYTES)
     return captures.repartition(tasks) if tasks > 1 else captures
+
+
+def spread_slice(captures: DataFrame) -> DataFrame:
+    """Share out a slice of a large input in parts of bounded size, unless its scan does so.
+
+    File sizes cannot tell: a slice of a table may lie in one or two splits, each of which expands
+    tenfold. So the slice is weighed first, which reads its bodies but parses none. Small inputs
+    are left to `spread_for_parsing`.
+    """
+    if is_small(captures):
+        return captures
+    split = F.spark_partition_id()
+    weights = captures.select(split.alias("split"), (body_bytes() + _ROW_BYTES).alias("bytes"))
+    splits = weights.groupBy("split").agg(F.sum("bytes").alias("bytes"))
+    size, largest = splits.agg(F.sum("bytes"), F.max("bytes")).first()
+    if not size:
+        return captures
+    tasks = bounded_task_count(captures, size, _LEAST_SLICE_TASK_BYTES, _MOST_SLICE_TASK_BYTES)
+    if largest <= 1.5 * size / tasks:
+        return captures
+    # Without a key, each split would be sorted first. With the split in the key, a message's
+    # copies from different splits do not meet in one task.
+    return captures.repartition(tasks, *MESSAGE_ID, split)
