@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.sinks.warehouse import Warehouse
+from landfall.storage import materialize
 
 _BUCKET = "key_bucket"
 _BUCKET_COUNT = "landfall.bucket_count"
@@ -20,10 +21,12 @@ class KeyedTable:
     A merge only appends to `<name>_recent`, where readers see it at once. When those changes
     amount to a fair share of the table they are flushed into it, so the cost of a merge is, on
     average, in proportion to its own size. The table lies in buckets by a hash of the `bucket_by`
-    columns, by default all keys. Their number doubles as it grows, and each is one task's work.
+    columns, by default all keys. Their number doubles as it grows. A bucket with more than
+    `task_rows` rows is written by several tasks, as one `bucket_by` value may own any share of all.
     """
 
     bucket_bytes = 128 << 20
+    task_rows = 250_000
     flush_bytes = 64 << 20
     flush_share = 0.25
     # What a waiting file counts besides its size, since every reader has to open it.
@@ -42,11 +45,19 @@ class KeyedTable:
         settled, recent = self._settled().drop(_BUCKET), self._warehouse.read(self._recent)
         return self._greatest(settled.unionByName(recent)) if recent.inputFiles() else settled
 
-    def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The rows that agree with some stored rows in `bucket_by`. No other bucket is read."""
+    def rows_for(self, wanted: DataFrame, having: Column | None = None) -> DataFrame:
+        """The rows that agree with some stored rows in `bucket_by`. No other bucket is read.
+
+        With `having`, a condition on the keys, only those `bucket_by` values count for which some
+        row of the table meets it.
+        """
         keys, buckets = wanted.select(*self._bucket_by).distinct(), self._bucket_count()
         settled = self._settled().where(self._touched_by(keys, buckets)).drop(_BUCKET)
         rows = settled.unionByName(self._warehouse.read(self._recent))
+        if having is not None:
+            meeting = rows.where(having).select(*self._bucket_by).distinct()
+            # Stored, so that Spark can broadcast few values, or else split a frequent one's rows.
+            keys = materialize(meeting.join(keys, self._bucket_by))
         return self._greatest(rows.join(keys, self._bucket_by, "semi"))
 
     def merge(self, *changes: DataFrame) -> None:
@@ -70,13 +81,22 @@ class KeyedTable:
             settled = settled.where(self._touched_by(recent, buckets))
         rivals = settled.drop(_BUCKET).unionByName(recent)
         bucketed = rivals.withColumn(_BUCKET, self._bucket(buckets))
-        by_bucket = bucketed.repartitionById(buckets, _BUCKET)
+        by_bucket = self._in_tasks(bucketed, buckets)
         warehouse.replace_partitions(self._name, self._greatest(by_bucket, _BUCKET))
         warehouse.set_properties(self._name, {_BUCKET_COUNT: str(buckets)})
         outgrown = [p for p in warehouse.partitions(self._name) if int(p[_BUCKET]) < buckets]
         warehouse.drop_partitions(self._name, outgrown)
         warehouse.truncate(self._recent)
 
+    def _in_tasks(self, bucketed: DataFrame, buckets: int) -> DataFrame:
+        """One task per bucket or, if some are too large for that, one per range of their keys."""
+        sizes = bucketed.groupBy(_BUCKET).count()
+        parts = F.ceil(F.col("count") / self.task_rows)
+        filled, tasks = sizes.agg(F.count("*"), F.zeroifnull(F.sum(parts))).first()
+        if tasks == filled:
+            return bucketed.repartitionById(buckets, _BUCKET)
+        return bucketed.repartitionByRange(tasks, _BUCKET, *self._keys)
+
     def _bucket_count(self) -> int:
         return int(self._warehouse.properties(self._name).get(_BUCKET_COUNT, 1))
 

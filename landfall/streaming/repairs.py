@@ -24,7 +24,8 @@ class Repairs:
     """The repairs so far, in `table`, beside `<table>_history` and `<table>_quarantine`.
 
     The history holds each row's changes and the updates that wait for one. A batch pairs anew only
-    the rows that it touches, and a better predecessor, however late, replaces an earlier repair.
+    the rows that it touches and that have such an update, repaired or not, so a better
+    predecessor, however late, replaces an earlier repair.
     """
 
     def __init__(self, warehouse: Warehouse, table: str, feeds: Feeds):
@@ -74,4 +75,5 @@ class Repairs:
         updates = placed(changes.where(F.col("reason") == REPAIRABLE), self._feeds)
         candidates = placed(changes, self._feeds).drop("message")
         self._history.merge(updates.unionByName(candidates, allowMissingColumns=True))
-        self._repairs.merge(with_predecessors(self._history.rows_for(candidates)))
+        entries = self._history.rows_for(candidates, having=F.isnotnull("message"))
+        self._repairs.merge(with_predecessors(entries))

@@ -27,8 +27,14 @@ class _Inbox:
         spark = captures.sparkSession
         self._waiting, self._arrived = Scratch(spark, "deliveries"), Scratch(spark, "inbox")
         delivery = F.pmod(F.xxhash64("capture_path"), F.lit(_DELIVERIES))
-        rows = spread_for_parsing(captures).withColumn("delivery", delivery)
-        rows.write.partitionBy("delivery").parquet(self._waiting.path)
+        rows = spread_for_parsing(captures)
+
+        def write(number: int) -> None:
+            rows.where(delivery == number).write.parquet(self._waiting.child(f"delivery={number}"))
+
+        # One write each, since a partitioned one would sort all bodies of a split in its task.
+        numbers = captures.agg(F.collect_set(delivery)).first()[0]
+        run_together(spark, [partial(write, number) for number in numbers])
         self._arrived.create()
         files_per_batch = min(
             len(self._waiting.find("delivery=0/*.parquet")) or 1,
