@@ -4,7 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from landfall.changes.load import ChangeLoader, ParsedChanges, create_targets
+from landfall.changes.resume import ResumableRun
 from landfall.plans.feeds import AUDIT_COLUMNS, Feeds
+from landfall.plans.slices import TimeSlice
+from landfall.sinks.ledger import Ledger
 from landfall.sources.captures import CaptureTable, spread_slice
 from tests.building import HUB, ORDERS, SHOPS, capture, captures, column, order, shop
 
@@ -51,3 +54,13 @@ def test_a_load_shares_out_its_slice(spark, warehouse, pieces):
 def test_an_even_or_empty_slice_is_not_shuffled(spark, pieces):
     for rows in (one_split(spark).repartition(40), one_split(spark).where("body IS NULL")):
         assert spread_slice(rows) is rows
+
+
+def test_a_resumed_run_shares_out_its_slice(spark, warehouse, pieces, tmp_path):
+    source, ledger = CaptureTable(one_split(spark)), Ledger(spark, str(tmp_path))
+    run = ResumableRun(new_loader(warehouse), source, HUB, ledger)
+    days = [TimeSlice.parse("2024-01-31 00:00:00", "day")]
+    assert not run.run(days, may_write=lambda day, table: table == "order_image")
+    assert run.run(days)
+    assert [column(warehouse.read(target), "ID") for target in FEEDS.targets] == [KEYS, KEYS]
+    assert max(pieces) <= MOST_ROWS
