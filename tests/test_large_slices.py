@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from landfall.changes.load import ChangeLoader, ParsedChanges, create_targets
 from landfall.changes.resume import ResumableRun
+from landfall.errors import RejectedRows
 from landfall.plans.feeds import AUDIT_COLUMNS, Feeds
 from landfall.plans.slices import TimeSlice
 from landfall.sinks.ledger import Ledger
@@ -64,3 +65,13 @@ def test_a_resumed_run_shares_out_its_slice(spark, warehouse, pieces, tmp_path):
     assert run.run(days)
     assert [column(warehouse.read(target), "ID") for target in FEEDS.targets] == [KEYS, KEYS]
     assert max(pieces) <= MOST_ROWS
+
+
+def test_a_reject_in_one_piece_stops_the_whole_strict_slice(spark, warehouse, pieces):
+    loader = new_loader(warehouse, strict=True)
+    slices = loader.parse_each([one_split(spark, None), one_split(spark)])
+    with pytest.raises(RejectedRows):
+        loader.write(next(slices))
+    assert all(warehouse.read(target).isEmpty() for target in FEEDS.targets)
+    assert [len(loader.write(parsed).written) for parsed in slices] == [2]
+    assert max(pieces) <= MOST_ROWS
