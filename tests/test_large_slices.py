@@ -1,8 +1,10 @@
 """A slice that lies in one split of a large table is parsed and cached in bounded pieces."""
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from landfall.changes.launches import load_requests
 from landfall.changes.load import ChangeLoader, ParsedChanges, create_targets
 from landfall.changes.resume import ResumableRun
 from landfall.errors import RejectedRows
@@ -75,3 +77,18 @@ def test_a_reject_in_one_piece_stops_the_whole_strict_slice(spark, warehouse, pi
     assert all(warehouse.read(target).isEmpty() for target in FEEDS.targets)
     assert [len(loader.write(parsed).written) for parsed in slices] == [2]
     assert max(pieces) <= MOST_ROWS
+
+
+def requests(*depths: str) -> list[Row]:
+    hub = {"hub_namespace": HUB.namespace, "hub_entity": HUB.entity}
+    return [
+        Row(request_id=number, slice_text="2024-01-31 10:00:00", slice_depth=depth, **hub)
+        for number, depth in enumerate(depths)
+    ]
+
+
+def test_overlapping_requests_each_share_out_their_slice(spark, warehouse, pieces):
+    load_requests(new_loader(warehouse), CaptureTable(one_split(spark)), requests("hour", "year"))
+    assert column(warehouse.read("order_image"), "ID") == sorted(KEYS * 2)
+    assert column(warehouse.read("shop_image"), "ID") == KEYS
+    assert max(pieces) <= MOST_ROWS
