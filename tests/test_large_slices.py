@@ -11,6 +11,7 @@ from landfall.errors import RejectedRows
 from landfall.plans.feeds import AUDIT_COLUMNS, Feeds
 from landfall.plans.slices import TimeSlice
 from landfall.sinks.ledger import Ledger
+from landfall.sinks.warehouse import text_schema
 from landfall.sources.captures import CaptureTable, spread_slice
 from tests.building import HUB, ORDERS, SHOPS, capture, captures, column, order, shop
 
@@ -92,3 +93,12 @@ def test_overlapping_requests_each_share_out_their_slice(spark, warehouse, piece
     assert column(warehouse.read("order_image"), "ID") == sorted(KEYS * 2)
     assert column(warehouse.read("shop_image"), "ID") == KEYS
     assert max(pieces) <= MOST_ROWS
+
+
+def test_a_reload_in_pieces_replaces_a_whole_partitioned_target(spark, warehouse, pieces):
+    warehouse.create("shop_image", text_schema([*SHOPS.columns, *AUDIT_COLUMNS]), ["isDeleted"])
+    new_loader(warehouse).load(captures(spark, [shop("DELETE", "gone")]))
+    new_loader(warehouse).load(one_split(spark))
+    assert column(warehouse.read("shop_image"), "ID") == KEYS
+    assert warehouse.partition_columns("shop_image") == ["isDeleted"]
+    assert max(pieces) <= MOST_ROWS
