@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from landfall.changes.audit import audit_targets
 from landfall.changes.launches import load_requests
 from landfall.changes.load import ChangeLoader, ParsedChanges, create_targets
 from landfall.changes.resume import ResumableRun
@@ -14,6 +15,7 @@ from landfall.sinks.ledger import Ledger
 from landfall.sinks.warehouse import text_schema
 from landfall.sources.captures import CaptureTable, spread_slice
 from tests.building import HUB, ORDERS, SHOPS, capture, captures, column, order, shop
+from tests.comparing import assert_rows
 
 FEEDS = Feeds([ORDERS, SHOPS])
 BODIES = [body for key in range(200) for body in (order("INSERT", key), shop("REFRESH", key))]
@@ -102,3 +104,11 @@ def test_a_reload_in_pieces_replaces_a_whole_partitioned_target(spark, warehouse
     assert column(warehouse.read("shop_image"), "ID") == KEYS
     assert warehouse.partition_columns("shop_image") == ["isDeleted"]
     assert max(pieces) <= MOST_ROWS
+
+
+def test_an_audit_finds_the_surplus_of_a_slice_loaded_twice_in_pieces(spark, warehouse, pieces):
+    loader, rows = new_loader(warehouse), one_split(spark)
+    load_requests(loader, CaptureTable(rows), requests("day", "day"))
+    audit = audit_targets(loader, rows).drop("enqueue_day")
+    assert_rows(audit, [("order_image", 200, 400, 0, 200), ("shop_image", 200, 200, 0, 0)])
+    assert max(pieces) <= MOST_ROWS
