@@ -29,6 +29,8 @@ _LEAST_SLICE_TASK_BYTES = 2 << 20
 _MOST_SLICE_TASK_BYTES = 128 << 20
 # About what a capture row holds besides its body.
 _ROW_BYTES = 150
+# A split is weighed in this many groups of messages. No message's copies outweigh their group.
+_MESSAGE_GROUPS = 1024
 
 
 class CaptureSource(Protocol):
@@ -115,14 +117,23 @@ def spread_slice(captures: DataFrame) -> DataFrame:
     if is_small(captures):
         return captures
     split = F.spark_partition_id()
-    weights = captures.select(split.alias("split"), (body_bytes() + _ROW_BYTES).alias("bytes"))
-    splits = weights.groupBy("split").agg(F.sum("bytes").alias("bytes"))
-    size, largest = splits.agg(F.sum("bytes"), F.max("bytes")).first()
+    weights = captures.select(
+        split.alias("split"),
+        F.pmod(F.hash(*MESSAGE_ID), _MESSAGE_GROUPS).alias("group"),
+        (body_bytes() + _ROW_BYTES).alias("bytes"),
+    )
+    total = F.sum("bytes").alias("bytes")
+    groups = weights.groupBy("split", "group").agg(total)
+    splits = groups.groupBy("split").agg(total, F.max("bytes").alias("heaviest"))
+    size, largest, heaviest = splits.agg(total, F.max("bytes"), F.max("heaviest")).first()
     if not size:
         return captures
     tasks = bounded_task_count(captures, size, _LEAST_SLICE_TASK_BYTES, _MOST_SLICE_TASK_BYTES)
     if largest <= 1.5 * size / tasks:
         return captures
+    if heaviest > _MOST_SLICE_TASK_BYTES / 8:
+        # No key tells a message's copies apart, so they can only be dealt out in turn.
+        return captures.repartition(tasks)
     # Without a key, each split would be sorted first. With the split in the key, a message's
     # copies from different splits do not meet in one task.
     return captures.repartition(tasks, *MESSAGE_ID, split)

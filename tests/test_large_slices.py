@@ -112,3 +112,23 @@ def test_an_audit_finds_the_surplus_of_a_slice_loaded_twice_in_pieces(spark, war
     audit = audit_targets(loader, rows).drop("enqueue_day")
     assert_rows(audit, [("order_image", 200, 400, 0, 200), ("shop_image", 200, 200, 0, 0)])
     assert max(pieces) <= MOST_ROWS
+
+
+def mostly_copies(spark, *more):
+    """One split as long as `ROWS`: one shop, and copies of one order."""
+    return captures(spark, [ROWS[1], *[ROWS[0]] * 399, *more]).coalesce(1)
+
+
+def test_a_resumed_run_shares_out_the_copies_of_one_message(spark, warehouse, pieces, tmp_path):
+    source, ledger = CaptureTable(mostly_copies(spark)), Ledger(spark, str(tmp_path))
+    run = ResumableRun(new_loader(warehouse), source, HUB, ledger)
+    days = [TimeSlice.parse("2024-01-31 00:00:00", "day")]
+    assert not run.run(days, may_write=lambda day, table: table == "order_image")
+    assert run.run(days)
+    assert [warehouse.read(target).count() for target in FEEDS.targets] == [399, 1]
+    assert max(pieces) <= MOST_ROWS
+
+
+def test_a_few_copies_do_not_make_a_slice_be_sorted(spark, pieces, capsys):
+    spread_slice(one_split(spark, ROWS[0])).explain()
+    assert "hashpartitioning" in capsys.readouterr().out
