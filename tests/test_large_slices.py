@@ -132,3 +132,11 @@ def test_a_resumed_run_shares_out_the_copies_of_one_message(spark, warehouse, pi
 def test_a_few_copies_do_not_make_a_slice_be_sorted(spark, pieces, capsys):
     spread_slice(one_split(spark, ROWS[0])).explain()
     assert "hashpartitioning" in capsys.readouterr().out
+
+
+def test_a_strict_load_shares_out_the_copies_of_one_reject(spark, warehouse, pieces):
+    with pytest.raises(RejectedRows) as refusal:
+        new_loader(warehouse, strict=True).load(one_split(spark, *[capture(None)] * 300))
+    assert (refusal.value.captured_rows, refusal.value.rejected_rows) == (700, 300)
+    assert all(warehouse.read(target).isEmpty() for target in FEEDS.targets)
+    assert max(pieces) <= MOST_ROWS
