@@ -140,3 +140,10 @@ def test_a_strict_load_shares_out_the_copies_of_one_reject(spark, warehouse, pie
     assert (refusal.value.captured_rows, refusal.value.rejected_rows) == (700, 300)
     assert all(warehouse.read(target).isEmpty() for target in FEEDS.targets)
     assert max(pieces) <= MOST_ROWS
+
+
+def test_overlapping_requests_each_share_out_the_copies_of_one_message(spark, warehouse, pieces):
+    source = CaptureTable(mostly_copies(spark))
+    load_requests(new_loader(warehouse), source, requests("hour", "year"))
+    assert [warehouse.read(target).count() for target in FEEDS.targets] == [798, 1]
+    assert max(pieces) <= MOST_ROWS
