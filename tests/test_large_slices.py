@@ -147,3 +147,10 @@ def test_overlapping_requests_each_share_out_the_copies_of_one_message(spark, wa
     load_requests(new_loader(warehouse), source, requests("hour", "year"))
     assert [warehouse.read(target).count() for target in FEEDS.targets] == [798, 1]
     assert max(pieces) <= MOST_ROWS
+
+
+def test_copies_in_pieces_all_reach_a_partitioned_target(spark, warehouse, pieces):
+    warehouse.create("order_image", text_schema([*ORDERS.columns, *AUDIT_COLUMNS]), ["isDeleted"])
+    new_loader(warehouse).load(mostly_copies(spark, order("DELETE", "gone")))
+    assert column(warehouse.read("order_image"), "isDeleted") == [*["false"] * 399, "true"]
+    assert max(pieces) <= MOST_ROWS
