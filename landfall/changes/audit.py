@@ -1,14 +1,24 @@
 """Check loaded targets against the archive, since missed and repeated launches leave no trace."""
 
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.changes.load import ChangeLoader, read_targets
 from landfall.functions.times import day_of, enqueue_time, folder_time
+from landfall.session import session_settings
+from landfall.sizing import is_small
 from landfall.storage import materialize
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# The most that one partition of the comparison should hold, uncompressed.
+_MOST_COMPARED_BYTES = 128 << 20
+# About what an image row holds besides its texts.
+_ROW_BYTES = 200
+
 
 def compare_images(expected: DataFrame, loaded: DataFrame) -> DataFrame:
     """Per target and day of arrival: the image rows that `loaded` lacks or has in excess."""
@@ -36,4 +46,17 @@ def audit_targets(loader: ChangeLoader, captures: DataFrame) -> DataFrame:
     with loader.stage(captures.where(folder_time().isNotNull()), depth="day") as parsed:
         kept = (parsed.images(target, since=parsed.last_reload(target)) for target in targets)
         expected = reduce(DataFrame.unionByName, kept).select(loaded.columns)
-        return materialize(compare_images(expected, loaded))
+        partitions = _partitions_to_compare(expected.unionByName(loaded))
+        # Repartitioning instead would send all copies of a row to one task before counting them.
+        with session_settings(loaded.sparkSession, {_SHUFFLE_PARTITIONS: str(partitions)}):
+            return materialize(compare_images(expected, loaded))
+
+
+def _partitions_to_compare(images: DataFrame) -> int:
+    """The session's number of shuffle partitions, or more if `images` would overfill them."""
+    configured = int(images.sparkSession.conf.get(_SHUFFLE_PARTITIONS))
+    if is_small(images):
+        return configured
+    weight = F.octet_length(F.concat_ws("", *images.columns)) + _ROW_BYTES
+    size = images.agg(F.sum(weight)).first()[0] or 0
+    return max(configured, ceil(size / _MOST_COMPARED_BYTES))

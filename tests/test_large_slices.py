@@ -11,6 +11,7 @@ from landfall.changes.resume import ResumableRun
 from landfall.errors import RejectedRows
 from landfall.plans.feeds import AUDIT_COLUMNS, Feeds
 from landfall.plans.slices import TimeSlice
+from landfall.session import session_settings
 from landfall.sinks.ledger import Ledger
 from landfall.sinks.warehouse import text_schema
 from landfall.sources.captures import CaptureTable, spread_slice
@@ -154,3 +155,23 @@ def test_copies_in_pieces_all_reach_a_partitioned_target(spark, warehouse, piece
     new_loader(warehouse).load(mostly_copies(spark, order("DELETE", "gone")))
     assert column(warehouse.read("order_image"), "isDeleted") == [*["false"] * 399, "true"]
     assert max(pieces) <= MOST_ROWS
+
+
+def test_a_large_audit_takes_more_tasks_than_the_session_gives(spark, warehouse, monkeypatch):
+    loader, rows = new_loader(warehouse), one_split(spark)
+    loader.load(one_split(spark, ROWS[0]))
+    monkeypatch.setattr("landfall.changes.audit.is_small", lambda rows: False)
+    monkeypatch.setattr("landfall.changes.audit._MOST_COMPARED_BYTES", 4_000)
+    settings = {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.enabled": "false"}
+    context, group = spark.sparkContext, warehouse.database
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with session_settings(spark, settings):
+            audit = audit_targets(loader, rows).drop("enqueue_day")
+            assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert_rows(audit, [("order_image", 200, 201, 0, 1), ("shop_image", 200, 200, 0, 0)])
+    tracker = context.statusTracker()
+    stages = tracker.getJobInfo(max(tracker.getJobIdsForGroup(group))).stageIds
+    assert tracker.getStageInfo(max(stages)).numTasks >= 20
