@@ -44,6 +44,8 @@ RELOAD_DAY = "landfall.reload_day"
 
 _FAILURES = {MissingTable: "missing_target", ColumnMismatch: "column_mismatch"}
 _ROWS_WORTH_A_FILE = 20_000
+# What a cached row holds for a configured column that its message does not carry.
+_MISSING_CELL_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -179,9 +181,12 @@ class ChangeLoader:
         """Parse a slice or batch once, and keep the narrow result cached during the block.
 
         Each task's result is cached as one piece, so a large slice is first shared out by size.
+        A message with few columns, such as a delete by key, still gives a row of its feed's width.
         """
+        width = max((len(feed.columns) for feed in self.feeds), default=0)
+        pieces = spread_slice(captures, parsed_bytes=width * _MISSING_CELL_BYTES)
         # Sorted, so that each target's write skips the cached batches of all others.
-        outcomes = self._outcomes(spread_slice(captures), depth).sortWithinPartitions("target_table")
+        outcomes = self._outcomes(pieces, depth).sortWithinPartitions("target_table")
         try:
             yield ParsedChanges(outcomes.persist())
         finally:

@@ -107,12 +107,13 @@ def spread_for_parsing(captures: DataFrame) -> DataFrame:
     return captures.repartition(tasks) if tasks > 1 else captures
 
 
-def spread_slice(captures: DataFrame) -> DataFrame:
+def spread_slice(captures: DataFrame, parsed_bytes: int = 0) -> DataFrame:
     """Share out a slice of a large input in parts of bounded size, unless its scan does so.
 
     File sizes cannot tell: a slice of a table may lie in one or two splits, each of which expands
-    tenfold. So the slice is weighed first, which reads its bodies but parses none. Small inputs
-    are left to `spread_for_parsing`.
+    tenfold. So the slice is weighed first, which reads its bodies but parses none. No body counts
+    for less than `parsed_bytes`, the size to which parsing may bring even the shortest. Small
+    inputs are left to `spread_for_parsing`.
     """
     if is_small(captures):
         return captures
@@ -120,7 +121,7 @@ def spread_slice(captures: DataFrame) -> DataFrame:
     weights = captures.select(
         split.alias("split"),
         F.pmod(F.hash(*MESSAGE_ID), _MESSAGE_GROUPS).alias("group"),
-        (body_bytes() + _ROW_BYTES).alias("bytes"),
+        (F.greatest(body_bytes(), F.lit(parsed_bytes)) + _ROW_BYTES).alias("bytes"),
     )
     total = F.sum("bytes").alias("bytes")
     groups = weights.groupBy("split", "group").agg(total)

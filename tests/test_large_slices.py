@@ -9,13 +9,14 @@ from landfall.changes.launches import load_requests
 from landfall.changes.load import ChangeLoader, ParsedChanges, create_targets
 from landfall.changes.resume import ResumableRun
 from landfall.errors import RejectedRows
-from landfall.plans.feeds import AUDIT_COLUMNS, Feeds
+from landfall.functions.cells import NOT_IN_SOURCE
+from landfall.plans.feeds import AUDIT_COLUMNS, Feed, Feeds
 from landfall.plans.slices import TimeSlice
 from landfall.session import session_settings
 from landfall.sinks.ledger import Ledger
 from landfall.sinks.warehouse import text_schema
 from landfall.sources.captures import CaptureTable, spread_slice
-from tests.building import HUB, ORDERS, SHOPS, capture, captures, column, order, shop
+from tests.building import HUB, ORDERS, SHOPS, capture, captures, change, column, order, shop
 from tests.comparing import assert_rows
 
 FEEDS = Feeds([ORDERS, SHOPS])
@@ -175,3 +176,17 @@ def test_a_large_audit_takes_more_tasks_than_the_session_gives(spark, warehouse,
     tracker = context.statusTracker()
     stages = tracker.getJobInfo(max(tracker.getJobIdsForGroup(group))).stageIds
     assert tracker.getStageInfo(max(stages)).numTasks >= 20
+
+
+def test_short_messages_of_a_wide_feed_are_shared_out_by_their_rows(spark, warehouse, pieces):
+    wide = Feed("shop.items", "item_image", ("ID", *(f"TRAIT_{number}" for number in range(200))))
+    feeds, keys = Feeds([wide, SHOPS]), KEYS[:40]
+    create_targets(warehouse, feeds)
+    purge = [
+        capture(change("shop.items", "DELETE", {"ID": key}), sequence_number=int(key))
+        for key in keys
+    ]
+    ChangeLoader(feeds, warehouse, strict=True).load(captures(spark, purge).coalesce(1))
+    loaded = warehouse.read("item_image").select(*wide.columns, "isDeleted")
+    assert_rows(loaded, [(key, *[NOT_IN_SOURCE] * 200, "true") for key in keys])
+    assert max(pieces) <= len(keys) // 4
